@@ -1,0 +1,160 @@
+"""Parquet tables in which some groups of rows can be changed without rewriting the others."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from markwise.functions.skew import lookup
+from markwise.sources import files
+from markwise.sources.tables import empty_frame
+
+MAX_DEFAULT_BUCKETS = 4096
+
+_BUCKET = "bucket"
+_LAYOUT = "_layout.json"
+_PENDING = "_pending.json"
+_STAGED = "_staging/rows"
+
+
+class BucketedTable:
+    """A Parquet table partitioned by a hash of some columns, typically the exam.
+
+    A folder per exam would mean millions of tiny files, so exams share a fixed number of buckets.
+    A change reads and replaces only the buckets it touches, and a large bucket is written by many
+    tasks. Any Parquet reader can read the table.
+
+    Spark's partition overwrite is not atomic. The new buckets are therefore staged in full first,
+    and `open` finishes a change that was stopped half way. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: dict):
+        self.spark = spark
+        self.location = location
+        self.schema = StructType.fromJson(layout["schema"])
+        self.key: list[str] = layout["key"]
+        self.bucket_by: list[str] = layout["bucket_by"]
+        self.n_buckets: int = layout["n_buckets"]
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> BucketedTable:
+        """Open an existing table."""
+        layout = files.read_note(spark, f"{location}/{_LAYOUT}")
+        if not layout:
+            raise FileNotFoundError(f"There is no table at {location}")
+        table = cls(spark, location, layout)
+        table._apply_pending()
+        return table
+
+    @classmethod
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        key: Sequence[str],
+        bucket_by: Sequence[str],
+        n_buckets: int | None = None,
+    ) -> BucketedTable:
+        """Open the table, first making it empty if need be. By default it gets a bucket per core."""
+        if not files.read_note(spark, f"{location}/{_LAYOUT}"):
+            if set(files.child_names(spark, location)) - {_LAYOUT}:
+                raise FileExistsError(f"{location} holds files of something else")
+            layout = {
+                "schema": schema.toNullable().jsonValue(),
+                "key": list(key),
+                "bucket_by": list(bucket_by),
+                "n_buckets": n_buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS),
+            }
+            files.write_note(spark, f"{location}/{_LAYOUT}", layout)
+        return cls.open(spark, location)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._buckets_in(self.location))
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The rows that match a row of `groups`, whose columns include the bucket columns."""
+        return self._match(self._scan(self._filled_buckets(groups)), groups, "left_semi")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at what is there."""
+        self._writer(rows).mode("append").parquet(self.location)
+
+    def append_new(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Add those rows, all of them within `groups`, whose key is not stored yet."""
+        buckets = self._filled_buckets(groups)
+        if buckets:
+            stored = self._match(self._scan(buckets), groups, "left_semi")
+            rows = rows.join(stored.hint("merge"), self.key, "left_anti")
+        self.append(rows)
+
+    def replace(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Make `rows` the whole content of `groups`; a group without rows is cleared."""
+        self.revise(groups, lambda stored: rows)
+
+    def revise(self, groups: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of `groups` by what `revision` makes of them.
+
+        A stopped change is completed by repeating it, so `revision` must be idempotent.
+        """
+        buckets = self._filled_buckets(groups)
+        stored = self._scan(buckets)
+        if not buckets:
+            self.append(revision(stored))
+            return
+        revised = revision(self._match(stored, groups, "left_semi")).select(*self.schema.names)
+        self._overwrite(self._match(stored, groups, "left_anti").unionByName(revised), buckets)
+
+    def _match(self, stored: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, groups, groups.columns, how, spread_by=self.key).select(*self.schema.names)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = self._with_bucket(rows.select(*self.schema.names))
+        return placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+
+    def _buckets_in(self, folder: str) -> set[int]:
+        parts = (name.partition("=") for name in files.child_names(self.spark, folder))
+        return {int(number) for column, _, number in parts if column == _BUCKET}
+
+    def _filled_buckets(self, groups: DataFrame) -> set[int]:
+        """The buckets of `groups` that hold files; at most `n_buckets` numbers are collected."""
+        filled = self._buckets_in(self.location)
+        if not filled:
+            return filled
+        return filled & {row[0] for row in self._with_bucket(groups).select(_BUCKET).distinct().collect()}
+
+    def _scan(self, buckets: Iterable[int]) -> DataFrame:
+        folders = [f"{self.location}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _overwrite(self, rows: DataFrame, buckets: set[int]) -> None:
+        staged = f"{self.location}/{_STAGED}"
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged)
+        files.record_own_folder(self.spark, staged)
+        files.write_note(self.spark, f"{self.location}/{_PENDING}", {"buckets": sorted(buckets)})
+        self._apply_pending()
+        files.remove_own_folder(self.spark, staged)
+
+    def _apply_pending(self) -> None:
+        """Copy fully staged buckets into the table; repeating this does no harm."""
+        pending = files.read_note(self.spark, f"{self.location}/{_PENDING}")
+        if not pending:
+            return
+        staged = f"{self.location}/{_STAGED}"
+        with_bucket = StructType(list(self.schema)).add(_BUCKET, "long")
+        writer = self.spark.read.schema(with_bucket).parquet(staged).write.partitionBy(_BUCKET)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        # A dynamic overwrite passes over partitions that have no new rows.
+        for bucket in set(pending["buckets"]) - self._buckets_in(staged):
+            nothing = empty_frame(self.spark, self.schema)
+            nothing.write.mode("overwrite").parquet(f"{self.location}/{_BUCKET}={bucket}")
+        files.write_note(self.spark, f"{self.location}/{_PENDING}", {})

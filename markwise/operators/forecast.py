@@ -34,7 +34,7 @@ def _shares_by_name(exam_blueprint: DataFrame) -> DataFrame:
 
 def blueprint_pages(exam_blueprint: DataFrame, topics: DataFrame) -> DataFrame:
     """Pages of every blueprint name, once for each topic of that name on the paper, if any."""
-    terms = _shares_by_name(exam_blueprint).join(topics, ["examid", "topicname"], "left")
+    terms = _shares_by_name(exam_blueprint).join(topics.drop("examdate"), ["examid", "topicname"], "left")
     return pages.paginate(terms, _PAPER, ["topicname", "topid"])
 
 

@@ -84,7 +84,7 @@ def with_type_catalog(rows: DataFrame, question_types: DataFrame, settings: Sett
 def roll_up(point_weights: DataFrame, exams: DataFrame, syllabus_points: DataFrame, to: str) -> DataFrame:
     """The `worth` of the syllabus nodes that the listed points name in their column `to`."""
     listed = with_point_catalog(point_weights, exams, syllabus_points)
-    nodes = worth(listed.withColumn("pointid", F.col(to)), ["examid", *NODE], POINT.score)
+    nodes = worth(listed.withColumn("pointid", F.col(to)), ["examid", "examdate", *NODE], POINT.score)
     return lookup(nodes, syllabus_points, NODE, spread_by=EXAM)
 
 
@@ -92,6 +92,7 @@ def topic_worth(point_weights: DataFrame, exams: DataFrame, syllabus_points: Dat
     """The `worth` of each top-level topic on each paper, going by the points' stated topic."""
     return roll_up(point_weights, exams, syllabus_points, to="topid").select(
         "examid",
+        "examdate",
         F.col(POINT.id).alias(TOPIC.id),
         F.col(POINT.name).alias(TOPIC.name),
         F.col(POINT.score).alias(TOPIC.score),

@@ -204,18 +204,18 @@ class Analysis(Stages):
 
     @stage
     def topic_worth(self) -> DataFrame:
-        """`topic_values` together with each topic's shares."""
+        """`topic_values` together with the exam's date and each topic's shares."""
         return tags.topic_worth(self.weighted_points, self.inputs["exams"], self.inputs["syllabus_points"])
 
     @stage
     def topic_values(self) -> DataFrame:
         """The marks that each exam gives to each top-level topic."""
-        return self.topic_worth.drop("shares")
+        return self.topic_worth.drop("examdate", "shares")
 
     @stage
     def topic_pages(self) -> DataFrame:
         """Each paper's topics, in pages."""
-        return pages.paginate(self.topic_worth, EXAM, [TOPIC.id])
+        return pages.paginate(self.topic_worth, ["examid", "examdate"], [TOPIC.id])
 
     @stage
     def parent_worth(self) -> DataFrame:
@@ -227,10 +227,15 @@ class Analysis(Stages):
         """Each syllabus node's way up the knowledge tree."""
         return syllabus_tree.ancestor_paths(self.inputs["syllabus_points"], self.scratch)
 
+    @stage
+    def topic_results(self) -> DataFrame:
+        """`student_topic_mastery` with every attribute of the sitting, and the exam's date."""
+        return tags.mastery(self._score("topic_pages"), TOPIC)
+
     @stage
     def student_topic_mastery(self) -> DataFrame:
         """Each student's marks and rate on each topic."""
-        return self._mastery_table(tags.mastery(self._score("topic_pages"), TOPIC), TOPIC)
+        return self._mastery_table(self.topic_results, TOPIC)
 
     def topic_mastery_by(self, keys: Sequence[str]) -> DataFrame:
         """The mean marks and rate on each topic of any group made of whole cohorts."""

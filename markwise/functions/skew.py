@@ -1,8 +1,9 @@
 """Joins and running figures that stay parallel when one key holds much of the data."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 2_000
@@ -20,32 +21,53 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(execution.optimizedPlan().stats().sizeInBytes()) * _DECOMPRESSION_ALLOWANCE <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one shard should hold, each with the `n_shards` it needs.
+class HotKeys:
+    """The keys that have more `rows` than one shard should hold. Nothing is computed until it is used.
 
-    The list has at most `MAX_HOT_KEYS` rows, so it can always be broadcast. A key that misses the
-    list holds less than one part in `MAX_HOT_KEYS` of the rows and is simply not split.
+    The list is limited to the `MAX_HOT_KEYS` largest, so it can always be broadcast. A key that
+    misses it holds less than one part in `MAX_HOT_KEYS` of the rows and is simply not split.
+    If `rows` already has one row per key, `size` names the column that counts what it stands for.
     """
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SHARD)
-    largest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    n_shards = F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(MAX_SHARDS))
-    return largest.select(*keys, n_shards.cast("int").alias("n_shards"))
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str | None = None):
+        self._rows, self._keys, self._size = rows, keys, size
 
-def _with_shard_count(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add `n_shards`, which is 1 for ordinary keys. Keys are compared as structs, as null may be hot."""
-    key = F.struct(*[name for name in hot.columns if name != "n_shards"]).alias("_hot_key")
-    marked = rows.select("*", key).join(F.broadcast(hot.select(key, "n_shards")), "_hot_key", "left")
-    return marked.select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
+    @cached_property
+    def _hash(self) -> Column:
+        # A hash lets null be a hot key. A collision only splits an ordinary key needlessly.
+        return F.xxhash64(*self._keys).alias("_key_hash")
 
+    @cached_property
+    def _shard_counts(self) -> DataFrame:
+        if self._size:
+            sizes = self._rows.select(self._hash, F.col(self._size).alias("count"))
+        else:
+            sizes = self._rows.groupBy(self._hash).count()
+        largest = sizes.where(f"count > {ROWS_PER_SHARD}").orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
+        n_shards = f"int(least(ceil(count / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS n_shards"
+        return F.broadcast(largest.selectExpr("_key_hash", n_shards))
 
-def with_shard(rows: DataFrame, hot: DataFrame, spread_by: Sequence[str] = ("studentid",)) -> DataFrame:
-    """Add `shard`, which deals a hot key's rows out by `spread_by` and is 0 for other keys.
+    @cached_property
+    def exist(self) -> bool:
+        """Whether any key is hot. This runs a job."""
+        return not self._shard_counts.isEmpty()
 
-    It is a hash, not a random number, so a retried task sends each row to the same place.
-    """
-    shard = F.pmod(F.xxhash64(*spread_by), F.col("n_shards")).cast("int")
-    return _with_shard_count(rows, hot).select(*rows.columns, shard.alias("shard"))
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the `n_shards` that each row's key needs, which is null for an ordinary key."""
+        return rows.select("*", self._hash).join(self._shard_counts, "_key_hash", "left").drop("_key_hash")
+
+    def deal_out(self, rows: DataFrame, spread_by: Sequence[str] = ("studentid",)) -> DataFrame:
+        """Add `shard`, which splits a hot key's rows by `spread_by` and is 0 for other keys.
+
+        It is a hash, not a random number, so a retried task sends each row to the same place.
+        """
+        shard = f"pmod(hash(xxhash64({', '.join(spread_by)})), coalesce(n_shards, 1)) AS shard"
+        return self.mark(rows).selectExpr("*", shard).drop("n_shards")
+
+    def copy_to_shards(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `shard` of its key."""
+        every_shard = "explode(sequence(0, coalesce(n_shards, 1) - 1)) AS shard"
+        return self.mark(rows).selectExpr("*", every_shard).drop("n_shards")
 
 
 def salted_join(
@@ -55,18 +77,16 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = ("studentid",),
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A shuffled join that splits the hot keys of `facts` and copies their details to each shard.
 
     `how` is inner, left, left_semi or left_anti. Finding the hot keys reads `facts` once more;
-    where that is costly, pass `hot_keys` of a cheaper frame, over all or some of `keys`.
+    where that is costly, pass the `HotKeys` of a cheaper frame, over all or some of `keys`.
     """
-    if hot is None:
-        hot = hot_keys(facts, keys)
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    copies = _with_shard_count(details, hot).select(*details.columns, every_shard)
-    return with_shard(facts, hot, spread_by).join(copies.hint("merge"), [*keys, "shard"], how).drop("shard")
+    hot = hot or HotKeys(facts, keys)
+    copies = hot.copy_to_shards(details).hint("merge")
+    return hot.deal_out(facts, spread_by).join(copies, [*keys, "shard"], how).drop("shard")
 
 
 def lookup(
@@ -76,7 +96,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = ("studentid",),
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join details to facts: by broadcast while `fits_broadcast`, and by `salted_join` beyond."""
     if fits_broadcast(details):
@@ -84,6 +104,10 @@ def lookup(
     return salted_join(facts, details, keys, how, spread_by=spread_by, hot=hot)
 
 
+def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -92,45 +116,35 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     period: Column,
-    hot: DataFrame | None,
+    hot: HotKeys,
 ) -> DataFrame:
     """Add sums (0 if empty) and maxima over the rows of the same key that come strictly earlier.
 
     A row count is a sum of ones, and the previous row is the maximum of a struct that starts with
-    the order. The history of each key in `hot` is cut by `period`, a whole number that never falls
-    along `order`: periods are scanned in parallel, and each adds a summary of those before it.
+    the order. The history of a hot key is cut by `period`, a whole number that never falls along
+    `order`: its periods are scanned in parallel, and each adds a summary of those before it.
     """
     sums, maxima = sums or {}, maxima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
-
-    def before(partition: Sequence[str], ordering: Sequence[Column | str]):
-        return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+    measures = [(name, F.sum, value) for name, value in sums.items()]
+    measures += [(name, F.max, value) for name, value in maxima.items()]
 
     def scan(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
-        earlier = before(partition, order)
-        figures = {name: combine(value).over(earlier) for name, (combine, value) in measures.items()}
-        return frame.withColumns(figures | {name: F.coalesce(figures[name], F.lit(0)) for name in sums})
+        earlier = _rows_before(partition, order)
+        figures = {name: combine(value).over(earlier) for name, combine, value in measures}
+        return frame.withColumns(figures | {name: F.zeroifnull(figures[name]) for name in sums})
 
-    if hot is None:
+    if not hot.exist:
         return scan(rows, keys)
 
     piece = [*keys, "_period"]
-    cut = _with_shard_count(rows, hot).select(
-        *rows.columns, F.when(F.col("n_shards") > 1, period).otherwise(0).alias("_period")
-    )
-    summaries = cut.groupBy(*piece).agg(
-        *[combine(value).alias(name) for name, (combine, value) in measures.items()]
-    )
-    earlier_periods = before(keys, ["_period"])
-    carry = F.struct(*[combine(name).over(earlier_periods).alias(name) for name, (combine, _) in measures.items()])
+    is_hot = F.col("n_shards").isNotNull()
+    cut = hot.mark(rows).withColumn("_period", F.when(is_hot, period).otherwise(0))
+    summaries = cut.where(is_hot).groupBy(*piece).agg(*[combine(value).alias(name) for name, combine, value in measures])
+    earlier_periods = _rows_before(keys, ["_period"])
+    carry = F.struct(*[combine(name).over(earlier_periods).alias(name) for name, combine, _ in measures])
     carried = summaries.select(*piece, carry.alias("_carry"))
-    whole = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
-    whole |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
-    return scan(cut, piece).join(carried.hint("merge"), piece).withColumns(whole).drop("_period", "_carry")
 
-
-def hot_keys_if_any(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """`hot_keys`, or None if there is none, which lets `with_preceding` use a single window."""
-    hot = hot_keys(rows, keys)
-    return None if hot.isEmpty() else hot
+    whole = {name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in sums}
+    whole |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
+    joined = scan(cut, piece).join(carried.hint("merge"), piece, "left")
+    return joined.withColumns(whole).drop("n_shards", "_period", "_carry")

@@ -40,7 +40,8 @@ def _describe(problems: DataFrame, exams: DataFrame, rates: DataFrame) -> DataFr
 def _add_tag_effects(estimated: DataFrame, links: DataFrame, tagging: Tagging, scratch: Scratch) -> DataFrame:
     """Move each `estimate` by how much easier than estimated its tags' training problems were."""
     residual = (F.col("actual_rate") - F.col("estimate")).alias("residual")
-    tagged = scratch.keep(tags.weights(links, estimated.select("problemid", "weight", residual), tagging))
+    outcomes = estimated.select("examid", "problemid", "weight", residual)
+    tagged = scratch.keep(tags.weights(links, outcomes, tagging))
     effects = shrunken_means(
         tagged.where(F.col("weight") > 0),
         [tagging.id],

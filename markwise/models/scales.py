@@ -8,14 +8,14 @@ totals ever leave the cluster.
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import clamped, ratio
-from markwise.functions.skew import hot_keys, lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import EXAM, SITTING
 from markwise.operators import pages
 from markwise.session import concurrently
@@ -25,8 +25,9 @@ log = logging.getLogger(__name__)
 
 MAX_SWEEPS = 500
 
-# Overshooting each step by half cuts the sweeps about threefold. Up to this length, such a step
-# still lowers the logistic loss, so the descent cannot diverge.
+# After a few plain sweeps, overshooting each step by half cuts the rest about threefold. Up to the
+# length given, such a step still lowers the logistic loss, so the descent cannot diverge.
+_PLAIN_SWEEPS = 2
 _OVER_RELAXATION = 1.5
 _LONGEST_LOGISTIC_STEP = 0.75
 
@@ -35,102 +36,109 @@ _STUDENT, _PAGE = ("studentid",), ("examid", "page")
 
 @dataclass(frozen=True)
 class _Link:
-    """SQL templates of a result's expected value and of the loss's curvature, in terms of `{0}`."""
+    """SQL templates: the expected result for a sum, the loss's curvature there, and a safe step."""
 
     expected: str
     curvature: str
-    longest_step: float
+    safe_step: str
 
 
-_LINEAR = _Link("{0}", "1D", math.inf)
-_LOGISTIC = _Link("1D / (1D + exp(-({0})))", "{0} * (1D - {0})", _LONGEST_LOGISTIC_STEP)
+_LINEAR = _Link(expected="({0})", curvature="1D", safe_step="{0}")
+_LOGISTIC = _Link(
+    expected="(1D / (1D + exp(-({0}))))",
+    curvature="{0} * (1D - {0})",
+    safe_step=f"greatest(least({{0}}, {_LONGEST_LOGISTIC_STEP}D), -{_LONGEST_LOGISTIC_STEP}D)",
+)
 
 
-def _total(array: Column | str) -> Column:
-    return F.sum(F.aggregate(F.array_compact(array), F.lit(0.0), lambda total, entry: total + entry))
+class _Side:
+    """The parameters of all students or of all items: a table of `keys` and an array called `name`.
 
-
-class _Descent:
-    """Fits `levels` per student and `eases` per page to `results`, whose `y` has `width` slots.
-
-    Both tables hold their parameters in an array `value`; an item that nobody answered has null.
+    `residuals` and `curvatures` are the SQL terms that a row of results adds to each slot. A slot
+    to which nothing is added becomes null.
     """
 
-    def __init__(self, results: DataFrame, width: int, link: _Link, scratch: Scratch):
-        self.results, self.slots, self.link, self.scratch = results, range(width), link, scratch
-        self.hot = {keys: hot_keys(results, keys) for keys in (_STUDENT, _PAGE)}
-        starts = [
-            results.select(*keys).distinct().withColumn("value", F.lit([0.0] * size))
-            for keys, size in ((_STUDENT, 1), (_PAGE, width))
-        ]
-        self.levels, self.eases = concurrently(scratch.spark, scratch.keep, starts)
-
-    def _slopes(self) -> DataFrame:
-        """Each result's residual and curvature in every slot, under the present parameters."""
-        rows = self.results
-        for keys, table, name in ((_STUDENT, self.levels, "level"), (_PAGE, self.eases, "ease")):
-            rows = lookup(rows, table.select(*keys, F.col("value").alias(name)), keys, hot=self.hot[keys])
-        expected = [self.link.expected.format(f"level[0] + ease[{i}]") + f" AS p{i}" for i in self.slots]
-        residuals = [f"get(y, {i}) - p{i} AS residual{i}" for i in self.slots]
-        curvatures = [
-            f"nvl2(get(y, {i}), {self.link.curvature.format(f'p{i}')}, NULL) AS curvature{i}" for i in self.slots
+    def __init__(self, name: str, keys: Sequence[str], residuals: list[str], curvatures: list[str]):
+        self.name, self.keys, self.width = name, keys, len(residuals)
+        self.table: DataFrame | None = None
+        self.seen: dict = {}
+        self._sums = [
+            F.expr(f"array({', '.join(f'{function}({term})' for term in terms)}) AS {column}")
+            for column, function, terms in (
+                ("value", "max", [f"{name}[{slot}]" for slot in range(self.width)]),
+                ("residual", "sum", residuals),
+                ("curvature", "sum", curvatures),
+            )
         ]
-        return rows.selectExpr("*", *expected).selectExpr(*_STUDENT, *_PAGE, *residuals, *curvatures)
+        self._measures = {
+            "count": F.expr(f"sum(size(array_compact({name})))"),
+            "total": F.expr(f"sum(aggregate(array_compact({name}), 0D, (total, value) -> total + value))"),
+            "lowest": F.expr(f"min(array_min({name}))"),
+            "step": F.expr("max(greatest(array_max(step), -array_min(step)))"),
+            "curvature": F.expr("max(array_max(curvature))"),
+        }
+
+    def attach(self, results: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add the present parameters, which start at 0, to each row of results."""
+        if self.table is None:
+            return results.withColumn(self.name, F.array_repeat(F.lit(0.0), self.width))
+        return lookup(results, self.table.drop("step", "curvature"), self.keys, spread_by=SITTING, hot=hot)
+
+    def take_step(self, rows: DataFrame, offset: float, move: str, scratch: Scratch) -> None:
+        """Find each parameter's Newton `step`, with its penalty centred on `-offset`, and add `move`."""
+        newton = f"transform(value, (v, i) -> (residual[i] - (v + {offset!r}D)) / (curvature[i] + 1)) AS step"
+        moved = f"zip_with(value, step, (value, step) -> nvl2(step, value + {move}, NULL)) AS {self.name}"
+        stepped = rows.groupBy(*self.keys).agg(*self._sums).selectExpr("*", newton)
+        self.table, self.seen = scratch.keep_and_measure(
+            stepped.selectExpr(*self.keys, moved, "step", "curvature"), **self._measures
+        )
 
-    def _by_student(self, name: str) -> Column:
-        return F.expr(f"array(sum({' + '.join(f'coalesce({name}{i}, 0D)' for i in self.slots)})) AS {name}")
+    def fitted(self, offset: float) -> DataFrame:
+        """The keys with the final parameters as `value`."""
+        return self.table.select(*self.keys, F.transform(self.name, lambda value: value + offset).alias("value"))
 
-    def _by_item(self, name: str) -> Column:
-        return F.expr(f"array({', '.join(f'sum({name}{i})' for i in self.slots)}) AS {name}")
 
-    def _step(
-        self, table: DataFrame, keys: tuple[str, ...], summed: Callable[[str], Column], relaxation: float
-    ) -> tuple[DataFrame, dict]:
-        """Move one side's parameters, and measure what the stopping rule and the recentring need."""
+def _sides(width: int, link: _Link) -> tuple[_Side, _Side]:
+    expected = [link.expected.format(f"level[0] + ease[{slot}]") for slot in range(width)]
+    residuals = [f"get(y, {slot}) - {mean}" for slot, mean in enumerate(expected)]
+    # The product with 0 makes a blank's curvature null.
+    curvatures = [f"0 * get(y, {slot}) + {link.curvature.format(mean)}" for slot, mean in enumerate(expected)]
 
-        def newton(slot: Column) -> Column:
-            return (slot["residual"] - slot["value"]) / (slot["curvature"] + 1)
+    def across_slots(terms: list[str]) -> list[str]:
+        return [" + ".join(f"coalesce({term}, 0D)" for term in terms)]
 
-        def moved(value: Column, step: Column) -> Column:
-            return value + clamped(step * relaxation, -self.link.longest_step, self.link.longest_step)
+    levels = _Side("level", _STUDENT, across_slots(residuals), across_slots(curvatures))
+    return levels, _Side("ease", _PAGE, residuals, curvatures)
 
-        sums = self._slopes().groupBy(*keys).agg(summed("residual"), summed("curvature"))
-        stepped = (
-            sums.join(table.select(*keys, "value"), list(keys))
-            .withColumn("step", F.transform(F.arrays_zip("residual", "curvature", "value"), newton))
-            .select(*keys, F.zip_with("value", "step", moved).alias("value"), "step", "curvature")
-        )
-        return self.scratch.keep_and_measure(
-            stepped,
-            count=F.sum(F.size(F.array_compact("value"))),
-            total=_total("value"),
-            lowest=F.min(F.array_min("value")),
-            step=F.max(F.greatest(F.array_max("step"), -F.array_min("step"))),
-            curvature=F.max(F.array_max("curvature")),
-        )
-
-    def run(self, tolerance: Callable[[float], float]) -> None:
-        """Sweep until every parameter is within `tolerance(lowest ease)` of the minimum."""
-        for sweep in range(1, MAX_SWEEPS + 1):
-            relaxation = _OVER_RELAXATION if sweep > 2 else 1.0
-            self.levels, levels = self._step(self.levels, _STUDENT, self._by_student, relaxation)
-            self.eases, eases = self._step(self.eases, _PAGE, self._by_item, relaxation)
-            if not eases["count"]:
-                return
-            # A sweep shrinks the error at least by this factor, which bounds the way still to go.
-            contraction = math.prod(side["curvature"] / (side["curvature"] + 1) for side in (levels, eases))
-            remaining = max(levels["step"], eases["step"]) / (1 - contraction)
-            log.info("Sweep %d: within %.2g of the minimum", sweep, remaining)
-            if remaining <= tolerance(eases["lowest"]):
-                return
-            # Raising all levels and lowering all eases alike changes only the penalty, so it is solved directly.
-            shift = (eases["total"] - levels["total"]) / (eases["count"] + levels["count"])
-            self.levels, self.eases = _shifted(self.levels, shift), _shifted(self.eases, -shift)
-        raise RuntimeError(f"The scale did not converge in {MAX_SWEEPS} sweeps")
 
+def _descend(
+    results: DataFrame, width: int, link: _Link, tolerance: Callable[[float], float], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Levels and eases within `tolerance(lowest ease)` of the minimum; the results' `y` has `width` slots.
 
-def _shifted(table: DataFrame, shift: float) -> DataFrame:
-    return table.withColumn("value", F.transform("value", lambda value: value + shift))
+    Raising all levels and lowering all eases by the same offset changes only the penalty. Sweeps
+    would be slowest in that direction, so the best offset is solved for directly after each one.
+    """
+    levels, eases = sides = _sides(width, link)
+    hot_students, hot_pages = HotKeys(results, _STUDENT), HotKeys(results, _PAGE)
+    offset = 0.0
+    for sweep in range(1, MAX_SWEEPS + 1):
+        move = "step" if sweep <= _PLAIN_SWEEPS else link.safe_step.format(f"step * {_OVER_RELAXATION}D")
+        for side, own_offset in ((levels, offset), (eases, -offset)):
+            rows = eases.attach(levels.attach(results, hot_students), hot_pages)
+            side.take_step(rows, own_offset, move, scratch)
+        if not eases.seen["count"]:
+            break
+        # A sweep shrinks the error at least by this factor, which bounds the way still to go.
+        contraction = math.prod(side.seen["curvature"] / (side.seen["curvature"] + 1) for side in sides)
+        remaining = max(side.seen["step"] for side in sides) / (1 - contraction)
+        log.info("Sweep %d: within %.2g of the minimum", sweep, remaining)
+        if remaining <= tolerance(eases.seen["lowest"] - offset):
+            break
+        offset = (eases.seen["total"] - levels.seen["total"]) / (eases.seen["count"] + levels.seen["count"])
+    else:
+        raise RuntimeError(f"The scale did not converge in {MAX_SWEEPS} sweeps")
+    return levels.fitted(offset), eases.fitted(-offset)
 
 
 def equate_exams(rates: DataFrame, scratch: Scratch, relative_error: float = 0.004) -> DataFrame:
@@ -142,12 +150,9 @@ def equate_exams(rates: DataFrame, scratch: Scratch, relative_error: float = 0.0
     rates, seen = scratch.keep_and_measure(rates.select(*SITTING, "rate"), mean=F.avg("rate"))
     mean = seen["mean"] or 0.0
     results = rates.select(*SITTING, F.lit(0).alias("page"), F.array(F.col("rate") - mean).alias("y"))
-    descent = _Descent(results, 1, _LINEAR, scratch)
-    descent.run(lambda lowest_ease: relative_error * max(mean + lowest_ease, 1e-4))
+    _, eases = _descend(results, 1, _LINEAR, lambda lowest: relative_error * max(mean + lowest, 1e-4), scratch)
     sizes = rates.groupBy("examid").agg(F.count("*").alias("n_students"))
-    return sizes.join(descent.eases, "examid").select(
-        "examid", "n_students", (F.col("value")[0] + mean).alias("typical_rate")
-    )
+    return sizes.join(eases, "examid").select("examid", "n_students", (F.col("value")[0] + mean).alias("typical_rate"))
 
 
 def calibrate_problems(
@@ -163,17 +168,15 @@ def calibrate_problems(
         return ratio(F.try_element_at("marks", problem["problemnumber"]), problem["problemscore"])
 
     y = F.transform(F.transform("items", rate), lambda value: clamped(value)).alias("y")
-    answered = scratch.keep(lookup(sittings, papers, EXAM).select(*_STUDENT, *_PAGE, y), "results")
-    descent = _Descent(answered, pages.PAGE_SIZE, _LOGISTIC, scratch)
-    descent.run(lambda lowest_ease: math.log1p(relative_error))
+    results = scratch.keep(lookup(sittings, papers, EXAM).select(*_STUDENT, *_PAGE, y), "results")
+    levels, eases = _descend(results, pages.PAGE_SIZE, _LOGISTIC, lambda _: math.log1p(relative_error), scratch)
 
-    by_student = answered.groupBy(*_STUDENT).agg(F.sum(F.size(F.array_compact("y"))).alias("n_marks"))
-    students = by_student.join(descent.levels, "studentid").select(
+    by_student = results.groupBy(*_STUDENT).agg(F.sum(F.size(F.array_compact("y"))).alias("n_marks"))
+    students = by_student.join(levels, "studentid").select(
         F.lit("student"), "studentid", "n_marks", F.exp(F.col("value")[0])
     )
-    by_page = answered.groupBy(*_PAGE).agg(pages.per_slot("count", "y").alias("n_marks"))
-    fitted = by_page.join(descent.eases.select(*_PAGE, "value"), list(_PAGE)).join(papers, list(_PAGE))
-    items = pages.unpack(fitted, "n_marks", "value").select(
+    by_page = results.groupBy(*_PAGE).agg(pages.per_slot("count", "y").alias("n_marks"))
+    items = pages.unpack(by_page.join(eases, list(_PAGE)).join(papers, list(_PAGE)), "n_marks", "value").select(
         F.lit("problem"), "problemid", "n_marks", F.exp(-F.col("value"))
     )
     return students.union(items).toDF("kind", "entityid", "n_marks", "odds").where(F.col("n_marks") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import clamped
-from markwise.functions.skew import hot_keys, lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import SITTING
 from markwise.models.fitting import Predictions, shrunken_means, squared_errors
 from markwise.sources.scratch import Scratch
@@ -23,7 +23,7 @@ _TERMS = (
 def _with_estimate(rows: DataFrame, mean: float, effects: dict[tuple[str, ...], DataFrame]) -> DataFrame:
     estimated = rows.withColumn("estimate", F.lit(mean))
     for keys, effect in effects.items():
-        joined = lookup(estimated, effect, keys, "left", spread_by=SITTING, hot=hot_keys(rows, keys))
+        joined = lookup(estimated, effect, keys, "left", spread_by=SITTING, hot=HotKeys(rows, keys))
         estimated = joined.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
     return estimated
 

@@ -1,11 +1,12 @@
 """Study advice: where a student trails their peers, what closing the gap costs and what it brings."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.numeric import exceeds, ratio, rounded, snapped, to_nearest
+from markwise.functions.numeric import TOLERANCE, exceeds, ratio, rounded, snapped, to_nearest
 from markwise.functions.ranking import position
 from markwise.keys import COHORT, SITTING
 from markwise.operators.tags import POINT, TYPE
@@ -23,10 +24,10 @@ def _difference() -> Column:
 
 def with_weakness(compared: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the rounded `difference` to the baseline, and `is_weak` if it is large enough for advice."""
-    large_enough = ~exceeds(settings.min_point_gap, "difference")
-    return compared.withColumn("difference", _difference()).withColumn(
-        "is_weak", F.coalesce(large_enough, F.lit(False))
-    )
+    # Testing the raw gap against the rounding boundary keeps the filter on every test row cheap.
+    boundary = (math.ceil(settings.min_point_gap * 100 - TOLERANCE) - 0.5) / 100
+    large_enough = F.col("baseline") - F.col("rate") >= boundary - TOLERANCE
+    return compared.withColumns({"difference": _difference(), "is_weak": F.coalesce(large_enough, F.lit(False))})
 
 
 def type_gaps(compared: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def mark_quality(
     )
     register = students.select("studentid", F.lit(True).alias("is_registered")).distinct()
     checked = skew.lookup(sittings.select(*SITTING, "marks"), register, ["studentid"], "left", spread_by=EXAM)
-    checked = skew.lookup(checked, limits, EXAM, "left", hot=skew.hot_keys(sittings, EXAM))
+    checked = skew.lookup(checked, limits, EXAM, "left", hot=skew.HotKeys(sittings, EXAM))
 
     is_listed = F.coalesce(F.map_contains_key("limits", F.col("problemnumber")), F.lit(False))
     counts = {
@@ -124,7 +124,7 @@ def mark_changes(scores: DataFrame, scratch: Scratch) -> DataFrame:
     versions = skew.lookup(lines, scratch.keep(changed), MARK, "left_semi", spread_by=VERSION).distinct()
     versions = scratch.keep(versions, "versions")
 
-    hot = skew.hot_keys_if_any(versions, MARK)
+    hot = skew.HotKeys(versions, MARK)
     minute = F.floor(F.unix_seconds("uploadedat") / 60)
     line = F.struct(*VERSION, "studentscore")
     compared = skew.with_preceding(versions, MARK, VERSION, maxima={"before": line}, period=minute, hot=hot)

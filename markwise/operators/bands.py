@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markwise.functions.numeric import clamped, ratio, snapped
-from markwise.functions.skew import lookup, salted_join
+from markwise.functions.numeric import clamped, ratio
+from markwise.functions.skew import HotKeys, lookup, salted_join
 from markwise.keys import COHORT
 from markwise.operators import pages, tags
 from markwise.operators.tags import Tagging
@@ -31,23 +31,30 @@ def review(bands: DataFrame) -> DataFrame:
     return distinct.withColumn("usable", _is_usable())
 
 
+def _ranges(bands: DataFrame) -> DataFrame:
+    """The usable bands, each as its `anchor` and as one `band` struct."""
+    anchor = F.col("totalscore").alias("anchor")
+    return bands.where(_is_usable()).select(anchor, F.struct(anchor, "interval_min", "interval_max").alias("band"))
+
+
 def _bin(total: str) -> Column:
     return F.floor(clamped(total, _LOWEST_BIN, _HIGHEST_BIN))
 
 
-def _with_anchors(scored: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add the distinct `anchors` whose band holds the student's total."""
-    band = F.struct(F.col("totalscore").alias("anchor"), "interval_min", "interval_max").alias("band")
-    covered = F.explode(F.sequence(_bin("interval_min"), _bin("interval_max"))).alias("bin")
-    bins = bands.where(_is_usable()).select(band, covered).groupBy("bin").agg(F.collect_set("band").alias("bands"))
+def _with_nearby_bands(scored: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add the `bands` that touch the whole number below the student's total."""
+    covered = F.explode(F.sequence(_bin("band.interval_min"), _bin("band.interval_max")))
+    bins = _ranges(bands).withColumn("bin", covered).groupBy("bin").agg(F.collect_set("band").alias("bands"))
+    return lookup(scored.withColumn("bin", _bin("totalscore")), bins, ["bin"])
 
-    nearby = lookup(scored.withColumn("bin", _bin("totalscore")), bins, ["bin"])
-    holding = F.filter("bands", lambda b: F.col("totalscore").between(b["interval_min"], b["interval_max"]))
-    return nearby.select(*scored.columns, F.array_distinct(holding["anchor"]).alias("anchors"))
 
+def _band_totals(students: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, anchor and page: how many students answered each item, and their summed marks.
 
-def _band_totals(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, anchor and page: how many students answered each item, and their summed marks."""
+    A student counts once toward each anchor that has a range among their `bands` holding their total.
+    """
+    holding = F.filter("bands", lambda b: F.col("totalscore").between(b["interval_min"], b["interval_max"]))
+    members = students.select(*keys, "page", "earned", F.array_distinct(holding["anchor"]).alias("anchors"))
     # The outer form keeps Spark from computing `anchors` a second time to filter out empty ones.
     in_band = members.withColumn("anchor", F.explode_outer("anchors")).where(F.col("anchor").isNotNull())
     return in_band.groupBy(*keys, "anchor", "page").agg(
@@ -58,9 +65,9 @@ def _band_totals(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _baseline(tagging: Tagging, settings: Settings) -> Column:
     n_students = F.col("n_students")
-    mean_rate = ratio(snapped("band_marks") / n_students, tagging.score)
+    mean_rate = ratio(F.col("band_marks") / n_students, tagging.score)
     lone_rate = F.col("anchor") / settings.lone_student_scale
-    return F.when(n_students > 0, F.when(n_students >= settings.min_peers, mean_rate).otherwise(lone_rate))
+    return F.when(n_students >= max(settings.min_peers, 1), mean_rate).when(n_students > 0, lone_rate)
 
 
 def baselines(
@@ -75,7 +82,7 @@ def baselines(
 
     A student who is alone in a band is measured against the anchor's share of a standard paper.
     """
-    totals = _band_totals(_with_anchors(scored, bands), keys)
+    totals = _band_totals(_with_nearby_bands(scored, bands), keys)
     described = pages.with_items(totals, tag_pages, scored, spread_by=[*keys, "anchor"])
     return (
         pages.unpack(described, "n_students", "band_marks")
@@ -103,18 +110,11 @@ def against_peers(
     Students count among their own peers. The baseline is null if the total is no anchor. Only the
     bands that someone in the group is measured against are added up.
     """
-    held = scored.select(*keys, _own_anchor(settings).alias("anchor"))
-    listed = bands.select(F.col("totalscore").alias("anchor")).distinct()
-    wanted = (
-        lookup(held, listed, ["anchor"], "left_semi", spread_by=keys)
-        .groupBy(*keys)
-        .agg(F.collect_set("anchor").alias("wanted"))
-    )
-    members = lookup(_with_anchors(scored, bands), wanted, keys)
-    totals = _band_totals(members.withColumn("anchors", F.array_intersect("anchors", "wanted")), keys)
-
-    students = scored.withColumn("anchor", _own_anchor(settings))
-    matched = salted_join(students, totals, [*keys, "anchor", "page"], "left")
+    students, hot = scored.withColumn("anchor", _own_anchor(settings)), HotKeys(scored, keys)
+    held = lookup(students, _ranges(bands), ["anchor"]).groupBy(*keys).agg(F.collect_set("band").alias("bands"))
+    # Shuffling, even if `held` is small, brings a group together, so it is summed before the next shuffle.
+    totals = _band_totals(salted_join(scored, held, keys, hot=hot), keys)
+    matched = salted_join(students, totals, [*keys, "anchor", "page"], "left", hot=hot)
     described = pages.with_items(matched, tag_pages, scored, spread_by=["studentid"])
     return (
         tags.mastery(described, tagging, "n_students", "band_marks")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import ratio, whole_percent
-from markwise.functions.skew import hot_keys, lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import COHORT, EXAM, EXAM_SCHOOL, SITTING
 from markwise.operators import pages, standings
 
@@ -132,7 +132,7 @@ def knowledge_map_parents(plan: DataFrame, sittings: DataFrame, parents: DataFra
     wanted = plan.groupBy(*SITTING).agg(F.collect_set("parentid").alias("nodes"))
     with_marks = wanted.join(sittings.select(*SITTING, "marks").hint("merge"), list(SITTING))
     nodes = with_marks.select(*SITTING, "marks", F.explode("nodes").alias("pointid"))
-    described = lookup(nodes, parents, ["examid", "pointid"], hot=hot_keys(sittings, EXAM))
+    described = lookup(nodes, parents, ["examid", "pointid"], hot=HotKeys(sittings, EXAM))
     rate_pct = whole_percent(ratio("earned", "pointscore")).alias("rate_pct")
     rated = described.withColumn("earned", pages.earned_from(F.col("shares")))
     return _feed("feed_knowledge_map_parents", rated, rate_pct, "parentid", "topid")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import ratio, snapped
-from markwise.functions.skew import lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import COHORT, SITTING
 from markwise.operators import pages
 from markwise.settings import DEFAULTS, Settings
@@ -64,7 +64,7 @@ def predicted_scores(
     )
 
 
-def uplifts(plan: DataFrame, terms: DataFrame, hot_exams: DataFrame) -> DataFrame:
+def uplifts(plan: DataFrame, terms: DataFrame, hot_exams: HotKeys) -> DataFrame:
     """Per sitting and blueprint topic with advice, the forecast marks that following it would add."""
     topics = pages.unpack(terms).where(F.col("topid").isNotNull())
     per_mark = ratio(F.col("syllabusrate") * F.col("examtotalscore"), "topicscore")

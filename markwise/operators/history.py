@@ -1,14 +1,14 @@
 """Students through the year: progress, accumulated mastery, lasting weaknesses and follow-up.
 
-A test is one student's result on one knowledge point of one exam. `hot_students` names the ids, if
-any, with so many exams that their history must be split, such as a placeholder used by many schools.
+A test is one student's result on one knowledge point of one exam. `hot_students` are the ids
+with so many exams that their history must be split, such as a placeholder used by many schools.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import exceeds, ratio, snapped
-from markwise.functions.skew import with_preceding
+from markwise.functions.skew import HotKeys, with_preceding
 from markwise.keys import NODE
 
 STUDENT_POINT = ("studentid", *NODE)
@@ -16,11 +16,11 @@ STUDENT_POINT = ("studentid", *NODE)
 _CALENDAR = ("examdate", "examid")
 
 
-def _look_back(rows: DataFrame, keys: tuple[str, ...], hot_students: DataFrame | None, **figures) -> DataFrame:
+def _look_back(rows: DataFrame, keys: tuple[str, ...], hot_students: HotKeys, **figures) -> DataFrame:
     return with_preceding(rows, keys, _CALENDAR, period=F.unix_date("examdate"), hot=hot_students, **figures)
 
 
-def progress(rates: DataFrame, hot_students: DataFrame | None) -> DataFrame:
+def progress(rates: DataFrame, hot_students: HotKeys) -> DataFrame:
     """Each student's overall rates in date order, with the previous, recent and best rate so far."""
     dated = rates.where(F.col("examdate").isNotNull()).select("studentid", *_CALENDAR, "rate")
     one_back = _look_back(
@@ -71,7 +71,7 @@ def _dated(tests: DataFrame) -> DataFrame:
     return usable.select(*STUDENT_POINT, *_CALENDAR, "rate", "difference", "is_weak")
 
 
-def persistent_weaknesses(tests: DataFrame, hot_students: DataFrame | None, min_tests: int = 3) -> DataFrame:
+def persistent_weaknesses(tests: DataFrame, hot_students: HotKeys, min_tests: int = 3) -> DataFrame:
     """Runs of at least `min_tests` consecutive tests of a point in which the student was weak."""
     weak = F.col("is_weak")
     # Counting only earlier passes puts a run and the test that ends it into the same group.
@@ -91,7 +91,7 @@ def persistent_weaknesses(tests: DataFrame, hot_students: DataFrame | None, min_
     )
 
 
-def follow_up(tests: DataFrame, hot_students: DataFrame | None) -> DataFrame:
+def follow_up(tests: DataFrame, hot_students: HotKeys) -> DataFrame:
     """Per point, how rates moved from one test to the next, with and without advice in between."""
     test = F.struct(*_CALENDAR, "rate", "is_weak")
     pairs = _look_back(_dated(tests), STUDENT_POINT, hot_students, maxima={"before": test})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import TOLERANCE, rounded
-from markwise.functions.skew import hot_keys, lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import EXAM, SITTING
 from markwise.operators import pages, tags
 from markwise.operators.problems import answers
@@ -22,7 +22,7 @@ def discrimination(sittings: DataFrame, problems: DataFrame) -> DataFrame:
 
     A value near or below zero points to a bad problem or a wrong answer key.
     """
-    marks = answers(_with_paper_total(sittings, problems), problems, hot=hot_keys(sittings, EXAM))
+    marks = answers(_with_paper_total(sittings, problems), problems, hot=HotKeys(sittings, EXAM))
     own, rest = F.col("studentscore"), F.col("paper_total") - F.col("studentscore")
     both_vary = (F.var_pop(own) >= TOLERANCE) & (F.var_pop(rest) >= TOLERANCE)
     correlation = F.try_divide(F.covar_pop(own, rest), F.sqrt(F.var_pop(own) * F.var_pop(rest)))

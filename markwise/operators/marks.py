@@ -47,27 +47,33 @@ def roster(scores: DataFrame) -> DataFrame:
     return latest(scores.where(is_usable()).select(*SITTING, *STATED, *VERSION), SITTING)
 
 
-def _thin_out_crowded_sittings(lines: DataFrame) -> DataFrame:
-    """Reduce sittings that were sent over and over to their latest marks, problem by problem."""
-    sitting = F.xxhash64(*SITTING)
-    hot = skew.hot_keys(lines.select(sitting.alias("sitting")), ["sitting"])
-    crowded = [row.sitting for row in hot.collect()]
-    if not crowded:
+def exam_sizes(scores: DataFrame) -> DataFrame:
+    """Per exam with usable marks, its `n_sittings` and the `most_lines` that one of them has."""
+    lines = scores.where(is_usable()).groupBy(*SITTING).agg(F.count("*").alias("n_lines"))
+    return lines.groupBy("examid").agg(F.count("*").alias("n_sittings"), F.max("n_lines").alias("most_lines"))
+
+
+def _thin_out_crowded_exams(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Where a sitting was sent over and over, first reduce its exam to the latest line per problem."""
+    crowded = sizes.where(F.col("most_lines") > skew.ROWS_PER_SHARD).orderBy("examid")
+    ids = [row.examid for row in crowded.take(skew.MAX_HOT_KEYS + 1)]
+    if not ids:
         return lines
-    if len(crowded) == skew.MAX_HOT_KEYS:
+    if len(ids) > skew.MAX_HOT_KEYS:
         return latest(lines, MARK)
-    in_crowd = sitting.isin(crowded)
-    return lines.where(~in_crowd).unionByName(latest(lines.where(in_crowd), MARK))
+    is_crowded = F.col("examid").isin(ids)
+    return lines.where(~is_crowded).unionByName(latest(lines.where(is_crowded), MARK))
 
 
-def sittings(scores: DataFrame) -> DataFrame:
+def sittings(scores: DataFrame, sizes: DataFrame) -> DataFrame:
     """The roster with each student's current `marks`, as a map from problem number to mark.
 
     This is the analysis's only shuffle of single marks: a student's lines lie together in their
-    file, so they are packed before it, and every later step moves one row per sitting. A packed
-    sitting has at most `skew.ROWS_PER_SHARD` lines, or else one per problem of its paper.
+    file, so they are packed before it, and every later step moves one row per sitting. By way of
+    the `exam_sizes`, a packed sitting has at most `skew.ROWS_PER_SHARD` lines, or else one per
+    problem of its paper.
     """
-    lines = _thin_out_crowded_sittings(scores.where(is_usable()))
+    lines = _thin_out_crowded_exams(scores.where(is_usable()), sizes)
     packed = lines.groupBy(*SITTING).agg(
         F.max(F.struct(*VERSION, *STATED)).alias("stated"),
         F.sort_array(F.collect_list(F.struct("problemnumber", *VERSION, "studentscore"))).alias("lines"),
@@ -103,7 +109,7 @@ def exam_context(exams: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def with_target(
-    students: DataFrame, exams: DataFrame, settings: Settings = DEFAULTS, hot_exams: DataFrame | None = None
+    students: DataFrame, exams: DataFrame, settings: Settings = DEFAULTS, hot_exams: skew.HotKeys | None = None
 ) -> DataFrame:
     """Add `targetscore`: a step above the total, but no more than full marks.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.skew import hot_keys, lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import EXAM
 
 PAGE_SIZE = 24
@@ -51,12 +51,11 @@ def per_slot(aggregate: str, array: str) -> Column:
 def with_items(rows: DataFrame, pages: DataFrame, scored: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Give rows that were derived from `scored` their page's `items`, after the shuffles are over."""
     items = pages.select("examid", "page", "items")
-    return lookup(rows, items, ["examid", "page"], spread_by=spread_by, hot=hot_keys(scored, EXAM))
+    return lookup(rows, items, ["examid", "page"], spread_by=spread_by, hot=HotKeys(scored, EXAM))
 
 
 def unpack(rows: DataFrame, *arrays: str) -> DataFrame:
     """One row per item, with the item's columns and its entry of each of the `arrays`."""
-    others = [name for name in rows.columns if name not in ("page", "items", *arrays)]
-    slots = rows.select(*others, *arrays, F.posexplode("items").alias("slot", "item"))
-    entries = [F.get(array, F.col("slot")).alias(array) for array in arrays]
-    return slots.select(*others, "item.*", *entries).drop("shares")
+    slots = rows.selectExpr("*", "posexplode(items) AS (slot, item)").selectExpr("*", "item.*")
+    entries = {array: F.expr(f"get({array}, slot)") for array in arrays}
+    return slots.withColumns(entries).drop("page", "items", "slot", "item", "shares")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import exceeds, ratio, rounded, snapped
-from markwise.functions.skew import lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import COHORT, EXAM
 from markwise.operators import pages
 from markwise.settings import DEFAULTS, Settings
@@ -18,7 +18,7 @@ _NEGLIGIBLE_SPREAD = 1e-6
 
 
 def answers(
-    sittings: DataFrame, problems: DataFrame, keys: Sequence[str] = EXAM, hot: DataFrame | None = None
+    sittings: DataFrame, problems: DataFrame, keys: Sequence[str] = EXAM, hot: HotKeys | None = None
 ) -> DataFrame:
     """One row per sitting and answered problem, with `studentscore` and `problemrate`.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markwise.functions.numeric import snapped
 from markwise.functions.ranking import mean_and_median, value_counts
-from markwise.functions.skew import hot_keys, lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import CLASS, COHORT, EXAM, EXAM_SCHOOL, SITTING
 from markwise.operators import marks
 
@@ -58,7 +58,7 @@ def exam_wide_ranks(roster: DataFrame) -> DataFrame:
         *in_school, F.col("n_at_or_above").alias("schoolrank")
     )
     ranked = lookup(roster, school_ranks, in_school, "left")
-    ranked = lookup(ranked, exam_ranks, in_exam, "left", hot=hot_keys(roster, in_exam))
+    ranked = lookup(ranked, exam_ranks, in_exam, "left", hot=HotKeys(roster, in_exam))
     return ranked.select(*SITTING, "schoolid", "totalscore", "schoolrank", "examrank", "percentile")
 
 

@@ -43,8 +43,9 @@ def exam_links(links: DataFrame, problems: DataFrame, tagging: Tagging) -> DataF
 def weights(links: DataFrame, problems: DataFrame, tagging: Tagging) -> DataFrame:
     """Each problem with its tags and their `proportion` of it. Links to A, A and B give 2/3 and 1/3."""
     counted = exam_links(links.groupBy("problemid", tagging.id).count(), problems, tagging)
-    proportion = F.col("count") / F.sum("count").over(Window.partitionBy("problemid"))
-    return counted.withColumn("proportion", proportion).drop("count")
+    proportion = F.col("count") / F.sum("count").over(Window.partitionBy("examid", "problemid"))
+    # A paper has few distinct links, and this one shuffle serves all later steps on the paper too.
+    return counted.repartition("examid").withColumn("proportion", proportion).drop("count")
 
 
 def worth(tag_weights: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -106,9 +107,8 @@ def mastery(scored: DataFrame, tagging: Tagging, *arrays: str) -> DataFrame:
     Blank problems stay in the marks available. Further page `arrays` are unpacked alongside.
     """
     answered = pages.unpack(scored, "earned", *arrays).where(F.col("earned").isNotNull())
-    earned = snapped("earned")
-    return answered.withColumns({tagging.earned: earned, tagging.rate: ratio(earned, tagging.score)}).drop(
-        "earned"
+    return answered.withColumn(tagging.rate, ratio("earned", tagging.score)).withColumnRenamed(
+        "earned", tagging.earned
     )
 
 

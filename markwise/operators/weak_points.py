@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.skew import with_shard
+from markwise.functions.skew import HotKeys
 from markwise.keys import NODE
 
 # Sketches of 2^13 registers have a standard error of about 1.2%.
@@ -31,10 +31,10 @@ def reach(gaps: DataFrame) -> DataFrame:
     )
 
 
-def _student_bitmaps(tests: DataFrame, hot_exams: DataFrame) -> DataFrame:
+def _student_bitmaps(tests: DataFrame, hot_exams: HotKeys) -> DataFrame:
     """Per exam and word of 64 students, its `points` in order, each with who was tested and weak."""
     shard = ["syllabusid", "examid", "shard"]
-    sharded = with_shard(tests.select(*NODE, "examid", "studentid", "is_weak"), hot_exams)
+    sharded = hot_exams.deal_out(tests.select(*NODE, "examid", "studentid", "is_weak"))
     seat = F.dense_rank().over(Window.partitionBy(*shard).orderBy("studentid")) - 1
     bit = F.expr(f"shiftleft(1L, seat % {_WORD_BITS})")
     words = (
@@ -47,7 +47,7 @@ def _student_bitmaps(tests: DataFrame, hot_exams: DataFrame) -> DataFrame:
     )
 
 
-def co_occurrence(tests: DataFrame, hot_exams: DataFrame) -> DataFrame:
+def co_occurrence(tests: DataFrame, hot_exams: HotKeys) -> DataFrame:
     """Pairs of points that students are weak in together, with the `lift` over independence.
 
     No row is made per student and pair. Students become bits, and one AND counts 64 of them for

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markwise.functions.skew import hot_keys
+from markwise.functions.skew import HotKeys
 from markwise.keys import COHORT, EXAM, VERSION
 from markwise.operators import advice, bands, forecast, marks, pages, problems, standings, syllabus_tree, tags
 from markwise.operators.tags import POINT, TOPIC, TYPE, Tagging
@@ -17,6 +18,7 @@ from markwise.sources.scratch import Scratch
 
 # Compact stages that nearly every use reads more than once.
 _ALWAYS_STORED = (
+    "exam_sizes",
     "sittings",
     "point_pages",
     "type_pages",
@@ -63,8 +65,13 @@ class Analysis(Stages):
     def _in_cohorts(self, rows: DataFrame) -> DataFrame:
         return rows if self.cohort == EXAM else marks.attach_cohort(rows, self.inputs["students"])
 
+    def _sittings_and(self, page_stage: str) -> list[DataFrame]:
+        """Both sides of a join of sittings to pages. The exams are counted first, as both go by them."""
+        self.together("exam_sizes")
+        return self.together("sittings", page_stage)
+
     def _score(self, page_stage: str) -> DataFrame:
-        return pages.score(*self.together("sittings", page_stage))
+        return pages.score(*self._sittings_and(page_stage))
 
     def _mastery_table(self, results: DataFrame, tagging: Tagging) -> DataFrame:
         figures = (tagging.earned, tagging.score, tagging.rate)
@@ -77,15 +84,20 @@ class Analysis(Stages):
         """The one valid mark per student and problem, after resends and corrections."""
         return marks.current_marks(self.inputs["scores"], self.inputs["students"])
 
+    @stage
+    def exam_sizes(self) -> DataFrame:
+        """How many students sat each exam, and the most lines that one of them has."""
+        return marks.exam_sizes(self.inputs["scores"])
+
     @stage
     def sittings(self) -> DataFrame:
         """One row per exam and student, holding all their current marks."""
-        return self._in_cohorts(marks.sittings(self.inputs["scores"]))
+        return self._in_cohorts(marks.sittings(self.inputs["scores"], self.exam_sizes))
 
-    @stage
-    def hot_exams(self) -> DataFrame:
+    @cached_property
+    def hot_exams(self) -> HotKeys:
         """The exams with so many students that joins must split them."""
-        return hot_keys(self.sittings, EXAM)
+        return HotKeys(self.exam_sizes, EXAM, size="n_sittings")
 
     @stage
     def class_roster(self) -> DataFrame:
@@ -111,6 +123,8 @@ class Analysis(Stages):
     @stage
     def exam_ids(self) -> DataFrame:
         """The exams that have marks. Master tables are narrowed to these first."""
+        if self._is_built("exam_sizes"):
+            return self.exam_sizes.select("examid")
         return marks.exam_ids(self.inputs["scores"])
 
     @stage
@@ -364,7 +378,7 @@ class Analysis(Stages):
     @stage
     def predictions(self) -> DataFrame:
         """`entrance_score_forecast` with the paper's scale and the number of assumed topics."""
-        return forecast.predicted_scores(*self.together("sittings", "blueprint_pages"), self.cohort, self.settings)
+        return forecast.predicted_scores(*self._sittings_and("blueprint_pages"), self.cohort, self.settings)
 
     @stage
     def entrance_score_forecast(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markwise.functions.skew import hot_keys_if_any
+from markwise.functions.skew import HotKeys
 from markwise.keys import EXAM
 from markwise.operators import history, syllabus_tree, weak_points
 from markwise.plans.analysis import Analysis
@@ -11,7 +11,7 @@ from markwise.plans.analysis import Analysis
 def student_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's overall rate from exam to exam, with their previous, recent and best rate."""
     rates = Analysis.load(spark, folder, EXAM, store=["overall_rates"]).overall_rates
-    return history.progress(rates, hot_keys_if_any(rates, ["studentid"]))
+    return history.progress(rates, HotKeys(rates, ["studentid"]))
 
 
 def cumulative_point_mastery(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +29,13 @@ def persistent_weak_points(spark: SparkSession, folder: str) -> DataFrame:
     """The knowledge points on which a student trailed their peers at least three times running."""
     analysis = Analysis.load(spark, folder)
     tests = analysis.point_tests
-    return history.persistent_weaknesses(tests, hot_keys_if_any(analysis.sittings, ["studentid"]))
+    return history.persistent_weaknesses(tests, HotKeys(analysis.sittings, ["studentid"]))
 
 
 def plan_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     """Whether students did better the next time a point was tested, with and without advice on it."""
     analysis = Analysis.load(spark, folder)
-    return history.follow_up(analysis.point_tests, hot_keys_if_any(analysis.sittings, ["studentid"]))
+    return history.follow_up(analysis.point_tests, HotKeys(analysis.sittings, ["studentid"]))
 
 
 def weak_point_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,18 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a stage that recurs, in the next batch or sweep, reuse its compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# Settings for a session that the library starts itself; most cannot be changed on a running one.
+STARTUP_SETTINGS = {
+    # One analysis generates more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 6
@@ -33,8 +45,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def start(app_name: str = "markwise") -> SparkSession:
     """The session for a job; master, memory and shuffle partitions come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return tune(builder.config("spark.ui.enabled", "false").getOrCreate())
+    return tune(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def concurrently(

@@ -1,15 +1,19 @@
 """Helpers for comparing query results with their plain SQL definitions."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from markwise.queries.definitions import definition
 from markwise.sources.schemas import TABLES
@@ -77,3 +81,37 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same = (ours == theirs) | (ours.isna() & theirs.isna())
         assert same.all(), f"{field.name}:\n{left[~same].head().to_string()}\n{right[~same].head().to_string()}"
+
+
+def moment(month: int, day: int, hour: int = 0) -> datetime:
+    """A time in the school year that starts in September 2024."""
+    return datetime(2024 if month >= 9 else 2025, month, day, hour, tzinfo=UTC)
+
+
+def _arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame; `columns` is a column list or the name of an input table."""
+    schema = TABLES[columns] if columns in TABLES else StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_rows(path: Path, name: str, rows: Iterable[tuple]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(TABLES[name], rows), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write every input table to the folder; those not given are empty."""
+    for name in TABLES:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, ()))
+    return str(folder)
+
+
+def tuples(rows: DataFrame, *columns: str, decimals: int = 4) -> list[tuple]:
+    """Some or all columns as sorted tuples, with doubles rounded."""
+    collected = (rows.select(*columns) if columns else rows).collect()
+    rounded = [tuple(round(v, decimals) if isinstance(v, float) else v for v in row) for row in collected]
+    return sorted(rounded, key=lambda row: [(value is not None, value) for value in row])

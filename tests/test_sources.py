@@ -10,7 +10,7 @@ from markwise.sources.bucketed import BucketedTable
 from markwise.sources.inputs import MissingColumns, read_table
 from markwise.sources.schemas import SCORE_FILE
 from markwise.sources.scratch import CHECKPOINT_SETTING, Scratch
-from tests.support import configured, frame, tuples
+from tests.support import frame, tuples
 
 
 def test_a_missing_column_is_an_error_not_a_column_of_nulls(spark, tmp_path):
@@ -38,11 +38,13 @@ def test_a_rank_may_be_written_as_a_decimal(spark, tmp_path):
     assert tuples(csv_files.read_scores(spark, str(tmp_path))) == [("007", "01", "Ada", 84, 3, 1, 4)]
 
 
-def test_scratch_uses_the_checkpoint_folder_and_removes_only_its_own_part(spark, tmp_path):
-    (tmp_path / "other-job").mkdir()
-    with configured(spark, {CHECKPOINT_SETTING: str(tmp_path)}), Scratch(spark) as scratch:
-        assert all(str(tmp_path) in path for path in scratch.keep(spark.range(3)).inputFiles())
-    assert [path.name for path in tmp_path.iterdir()] == ["other-job"]
+def test_scratch_uses_the_checkpoint_folder_and_removes_only_its_own_part(spark, scratch):
+    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    with Scratch(spark) as inner:
+        assert inner.keep(spark.range(3)).count() == 3
+        assert inner.folder.startswith(checkpoints) and files.child_names(spark, inner.folder)
+    assert not files.exists(spark, inner.folder)
+    assert files.exists(spark, scratch.folder)
 
 
 def test_a_folder_made_by_someone_else_is_never_removed(spark, tmp_path):

@@ -4,6 +4,8 @@ Rounding decides which advice exists, so a value within `TOLERANCE` of zero, a t
 rounding boundary counts as lying on it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,15 @@ def whole_percent(rate: Operand) -> Column:
     return (_nudged(rate) * 100).try_cast("int")
 
 
+def array_sum(values: Column | str, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of `term` over an array, skipping nulls as SQL's sum does; null if nothing is left."""
+    return F.aggregate(
+        values,
+        F.lit(None).cast("double"),
+        lambda total, value: F.coalesce(F.coalesce(total, F.lit(0.0)) + term(value), total),
+    )
+
+
 def clamped(value: Operand, low: float = 0.0, high: float = 1.0) -> Column:
     """The value limited to a range; null stays null."""
     value = _column(value)

@@ -1,5 +1,8 @@
 """Joins and running figures that stay parallel when one key holds much of the data."""
 
+import json
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -7,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 2_000
-MAX_SHARDS = 10_000
+MAX_SHARDS = 16_384
 MAX_HOT_KEYS = 10_000
 
 # Spark sizes a scan by its compressed files; rows take several times as much in memory.
 _DECOMPRESSION_ALLOWANCE = 4
+_PERIOD_BITS = 11
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -22,52 +26,49 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 class HotKeys:
-    """The keys that have more `rows` than one shard should hold. Nothing is computed until it is used.
+    """The keys that have more `rows` than one shard should hold. They are counted on first use.
 
-    The list is limited to the `MAX_HOT_KEYS` largest, so it can always be broadcast. A key that
-    misses it holds less than one part in `MAX_HOT_KEYS` of the rows and is simply not split.
-    If `rows` already has one row per key, `size` names the column that counts what it stands for.
+    Only the `MAX_HOT_KEYS` largest are fetched. A key that misses this list holds less than one
+    part in `MAX_HOT_KEYS` of the rows, and is simply not split. If `rows` already has one row per
+    key, `size` names the column that counts what it stands for.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: str | None = None):
-        self._rows, self._keys, self._size = rows, keys, size
-
-    @cached_property
-    def _hash(self) -> Column:
+        self._rows, self._size = rows, size
         # A hash lets null be a hot key. A collision only splits an ordinary key needlessly.
-        return F.xxhash64(*self._keys).alias("_key_hash")
-
-    @cached_property
-    def _shard_counts(self) -> DataFrame:
-        if self._size:
-            sizes = self._rows.select(self._hash, F.col(self._size).alias("count"))
-        else:
-            sizes = self._rows.groupBy(self._hash).count()
-        largest = sizes.where(f"count > {ROWS_PER_SHARD}").orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS)
-        n_shards = f"int(least(ceil(count / {ROWS_PER_SHARD}), {MAX_SHARDS})) AS n_shards"
-        return F.broadcast(largest.selectExpr("_key_hash", n_shards))
+        self._hash = f"xxhash64({', '.join(keys)})"
 
     @cached_property
+    def _by_shard_count(self) -> dict[int, list[str]]:
+        """The keys' hashes, by the power of two that is their number of shards."""
+        size = F.sum(self._size) if self._size else F.count("*")
+        sizes = self._rows.groupBy(F.expr(self._hash)).agg(size.alias("size")).where(f"size > {ROWS_PER_SHARD}")
+        hashes = defaultdict(list)
+        for key_hash, n_rows in sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS):
+            hashes[min(2 ** math.ceil(math.log2(n_rows / ROWS_PER_SHARD)), MAX_SHARDS)].append(f"{key_hash}L")
+        return hashes
+
+    @property
     def exist(self) -> bool:
-        """Whether any key is hot. This runs a job."""
-        return not self._shard_counts.isEmpty()
+        """Whether any key is hot."""
+        return bool(self._by_shard_count)
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add the `n_shards` that each row's key needs, which is null for an ordinary key."""
-        return rows.select("*", self._hash).join(self._shard_counts, "_key_hash", "left").drop("_key_hash")
+    @cached_property
+    def n_shards(self) -> Column:
+        """The number of shards of a row's key, which is 1 for an ordinary key."""
+        cases = [f"WHEN {self._hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in self._by_shard_count.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
     def deal_out(self, rows: DataFrame, spread_by: Sequence[str] = ("studentid",)) -> DataFrame:
         """Add `shard`, which splits a hot key's rows by `spread_by` and is 0 for other keys.
 
         It is a hash, not a random number, so a retried task sends each row to the same place.
         """
-        shard = f"pmod(hash(xxhash64({', '.join(spread_by)})), coalesce(n_shards, 1)) AS shard"
-        return self.mark(rows).selectExpr("*", shard).drop("n_shards")
+        return rows.withColumn("shard", F.pmod(F.xxhash64(*spread_by), self.n_shards).cast("int"))
 
     def copy_to_shards(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `shard` of its key."""
-        every_shard = "explode(sequence(0, coalesce(n_shards, 1) - 1)) AS shard"
-        return self.mark(rows).selectExpr("*", every_shard).drop("n_shards")
+        return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
 
 
 def salted_join(
@@ -85,6 +86,8 @@ def salted_join(
     where that is costly, pass the `HotKeys` of a cheaper frame, over all or some of `keys`.
     """
     hot = hot or HotKeys(facts, keys)
+    if not hot.exist:
+        return facts.join(details.hint("merge"), list(keys), how)
     copies = hot.copy_to_shards(details).hint("merge")
     return hot.deal_out(facts, spread_by).join(copies, [*keys, "shard"], how).drop("shard")
 
@@ -104,6 +107,23 @@ def lookup(
     return salted_join(facts, details, keys, how, spread_by=spread_by, hot=hot)
 
 
+def even_periods(rows: DataFrame, order: Sequence[Column | str], hot: HotKeys) -> Column:
+    """A `period` for `with_preceding` that cuts the hot keys' rows evenly, along whole-number columns.
+
+    The cuts are a sample of those rows, and a row finds its place among them by binary search.
+    """
+    if not hot.exist:
+        return F.lit(0)
+    place = F.array(*order).cast("array<bigint>")
+    sample = rows.where(hot.n_shards > 1).select(place.alias("place")).orderBy(F.xxhash64("place"))
+    cuts = sorted(row.place for row in sample.take(2**_PERIOD_BITS - 1))
+    listed = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    strides = F.lit([2**bit for bit in reversed(range(_PERIOD_BITS))])
+    return F.aggregate(
+        strides, F.lit(0), lambda n, stride: F.when(F.get(listed, n + stride - 1) <= place, n + stride).otherwise(n)
+    )
+
+
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -137,9 +157,10 @@ def with_preceding(
         return scan(rows, keys)
 
     piece = [*keys, "_period"]
-    is_hot = F.col("n_shards").isNotNull()
-    cut = hot.mark(rows).withColumn("_period", F.when(is_hot, period).otherwise(0))
-    summaries = cut.where(is_hot).groupBy(*piece).agg(*[combine(value).alias(name) for name, combine, value in measures])
+    is_hot = hot.n_shards > 1
+    cut = rows.withColumn("_period", F.when(is_hot, period).otherwise(0))
+    totals = [combine(value).alias(name) for name, combine, value in measures]
+    summaries = cut.where(is_hot).groupBy(*piece).agg(*totals)
     earlier_periods = _rows_before(keys, ["_period"])
     carry = F.struct(*[combine(name).over(earlier_periods).alias(name) for name, combine, _ in measures])
     carried = summaries.select(*piece, carry.alias("_carry"))
@@ -147,4 +168,4 @@ def with_preceding(
     whole = {name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in sums}
     whole |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
     joined = scan(cut, piece).join(carried.hint("merge"), piece, "left")
-    return joined.withColumns(whole).drop("n_shards", "_period", "_carry")
+    return joined.withColumns(whole).drop("_period", "_carry")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markwise.functions.numeric import clamped
+from markwise.functions.numeric import array_sum, clamped
 from markwise.session import concurrently
 from markwise.sources.scratch import Scratch
 from markwise.sources.tables import empty_frame
@@ -57,7 +57,7 @@ def cluster(topic_mastery: DataFrame, scratch: Scratch, n_groups: int = 5) -> Da
     # One row per group, so at most `n_groups` rows are broadcast.
     centres = grouped.groupBy("study_group").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(array_sum(squares))
     return grouped.join(F.broadcast(centres), "study_group").select(
         "studentid", "n_topics", "study_group", distance.alias("distance")
     )

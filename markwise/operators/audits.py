@@ -125,14 +125,17 @@ def mark_changes(scores: DataFrame, scratch: Scratch) -> DataFrame:
     versions = scratch.keep(versions, "versions")
 
     hot = skew.HotKeys(versions, MARK)
-    minute = F.floor(F.unix_seconds("uploadedat") / 60)
+    period = F.col("period")
+    versions = versions.withColumn(
+        "period", skew.even_periods(versions, [F.unix_micros("uploadedat"), "fileid", "lineno"], hot)
+    )
     line = F.struct(*VERSION, "studentscore")
-    compared = skew.with_preceding(versions, MARK, VERSION, maxima={"before": line}, period=minute, hot=hot)
+    compared = skew.with_preceding(versions, MARK, VERSION, maxima={"before": line}, period=period, hot=hot)
     changes = compared.where(F.col("before.studentscore") != F.col("studentscore"))
-    changes = skew.with_preceding(changes, MARK, VERSION, sums={"n_before": F.lit(1)}, period=minute, hot=hot)
+    changes = skew.with_preceding(changes, MARK, VERSION, sums={"n_before": F.lit(1)}, period=period, hot=hot)
     soonest = F.struct((-F.col("n_before")).alias("nearness"), "uploadedat")
     changes = skew.with_preceding(
-        changes, MARK, [F.desc("n_before")], maxima={"after": soonest}, period=-minute, hot=hot
+        changes, MARK, [F.desc("n_before")], maxima={"after": soonest}, period=-period, hot=hot
     )
     return changes.select(
         *MARK,

@@ -26,47 +26,65 @@ def blueprint(exams: DataFrame, syllabus_topics: DataFrame) -> DataFrame:
     )
 
 
-def _shares_by_name(exam_blueprint: DataFrame) -> DataFrame:
-    return exam_blueprint.groupBy(*_PAPER, "topicname").agg(
+def terms(exam_blueprint: DataFrame, topics: DataFrame) -> DataFrame:
+    """One row per paper, whose `terms` hold each blueprint name's share and the `topics` of that name.
+
+    A row's size depends only on the syllabus.
+    """
+    names = exam_blueprint.repartition("examid").groupBy(*_PAPER, "topicname").agg(
         F.sum("syllabusrate").alias("syllabusrate"), F.count("*").alias("n_entries")
     )
+    tested = topics.groupBy("examid", "topicname").agg(
+        F.sort_array(F.collect_list(F.struct("topid", "topicscore", "shares"))).alias("topics")
+    )
+    return (
+        names.join(tested, ["examid", "topicname"], "left")
+        .groupBy(*_PAPER)
+        .agg(F.sort_array(F.collect_list(F.struct("syllabusrate", "n_entries", "topics"))).alias("terms"))
+    )
 
 
-def blueprint_pages(exam_blueprint: DataFrame, topics: DataFrame) -> DataFrame:
-    """Pages of every blueprint name, once for each topic of that name on the paper, if any."""
-    terms = _shares_by_name(exam_blueprint).join(topics.drop("examdate"), ["examid", "topicname"], "left")
-    return pages.paginate(terms, _PAPER, ["topicname", "topid"])
+def _answered_rates(term: Column) -> Column:
+    """A sitting's rates on those of a term's topics that it answered."""
+    scored = F.transform(
+        term["topics"],
+        lambda topic: F.struct(pages.earned_from(topic["shares"]).alias("earned"), topic["topicscore"].alias("worth")),
+    )
+    answered = F.filter(scored, lambda topic: topic["earned"].isNotNull())
+    return F.transform(answered, lambda topic: ratio(topic["earned"], topic["worth"]))
 
 
 def predicted_scores(
-    sittings: DataFrame, terms: DataFrame, keys: Sequence[str] = COHORT, settings: Settings = DEFAULTS
+    sittings: DataFrame, paper_terms: DataFrame, keys: Sequence[str] = COHORT, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each student's `predicted_score` on the scale of the paper they sat, from `blueprint_pages`.
+    """Each student's `predicted_score`, on the scale of the paper they sat.
 
     An untested, unanswered or misspelt topic gets the assumed rate; `n_assumed` counts those.
     """
-    student = [*keys, "studentid", "syllabusid", "examtotalscore"]
-    # One shuffle of whole sittings serves both groupings below.
-    scored = pages.score(sittings, terms).withColumn(
-        "items", F.transform("items", lambda item: item.dropFields("shares", "topid"))
-    )
-    topics = pages.unpack(scored.repartition(*SITTING), "earned")
+    assumed = F.lit(settings.untested_rate)
 
-    rate, assumed = ratio("earned", "topicscore"), F.lit(settings.untested_rate)
-    answered_rate = F.when(F.col("earned").isNotNull(), F.coalesce(rate, assumed))
-    names = topics.groupBy(*student, "topicname", "syllabusrate", "n_entries").agg(
-        F.coalesce(F.sum(answered_rate), assumed).alias("rate"), (F.count(rate) == 0).alias("is_assumed")
-    )
-    marks = F.col("rate") * F.col("syllabusrate") * F.col("examtotalscore")
-    return names.groupBy(*student).agg(
-        snapped(F.sum(marks)).alias("predicted_score"),
-        F.sum(F.when(F.col("is_assumed"), F.col("n_entries")).otherwise(0)).cast("int").alias("n_assumed"),
+    def weighted_rate(pair: Column) -> Column:
+        summed = array_sum(pair["rates"], lambda rate: F.coalesce(rate, assumed))
+        return F.coalesce(summed, assumed) * pair["terms"]["syllabusrate"]
+
+    def assumed_entries(pair: Column) -> Column:
+        return F.when(F.exists(pair["rates"], F.isnotnull), 0).otherwise(pair["terms"]["n_entries"])
+
+    rated = lookup(sittings, paper_terms, EXAM).withColumn("rates", F.transform("terms", _answered_rates))
+    pairs = F.arrays_zip("terms", "rates")
+    return rated.select(
+        *keys,
+        "studentid",
+        "syllabusid",
+        "examtotalscore",
+        (array_sum(pairs, weighted_rate) * F.col("examtotalscore")).alias("predicted_score"),
+        array_sum(pairs, assumed_entries).cast("int").alias("n_assumed"),
     )
 
 
-def uplifts(plan: DataFrame, terms: DataFrame, hot_exams: HotKeys) -> DataFrame:
+def uplifts(plan: DataFrame, paper_terms: DataFrame, hot_exams: HotKeys) -> DataFrame:
     """Per sitting and blueprint topic with advice, the forecast marks that following it would add."""
-    topics = pages.unpack(terms).where(F.col("topid").isNotNull())
+    topics = paper_terms.select(*_PAPER, F.inline("terms")).select("*", F.inline("topics"))
     per_mark = ratio(F.col("syllabusrate") * F.col("examtotalscore"), "topicscore")
     rates = topics.select("examid", "topid", per_mark.alias("uplift_per_mark"))
     recoverable = plan.groupBy(*SITTING, "topid").agg(F.sum("differencescore").alias("recoverable"))

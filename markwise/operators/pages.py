@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from markwise.functions.numeric import array_sum
 from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import EXAM
 
@@ -29,12 +30,7 @@ def paginate(items: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def earned_from(shares: Column) -> Column:
     """A sitting's `marks` weighted by an item's shares; null if it answered none of the problems."""
-
-    def add(total: Column, share: Column) -> Column:
-        part = F.try_element_at("marks", share["problemnumber"]) * share["proportion"]
-        return F.coalesce(F.coalesce(total, F.lit(0.0)) + part, total)
-
-    return F.aggregate(shares, F.lit(None).cast("double"), add)
+    return array_sum(shares, lambda share: F.try_element_at("marks", share["problemnumber"]) * share["proportion"])
 
 
 def score(sittings: DataFrame, pages: DataFrame) -> DataFrame:

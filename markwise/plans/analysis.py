@@ -23,12 +23,24 @@ _ALWAYS_STORED = (
     "point_pages",
     "type_pages",
     "topic_pages",
-    "blueprint_pages",
+    "forecast_terms",
     "scored_points",
     "scored_types",
 )
 
 _GAP = ("rate", "baseline", "difference")
+_BEST_STUDENT_FIRST = ("-totalscore", "studentname", "studentid")
+
+# Tables are unordered unless asked for. A minus sign sorts a column from high to low.
+READING_ORDERS = {
+    "class_roster": ("classrank", "studentid"),
+    "student_problem_rates": ("studentid", "problemnumber", "problemid"),
+    "problem_difficulty": ("problemnumber", "problemid"),
+    "point_gaps": (*_BEST_STUDENT_FIRST, "-difference", "pointid"),
+    "type_gaps": (*_BEST_STUDENT_FIRST, "-difference", "questiontypeid"),
+    "point_study_plan": (*_BEST_STUDENT_FIRST, "position"),
+    "type_study_plan": (*_BEST_STUDENT_FIRST, "position"),
+}
 
 
 class Analysis(Stages):
@@ -62,16 +74,20 @@ class Analysis(Stages):
         """An analysis of the Parquet tables in a folder."""
         return cls(Inputs.from_folder(spark, folder), cohort, **options)
 
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several stages, built side by side once the exams are counted, so that all of them go by that count."""
+        super().together("exam_sizes")
+        return super().together(*names)
+
+    def in_reading_order(self, name: str) -> DataFrame:
+        """A table of `READING_ORDERS`, sorted cohort by cohort as a teacher would read it."""
+        return getattr(self, name).orderBy(*self.cohort, *map(F.expr, READING_ORDERS[name]))
+
     def _in_cohorts(self, rows: DataFrame) -> DataFrame:
         return rows if self.cohort == EXAM else marks.attach_cohort(rows, self.inputs["students"])
 
-    def _sittings_and(self, page_stage: str) -> list[DataFrame]:
-        """Both sides of a join of sittings to pages. The exams are counted first, as both go by them."""
-        self.together("exam_sizes")
-        return self.together("sittings", page_stage)
-
     def _score(self, page_stage: str) -> DataFrame:
-        return pages.score(*self._sittings_and(page_stage))
+        return pages.score(*self.together("sittings", page_stage))
 
     def _mastery_table(self, results: DataFrame, tagging: Tagging) -> DataFrame:
         figures = (tagging.earned, tagging.score, tagging.rate)
@@ -371,14 +387,14 @@ class Analysis(Stages):
         return forecast.blueprint(self.sat_exams, self.inputs["syllabus_topics"])
 
     @stage
-    def blueprint_pages(self) -> DataFrame:
-        """Each paper's blueprint topics, in pages."""
-        return forecast.blueprint_pages(self.syllabus_blueprint, self.topic_worth)
+    def forecast_terms(self) -> DataFrame:
+        """Each paper's topics, matched to the blueprint."""
+        return forecast.terms(self.syllabus_blueprint, self.topic_worth)
 
     @stage
     def predictions(self) -> DataFrame:
         """`entrance_score_forecast` with the paper's scale and the number of assumed topics."""
-        return forecast.predicted_scores(*self._sittings_and("blueprint_pages"), self.cohort, self.settings)
+        return forecast.predicted_scores(*self.together("sittings", "forecast_terms"), self.cohort, self.settings)
 
     @stage
     def entrance_score_forecast(self) -> DataFrame:
@@ -388,7 +404,7 @@ class Analysis(Stages):
     @stage
     def topic_uplifts(self) -> DataFrame:
         """What following the advice on each topic would add to a student's forecast."""
-        return forecast.uplifts(*self.together("point_advice", "blueprint_pages"), self.hot_exams)
+        return forecast.uplifts(*self.together("point_advice", "forecast_terms"), self.hot_exams)
 
     @stage
     def entrance_score_ceiling(self) -> DataFrame:

@@ -35,5 +35,5 @@ def blueprint_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast's error against real results, by how many topics it had to assume mastered."""
-    analysis = Analysis.load(spark, folder, EXAM)
+    analysis = Analysis.load(spark, folder, EXAM, store=["predictions"])
     return forecast.backtest(analysis.predictions, analysis.inputs["entrance_results"])

@@ -84,6 +84,11 @@ def test_point_plan(analysis):
     ]
 
 
+def test_a_plan_can_be_sorted_for_reading(analysis):
+    rows = analysis.in_reading_order("point_study_plan").collect()
+    assert [row.studentid + row.pointid for row in rows] == ["s1D", "s2C", "s2B", "s3A", "s3B", "s4A", "s4C"]
+
+
 def test_type_plan_has_no_minimum_gap(analysis):
     assert tuples(analysis.type_study_plan, "studentid", "position", "questiontypeid", "difference", "priority") == [
         ("s1", 1, "Z", 0.33, 2062.5),

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _QUOTED_FIELD = r'(?s)\A"(.*)"\z'
 _NUMBER = r"\A *-?[0-9]+(\.[0-9]+)? *\z"

@@ -18,7 +18,6 @@ from markwise.functions.numeric import clamped, ratio
 from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import EXAM, SITTING
 from markwise.operators import pages
-from markwise.session import concurrently
 from markwise.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)

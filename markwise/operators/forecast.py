@@ -5,12 +5,12 @@ The blueprint names its topics but has no ids, so it is matched to papers by exa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.numeric import ratio, snapped
+from markwise.functions.numeric import array_sum, ratio, snapped
 from markwise.functions.skew import HotKeys, lookup
-from markwise.keys import COHORT, SITTING
+from markwise.keys import COHORT, EXAM, SITTING
 from markwise.operators import pages
 from markwise.settings import DEFAULTS, Settings
 

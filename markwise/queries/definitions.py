@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect, to check them against.
 
-Each file in `sql/` is one SELECT over the input tables and over other files, which it names in a
-first line such as `-- uses: current_marks`. They favour being obvious over being fast.
+Each file in `sql/` is one SELECT over the input tables and over other files, which it names in
+leading lines such as `-- uses: current_marks`. They favour being obvious over being fast.
 """
 
 from importlib.resources import files
@@ -13,7 +13,7 @@ def _add_with_parts(name: str, statements: dict[str, str]) -> None:
     if name in statements:
         return
     text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    if text.startswith(_USES):
+    while text.startswith(_USES):
         header, text = text.split("\n", 1)
         for part in header.removeprefix(_USES).split(","):
             _add_with_parts(part.strip(), statements)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markwise.keys import EXAM
 from markwise.operators import tags
 from markwise.plans.analysis import Analysis
 

@@ -1,4 +1,6 @@
--- uses: feed_point_plan, feed_type_plan, feed_student_summary, feed_tested_topics, feed_class_spread, feed_exam_problem_rates, feed_class_problem_rates, feed_topic_rates, feed_student_problem_rates, feed_student_point_rates, feed_student_type_rates, feed_knowledge_map
+-- uses: feed_point_plan, feed_type_plan, feed_student_summary, feed_tested_topics, feed_class_spread
+-- uses: feed_exam_problem_rates, feed_class_problem_rates, feed_topic_rates, feed_student_problem_rates
+-- uses: feed_student_point_rates, feed_student_type_rates, feed_knowledge_map
 SELECT feed, n_rows, n_rows AS n_ids
 FROM (
     SELECT 'feed_point_plan', count(*) FROM feed_point_plan

@@ -143,7 +143,7 @@ class _Builder:
             layout, exam = self.pick(["wide", "wide", "long"]), self.pick(EXAM_IDS)
             lines = self._sheet(exam) if layout == "wide" else self._long_file(exam)
             end = self.pick(["\n", "\r\n"])
-            rows.append((fileid, layout, self.pick(["", "﻿"]) + end.join(lines) + self.pick(["", end])))
+            rows.append((fileid, layout, self.pick(["", "\ufeff"]) + end.join(lines) + self.pick(["", end])))
         return [(n, layout, "marks.csv", moment(self.pick([10, 1, 3]), 1), text) for n, layout, text in rows]
 
 

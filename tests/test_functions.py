@@ -64,8 +64,8 @@ def test_fields_undo_a_csv_writer(spark, records):
 
 
 def test_lines_lose_only_their_ends_and_the_leading_byte_order_mark(spark):
-    texts = ["﻿a\r\n\r\n﻿b\nc\r", None]
-    assert evaluate(spark, "string", texts, csv_text.lines) == [["a", "", "﻿b", "c\r"], [""]]
+    texts = ["\ufeffa\r\n\r\n\ufeffb\nc\r", None]
+    assert evaluate(spark, "string", texts, csv_text.lines) == [["a", "", "\ufeffb", "c\r"], [""]]
 
 
 def test_numbers_are_plain_ascii_decimals(spark):
@@ -75,7 +75,8 @@ def test_numbers_are_plain_ascii_decimals(spark):
 
 
 def test_sums_are_exact_and_survive_huge_numbers(spark):
-    assert evaluate(spark, "array<string>", [["0.1", "0.2"], [], ["1" + "0" * 30]], csv_text.exact_sum) == [0.3, 0, 1e30]
+    numbers = [["0.1", "0.2"], [], ["1" + "0" * 30]]
+    assert evaluate(spark, "array<string>", numbers, csv_text.exact_sum) == [0.3, 0, 1e30]
 
 
 def test_written_numbers_read_back(spark):
@@ -135,4 +136,5 @@ def test_running_figures_are_the_same_when_a_history_is_cut(as_if_large, skewed)
         hot=skew.HotKeys(skewed, ["key"]),
     )
     hot = [(n, n // 3, n - 3 if n else None) for n in range(0, 600, 3)]
-    assert tuples(figures, "studentid", "n_before", "previous") == sorted(hot + [(n, 0, None) for n in range(1, 600, 3)])
+    alone = [(n, 0, None) for n in range(1, 600, 3)]
+    assert tuples(figures, "studentid", "n_before", "previous") == sorted(hot + alone)

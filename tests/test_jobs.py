@@ -24,7 +24,7 @@ def test_csv_files_of_different_widths_are_converted_and_left_untouched(spark, t
     # The bad mark and the bad header are made up for the test.
     texts = {
         "a.csv": small_class.SHEET,
-        "b.csv": '﻿e,s,n,name,7\r\n,,,\r\n008,01,1,"Lee, K",2.5\r\n008,02,2,Bo,absent',
+        "b.csv": '\ufeffe,s,n,name,7\r\n,,,\r\n008,01,1,"Lee, K",2.5\r\n008,02,2,Bo,absent',
         "c.csv": "e,s,n,name,1,1b\n,,,\n008,03,3,Cy,1,1\n",
     }
     for name, text in texts.items():
@@ -37,7 +37,10 @@ def test_csv_files_of_different_widths_are_converted_and_left_untouched(spark, t
     assert tuples(scores.where("examid = '008'")) == [("008", "01", "Lee, K", 2.5, 1, 7, 2.5)]
     assert_same_rows(csv_files.read_scores(spark, f"{output}/{intake.SHEET_SCORES_CSV}"), scores)
     rejected = spark.read.parquet(f"{output}/{intake.REJECTED_LINES}")
-    assert tuples(rejected, "originalname", "lineno", "reason") == [("b.csv", 4, "bad_mark"), ("c.csv", 1, "bad_header")]
+    assert tuples(rejected, "originalname", "lineno", "reason") == [
+        ("b.csv", 4, "bad_mark"),
+        ("c.csv", 1, "bad_header"),
+    ]
     assert {path.name: path.read_bytes().decode() for path in inbox.iterdir()} == texts
 
 
@@ -45,7 +48,8 @@ def test_the_command_line_converts_sheets_with_one_header_line(spark, tmp_path,
     monkeypatch.setattr(cli.session, "start", lambda: spark)
     (tmp_path / "a.csv").write_text("e,s,n,name,1\n008,01,1,Ada,4\n")
     cli.main(["convert-sheets", str(tmp_path), f"{tmp_path}/out", "--header-lines", "1"])
-    assert tuples(csv_files.read_scores(spark, f"{tmp_path}/out/sheet_scores_csv")) == [("008", "01", "Ada", 4, 1, 1, 4)]
+    scores = csv_files.read_scores(spark, f"{tmp_path}/out/sheet_scores_csv")
+    assert tuples(scores) == [("008", "01", "Ada", 4, 1, 1, 4)]
 
 
 def test_the_command_line_runs_a_query_by_name(spark, tmp_path, monkeypatch):

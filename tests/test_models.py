@@ -167,7 +167,7 @@ def test_problem_difficulty(fitted, folders, name):
         assert mse(judged.actual_rate, judged.predicted_rate) <= 0.75 * mse(judged.actual_rate, constant)
 
 
-@pytest.mark.parametrize("model", [models.learn_topic_rates, models.learn_failure_risk, models.learn_problem_difficulty])
+@pytest.mark.parametrize("model", [model for model in PREDICTED if model is not models.learn_entrance_score])
 def test_predictions_do_not_depend_on_the_marks_they_predict(fitted, model):
     ids = [column for column in fitted[model, "messy"] if column.endswith("id")]
     before, after = (fitted[model, name].sort_values(ids, ignore_index=True) for name in ("messy", "altered"))

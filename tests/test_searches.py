@@ -59,7 +59,8 @@ def assert_cutoffs_are_close(cutoffs: pd.DataFrame, roster: pd.DataFrame) -> Non
 
 
 def test_cutoffs_of_small_exams(spark, messy):
-    assert_cutoffs_are_close(approx_total_quantiles(spark, messy).toPandas(), defined("class_roster", messy).to_pandas())
+    roster = defined("class_roster", messy).to_pandas()
+    assert_cutoffs_are_close(approx_total_quantiles(spark, messy).toPandas(), roster)
 
 
 def test_cutoffs_of_an_exam_larger_than_the_sketch(spark):

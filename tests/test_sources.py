@@ -20,7 +20,8 @@ def test_a_missing_column_is_an_error_not_a_column_of_nulls(spark, tmp_path):
 
 
 def test_catalog_tables_are_renamed_and_cast(spark):
-    frame(spark, "id int, examid string, no bigint, marks float, extra int", [(5, "007", 2, 1.5, 0)]).createTempView("q")
+    columns = "id int, examid string, no bigint, marks float, extra int"
+    frame(spark, columns, [(5, "007", 2, 1.5, 0)]).createTempView("q")
     renames = {"problems": {"id": "problemid", "no": "problemnumber", "marks": "problemscore"}}
     problems = Inputs.from_catalog(spark, {"problems": "q"}, renames)["problems"]
     assert tuples(problems) == [("5", "007", 2, 1.5)]

@@ -83,7 +83,8 @@ def test_a_correction_removes_advice_that_no_longer_holds(spark, tmp_path, scrat
 @pytest.mark.parametrize("table", ["scores", "upload_files"])
 def test_a_replay_delivers_every_row_in_several_batches(spark, scratch, table):
     folder, sizes = data_folder("sf0.001"), []
-    writer = replay(spark, folder, table, scratch).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
-    writer.option("checkpointLocation", scratch.location("replay")).trigger(availableNow=True).start().awaitTermination()
+    stream = replay(spark, folder, table, scratch)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True)
+    writer.option("checkpointLocation", scratch.location("replay")).start().awaitTermination()
     assert len(sizes) >= 3
     assert sum(sizes) == pq.read_metadata(f"{folder}/{table}.parquet").num_rows

@@ -31,7 +31,7 @@ REPORT_FEEDS = (
     "feed_knowledge_map",
 )
 
-_SHARED_STAGES = ("exam_ids", "class_roster", "weighted_points", "point_advice")
+_SHARED_STAGES = ("sittings", "weighted_points", "point_advice")
 
 
 def feed_rows(analysis: Analysis, name: str, run_time: datetime) -> DataFrame:

@@ -61,7 +61,7 @@ WORKING_TABLES = (
 
 # Stages that several of the working tables are made from.
 _SHARED_STAGES = (
-    "exam_ids",
+    "sittings",
     "weighted_points",
     "weighted_types",
     "topic_worth",

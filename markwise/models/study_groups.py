@@ -1,6 +1,6 @@
 """Groups of students with similar strong and weak topics, whatever their overall level."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markwise.functions.numeric import array_sum, clamped
-from markwise.session import concurrently
 from markwise.sources.scratch import Scratch
 from markwise.sources.tables import empty_frame
 
-# K-means finds a local optimum, so it is started several times and the tightest result is kept.
-_SEEDS = (1, 2, 3)
+_SEED = 1
 _MAX_ITERATIONS = 30
 
 _COLUMNS = "studentid string, n_topics bigint, study_group int, distance double"
@@ -49,11 +47,8 @@ def cluster(topic_mastery: DataFrame, scratch: Scratch, n_groups: int = 5) -> Da
     profiles = students.select("studentid", "n_topics", profile.alias("profile"))
     profiles = profiles.withColumn("features", array_to_vector("profile"))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_groups, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="study_group").fit(profiles)
-
-    model = min(concurrently(scratch.spark, fit, _SEEDS), key=lambda fitted: fitted.summary.trainingCost)
-    grouped = model.transform(profiles)
+    k_means = KMeans(k=n_groups, seed=_SEED, maxIter=_MAX_ITERATIONS, predictionCol="study_group")
+    grouped = k_means.fit(profiles).transform(profiles)
     # One row per group, so at most `n_groups` rows are broadcast.
     centres = grouped.groupBy("study_group").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))

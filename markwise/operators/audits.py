@@ -53,7 +53,7 @@ def mark_quality(
 def total_rank_mismatches(sittings: DataFrame) -> DataFrame:
     """The students whose stated total or class rank disagrees with their current marks."""
     summed = F.aggregate(F.map_values("marks"), F.lit(0.0), lambda a, b: a + b, lambda total: rounded(total, 6))
-    totals = sittings.withColumn("computed_total", summed).drop("marks")
+    totals = sittings.withColumn("computed_total", F.zeroifnull(summed)).drop("marks")
     total_differs = F.abs(F.col("totalscore") - F.col("computed_total")) > _TOTAL_TOLERANCE
     return (
         with_rank(totals, COHORT, "computed_total", "computed_rank")

@@ -55,7 +55,11 @@ def _answered_rates(term: Column) -> Column:
 
 
 def predicted_scores(
-    sittings: DataFrame, paper_terms: DataFrame, keys: Sequence[str] = COHORT, settings: Settings = DEFAULTS
+    sittings: DataFrame,
+    paper_terms: DataFrame,
+    keys: Sequence[str] = COHORT,
+    settings: Settings = DEFAULTS,
+    hot_exams: HotKeys | None = None,
 ) -> DataFrame:
     """Each student's `predicted_score`, on the scale of the paper they sat.
 
@@ -70,7 +74,8 @@ def predicted_scores(
     def assumed_entries(pair: Column) -> Column:
         return F.when(F.exists(pair["rates"], F.isnotnull), 0).otherwise(pair["terms"]["n_entries"])
 
-    rated = lookup(sittings, paper_terms, EXAM).withColumn("rates", F.transform("terms", _answered_rates))
+    with_terms = lookup(sittings, paper_terms, EXAM, hot=hot_exams)
+    rated = with_terms.withColumn("rates", F.transform("terms", _answered_rates))
     pairs = F.arrays_zip("terms", "rates")
     return rated.select(
         *keys,

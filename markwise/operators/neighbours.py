@@ -20,7 +20,7 @@ from markwise.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 1024
 ORDERINGS_PER_PASS = 8
 MAX_ORDERINGS = 256
 

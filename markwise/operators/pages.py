@@ -33,10 +33,11 @@ def earned_from(shares: Column) -> Column:
     return array_sum(shares, lambda share: F.try_element_at("marks", share["problemnumber"]) * share["proportion"])
 
 
-def score(sittings: DataFrame, pages: DataFrame) -> DataFrame:
+def score(sittings: DataFrame, pages: DataFrame, hot_exams: HotKeys | None = None) -> DataFrame:
     """One row per sitting and page, with the marks `earned` on each item in place of `marks`."""
-    earned = F.transform(F.col("items.shares"), earned_from)
-    return lookup(sittings, pages, EXAM).withColumn("earned", earned).drop("marks")
+    # Were the array nullable, Spark would compute it a second time just to test it for null.
+    earned = F.coalesce(F.transform(F.col("items.shares"), earned_from), F.array())
+    return lookup(sittings, pages, EXAM, hot=hot_exams).withColumn("earned", earned).drop("marks")
 
 
 def per_slot(aggregate: str, array: str) -> Column:

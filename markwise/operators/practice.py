@@ -73,9 +73,9 @@ def pick_problems(
 ) -> DataFrame:
     """The best earlier problems on each plan's first point, from exams that the student did not sit.
 
-    `sat` has one row per sitting.
+    `sat` says who sat the exams that test any point.
     """
-    first_points = plan.where((F.col("position") == 1)).select(*SITTING, *_NODE_DAY)
+    first_points = plan.where(F.col("position") == 1).select(*SITTING, *_NODE_DAY)
     candidates = scratch.keep(_candidates(point_weights, exams), "candidates")
     requests = lookup(
         scratch.keep(first_points, "first-points"),

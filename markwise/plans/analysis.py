@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,7 @@ class Analysis(Stages):
             `keys.EXAM_SCHOOL` for the school, or `keys.EXAM`, which needs no student register.
         settings: Thresholds and weights.
         store: Further stages to compute only once, because the caller uses them several times.
+            Name `sittings` here when reading several tables.
         scratch: Where stored stages go; by default a folder that lasts as long as the application.
     """
 
@@ -61,7 +62,7 @@ class Analysis(Stages):
         inputs: Inputs,
         cohort: Sequence[str] = COHORT,
         settings: Settings = DEFAULTS,
-        store: Iterable[str] = (),
+        store: Collection[str] = (),
         scratch: Scratch | None = None,
     ):
         super().__init__(inputs.spark, (*_ALWAYS_STORED, *store), scratch)
@@ -69,6 +70,7 @@ class Analysis(Stages):
         self.cohort = tuple(cohort)
         self.settings = settings
         self._student = (*self.cohort, "studentid")
+        self._shares_sittings = "sittings" in store
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, cohort: Sequence[str] = COHORT, **options) -> Analysis:
@@ -87,8 +89,13 @@ class Analysis(Stages):
     def _in_cohorts(self, rows: DataFrame) -> DataFrame:
         return rows if self.cohort == EXAM else marks.attach_cohort(rows, self.inputs["students"])
 
+    @property
+    def _marks_stage(self) -> str:
+        """Where a single pass takes the marks from: storing them pays only if something else reads them too."""
+        return "sittings" if self._shares_sittings or self._is_built("sittings") else "packed_marks"
+
     def _score(self, page_stage: str) -> DataFrame:
-        return pages.score(*self.together("sittings", page_stage))
+        return pages.score(*self.together(self._marks_stage, page_stage), self.hot_exams)
 
     def _mastery_table(self, results: DataFrame, tagging: Tagging) -> DataFrame:
         figures = (tagging.earned, tagging.score, tagging.rate)
@@ -107,10 +114,15 @@ class Analysis(Stages):
         return marks.exam_sizes(self.inputs["scores"])
 
     @stage
-    def sittings(self) -> DataFrame:
+    def packed_marks(self) -> DataFrame:
         """One row per exam and student, holding all their current marks."""
         return self._in_cohorts(marks.sittings(self.inputs["scores"], self.exam_sizes))
 
+    @stage
+    def sittings(self) -> DataFrame:
+        """`packed_marks`, stored for work that reads them more than once."""
+        return self.packed_marks
+
     @cached_property
     def hot_exams(self) -> HotKeys:
         """The exams with so many students that joins must split them."""
@@ -119,7 +131,7 @@ class Analysis(Stages):
     @stage
     def class_roster(self) -> DataFrame:
         """Who sat each exam, with the total and rank that their latest line states."""
-        if self._is_built("sittings"):
+        if self._marks_stage == "sittings":
             roster = self.sittings
         else:
             roster = self._in_cohorts(marks.roster(self.inputs["scores"]).drop(*VERSION))
@@ -140,7 +152,7 @@ class Analysis(Stages):
     @stage
     def exam_ids(self) -> DataFrame:
         """The exams that have marks. Master tables are narrowed to these first."""
-        if self._is_built("exam_sizes"):
+        if self._shares_sittings or self._is_built("exam_sizes"):
             return self.exam_sizes.select("examid")
         return marks.exam_ids(self.inputs["scores"])
 
@@ -162,7 +174,7 @@ class Analysis(Stages):
     @stage
     def student_problem_rates(self) -> DataFrame:
         """The share of each answered problem's marks that the student earned."""
-        answers = problems.answers(self.sittings, self.inputs["problems"])
+        answers = problems.answers(getattr(self, self._marks_stage), self.exam_problems, hot=self.hot_exams)
         return answers.select(
             *self._student, "problemid", "problemnumber", "studentscore", "problemscore", "problemrate"
         )
@@ -395,7 +407,8 @@ class Analysis(Stages):
     @stage
     def predictions(self) -> DataFrame:
         """`entrance_score_forecast` with the paper's scale and the number of assumed topics."""
-        return forecast.predicted_scores(*self.together("sittings", "forecast_terms"), self.cohort, self.settings)
+        sittings, terms = self.together(self._marks_stage, "forecast_terms")
+        return forecast.predicted_scores(sittings, terms, self.cohort, self.settings, self.hot_exams)
 
     @stage
     def entrance_score_forecast(self) -> DataFrame:
@@ -405,7 +418,8 @@ class Analysis(Stages):
     @stage
     def topic_uplifts(self) -> DataFrame:
         """What following the advice on each topic would add to a student's forecast."""
-        return forecast.uplifts(*self.together("point_advice", "forecast_terms"), self.hot_exams)
+        _, _, terms = self.together("sittings", "point_pages", "forecast_terms")
+        return forecast.uplifts(self.point_advice, terms, self.hot_exams)
 
     @stage
     def entrance_score_ceiling(self) -> DataFrame:

@@ -63,4 +63,4 @@ def practice_problem_picks(spark: SparkSession, folder: str) -> DataFrame:
     """Three problems from earlier papers, new to the student, for the first point of each plan."""
     analysis = Analysis.load(spark, folder, store=["weighted_points"])
     plan, exams = analysis.point_advice, analysis.inputs["exams"]
-    return practice.pick_problems(plan, analysis.point_weights, exams, analysis.sittings, analysis.scratch)
+    return practice.pick_problems(plan, analysis.point_weights, exams, analysis.scored_points, analysis.scratch)

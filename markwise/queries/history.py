@@ -29,13 +29,13 @@ def persistent_weak_points(spark: SparkSession, folder: str) -> DataFrame:
     """The knowledge points on which a student trailed their peers at least three times running."""
     analysis = Analysis.load(spark, folder)
     tests = analysis.point_tests
-    return history.persistent_weaknesses(tests, HotKeys(analysis.sittings, ["studentid"]))
+    return history.persistent_weaknesses(tests, HotKeys(analysis.scored_points, ["studentid"]))
 
 
 def plan_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     """Whether students did better the next time a point was tested, with and without advice on it."""
     analysis = Analysis.load(spark, folder)
-    return history.follow_up(analysis.point_tests, HotKeys(analysis.sittings, ["studentid"]))
+    return history.follow_up(analysis.point_tests, HotKeys(analysis.scored_points, ["studentid"]))
 
 
 def weak_point_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,18 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    """The column names in one Parquet file's footer, read without a Spark job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_resolve(spark, location)[1], spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
 def write_note(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
     """Write a small JSON file."""
     filesystem, path = _resolve(spark, location)

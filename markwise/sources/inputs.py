@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwise.session import concurrently, tune
+from markwise.sources import files
 from markwise.sources.schemas import TABLES
 
 
@@ -16,8 +19,8 @@ class MissingColumns(ValueError):
     """An input table lacks columns of its declared schema."""
 
 
-def _require_columns(frame: DataFrame, name: str) -> None:
-    present = {column.lower() for column in frame.columns}
+def _require_columns(columns: Iterable[str], name: str) -> None:
+    present = {column.lower() for column in columns}
     missing = [column for column in TABLES[name].names if column not in present]
     if missing:
         raise MissingColumns(f"{name} lacks {', '.join(missing)}")
@@ -31,17 +34,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
-    The stored columns are checked first, since Spark would fill a missing one with nulls.
+    Spark would fill a missing column with nulls, so the columns of the first file are checked,
+    together with those that its partition folders name.
     """
-    path = table_path(folder, name)
-    _require_columns(tune(spark).read.parquet(path), name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    table = tune(spark).read.schema(TABLES[name]).parquet(table_path(folder, name))
+    uris = table._jdf.inputFiles()
+    if len(uris):
+        first = unquote(uris[0])
+        _require_columns([*files.parquet_columns(spark, first), *re.findall(r"/(\w+)=", first)], name)
+    return table
 
 
 def conform(frame: DataFrame, name: str, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Rename a frame's columns, and cast and cut them to the declared schema of an input table."""
     renamed = frame.withColumnsRenamed(dict(renames or {}))
-    _require_columns(renamed, name)
+    _require_columns(renamed.columns, name)
     return renamed.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[name]])
 
 

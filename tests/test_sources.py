@@ -19,6 +19,12 @@ def test_a_missing_column_is_an_error_not_a_column_of_nulls(spark, tmp_path):
         read_table(spark, str(tmp_path), "students")
 
 
+def test_a_table_may_be_partitioned_and_lie_under_an_awkward_path(spark, tmp_path):
+    folder = f"{tmp_path}/school year 100%"
+    frame(spark, "students", [("1", "007", "C")]).write.partitionBy("schoolid").parquet(f"{folder}/students.parquet")
+    assert tuples(read_table(spark, folder, "students"), "studentid", "schoolid") == [("1", "007")]
+
+
 def test_catalog_tables_are_renamed_and_cast(spark):
     columns = "id int, examid string, no bigint, marks float, extra int"
     frame(spark, columns, [(5, "007", 2, 1.5, 0)]).createTempView("q")

@@ -16,11 +16,14 @@ _WHOLE_NUMBER = r"\A *(-?[0-9]+)(\.0+)? *\z"
 _EXACT = "decimal(37,18)"
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The start of a file without the mark that some editors put before it."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def lines(text: Column) -> Column:
     """A file's lines, without byte order mark or line ends. No text counts as one empty line."""
-    text = F.coalesce(text, F.lit(""))
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(body, r"\r?\n", -1)
+    return F.split(without_byte_order_mark(F.coalesce(text, F.lit(""))), r"\r?\n", -1)
 
 
 def _unquoted(field: Column) -> Column:
@@ -34,14 +37,14 @@ def fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ",", -1))
 
 
-def numbered_lines(file_lines: Column) -> Column:
-    """A generator of `lineno` (from 1), `line` and `fields`.
+def numbered_lines(file_lines: Column, first: Column | int = 1) -> Column:
+    """A generator of `lineno` (from `first`), `line` and `fields`.
 
     Splitting inside the generator keeps later filters from repeating the split in every condition.
     """
 
     def describe(line: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("lineno"), line.alias("line"), fields(line).alias("fields"))
+        return F.struct((index + first).alias("lineno"), line.alias("line"), fields(line).alias("fields"))
 
     return F.inline(F.transform(file_lines, describe))
 

@@ -26,7 +26,7 @@ PLAN_MASTERS = ("problems", "exams", "problem_points", "syllabus_points", "stude
 
 
 def _sheet_lines(spark: SparkSession, inbox: str, header_lines: int) -> DataFrame:
-    return sheets.read_lines(csv_files.read_inbox(spark, inbox, "wide"), header_lines)
+    return sheets.read_lines(csv_files.read_mark_sheets(spark, inbox), header_lines)
 
 
 def quarantine_sheets(spark: SparkSession, inbox: str, output: str, header_lines: int = 2) -> DataFrame:
@@ -50,7 +50,9 @@ def convert_mark_sheets(spark: SparkSession, inbox: str, output: str, header_lin
 
 def load_score_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Load the long score files into a typed score table, and return it as stored."""
-    return replace_table(score_files.to_scores(csv_files.read_inbox(spark, inbox, "long")), output, SCORES)
+    with Scratch(spark) as scratch:
+        lines = csv_files.read_score_lines(spark, inbox, scratch)
+        return replace_table(score_files.to_scores(lines), output, SCORES)
 
 
 def load_score_bands(spark: SparkSession, band_file: str, output: str) -> DataFrame:

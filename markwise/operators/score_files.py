@@ -11,14 +11,12 @@ from markwise.sources.schemas import SCORE_FILE
 STORED_COLUMNS = (*SCORE_FILE.names, "uploadedat")
 
 
-def to_scores(uploads: DataFrame) -> DataFrame:
-    """One row of `scores` per non-empty line of the long uploads.
+def to_scores(lines: DataFrame) -> DataFrame:
+    """One row of `scores` per non-empty line of the long files.
 
-    Fields go by position. One that is missing, empty or not of its declared type is null, and the
-    line stays.
+    Fields go by position in the declared schema. One that is missing, empty or not of its type is
+    null, and the line stays.
     """
-    file_lines = csv_text.numbered_lines(csv_text.lines(F.col("csvtext")))
-    lines = uploads.where(F.col("layout") == "long").select("fileid", "uploadedat", file_lines)
     values = [csv_text.typed(csv_text.field_at("fields", i), field) for i, field in enumerate(SCORE_FILE)]
     return lines.where(F.col("line") != "").select(*values, "fileid", "lineno", "uploadedat")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -27,8 +28,9 @@ class BucketedTable:
     A change reads and replaces only the buckets it touches, and a large bucket is written by many
     tasks. Any Parquet reader can read the table.
 
-    Spark's partition overwrite is not atomic. The new buckets are therefore staged in full first,
-    and `open` finishes a change that was stopped half way. There must be one writer at a time.
+    Spark's partition overwrite is not atomic. The new buckets are therefore staged in full first.
+    If a change stops half way, `read` takes them from there, and the next write finishes it. There
+    must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: dict):
@@ -38,6 +40,7 @@ class BucketedTable:
         self.key: list[str] = layout["key"]
         self.bucket_by: list[str] = layout["bucket_by"]
         self.n_buckets: int = layout["n_buckets"]
+        self._staged = f"{location}/{_STAGED}"
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> BucketedTable:
@@ -45,9 +48,7 @@ class BucketedTable:
         layout = files.read_note(spark, f"{location}/{_LAYOUT}")
         if not layout:
             raise FileNotFoundError(f"There is no table at {location}")
-        table = cls(spark, location, layout)
-        table._apply_pending()
-        return table
+        return cls(spark, location, layout)
 
     @classmethod
     def open_or_create(
@@ -74,21 +75,26 @@ class BucketedTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._buckets_in(self.location))
+        pending = self._pending_buckets()
+        settled = self._scan(self.location, self._buckets_in(self.location) - pending)
+        return settled.union(self._scan(self._staged, self._buckets_in(self._staged))) if pending else settled
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The rows that match a row of `groups`, whose columns include the bucket columns."""
-        return self._match(self._scan(self._filled_buckets(groups)), groups, "left_semi")
+        """For the writer: the rows that match a row of `groups`, whose columns include the bucket columns."""
+        return self._match(self._scan(self.location, self._filled_buckets(groups)), groups, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is there."""
-        self._writer(rows).mode("append").parquet(self.location)
+        self._apply_pending()
+        # Under Hadoop's usual attempt number, this write would also publish the tasks of a killed one.
+        attempt = secrets.randbelow(2**31)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.location)
 
     def append_new(self, rows: DataFrame, groups: DataFrame) -> None:
         """Add those rows, all of them within `groups`, whose key is not stored yet."""
         buckets = self._filled_buckets(groups)
         if buckets:
-            stored = self._match(self._scan(buckets), groups, "left_semi")
+            stored = self._match(self._scan(self.location, buckets), groups, "left_semi")
             rows = rows.join(stored.hint("merge"), self.key, "left_anti")
         self.append(rows)
 
@@ -102,7 +108,7 @@ class BucketedTable:
         A stopped change is completed by repeating it, so `revision` must be idempotent.
         """
         buckets = self._filled_buckets(groups)
-        stored = self._scan(buckets)
+        stored = self._scan(self.location, buckets)
         if not buckets:
             self.append(revision(stored))
             return
@@ -125,36 +131,41 @@ class BucketedTable:
 
     def _filled_buckets(self, groups: DataFrame) -> set[int]:
         """The buckets of `groups` that hold files; at most `n_buckets` numbers are collected."""
+        self._apply_pending()
         filled = self._buckets_in(self.location)
         if not filled:
             return filled
         return filled & {row[0] for row in self._with_bucket(groups).select(_BUCKET).distinct().collect()}
 
-    def _scan(self, buckets: Iterable[int]) -> DataFrame:
-        folders = [f"{self.location}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
+    def _scan(self, folder: str, buckets: Iterable[int]) -> DataFrame:
+        folders = [f"{folder}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _overwrite(self, rows: DataFrame, buckets: set[int]) -> None:
-        staged = f"{self.location}/{_STAGED}"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged)
-        files.record_own_folder(self.spark, staged)
-        files.write_note(self.spark, f"{self.location}/{_PENDING}", {"buckets": sorted(buckets)})
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staged)
+        files.record_own_folder(self.spark, self._staged)
+        self._set_pending(buckets | self._buckets_in(self._staged))
         self._apply_pending()
-        files.remove_own_folder(self.spark, staged)
+        files.remove_own_folder(self.spark, self._staged)
+
+    def _pending_buckets(self) -> set[int]:
+        return set(files.read_note(self.spark, f"{self.location}/{_PENDING}").get("buckets", ()))
+
+    def _set_pending(self, buckets: set[int]) -> None:
+        files.write_note(self.spark, f"{self.location}/{_PENDING}", {"buckets": sorted(buckets)})
 
     def _apply_pending(self) -> None:
         """Copy fully staged buckets into the table; repeating this does no harm."""
-        pending = files.read_note(self.spark, f"{self.location}/{_PENDING}")
+        pending = self._pending_buckets()
         if not pending:
             return
-        staged = f"{self.location}/{_STAGED}"
         with_bucket = StructType(list(self.schema)).add(_BUCKET, "long")
-        writer = self.spark.read.schema(with_bucket).parquet(staged).write.partitionBy(_BUCKET)
+        writer = self.spark.read.schema(with_bucket).parquet(self._staged).write.partitionBy(_BUCKET)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
         # A dynamic overwrite passes over partitions that have no new rows.
-        for bucket in set(pending["buckets"]) - self._buckets_in(staged):
+        for bucket in pending - self._buckets_in(self._staged):
             nothing = empty_frame(self.spark, self.schema)
             nothing.write.mode("overwrite").parquet(f"{self.location}/{_BUCKET}={bucket}")
-        files.write_note(self.spark, f"{self.location}/{_PENDING}", {})
+        self._set_pending(set())

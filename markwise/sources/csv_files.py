@@ -1,13 +1,15 @@
 """CSV files on storage: the inbox of uploads, long score files and the list of score bands."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markwise.functions import csv_text
+from markwise.functions.skew import lookup
 from markwise.session import tune
 from markwise.sources import files
 from markwise.sources.inputs import read_table, table_path
 from markwise.sources.schemas import SCORE_FILE, TABLES
+from markwise.sources.scratch import Scratch
 
 # No header, quotes doubled inside quoted fields, and spaces kept as they are.
 _DIALECT = {
@@ -18,24 +20,52 @@ _DIALECT = {
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, layout: str) -> DataFrame:
-    """The uploads of one layout, 'wide' or 'long', with one row per file.
+def _has_upload_table(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, table_path(folder, "upload_files"))
 
-    The folder holds either an `upload_files` table or the CSV files themselves, each for one class
-    and exam. Such a file's id is a hash of its path, and it counts as sent when it last changed.
-    """
-    if files.exists(spark, table_path(folder, "upload_files")):
-        return read_table(spark, folder, "upload_files").where(F.col("layout") == layout)
-    texts = tune(spark).read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return texts.select(
+
+def _file_identity() -> list[Column]:
+    """A CSV file's id is a hash of its path, and it counts as sent when it last changed."""
+    return [
         F.xxhash64("_metadata.file_path").alias("fileid"),
-        F.lit(layout).alias("layout"),
-        F.col("_metadata.file_name").alias("originalname"),
         F.col("_metadata.file_modification_time").alias("uploadedat"),
+    ]
+
+
+def read_mark_sheets(spark: SparkSession, inbox: str) -> DataFrame:
+    """The wide uploads, one row per sheet. The inbox holds an `upload_files` table or the CSV files."""
+    if _has_upload_table(spark, inbox):
+        return read_table(spark, inbox, "upload_files").where(F.col("layout") == "wide")
+    texts = tune(spark).read.text(inbox, wholetext=True, pathGlobFilter="*.csv")
+    return texts.select(
+        *_file_identity(),
+        F.lit("wide").alias("layout"),
+        F.col("_metadata.file_name").alias("originalname"),
         F.col("value").alias("csvtext"),
     )
 
 
+def read_score_lines(spark: SparkSession, inbox: str, scratch: Scratch) -> DataFrame:
+    """The numbered and split lines of the long uploads, from an `upload_files` table or CSV files.
+
+    A CSV file may be of any size. Many tasks read it in blocks, and a line's number is its place in
+    its block plus the lines of the blocks before.
+    """
+    if _has_upload_table(spark, inbox):
+        uploads = read_table(spark, inbox, "upload_files").where(F.col("layout") == "long")
+        return uploads.select("fileid", "uploadedat", csv_text.numbered_lines(csv_text.lines(F.col("csvtext"))))
+
+    block, place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    texts = tune(spark).read.text(inbox, pathGlobFilter="*.csv")
+    lines = scratch.keep(texts.select(*_file_identity(), block, place, "value"), "lines")
+    lines_before = F.sum(F.count("*")).over(Window.partitionBy("fileid").orderBy("block")) - F.count("*")
+    blocks = lines.groupBy("fileid", "block").agg((lines_before - F.min("place") + 1).alias("shift"))
+    lineno = (F.col("place") + F.col("shift")).cast("int")
+    line = F.when(lineno == 1, csv_text.without_byte_order_mark(F.col("value"))).otherwise(F.col("value"))
+    placed = lookup(lines, blocks, ["fileid", "block"], spread_by=["place"])
+    return placed.select("fileid", "uploadedat", csv_text.numbered_lines(F.array(line), first=lineno))
+
+
 def write_scores(scores: DataFrame, folder: str, name: str) -> None:
     """Write the seven score columns as headerless CSV to `<folder>/<name>`, over earlier contents."""
     numbers = {column: csv_text.number_text(F.col(column)) for column in ("totalscore", "studentscore")}
@@ -44,7 +74,7 @@ def write_scores(scores: DataFrame, folder: str, name: str) -> None:
 
 
 def read_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Read headerless long score files of any size. A rank may be written like '3.0'."""
+    """Read headerless long score files as they are, without line numbers. A rank may be written like '3.0'."""
     as_text = ", ".join(f"{name} string" for name in SCORE_FILE.names)
     lines = spark.read.schema(as_text).options(**_DIALECT).csv(location)
     return lines.select(*[csv_text.typed(F.col(field.name), field) for field in SCORE_FILE])

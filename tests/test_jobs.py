@@ -13,7 +13,7 @@ from markwise.sources.schemas import SCORE_FILE
 from markwise.sources.tables import replace_table
 from tests import small_class
 from tests.small_class import MARKS, OCTOBER, score_file
-from tests.support import assert_same_rows, defined, moment, tuples
+from tests.support import assert_same_rows, configured, defined, moment, tuples
 
 ALL_RIGHT = dict.fromkeys(MARKS, (30, 30, 40, 50))
 
@@ -44,6 +44,17 @@ def test_csv_files_of_different_widths_are_converted_and_left_untouched(spark, t
     assert {path.name: path.read_bytes().decode() for path in inbox.iterdir()} == texts
 
 
+def test_a_long_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
+    lines = [f"007,{n:04},Ada,9.0,1.0,{n},3" if n % 7 else "" for n in range(1, 3000)]
+    (tmp_path / "large.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
+    (tmp_path / "small.csv").write_text("\n".join(lines[:5]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5k", "spark.sql.files.openCostInBytes": "1"}):
+        intake.load_score_files(spark, str(tmp_path), f"{tmp_path}/out")
+        scores = intake.load_score_files(spark, str(tmp_path), f"{tmp_path}/out")
+    numbers = sorted([n for n in range(1, 3000) if n % 7] + [1, 2, 3, 4, 5])
+    assert tuples(scores, "examid", "lineno", "problemnumber") == [("007", n, n) for n in numbers]
+
+
 def test_the_command_line_converts_sheets_with_one_header_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli.session, "start", lambda: spark)
     (tmp_path / "a.csv").write_text("e,s,n,name,1\n008,01,1,Ada,4\n")

@@ -93,17 +93,28 @@ def test_append_new_skips_stored_keys(spark, table):
     assert tuples(table.read()) == sorted([*START, ("00", 2), ("99", 1)])
 
 
-def test_a_change_stopped_while_buckets_were_being_swapped_is_finished_on_opening(spark, table, monkeypatch):
+def test_task_output_left_by_a_killed_append_is_not_published_by_the_next(spark, table):
+    rows = frame(spark, COLUMNS, [("99", 1)])
+    rows.write.parquet(f"{table.location}/_temporary/0/task_202501010000_0001_m_000000/bucket=0")
+    table.append_new(rows, exams(spark, "99"))
+    assert tuples(table.read()) == [*START, ("99", 1)]
+
+
+def test_a_change_stopped_while_buckets_were_being_swapped_loses_nothing(spark, table, monkeypatch):
     def lose_the_buckets_and_stop(self):
-        for bucket in files.read_note(spark, f"{self.location}/_pending.json")["buckets"]:
+        for bucket in self._pending_buckets():
             frame(spark, COLUMNS, []).write.mode("overwrite").parquet(f"{self.location}/bucket={bucket}")
-        raise InterruptedError
+        if self._pending_buckets():
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(BucketedTable, "_apply_pending", lose_the_buckets_and_stop)
         table.replace(frame(spark, COLUMNS, [("01", 9)]), exams(spark, "01", "02", "03"))
     kept = [row for row in START if row[0] not in ("01", "02", "03")]
-    assert tuples(BucketedTable.open(spark, table.location).read()) == sorted([*kept, ("01", 9)])
+    reopened = BucketedTable.open(spark, table.location)
+    assert tuples(reopened.read()) == sorted([*kept, ("01", 9)])
+    reopened.append(frame(spark, COLUMNS, [("02", 7)]))
+    assert tuples(spark.read.parquet(table.location), "examid", "n") == sorted([*kept, ("01", 9), ("02", 7)])
 
 
 def test_a_change_that_fails_while_staging_leaves_the_table_as_it_was(spark, table):

@@ -91,7 +91,7 @@ def publish_report_feeds(
     revise: bool = False,
     settings: Settings = DEFAULTS,
 ) -> dict[str, DataFrame]:
-    """`publish_feed` for several feeds from one analysis."""
+    """Append the report feeds to their serving tables from one analysis, adding no row twice."""
     with Scratch(spark) as scratch:
         analysis = Analysis(Inputs.of(spark, source), settings=settings, store=_SHARED_STAGES, scratch=scratch)
         tables = concurrently(spark, lambda name: publish_feed(analysis, name, serving, run_time, revise), names)
@@ -117,7 +117,7 @@ def upsert_tested_topics(
 
     `is_new` marks the records that the first publication did not have.
     """
-    analysis = Analysis(Inputs.of(spark, source))
+    analysis = Analysis(Inputs.of(spark, source), store=["exam_ids"])
     fresh = feeds.tested_topics(analysis.class_roster, analysis.point_values)
 
     def with_flags(stored: DataFrame) -> DataFrame:

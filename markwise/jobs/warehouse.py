@@ -94,7 +94,7 @@ def _begin_build(spark: SparkSession, warehouse: str, fingerprint: str | None) -
 def build_warehouse(
     spark: SparkSession, source: Inputs | str, warehouse: str, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
-    """Rebuild all `WORKING_TABLES`, and return them as stored.
+    """Rebuild all the analysis tables of the warehouse, and return them as stored.
 
     A missing input column stops the job before it writes. After a stop, the next run skips the
     tables that were finished, provided that `source` is a folder whose files have not changed.

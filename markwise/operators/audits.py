@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markwise.functions import skew
 from markwise.functions.numeric import rounded, snapped
 from markwise.functions.ranking import with_rank
+from markwise.functions.sequences import even_periods, with_preceding
+from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import COHORT, EXAM, MARK, NODE, SITTING, VERSION
 from markwise.operators import marks
 from markwise.sources.scratch import Scratch
@@ -28,8 +29,8 @@ def mark_quality(
         .agg(F.map_from_entries(F.collect_list(F.struct("problemnumber", "limit"))).alias("limits"))
     )
     register = students.select("studentid", F.lit(True).alias("is_registered")).distinct()
-    checked = skew.lookup(sittings.select(*SITTING, "marks"), register, ["studentid"], "left", spread_by=EXAM)
-    checked = skew.lookup(checked, limits, EXAM, "left", hot=skew.HotKeys(sittings, EXAM))
+    checked = lookup(sittings.select(*SITTING, "marks"), register, ["studentid"], "left", spread_by=EXAM)
+    checked = lookup(checked, limits, EXAM, "left", hot=HotKeys(sittings, EXAM))
 
     is_listed = F.coalesce(F.map_contains_key("limits", F.col("problemnumber")), F.lit(False))
     counts = {
@@ -76,7 +77,7 @@ def _unlisted_shares(problems: DataFrame, links: DataFrame, catalog: DataFrame,
     counted = links.dropna().groupBy(*links.columns).count()
     placed = counted.join(problems.select("problemid", "syllabusid"), "problemid")
     listed = catalog.withColumn("is_listed", F.lit(True))
-    checked = skew.lookup(placed, listed, catalog.columns, "left", spread_by=["problemid"])
+    checked = lookup(placed, listed, catalog.columns, "left", spread_by=["problemid"])
     unlisted = F.sum(F.when(F.col("is_listed"), 0).otherwise(F.col("count")))
     return checked.groupBy("problemid").agg((unlisted / F.sum("count")).alias(name))
 
@@ -121,22 +122,20 @@ def mark_changes(scores: DataFrame, scratch: Scratch) -> DataFrame:
     # Few marks ever change, and finding them needs no sort.
     varies = F.min("studentscore") != F.max("studentscore")
     changed = lines.groupBy(*MARK).agg(varies.alias("varies")).where("varies").select(*MARK)
-    versions = skew.lookup(lines, scratch.keep(changed), MARK, "left_semi", spread_by=VERSION).distinct()
-    versions = scratch.keep(versions, "versions")
+    their_lines = lookup(lines, scratch.keep(changed, "changed"), MARK, "left_semi", spread_by=VERSION)
+    versions = scratch.keep(their_lines.distinct(), "versions")
 
-    hot = skew.HotKeys(versions, MARK)
-    period = F.col("period")
-    versions = versions.withColumn(
-        "period", skew.even_periods(versions, [F.unix_micros("uploadedat"), "fileid", "lineno"], hot)
-    )
+    hot, period = HotKeys(versions, MARK), F.col("period")
+    cut = versions.withColumn("period", even_periods(versions, [F.unix_micros("uploadedat"), "fileid", "lineno"], hot))
     line = F.struct(*VERSION, "studentscore")
-    compared = skew.with_preceding(versions, MARK, VERSION, maxima={"before": line}, period=period, hot=hot)
+    compared = with_preceding(cut, MARK, VERSION, maxima={"before": line}, period=period, hot=hot)
     changes = compared.where(F.col("before.studentscore") != F.col("studentscore"))
-    changes = skew.with_preceding(changes, MARK, VERSION, sums={"n_before": F.lit(1)}, period=period, hot=hot)
+    if hot.exist:
+        changes = scratch.keep(changes, "changes")
+
+    changes = with_preceding(changes, MARK, VERSION, sums={"n_before": F.lit(1)}, period=period, hot=hot)
     soonest = F.struct((-F.col("n_before")).alias("nearness"), "uploadedat")
-    changes = skew.with_preceding(
-        changes, MARK, [F.desc("n_before")], maxima={"after": soonest}, period=-period, hot=hot
-    )
+    changes = with_preceding(changes, MARK, [F.desc("n_before")], maxima={"after": soonest}, period=-period, hot=hot)
     return changes.select(
         *MARK,
         (F.col("n_before") + 1).cast("int").alias("change_no"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import exceeds, ratio, snapped
-from markwise.functions.skew import HotKeys, with_preceding
+from markwise.functions.sequences import with_preceding
+from markwise.functions.skew import HotKeys
 from markwise.keys import NODE
 
 STUDENT_POINT = ("studentid", *NODE)

@@ -72,36 +72,36 @@ def difficulty_profile(sittings: DataFrame, tagged: DataFrame, keys: Sequence[st
     figures = {
         "studentscore_avg": snapped(F.sum(expected).over(same_tag)),
         "studentscore_std": snapped(F.stddev_pop(expected).over(same_tag), _NEGLIGIBLE_SPREAD),
-        "available": F.sum("problemscore").over(same_tag),
     }
-    papers = tagged.repartition(*keys).withColumns(figures)
     return (
-        answers(sittings, papers, keys)
+        answers(sittings, tagged.repartition(*keys).withColumns(figures), keys)
         .groupBy(*keys, "studentid", "problemtag")
-        .agg(snapped(F.sum("studentscore")).alias("studentscore"), *[F.max(n).alias(n) for n in figures])
+        .agg(snapped(F.sum("studentscore")).alias("studentscore"), *[F.max(name).alias(name) for name in figures])
     )
 
 
 def performance_labels(
-    profile: DataFrame, keys: Sequence[str] = COHORT, settings: Settings = DEFAULTS
+    sittings: DataFrame, tagged: DataFrame, keys: Sequence[str] = COHORT, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell slips from lack of ability by where a student falls short of their group.
 
-    A shortfall is the group's expected marks minus the student's, as a share of the marks
-    available. Trailing by more than the margin on the harder problems is 'limited ability'.
-    Keeping up there while trailing on the easy ones is 'underperformed'. All others are 'on track'.
+    A shortfall is the group's expected marks minus the student's, blanks earning nothing, as a share
+    of the marks available. Trailing by more than the margin on the harder problems is 'limited
+    ability'. Keeping up there while trailing on the easy ones is 'underperformed'. All others are
+    'on track'.
     """
-    shortfall = ratio(F.col("studentscore_avg") - F.col("studentscore"), "available")
-
-    def on(tag: int, value: Column) -> Column:
-        return F.max(F.when(F.col("problemtag") == tag, value))
-
-    students = profile.groupBy(*keys, "studentid").agg(
-        on(EASY, F.col("studentscore")).alias("easy_score"),
-        on(EASY, shortfall).alias("easy_shortfall"),
-        on(OTHER, F.col("studentscore")).alias("other_score"),
-        on(OTHER, shortfall).alias("other_shortfall"),
-    )
+    whole_paper = Window.partitionBy(*keys)
+    figures, results = {}, []
+    for kind, tag in (("easy", EASY), ("other", OTHER)):
+        is_kind = F.col("problemtag") == tag
+        available = F.when(is_kind, F.col("problemscore"))
+        figures[f"{kind}_available"] = F.sum(available).over(whole_paper)
+        figures[f"{kind}_expected"] = F.sum(available * F.col("studentscorerate_avg")).over(whole_paper)
+        earned = F.sum(F.when(is_kind, F.col("studentscore")).otherwise(0.0))
+        shortfall = ratio(F.max(f"{kind}_expected") - earned, F.max(f"{kind}_available"))
+        results += [earned.alias(f"{kind}_score"), shortfall.alias(f"{kind}_shortfall")]
+
+    students = answers(sittings, tagged.withColumns(figures), keys).groupBy(*keys, "studentid").agg(*results)
     label = (
         F.when(exceeds("other_shortfall", settings.trailing_margin), "limited ability")
         .when(exceeds("easy_shortfall", settings.trailing_margin), "underperformed")

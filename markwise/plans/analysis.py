@@ -184,20 +184,15 @@ class Analysis(Stages):
         """Each cohort's mean rate on each problem, and whether it was easy."""
         return problems.difficulty(self.student_problem_rates, self.cohort, self.settings)
 
-    @stage
-    def marks_by_difficulty(self) -> DataFrame:
-        """`difficulty_profile` together with the marks available."""
-        return problems.difficulty_profile(self.sittings, self.problem_difficulty, self.cohort)
-
     @stage
     def difficulty_profile(self) -> DataFrame:
         """Each student's marks on easy and on other problems, beside the cohort's figures."""
-        return self.marks_by_difficulty.drop("available")
+        return problems.difficulty_profile(self.sittings, self.problem_difficulty, self.cohort)
 
     @stage
     def student_performance_labels(self) -> DataFrame:
         """Whether each student underperformed, shows limited ability or is on track."""
-        return problems.performance_labels(self.marks_by_difficulty, self.cohort, self.settings)
+        return problems.performance_labels(self.sittings, self.problem_difficulty, self.cohort, self.settings)
 
     # Knowledge points
 

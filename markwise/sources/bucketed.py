@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markwise.functions.skew import lookup
+from markwise.functions.skew import HotKeys, lookup
 from markwise.sources import files
 from markwise.sources.tables import empty_frame
 
-MAX_DEFAULT_BUCKETS = 4096
+BUCKETS_SETTING = "spark.markwise.buckets"
 
 _BUCKET = "bucket"
 _LAYOUT = "_layout.json"
@@ -60,15 +60,19 @@ class BucketedTable:
         bucket_by: Sequence[str],
         n_buckets: int | None = None,
     ) -> BucketedTable:
-        """Open the table, first making it empty if need be. By default it gets a bucket per core."""
+        """Open the table, first making it empty if need be.
+
+        Unless told otherwise, a new table gets the session's `BUCKETS_SETTING`, or a bucket per core.
+        """
         if not files.read_note(spark, f"{location}/{_LAYOUT}"):
             if set(files.child_names(spark, location)) - {_LAYOUT}:
                 raise FileExistsError(f"{location} holds files of something else")
+            n_cores = spark.sparkContext.defaultParallelism
             layout = {
                 "schema": schema.toNullable().jsonValue(),
                 "key": list(key),
                 "bucket_by": list(bucket_by),
-                "n_buckets": n_buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS),
+                "n_buckets": n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(n_cores))),
             }
             files.write_note(spark, f"{location}/{_LAYOUT}", layout)
         return cls.open(spark, location)
@@ -112,11 +116,12 @@ class BucketedTable:
         if not buckets:
             self.append(revision(stored))
             return
-        revised = revision(self._match(stored, groups, "left_semi")).select(*self.schema.names)
-        self._overwrite(self._match(stored, groups, "left_anti").unionByName(revised), buckets)
+        hot = HotKeys(stored, groups.columns)
+        revised = revision(self._match(stored, groups, "left_semi", hot)).select(*self.schema.names)
+        self._overwrite(self._match(stored, groups, "left_anti", hot).unionByName(revised), buckets)
 
-    def _match(self, stored: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, groups, groups.columns, how, spread_by=self.key).select(*self.schema.names)
+    def _match(self, stored: DataFrame, groups: DataFrame, how: str, hot: HotKeys | None = None) -> DataFrame:
+        return lookup(stored, groups, groups.columns, how, spread_by=self.key, hot=hot).select(*self.schema.names)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets)))

@@ -26,7 +26,10 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+    # Fetched as one text of the form {path,path}, since thousands of single calls would take seconds.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return f",{listing[1:-1]}".split(f",{path.toString()}/")[1:]
 
 
 def parquet_columns(spark: SparkSession, location: str) -> list[str]:

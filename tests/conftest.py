@@ -14,6 +14,8 @@ from tests.support import NO_BROADCAST, configured
 def spark() -> SparkSession:
     settings = session.STARTUP_SETTINGS | {
         "spark.driver.memory": "6g",
+        # The tests run thousands of short stages, for which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's time zone.

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from markwise.functions import csv_text, numeric, ranking, skew
+from markwise.functions import csv_text, numeric, ranking, sequences, skew
 from markwise.operators import advice
 from tests.support import assert_same_rows, frame, tuples
 
@@ -104,7 +104,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, how):
-    details = frame(spark, "key bigint, label string", [(0, "a"), (0, "b"), (4, "c"), (None, "d"), (999, "e")])
+    details = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (4, "c"), (None, "d"), (999, "e")])
     assert_same_rows(skew.lookup(skewed, details, ["key"], how), skewed.join(details, "key", how))
 
 
@@ -126,7 +126,7 @@ def test_only_small_frames_are_broadcast(spark):
 
 
 def test_running_figures_are_the_same_when_a_history_is_cut(as_if_large, skewed):
-    figures = skew.with_preceding(
+    figures = sequences.with_preceding(
         skewed.dropna(),
         ["key"],
         ["studentid"],

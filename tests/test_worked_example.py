@@ -65,7 +65,7 @@ def test_difficulty_profile(analysis):
 
 
 def test_labels_tell_slips_from_lack_of_ability(spark, tmp_path):
-    marks = small_class.MARKS | {"s6": (12, 25, 30, 40)}
+    marks = small_class.MARKS | {"s4": (30, None, None, None), "s6": (12, 25, 30, 40)}
     folder = small_class.write(tmp_path, scores=small_class.score_file(marks=marks))
     labels = dict(tuples(Analysis.load(spark, folder).student_performance_labels, "studentid", "label"))
     assert (labels["s1"], labels["s4"], labels["s6"]) == ("on track", "limited ability", "underperformed")

@@ -31,7 +31,7 @@ def latest_marks(scores: DataFrame) -> DataFrame:
 def attach_cohort(rows: DataFrame, students: DataFrame) -> DataFrame:
     """Add the student's school and class; each is 'unknown' where the register does not say.
 
-    Callers aggregate first, so the rows joined here are few per student.
+    The register grows with the data, so Spark picks the join by its real size and splits a hot id.
     """
     register = students.select("studentid", *CLASS).distinct()
     return rows.join(register, "studentid", "left").fillna(UNKNOWN, list(CLASS))

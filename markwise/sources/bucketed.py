@@ -5,15 +5,16 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markwise.functions.skew import HotKeys, lookup
+from markwise.functions.skew import HotKeys, fits_broadcast, lookup
 from markwise.sources import files
 from markwise.sources.tables import empty_frame
 
 BUCKETS_SETTING = "spark.markwise.buckets"
+MAX_FILES_PER_BUCKET = 64
 
 _BUCKET = "bucket"
 _LAYOUT = "_layout.json"
@@ -91,8 +92,8 @@ class BucketedTable:
         """Add rows without looking at what is there."""
         self._apply_pending()
         # Under Hadoop's usual attempt number, this write would also publish the tasks of a killed one.
-        attempt = secrets.randbelow(2**31)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.location)
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._gathered(rows).write.options(**attempt).parquet(self.location, "append", _BUCKET)
 
     def append_new(self, rows: DataFrame, groups: DataFrame) -> None:
         """Add those rows, all of them within `groups`, whose key is not stored yet."""
@@ -118,7 +119,12 @@ class BucketedTable:
             return
         hot = HotKeys(stored, groups.columns)
         revised = revision(self._match(stored, groups, "left_semi", hot)).select(*self.schema.names)
-        self._overwrite(self._match(stored, groups, "left_anti", hot).unionByName(revised), buckets)
+        kept = self._match(stored, groups, "left_anti", hot)
+        # After a broadcast join the kept rows still lie bucket by bucket, and only small files call for a shuffle.
+        if fits_broadcast(groups) and files.count_input_files(stored) <= MAX_FILES_PER_BUCKET * len(buckets):
+            self._overwrite(self._with_bucket(kept).union(self._gathered(revised)), buckets)
+        else:
+            self._overwrite(self._gathered(kept.union(revised)), buckets)
 
     def _match(self, stored: DataFrame, groups: DataFrame, how: str, hot: HotKeys | None = None) -> DataFrame:
         return lookup(stored, groups, groups.columns, how, spread_by=self.key, hot=hot).select(*self.schema.names)
@@ -126,9 +132,9 @@ class BucketedTable:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets)))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = self._with_bucket(rows.select(*self.schema.names))
-        return placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled by bucket, with Spark splitting a large bucket among many tasks."""
+        return self._with_bucket(rows.select(*self.schema.names)).hint("rebalance", _BUCKET)
 
     def _buckets_in(self, folder: str) -> set[int]:
         parts = (name.partition("=") for name in files.child_names(self.spark, folder))
@@ -148,8 +154,8 @@ class BucketedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _overwrite(self, rows: DataFrame, buckets: set[int]) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staged)
+    def _overwrite(self, placed: DataFrame, buckets: set[int]) -> None:
+        placed.write.option("partitionOverwriteMode", "static").parquet(self._staged, "overwrite", _BUCKET)
         files.record_own_folder(self.spark, self._staged)
         self._set_pending(buckets | self._buckets_in(self._staged))
         self._apply_pending()
@@ -167,8 +173,8 @@ class BucketedTable:
         if not pending:
             return
         with_bucket = StructType(list(self.schema)).add(_BUCKET, "long")
-        writer = self.spark.read.schema(with_bucket).parquet(self._staged).write.partitionBy(_BUCKET)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        staged = self.spark.read.schema(with_bucket).parquet(self._staged)
+        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", _BUCKET)
         # A dynamic overwrite passes over partitions that have no new rows.
         for bucket in pending - self._buckets_in(self._staged):
             nothing = empty_frame(self.spark, self.schema)

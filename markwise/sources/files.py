@@ -2,8 +2,9 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The folders that this process has made. `remove_own_folder` touches no others.
 _own_folders: set[str] = set()
@@ -32,6 +33,17 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{path.toString()}/")[1:]
 
 
+def count_input_files(table: DataFrame) -> int:
+    """How many files a frame reads, without fetching their names."""
+    return len(table._jdf.inputFiles())
+
+
+def first_input_file(table: DataFrame) -> str | None:
+    """One of the files that a frame reads, without fetching the others' names."""
+    uris = table._jdf.inputFiles()
+    return unquote(uris[0]) if len(uris) else None
+
+
 def parquet_columns(spark: SparkSession, location: str) -> list[str]:
     """The column names in one Parquet file's footer, read without a Spark job."""
     parquet = spark._jvm.org.apache.parquet.hadoop

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     together with those that its partition folders name.
     """
     table = tune(spark).read.schema(TABLES[name]).parquet(table_path(folder, name))
-    uris = table._jdf.inputFiles()
-    if len(uris):
-        first = unquote(uris[0])
+    if first := files.first_input_file(table):
         _require_columns([*files.parquet_columns(spark, first), *re.findall(r"/(\w+)=", first)], name)
     return table
 

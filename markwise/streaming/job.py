@@ -11,6 +11,7 @@ from markwise.settings import DEFAULTS, Settings
 from markwise.sources.bucketed import BucketedTable
 from markwise.sources.inputs import Inputs
 from markwise.sources.scratch import Scratch
+from markwise.sources.tables import empty_frame
 
 
 class StreamingJob(ABC):
@@ -39,8 +40,10 @@ class StreamingJob(ABC):
         """Start consuming a stream; `trigger` is passed to Spark, as in `processingTime="1 minute"`."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
+            # A batch belongs to the stream's own session, in which adaptive execution may be off.
+            in_our_session = empty_frame(self.spark, batch.schema).union(batch)
             with Scratch(self.spark) as scratch:
-                self.absorb(batch, batch_id, scratch)
+                self.absorb(in_our_session, batch_id, scratch)
 
         writer = stream.writeStream.foreachBatch(process)
         writer = writer.option("checkpointLocation", f"{self.location}/checkpoint")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from markwise.functions.ranking import latest
-from markwise.keys import COHORT, EXAM, MARK, SITTING, VERSION
+from markwise.keys import CLASS, COHORT, EXAM, MARK, SITTING
 from markwise.operators import marks, problems, standings
 from markwise.plans.analysis import Analysis
 from markwise.sources.bucketed import BucketedTable
@@ -25,20 +25,20 @@ _PLACED_LINE = f"""
     problemnumber int, studentscore double, {_VERSION}"""
 
 
-def _log_and_recall(
-    log: BucketedTable, lines: DataFrame, group: Sequence[str], batch_id: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Append lines to a log, and return the groups they touch and all lines logged for those.
+def _touched(lines: DataFrame, group: Sequence[str], scratch: Scratch) -> DataFrame:
+    return scratch.keep(lines.select(*group).distinct(), "touched")
+
+
+def _log_and_recall(log: BucketedTable, lines: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+    """Append lines to a log, and return all lines logged for the groups that they touch.
 
     Appending costs only as much as the batch, and a line logged twice does no harm, because only
     the latest per key is ever used. Now and then the superseded ones are cleared out.
     """
-    lines = scratch.keep(lines.select(*log.schema.names), "batch")
-    touched = lines.select(*group).distinct()
     log.append(lines)
     if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
         log.revise(touched, lambda logged: latest(logged, log.key))
-    return touched, log.read_groups(touched)
+    return log.read_groups(touched)
 
 
 class CurrentMarks(StreamingJob):
@@ -48,9 +48,11 @@ class CurrentMarks(StreamingJob):
         return self._table("current_marks", _PLACED_LINE, key=MARK, bucket_by=EXAM)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        changes = scratch.keep(marks.attach_cohort(marks.latest_marks(batch), self.inputs["students"]))
-        touched = changes.select(*SITTING).distinct()
-        self._marks().revise(touched, lambda stored: latest(stored.unionByName(changes), MARK))
+        def upsert(stored: DataFrame) -> DataFrame:
+            current = marks.latest_marks(stored.drop(*CLASS).unionByName(batch))
+            return marks.attach_cohort(current, self.inputs["students"])
+
+        self._marks().revise(_touched(batch.where(marks.is_usable()), SITTING, scratch), upsert)
 
     def result(self) -> DataFrame:
         return self._marks().read().select(*marks.CURRENT_COLUMNS)
@@ -66,9 +68,11 @@ class ProblemDifficulty(StreamingJob):
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         columns = f"examid string, studentid string, problemnumber int, studentscore double, {_VERSION}"
         log = self._table("lines", columns, key=MARK, bucket_by=EXAM)
-        exams, lines = _log_and_recall(log, batch.where(marks.is_usable()), EXAM, batch_id, scratch)
-        figures = problems.pooled_difficulty(latest(lines, MARK), self.inputs["problems"], self.settings)
-        self._figures().replace(figures, exams)
+        usable = batch.where(marks.is_usable())
+        exams = _touched(usable, EXAM, scratch)
+        lines = _log_and_recall(log, usable, exams, batch_id)
+        papers = marks.of_exams(self.inputs["problems"], exams)
+        self._figures().replace(problems.pooled_difficulty(latest(lines, MARK), papers, self.settings), exams)
 
     def result(self) -> DataFrame:
         return self._figures().read()
@@ -86,9 +90,10 @@ class ClassStatistics(StreamingJob):
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         columns = f"{_COHORT}, studentid string, totalscore double, {_VERSION}"
         log = self._table("totals", columns, key=SITTING, bucket_by=COHORT)
-        totals = marks.attach_cohort(marks.roster(batch), self.inputs["students"])
-        cohorts, logged = _log_and_recall(log, totals, COHORT, batch_id, scratch)
-        self._figures().replace(standings.class_statistics(latest(logged, SITTING, VERSION)), cohorts)
+        totals = scratch.keep(marks.attach_cohort(marks.roster(batch), self.inputs["students"]), "totals")
+        cohorts = totals.select(*COHORT).distinct()
+        roster = latest(_log_and_recall(log, totals, cohorts, batch_id), SITTING)
+        self._figures().replace(standings.class_statistics(roster), cohorts)
 
     def result(self) -> DataFrame:
         return self._figures().read()
@@ -109,8 +114,9 @@ class StudyPlans(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         log = self._table("lines", _PLACED_LINE, key=MARK, bucket_by=COHORT)
-        placed = marks.attach_cohort(marks.latest_marks(batch), self.inputs["students"])
-        cohorts, lines = _log_and_recall(log, placed, COHORT, batch_id, scratch)
+        placed = marks.attach_cohort(batch.where(marks.is_usable()), self.inputs["students"])
+        cohorts = _touched(placed, COHORT, scratch)
+        lines = _log_and_recall(log, placed, cohorts, batch_id)
         analysis = Analysis(self.inputs.replace(scores=lines), settings=self.settings, scratch=scratch)
         self._plans().replace(analysis.brief_study_plan, cohorts)
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from markwise.session import tune
+from markwise.sources import files
 from markwise.sources.inputs import read_table, table_path
 from markwise.sources.schemas import TABLES
 from markwise.sources.scratch import Scratch
@@ -20,15 +21,15 @@ def arriving_files(
     return reader.parquet(location)
 
 
-def replay(spark: SparkSession, folder: str, name: str, scratch: Scratch, min_batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of several batches, to fill a job's tables from history.
+def replay(spark: SparkSession, folder: str, name: str, scratch: Scratch, n_batches: int = 3) -> DataFrame:
+    """A stored input table as a stream of about `n_batches`, to fill a job's tables from history.
 
     A stream cannot split a file between batches, so a table with too few files is copied first.
     """
     table, location = read_table(spark, folder, name), table_path(folder, name)
-    if len(table.inputFiles()) < max(min_batches, 2):
+    if files.count_input_files(table) < max(n_batches, 2):
         location = scratch.location(name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / min_batches)).parquet(location)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(location)
         table = spark.read.schema(TABLES[name]).parquet(location)
-    files_per_batch = math.ceil(len(table.inputFiles()) / min_batches)
+    files_per_batch = math.ceil(files.count_input_files(table) / n_batches)
     return arriving_files(spark, location, name, min(files_per_batch, MAX_FILES_PER_BATCH))

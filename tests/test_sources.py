@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from markwise import Inputs
-from markwise.sources import csv_files, files
+from markwise.sources import bucketed, csv_files, files
 from markwise.sources.bucketed import BucketedTable
 from markwise.sources.inputs import MissingColumns, read_table
 from markwise.sources.schemas import SCORE_FILE
@@ -88,6 +88,16 @@ def test_groups_without_new_rows_are_cleared(spark, table):
     assert tuples(table.read()) == [("00", 9)]
 
 
+def test_small_files_are_merged_once_there_are_many(spark, table, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_FILES_PER_BUCKET", 2)
+    n_files = len(table.read().inputFiles())
+    for n in (5, 6):
+        table.append(frame(spark, COLUMNS, [("01", n)]))
+    table.revise(frame(spark, COLUMNS, [("01", 0)]), lambda stored: stored)
+    assert len(table.read().inputFiles()) == n_files
+    assert tuples(table.read()) == sorted([*START, ("01", 5), ("01", 6)])
+
+
 def test_append_new_skips_stored_keys(spark, table):
     table.append_new(frame(spark, COLUMNS, [("00", 1), ("00", 2), ("99", 1)]), exams(spark, "00", "99"))
     assert tuples(table.read()) == sorted([*START, ("00", 2), ("99", 1)])

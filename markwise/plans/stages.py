@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import cached_property, wraps
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,11 @@ class Stages:
         """Where stored stages go."""
         return self._given_scratch or Scratch(self.spark)
 
+    def given(self, **frames: DataFrame) -> Self:
+        """Supply stages that are already known, before anything is built from them."""
+        self._frames.update(frames)
+        return self
+
     def together(self, *names: str) -> list[DataFrame]:
         """Several stages, built side by side."""
         return concurrently(self.spark, lambda name: getattr(self, name), names)

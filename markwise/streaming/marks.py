@@ -5,6 +5,7 @@ tables therefore equal the batch results for any arrival order, batch size or re
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -106,6 +107,11 @@ class StudyPlans(StreamingJob):
     whole. Other classes of the same exam are not.
     """
 
+    @cached_property
+    def _papers(self) -> DataFrame:
+        """The points of every listed exam. The master data is static, so they are worked out only once."""
+        return Analysis(self.inputs, settings=self.settings).given(exam_problems=self.inputs["problems"]).point_pages
+
     def _plans(self) -> BucketedTable:
         columns = f"""
             {_COHORT}, studentid string, pointid string, rate double, baseline double, difference double,
@@ -118,6 +124,7 @@ class StudyPlans(StreamingJob):
         cohorts = _touched(placed, COHORT, scratch)
         lines = _log_and_recall(log, placed, cohorts, batch_id)
         analysis = Analysis(self.inputs.replace(scores=lines), settings=self.settings, scratch=scratch)
+        analysis.given(point_pages=marks.of_exams(self._papers, cohorts))
         self._plans().replace(analysis.brief_study_plan, cohorts)
 
     def result(self) -> DataFrame:

@@ -55,7 +55,7 @@ def feed_rows(analysis: Analysis, name: str, run_time: datetime) -> DataFrame:
         "feed_student_type_rates": lambda: feeds.student_type_rates(analysis.student_type_mastery),
         "feed_knowledge_map": lambda: feeds.knowledge_map(analysis.point_advice),
         "feed_knowledge_map_parents": lambda: feeds.knowledge_map_parents(
-            *analysis.together("point_advice", "sittings", "parent_worth")
+            *analysis.together("point_advice", "sittings", "parent_pages")
         ),
     }
     return makers[name]()

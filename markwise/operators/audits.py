@@ -119,10 +119,11 @@ def paper_tagging(
 def mark_changes(scores: DataFrame, scratch: Scratch) -> DataFrame:
     """Every line that changed the mark before it, with how long the new mark held."""
     lines = scores.where(marks.is_usable()).select(*MARK, *VERSION, "studentscore")
-    # Few marks ever change, and finding them needs no sort.
-    varies = F.min("studentscore") != F.max("studentscore")
-    changed = lines.groupBy(*MARK).agg(varies.alias("varies")).where("varies").select(*MARK)
-    their_lines = lookup(lines, scratch.keep(changed, "changed"), MARK, "left_semi", spread_by=VERSION)
+    # Few sittings repeat a problem. One bit per problem finds them, and folds before the shuffle.
+    n_problems = F.expr("bit_count(bit_or(shiftleft(1L, problemnumber & 63)))")
+    words = lines.groupBy(*SITTING, F.shiftright("problemnumber", 6)).agg((F.count("*") > n_problems).alias("repeats"))
+    resent = scratch.keep(words.where("repeats").select(*SITTING), "resent")
+    their_lines = lookup(lines, resent, SITTING, "left_semi", spread_by=VERSION)
     versions = scratch.keep(their_lines.distinct(), "versions")
 
     hot, period = HotKeys(versions, MARK), F.col("period")

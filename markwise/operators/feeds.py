@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import ratio, whole_percent
-from markwise.functions.skew import HotKeys, lookup
+from markwise.functions.skew import HotKeys
 from markwise.keys import COHORT, EXAM, EXAM_SCHOOL, SITTING
 from markwise.operators import pages, standings
 
@@ -124,15 +124,11 @@ def knowledge_map(plan: DataFrame) -> DataFrame:
     return _feed("feed_knowledge_map", plan, whole_percent("rate").alias("rate_pct"), "parentid", "topid")
 
 
-def knowledge_map_parents(plan: DataFrame, sittings: DataFrame, parents: DataFrame) -> DataFrame:
-    """The direct parents of the recommended points, rated over all their tested children.
-
-    `parents` is the roll-up of each paper's points to their parent nodes.
-    """
-    wanted = plan.groupBy(*SITTING).agg(F.collect_set("parentid").alias("nodes"))
+def knowledge_map_parents(plan: DataFrame, sittings: DataFrame, parent_pages: DataFrame) -> DataFrame:
+    """The direct parents of the recommended points, rated over all their tested children."""
+    wanted = plan.groupBy(*SITTING).agg(F.collect_set("parentid").alias("parents"))
     with_marks = wanted.join(sittings.select(*SITTING, "marks").hint("merge"), list(SITTING))
-    nodes = with_marks.select(*SITTING, "marks", F.explode("nodes").alias("pointid"))
-    described = lookup(nodes, parents, ["examid", "pointid"], hot=HotKeys(sittings, EXAM))
+    nodes = pages.unpack(pages.score(with_marks, parent_pages, HotKeys(sittings, EXAM)), "earned")
+    on_map = nodes.where(F.array_contains("parents", F.col("pointid")))
     rate_pct = whole_percent(ratio("earned", "pointscore")).alias("rate_pct")
-    rated = described.withColumn("earned", pages.earned_from(F.col("shares")))
-    return _feed("feed_knowledge_map_parents", rated, rate_pct, "parentid", "topid")
+    return _feed("feed_knowledge_map_parents", on_map, rate_pct, "parentid", "topid")

@@ -24,6 +24,7 @@ _ALWAYS_STORED = (
     "point_pages",
     "type_pages",
     "topic_pages",
+    "parent_pages",
     "forecast_terms",
     "scored_points",
     "scored_types",
@@ -256,9 +257,10 @@ class Analysis(Stages):
         return pages.paginate(self.topic_worth, ["examid", "examdate"], [TOPIC.id])
 
     @stage
-    def parent_worth(self) -> DataFrame:
-        """The marks and shares of the direct parents of each paper's points."""
-        return tags.roll_up(self.weighted_points, self.inputs["exams"], self.inputs["syllabus_points"], "parentid")
+    def parent_pages(self) -> DataFrame:
+        """The direct parents of each paper's points, in pages."""
+        parents = tags.roll_up(self.weighted_points, self.inputs["exams"], self.inputs["syllabus_points"], "parentid")
+        return pages.paginate(parents, ["examid", "syllabusid", "examdate"], [POINT.id])
 
     @stage
     def ancestor_paths(self) -> DataFrame:

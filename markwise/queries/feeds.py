@@ -57,8 +57,7 @@ def feed_knowledge_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_knowledge_map_parents(spark: SparkSession, folder: str) -> DataFrame:
     """The direct parents of the recommended points, appended to a serving table."""
-    analysis = Analysis.load(spark, folder, store=["sittings", "parent_worth"])
-    return _published(analysis, "feed_knowledge_map_parents")
+    return _published(Analysis.load(spark, folder, store=["sittings"]), "feed_knowledge_map_parents")
 
 
 def feed_tested_topics(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

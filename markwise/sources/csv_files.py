@@ -33,7 +33,10 @@ def _file_identity() -> list[Column]:
 
 
 def read_mark_sheets(spark: SparkSession, inbox: str) -> DataFrame:
-    """The wide uploads, one row per sheet. The inbox holds an `upload_files` table or the CSV files."""
+    """The wide uploads, one row per sheet.
+
+    The inbox holds an `upload_files` table or the CSV files, of which Spark skips any of zero bytes.
+    """
     if _has_upload_table(spark, inbox):
         return read_table(spark, inbox, "upload_files").where(F.col("layout") == "wide")
     texts = tune(spark).read.text(inbox, wholetext=True, pathGlobFilter="*.csv")

@@ -1,13 +1,19 @@
-"""Expressions that take apart CSV text held in a column.
+"""Taking apart CSV text held in a column.
 
 Every mark sheet has its own width, and a rejected line must be reported with its number and raw
 text. Spark's CSV reader offers neither, so uploads are split with string functions.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
+# The lines of a larger upload are dealt out to many tasks, so many at a time.
+LARGE_FILE_BYTES = 500_000
+LINES_PER_BLOCK = 500
+
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _QUOTED_FIELD = r'(?s)\A"(.*)"\z'
@@ -49,6 +55,20 @@ def numbered_lines(file_lines: Column, first: Column | int = 1) -> Column:
     return F.inline(F.transform(file_lines, describe))
 
 
+def has_large_file(uploads: DataFrame) -> bool:
+    """Whether any upload is too large to be parsed in one task. This runs a job."""
+    return uploads.where(F.octet_length("csvtext") > LARGE_FILE_BYTES).count() > 0
+
+
+def line_rows(files: DataFrame, file_lines: Column, columns: Sequence[str], large_files: bool) -> DataFrame:
+    """The `numbered_lines` of each file with some of its columns, shuffled first if there are large files."""
+    if not large_files:
+        return files.select(*columns, numbered_lines(file_lines))
+    unsplit = files.select(*columns, F.posexplode_outer(file_lines).alias("index", "text"))
+    dealt_out = unsplit.repartition("fileid", F.floor(F.col("index") / LINES_PER_BLOCK))
+    return dealt_out.select(*columns, numbered_lines(F.array("text"), first=F.col("index") + 1))
+
+
 def field_at(line_fields: Column | str, index: int) -> Column:
     """The field at a position from 0; null if it is empty or missing."""
     return F.nullif(F.get(line_fields, index), F.lit(""))

@@ -36,7 +36,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def with_rank(students: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add a rank from the top in which ties take the worst place: 120, 120, 118 gives 2, 2, 3."""
     ranks = value_counts(students, keys, value).select(*keys, value, F.col("n_at_or_above").alias(name))
-    return lookup(students, ranks, [*keys, value], "left")
+    return lookup(students, ranks, [*keys, value], "left").select(*students.columns, name)
 
 
 def mean_and_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -71,6 +71,12 @@ class HotKeys:
         """
         return rows.withColumn("shard", F.pmod(F.xxhash64(*spread_by), self.n_shards).cast("int"))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows of each key, or of each shard of a hot key, into one partition."""
+        if not self.exist:
+            return rows.repartition(*self._keys)
+        return self.deal_out(rows).repartition(*self._keys, "shard").drop("shard")
+
     def copy_to_shards(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `shard` of its key."""
         return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), self.n_shards - 1)))

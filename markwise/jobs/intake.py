@@ -25,14 +25,10 @@ STUDY_PLANS = "study_plans"
 PLAN_MASTERS = ("problems", "exams", "problem_points", "syllabus_points", "students", "score_bands")
 
 
-def _sheet_lines(spark: SparkSession, inbox: str, header_lines: int) -> DataFrame:
-    return sheets.read_lines(csv_files.read_mark_sheets(spark, inbox), header_lines)
-
-
 def quarantine_sheets(spark: SparkSession, inbox: str, output: str, header_lines: int = 2) -> DataFrame:
     """Store and return the sheets and lines that a conversion would reject, with the reasons."""
-    rejected = sheets.rejected_lines(_sheet_lines(spark, inbox, header_lines))
-    return replace_table(rejected, output, REJECTED_LINES)
+    conversion = sheets.Conversion(csv_files.read_mark_sheets(spark, inbox), header_lines)
+    return replace_table(conversion.rejected(), output, REJECTED_LINES)
 
 
 def convert_mark_sheets(spark: SparkSession, inbox: str, output: str, header_lines: int = 2) -> DataFrame:
@@ -41,9 +37,9 @@ def convert_mark_sheets(spark: SparkSession, inbox: str, output: str, header_lin
     The scores are written as headerless CSV, and as a table that also says which file and line
     each came from. Rejected sheets and lines go to a quarantine table.
     """
-    lines = _sheet_lines(spark, inbox, header_lines)
-    outputs = {SHEET_SCORES: sheets.to_scores, REJECTED_LINES: sheets.rejected_lines}
-    scores, _ = concurrently(spark, lambda name: replace_table(outputs[name](lines), output, name), outputs)
+    conversion = sheets.Conversion(csv_files.read_mark_sheets(spark, inbox), header_lines)
+    outputs = {SHEET_SCORES: conversion.scores(), REJECTED_LINES: conversion.rejected()}
+    scores, _ = concurrently(spark, lambda name: replace_table(outputs[name], output, name), outputs)
     csv_files.write_scores(scores, output, SHEET_SCORES_CSV)
     return scores
 

@@ -82,7 +82,8 @@ def baselines(
 
     A student who is alone in a band is measured against the anchor's share of a standard paper.
     """
-    totals = _band_totals(_with_nearby_bands(scored, bands), keys)
+    # A class has far fewer students than bands, so it is cheaper to move the students than their sums.
+    totals = _band_totals(HotKeys(scored, keys).gather(_with_nearby_bands(scored, bands)), keys)
     described = pages.with_items(totals, tag_pages, scored, spread_by=[*keys, "anchor"])
     return (
         pages.unpack(described, "n_students", "band_marks")

@@ -30,7 +30,7 @@ def _problem_numbers(names: Column) -> Column:
     return F.when((F.size(names) > 0) & (n_valid == F.size(names)), numbers)
 
 
-def read_lines(uploads: DataFrame, header_lines: int = 2) -> DataFrame:
+def read_lines(uploads: DataFrame, header_lines: int = 2, large_files: bool = False) -> DataFrame:
     """Every student line of the wide uploads and every line to complain about, with its `reason`.
 
     Sheets of any width are read together. `reason` is null for an accepted line. A sheet with a
@@ -45,7 +45,7 @@ def read_lines(uploads: DataFrame, header_lines: int = 2) -> DataFrame:
     )
     bad_header = F.col("problems").isNull()
     to_read = F.when(bad_header, F.slice("lines", 1, 1)).otherwise(F.col("lines"))
-    lines = sheets.select("fileid", "originalname", "uploadedat", "problems", csv_text.numbered_lines(to_read))
+    lines = csv_text.line_rows(sheets, to_read, ["fileid", "originalname", "uploadedat", "problems"], large_files)
 
     is_student_line = (F.col("lineno") > header_lines) & (F.col("line") != "")
     has_ids = csv_text.field_at("fields", 0).isNotNull() & csv_text.field_at("fields", 1).isNotNull()
@@ -92,11 +92,11 @@ def with_totals(students: DataFrame) -> DataFrame:
     )
 
 
-def with_sheet_rank(students: DataFrame) -> DataFrame:
-    """Add `classrank` within each sheet, ties taking the worst place.
-
-    A sheet arrives as a single value, so its lines always fit in one task.
-    """
+def with_sheet_rank(students: DataFrame, large_files: bool = False) -> DataFrame:
+    """Add `classrank` within each sheet, ties taking the worst place. Only small sheets are sorted whole."""
+    if large_files:
+        ranked = with_rank(students, ["fileid"], "totalscore", "classrank")
+        return ranked.withColumn("classrank", F.col("classrank").cast("int"))
     at_or_above = Window.partitionBy("fileid").orderBy(F.desc("totalscore"))
     return students.withColumn("classrank", F.count("*").over(at_or_above).cast("int"))
 
@@ -110,11 +110,6 @@ def unpivot(students: DataFrame) -> DataFrame:
     return marks.select(*CONVERTED_COLUMNS, "uploadedat")
 
 
-def to_scores(lines: DataFrame) -> DataFrame:
-    """The long scores of all accepted lines, with totals and ranks."""
-    return unpivot(with_sheet_rank(with_totals(normalize(lines))))
-
-
 def latest_totals(lines: DataFrame, students: DataFrame) -> DataFrame:
     """Each student's total from their latest accepted line, with their registered class."""
     totals = with_totals(normalize(lines)).select(*SITTING, *VERSION, "studentname", "n_answered", "totalscore")
@@ -126,3 +121,23 @@ def class_ranks(totals: DataFrame) -> DataFrame:
     return with_rank(totals, COHORT, "totalscore", "classrank").select(
         *COHORT, "studentid", "studentname", "n_answered", "totalscore", F.col("classrank").cast("int")
     )
+
+
+class Conversion:
+    """What comes of some uploads: the ranked student lines, the long scores and the rejects."""
+
+    def __init__(self, uploads: DataFrame, header_lines: int = 2):
+        self._large_files = csv_text.has_large_file(uploads.where(F.col("layout") == "wide"))
+        self.lines = read_lines(uploads, header_lines, self._large_files)
+
+    def students(self) -> DataFrame:
+        """The accepted lines with totals and ranks."""
+        return with_sheet_rank(with_totals(normalize(self.lines)), self._large_files)
+
+    def scores(self) -> DataFrame:
+        """The long scores of the accepted lines."""
+        return unpivot(self.students())
+
+    def rejected(self) -> DataFrame:
+        """The sheets and lines that were lost, with the reasons."""
+        return rejected_lines(self.lines)

@@ -22,14 +22,13 @@ def rejected_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted sheet line with its total and rank, absent students included."""
-    lines = sheets.read_lines(read_table(spark, folder, "upload_files"))
-    ranked = sheets.with_sheet_rank(sheets.with_totals(sheets.normalize(lines)))
+    ranked = sheets.Conversion(read_table(spark, folder, "upload_files")).students()
     return ranked.drop("uploadedat", "problems", "cells")
 
 
 def sheet_class_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's latest sheet total, ranked within their registered class."""
-    lines = sheets.read_lines(read_table(spark, folder, "upload_files"))
+    lines = sheets.Conversion(read_table(spark, folder, "upload_files")).lines
     totals = sheets.latest_totals(lines, read_table(spark, folder, "students"))
     return sheets.class_ranks(Scratch(spark).keep(totals))
 

@@ -56,7 +56,8 @@ def read_score_lines(spark: SparkSession, inbox: str, scratch: Scratch) -> DataF
     """
     if _has_upload_table(spark, inbox):
         uploads = read_table(spark, inbox, "upload_files").where(F.col("layout") == "long")
-        return uploads.select("fileid", "uploadedat", csv_text.numbered_lines(csv_text.lines(F.col("csvtext"))))
+        file_lines = csv_text.lines(F.col("csvtext"))
+        return csv_text.line_rows(uploads, file_lines, ["fileid", "uploadedat"], csv_text.has_large_file(uploads))
 
     block, place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
     texts = tune(spark).read.text(inbox, pathGlobFilter="*.csv")

@@ -17,7 +17,8 @@ from markwise.sources.tables import empty_frame
 class StreamingJob(ABC):
     """A job whose tables and stream checkpoint lie under `location`, so that it resumes from there.
 
-    `inputs` supplies the static master tables. `SOURCE` names the input table that arrives as a stream.
+    `SOURCE` names the input table that arrives as a stream. `inputs` supplies the master tables, which
+    are static: after a student changes class or a paper is retagged, fill a new location from history.
     """
 
     SOURCE = "scores"

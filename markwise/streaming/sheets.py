@@ -22,11 +22,11 @@ class SheetConversion(StreamingJob):
     SCORES, REJECTED = "sheet_scores", "rejected_sheet_lines"
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        lines = sheets.read_lines(batch)
-        outputs = {self.SCORES: sheets.to_scores, self.REJECTED: sheets.rejected_lines}
+        conversion = sheets.Conversion(batch)
+        outputs = {self.SCORES: conversion.scores(), self.REJECTED: conversion.rejected()}
 
         def write(name: str) -> None:
-            outputs[name](lines).write.mode("overwrite").parquet(f"{self.location}/{name}/batch={batch_id}")
+            outputs[name].write.mode("overwrite").parquet(f"{self.location}/{name}/batch={batch_id}")
 
         concurrently(self.spark, write, outputs)
 

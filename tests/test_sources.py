@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from markwise import Inputs
+from markwise import Analysis, Inputs
+from markwise.keys import EXAM
 from markwise.sources import bucketed, csv_files, files
 from markwise.sources.bucketed import BucketedTable
 from markwise.sources.inputs import MissingColumns, read_table
 from markwise.sources.schemas import SCORE_FILE
 from markwise.sources.scratch import CHECKPOINT_SETTING, Scratch
-from tests.support import frame, tuples
+from tests.support import frame, moment, tuples
 
 
 def test_a_missing_column_is_an_error_not_a_column_of_nulls(spark, tmp_path):
@@ -34,6 +35,13 @@ def test_catalog_tables_are_renamed_and_cast(spark):
     assert [kind for _, kind in problems.dtypes] == ["string", "string", "int", "double"]
 
 
+def test_an_analysis_needs_only_the_frames_that_it_reads(spark):
+    scores = [("E", str(total), None, total, 1, 1, 1.0, 1, total, moment(10, 1)) for total in (144, 145, 148)]
+    exams = frame(spark, "exams", [("E", None, 150.0, None)])
+    analysis = Analysis(Inputs.from_frames(spark, scores=frame(spark, "scores", scores), exams=exams), cohort=EXAM)
+    assert tuples(analysis.target_scores, "totalscore", "targetscore") == [(144, 149), (145, 150), (148, 150)]
+
+
 def test_scores_survive_a_round_trip_through_csv(spark, tmp_path):
     rows = [("007", "0012 ", ' Lee, "K" \\', 75.5, 3, 1, 10.5), ("007", "0013", None, 1e8, None, 2, 0.0)]
     csv_files.write_scores(frame(spark, SCORE_FILE.toDDL(), rows), str(tmp_path), "scores")

@@ -56,16 +56,21 @@ def parquet_columns(spark: SparkSession, location: str) -> list[str]:
         reader.close()
 
 
-def write_note(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
-    """Write a small JSON file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     filesystem, path = _resolve(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(bytearray(json.dumps(content), "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, location: str, content: dict[str, Any]) -> None:
+    """Write a small JSON file."""
+    write_bytes(spark, location, json.dumps(content).encode())
+
+
 def read_note(spark: SparkSession, location: str) -> dict[str, Any]:
     """Read a small JSON file. One that is missing, or was cut short by a stop, counts as empty."""
     filesystem, path = _resolve(spark, location)

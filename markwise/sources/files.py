@@ -85,12 +85,18 @@ def read_note(spark: SparkSession, location: str) -> dict[str, Any]:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Make a new folder that lasts until `remove_own_folder` or the end of the application."""
+def make_new_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder where nothing is yet, and return its location in full."""
     filesystem, path = _resolve(spark, location)
     if filesystem.exists(path):
         raise FileExistsError(location)
     filesystem.mkdirs(path)
+    return path.toString()
+
+
+def make_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Make a new folder that lasts until `remove_own_folder` or the end of the application."""
+    filesystem, path = _resolve(spark, make_new_folder(spark, location))
     filesystem.deleteOnExit(path)
     _own_folders.add(path.toString())
 

@@ -6,10 +6,20 @@ Tokenizer files are read from `tokenizer_dir`, by default the folder that TOKENI
 import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markwise.llm import packing, sentence_pieces, sharding, warc
+from markwise.llm import (
+    multi_index,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    sentence_pieces,
+    sharding,
+    toxicity,
+    warc,
+)
 from markwise.sources.inputs import table_path
 from markwise.sources.scratch import Scratch
 
@@ -32,6 +42,37 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a third of the ids are `held_out` of the training."""
+    docs = read(spark, folder, "documents")
+    scored = toxicity.fit(docs, read(spark, folder, "labels").where(~_is_held_out())).score(docs)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "log_ratio")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where links join documents that share 80% of their runs of four words."""
+    nearness = near_duplicates.Nearness(shingle_words=4, similarity=0.8)
+    return near_duplicates.find_near_duplicates(read(spark, folder, "documents"), nearness)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 50 bytes that an earlier one holds, and a digest of the rest."""
+    found = repeats.find_repeats(read(spark, folder, "documents").select("doc_id", "text"), min_bytes=50)
+    n_removed = F.aggregate("removed.length", F.lit(0).cast("long"), lambda total, length: total + length)
+    return found.select(
+        "doc_id",
+        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
@@ -79,6 +120,18 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good prose, learned without labels, and whether it is `kept`."""
+    docs = read(spark, folder, "documents")
+    return quality.fit(docs).score(docs).select("doc_id", "score", "kept")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is divisible by 100."""
+    vectors = read(spark, folder, "embeddings")
+    return multi_index.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of consecutive ids and nearly equal bytes."""
     sized = read(spark, folder, "documents").select(

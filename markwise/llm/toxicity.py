@@ -86,17 +86,22 @@ def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
     return words.previous(symbols, _OTHER) * (len(vocabulary) + 1) + symbols, words.bounds
 
 
-def _discounted(counts: np.ndarray, lower_order: np.ndarray, discount: float) -> np.ndarray:
+def _discounted(counts: np.ndarray, discounts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
     """Absolute discounting along the last axis; what it frees, or everything without counts, goes to `lower_order`."""
-    own = np.maximum(counts - discount, 0) / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
+    own = np.maximum(counts - discounts, 0) / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
     return own + (1 - own.sum(axis=-1, keepdims=True)) * lower_order
 
 
-def kneser_ney(bigrams: np.ndarray, continuations: np.ndarray, discount: float) -> np.ndarray:
-    """The chances `[class, previous, symbol]`, from such counts and the continuation counts `[class, symbol]`."""
-    shared = _discounted(continuations.sum(axis=0), 1 / continuations.shape[1], discount)
-    by_class = _discounted(continuations, shared, discount)
-    return _discounted(bigrams, by_class[:, None, :], discount)
+def kneser_ney(bigrams: np.ndarray, continuations: np.ndarray, n_words: np.ndarray, discount: float) -> np.ndarray:
+    """The chances `[class, previous, symbol]` from such counts, and the continuation counts `[class, symbol]`.
+
+    A symbol stands for `n_words` different words, and the discount is due for each word or pair of words.
+    The different pairs that end in a symbol are taken to be spread over its bigrams like their counts.
+    """
+    shared = _discounted(continuations.sum(axis=0), discount * n_words.max(axis=0), 1 / continuations.shape[1])
+    by_class = _discounted(continuations, discount * n_words, shared)
+    n_pairs = bigrams * (continuations / np.maximum(bigrams.sum(axis=1), 1))[:, None, :]
+    return _discounted(bigrams, discount * np.clip(n_pairs, 1, bigrams), by_class[:, None, :])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -197,20 +202,21 @@ def _chances(examples: DataFrame, by_word: DataFrame, vocabulary: pa.Array, disc
                 toxic = np.repeat(batch["toxic"][part].to_numpy().astype(np.int64), np.diff(bounds))
                 yield np.unique(toxic * side * side + bigrams, return_counts=True)
 
-    def count_continuations(batches: tasks.Batches) -> Iterator[tuple]:
+    def count_continuations_and_words(batches: tasks.Batches) -> Iterator[tuple]:
         """A word also counts once for each of its shorter beginnings: these may continue in new ways."""
         for batch in batches:
             words = batch["word"].cast(pa.string())
             symbols = _symbols(words, vocabulary)
             beginnings = [_symbol(pc.index_in(expression, vocabulary)) for expression in _expressions(words)]
             for first, counts in ((0, batch["ordinary"].to_numpy()), (side, batch["toxic"].to_numpy())):
-                yield first + symbols, counts
+                is_seen = np.minimum(counts, 1)
+                yield from ((first + symbols, counts), (2 * side + first + symbols, is_seen))
                 for beginning in beginnings:
                     shorter = (beginning != _OTHER) & (beginning != symbols)
-                    yield first + beginning[shorter], np.minimum(counts[shorter], 1)
+                    yield first + beginning[shorter], is_seen[shorter]
 
-    continuations = _dense_sums(by_word, count_continuations, (2, side))
-    return kneser_ney(_dense_sums(examples, count_bigrams, (2, side, side)), continuations, discount)
+    continuations, n_words = _dense_sums(by_word, count_continuations_and_words, (2, 2, side))
+    return kneser_ney(_dense_sums(examples, count_bigrams, (2, side, side)), continuations, n_words, discount)
 
 
 def _platt_curve(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -27,8 +27,8 @@ def model(spark):
 
 
 def test_smoothing_worked_by_hand():
-    counts = np.array([[[4, 0, 0], [0, 0, 0], [0, 0, 0]], [[2, 2, 0], [1, 0, 0], [0, 0, 0]]], float)
-    chances = toxicity.kneser_ney(counts, (counts > 0).sum(axis=1), 0.5)
+    counts = np.array([[[4, 0, 0], [0, 0, 0], [0, 0, 0]], [[2, 2, 0], [2, 0, 0], [0, 0, 0]]], float)
+    chances = toxicity.kneser_ney(counts, (counts > 0).sum(axis=1), (counts > 0).any(axis=1), 0.5)
     shared = np.array([2.5, 0.5, 0]) / 4 + 1 / 12
     ordinary = np.array([0.5, 0, 0]) + shared / 2
     toxic = np.array([1.5, 0.5, 0]) / 3 + shared / 3

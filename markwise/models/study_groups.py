@@ -3,16 +3,15 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markwise.functions.numeric import array_sum, clamped
+from markwise.functions.numeric import array_sum, clamped, exceeds
 from markwise.sources.scratch import Scratch
 from markwise.sources.tables import empty_frame
 
 _SEED = 1
-_MAX_ITERATIONS = 30
 
 _COLUMNS = "studentid string, n_topics bigint, study_group int, distance double"
 
@@ -31,10 +30,22 @@ def _topic_averages(topic_mastery: DataFrame) -> DataFrame:
     )
 
 
-def cluster(topic_mastery: DataFrame, scratch: Scratch, n_groups: int = 5) -> DataFrame:
+def _distance(centre: Column) -> Column:
+    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))))
+
+
+def cluster(
+    topic_mastery: DataFrame,
+    scratch: Scratch,
+    n_groups: int = 5,
+    max_iterations: int = 1_000,
+    min_settled_share: float = 0.95,
+) -> DataFrame:
     """Each student's `study_group` by k-means, and their `distance` from that group's mean profile.
 
     A profile holds, for every topic, the student's average there minus their own level, or 0.
+    K-means runs until it converges. If `max_iterations` come first, it is an error unless at least
+    `min_settled_share` of the students are nearest to the mean of their own group.
     """
     students = scratch.keep(_topic_averages(topic_mastery), "averages")
     topics = sorted(row[0] for row in students.select(F.explode(F.map_keys("averages"))).distinct().collect())
@@ -47,12 +58,16 @@ def cluster(topic_mastery: DataFrame, scratch: Scratch, n_groups: int = 5) -> Da
     profiles = students.select("studentid", "n_topics", profile.alias("profile"))
     profiles = profiles.withColumn("features", array_to_vector("profile"))
 
-    k_means = KMeans(k=n_groups, seed=_SEED, maxIter=_MAX_ITERATIONS, predictionCol="study_group")
+    k_means = KMeans(k=n_groups, seed=_SEED, maxIter=max_iterations, predictionCol="study_group")
     grouped = k_means.fit(profiles).transform(profiles)
-    # One row per group, so at most `n_groups` rows are broadcast.
-    centres = grouped.groupBy("study_group").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(array_sum(squares))
-    return grouped.join(F.broadcast(centres), "study_group").select(
-        "studentid", "n_topics", "study_group", distance.alias("distance")
+    means = grouped.groupBy("study_group").agg(vector_to_array(Summarizer.mean(F.col("features")))).collect()
+    centres = F.create_map(*[F.lit(value) for group_and_mean in means for value in group_and_mean])
+    distance = _distance(centres[F.col("study_group")]).alias("distance")
+    nearest = F.array_min(F.transform(F.map_values(centres), _distance)).alias("nearest")
+    placed, seen = scratch.keep_and_measure(
+        grouped.select("studentid", "n_topics", "study_group", distance, nearest),
+        misplaced=F.avg(exceeds("distance", "nearest").cast("int")),
     )
+    if 1 - seen["misplaced"] < min_settled_share:
+        raise RuntimeError(f"The study groups did not settle in {max_iterations} iterations")
+    return placed.drop("nearest")

@@ -1,12 +1,10 @@
 """Each student's closest peers on an exam, by Euclidean distance over all problems.
 
-Students are only ever compared within blocks of a fixed size, so the work grows linearly. An exam
-that fits in one block is solved exactly. A larger one is sorted along several random orderings that
-keep similar students together, and each ordering is cut into blocks. Orderings are added until they
-mostly find peers that are already known.
+Students are only ever compared within blocks of a fixed size, so the work grows linearly. Every exam
+is sorted along random orderings that keep similar students together, and each ordering is cut into
+blocks. Orderings are added until they mostly find peers that are already known.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -18,17 +16,11 @@ from markwise.functions.skew import lookup
 from markwise.keys import EXAM, SITTING
 from markwise.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 BLOCK_SIZE = 1024
-ORDERINGS_PER_PASS = 8
-MAX_ORDERINGS = 256
-
-# The share of peers that only one ordering found estimates, from above, the share still missing.
-MAX_UNCONFIRMED_SHARE = 0.2
+MAX_ORDERINGS_PER_PASS = 16
 
 _PAIRS = "examid string, studentid string, peerid string, distance double"
-_CODED = "examid string, studentid string, marks map<int,double>, ordering int, code bigint"
+_CODED = "examid string, studentid string, marks map<int,double>, n_blocks bigint, ordering int, code bigint"
 
 
 def _search(arranged: DataFrame, block_size: int, n_peers: int) -> DataFrame:
@@ -48,55 +40,56 @@ def _mean_marks(students: DataFrame) -> DataFrame:
     )
 
 
-def _along_orderings(students: DataFrame, means: DataFrame, orderings: Sequence[int]) -> DataFrame:
-    """The students of the exams in `means`, range-partitioned so that even identical ones spread out."""
-    coded = lookup(students, means, EXAM).mapInArrow(partial(vectors.locality_codes, orderings=orderings), _CODED)
-    order = ("examid", "ordering", "code", "studentid")
+def _along_orderings(students: DataFrame, exams: DataFrame, orderings: Sequence[int]) -> DataFrame:
+    """The students of `exams` in each ordering, range-partitioned so that even identical ones spread out."""
+    described = lookup(students, exams.select("examid", "n_blocks", "means"), EXAM)
+    coded = described.mapInArrow(partial(vectors.locality_codes, orderings=orderings), _CODED)
+    # The order within a single block is of no account, and without one no partition boundary cuts the block.
+    place = F.when(F.col("n_blocks") > 1, F.struct("code", F.xxhash64("studentid", "ordering")))
+    order = ("examid", "ordering", place)
     return coded.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _search_large_exams(
-    students: DataFrame, exams: DataFrame, scratch: Scratch, block_size: int, n_peers: int
-) -> list[DataFrame]:
-    """The peers in `exams`, as one frame for each pass that settled some of them."""
-    means = _mean_marks(lookup(students, exams, EXAM, "left_semi"))
-    exams = scratch.keep(exams.join(means, "examid"), "large-exams")
-    settled, known = [], []
-    for first in range(0, MAX_ORDERINGS, ORDERINGS_PER_PASS):
-        orderings = range(first, first + ORDERINGS_PER_PASS)
-        arranged = _along_orderings(students, exams.select("examid", "means"), orderings)
-        found = _search(arranged, block_size, n_peers).withColumn("n_found", F.lit(1))
+def _unsettled(exams: DataFrame, best: DataFrame, recall: float) -> DataFrame:
+    """The share of peers that only one ordering found estimates, from above, the share still missing."""
+    unconfirmed = ((F.col("n_found") == 1) & (F.col("distance") > 0)).cast("int")
+    progress = best.groupBy("examid").agg(F.count("*").alias("n_rows"), F.avg(unconfirmed).alias("share"))
+    return exams.join(progress.where(F.col("share") <= 1 - recall), ["examid", "n_rows"], "left_anti")
+
+
+def similar_students(
+    sittings: DataFrame,
+    scratch: Scratch,
+    n_peers: int = 5,
+    block_size: int = BLOCK_SIZE,
+    recall: float = 0.85,
+    max_orderings: int = 4096,
+) -> DataFrame:
+    """Up to `n_peers` other students of the same exam for every sitting, nearest first.
+
+    An exam is settled once every student has their full number of peers and the estimated share of true
+    nearest peers among them reaches `recall`. One that is not settled by `max_orderings` is an error.
+    """
+    students = sittings.select(*SITTING, "marks")
+    size = F.count("*")
+    sizes = students.groupBy("examid").agg(
+        F.ceil(size / block_size).alias("n_blocks"), (size * F.least(size - 1, F.lit(n_peers))).alias("n_rows")
+    )
+    exams = scratch.keep(sizes.where("n_rows > 0").join(_mean_marks(students), "examid"), "exams")
+    settled, known, orderings = [], [], range(2)
+    while orderings.stop <= max_orderings:
+        found = _search(_along_orderings(students, exams, orderings), block_size, n_peers)
         merged = (
-            reduce(DataFrame.unionByName, known, found)
+            reduce(DataFrame.unionByName, known, found.withColumn("n_found", F.lit(1)))
             .repartition(*SITTING)
             .groupBy(*SITTING, "peerid")
             .agg(F.min("distance").alias("distance"), F.sum("n_found").alias("n_found"))
         )
         best = scratch.keep(_with_position(merged).where(F.col("position") <= n_peers), "peers")
-
-        unconfirmed = ((F.col("n_found") == 1) & (F.col("distance") > 0)).cast("int")
-        progress = best.groupBy("examid").agg(F.count("*").alias("n_rows"), F.avg(unconfirmed).alias("share"))
-        needs_more = (F.col("share") > MAX_UNCONFIRMED_SHARE) | (F.col("n_rows") < F.col("count") * n_peers)
-        open_exams = exams.join(progress, "examid").where(needs_more).select(*exams.columns)
-        exams, seen = scratch.keep_and_measure(open_exams, n_open=F.count("*"))
+        exams, seen = scratch.keep_and_measure(_unsettled(exams, best, recall), n_open=F.count("*"))
         if not seen["n_open"]:
-            return [*settled, best]
+            return reduce(DataFrame.unionByName, settled, best).select(*SITTING, "position", "peerid", "distance")
         settled.append(lookup(best, exams, EXAM, "left_anti"))
         known = [lookup(best, exams, EXAM, "left_semi").drop("position")]
-    log.warning("%d exams were still gaining peers after %d orderings", seen["n_open"], MAX_ORDERINGS)
-    return [*settled[:-1], best]
-
-
-def similar_students(
-    sittings: DataFrame, scratch: Scratch, n_peers: int = 5, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Up to `n_peers` other students of the same exam for every sitting, nearest first."""
-    students = sittings.select(*SITTING, "marks")
-    sizes = students.groupBy("examid").count()
-    large, seen = scratch.keep_and_measure(sizes.where(F.col("count") > block_size), n_large=F.count("*"))
-
-    whole_exams = lookup(students, large, EXAM, "left_anti").repartition("examid").sortWithinPartitions("examid")
-    parts = [_with_position(_search(whole_exams.withColumn("ordering", F.lit(0)), block_size, n_peers))]
-    if seen["n_large"]:
-        parts += _search_large_exams(students, large, scratch, block_size, n_peers)
-    return reduce(DataFrame.union, [part.select(*SITTING, "position", "peerid", "distance") for part in parts])
+        orderings = range(orderings.stop, orderings.stop + min(3 * orderings.stop, MAX_ORDERINGS_PER_PASS))
+    raise RuntimeError(f"Some exams did not reach a recall of {recall} within {max_orderings} orderings")

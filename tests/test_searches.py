@@ -7,6 +7,7 @@ import pytest
 from markwise import Analysis
 from markwise.functions import skew
 from markwise.keys import EXAM
+from markwise.models import study_groups
 from markwise.operators import neighbours, practice, standings
 from markwise.queries.history import approx_weak_point_reach
 from markwise.queries.standings import approx_similar_students, approx_total_quantiles
@@ -48,6 +49,19 @@ def test_identical_students_find_each_other(spark, scratch, as_if_large):
     assert len(peers) == 2000 and (peers.distance == 0).all() and (peers.studentid != peers.peerid).all()
 
 
+def test_an_exam_that_does_not_settle_is_an_error(spark, scratch):
+    marks = f"map({', '.join(f'{number}, double(hash(id, {number}))' for number in range(30))}) AS marks"
+    sittings = spark.range(400).selectExpr("'E' AS examid", "string(id) AS studentid", marks)
+    with pytest.raises(RuntimeError, match="within 8 orderings"):
+        neighbours.similar_students(sittings, scratch, block_size=8, max_orderings=8)
+
+
+def test_study_groups_that_do_not_settle_are_an_error(spark, scratch):
+    columns = "string(id div 12) AS studentid", "string(id % 12) AS topid", "pmod(hash(id), 100) / 100 AS topicrate"
+    with pytest.raises(RuntimeError, match="did not settle"):
+        study_groups.cluster(spark.range(12_000).selectExpr(*columns), scratch, max_iterations=1)
+
+
 def assert_cutoffs_are_close(cutoffs: pd.DataFrame, roster: pd.DataFrame) -> None:
     totals = roster.dropna(subset="totalscore").groupby("examid").totalscore
     assert len(cutoffs) == len(standings.PERCENTILES) * totals.ngroups

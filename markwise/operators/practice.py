@@ -2,10 +2,12 @@
 
 A popular point has very many candidates and very many students who need it, so the two are not
 joined. Each point gets one shortlist per day, which serves everybody examined on that day. The few
-students who have already sat too much of their shortlist are served from all candidates instead,
-so the picks are exact.
+students who have already sat too much of their shortlist get one of twice the length, and so on, so
+the picks are exact and a student's work is bounded by the number of exams that they sat.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,35 +77,22 @@ def pick_problems(
 
     `sat` says who sat the exams that test any point.
     """
-    first_points = plan.where(F.col("position") == 1).select(*SITTING, *_NODE_DAY)
-    candidates = scratch.keep(_candidates(point_weights, exams), "candidates")
-    requests = lookup(
-        scratch.keep(first_points, "first-points"),
-        scratch.keep(_shortlists(candidates, shortlist_length), "shortlists"),
-        _NODE_DAY,
-    )
-    columns = (*SITTING, "pointid", "pick", "candidate")
-
-    offers = requests.select(*SITTING, "pointid", F.explode("shortlist").alias("candidate"))
-    picks = scratch.keep(_best(_new_to_student(offers, sat), SITTING, n_picks).select(*columns), "picks")
-
-    found = picks.groupBy(*SITTING).agg(F.max("pick").alias("n_found"))
-    unserved = (
-        requests.where(F.size("shortlist") == shortlist_length)
-        .select(*SITTING, *NODE, F.col("examdate").alias("sat_on"), F.array_max("shortlist").alias("last"))
-        .join(found, list(SITTING), "left")
-        .fillna(0, ["n_found"])
-        .where(F.col("n_found") < n_picks)
-    )
-    beyond = lookup(candidates, scratch.keep(unserved, "unserved"), NODE, spread_by=["candidate.problemid"]).where(
-        (F.col("examdate") < F.col("sat_on")) & (F.col("candidate") > F.col("last"))
-    )
-    further = (
-        _best(_new_to_student(beyond.drop("last"), sat), SITTING, n_picks)
-        .withColumn("pick", F.col("pick") + F.col("n_found"))
-        .where(F.col("pick") <= n_picks)
-    )
-    return picks.unionByName(further.select(*columns)).select(
+    waiting = scratch.keep(plan.where(F.col("position") == 1).select(*SITTING, *_NODE_DAY), "first-points")
+    # Exams are ruled out whole, so no more than `n_picks` problems of one can ever be picked.
+    by_exam = _best(_candidates(point_weights, exams), (*NODE, "candidate.source_examid"), n_picks)
+    candidates, picks = scratch.keep(by_exam.drop("pick"), "candidates"), []
+    while not (picks and waiting.isEmpty()):
+        wanted = candidates.join(waiting.select(*NODE).distinct(), list(NODE), "left_semi")
+        requests = lookup(waiting, scratch.keep(_shortlists(wanted, shortlist_length), "shortlists"), _NODE_DAY)
+        offers = requests.select(*SITTING, "pointid", F.explode("shortlist").alias("candidate"))
+        found = scratch.keep(_best(_new_to_student(offers, sat), SITTING, n_picks), "picks")
+
+        may_have_more = requests.where(F.size("shortlist") == shortlist_length).drop("shortlist")
+        served = found.where(F.col("pick") == n_picks)
+        waiting = scratch.keep(may_have_more.join(served, list(SITTING), "left_anti"), "unserved")
+        picks.append(found.join(waiting, list(SITTING), "left_anti"))
+        shortlist_length *= 2
+    return reduce(DataFrame.unionByName, picks).select(
         *SITTING,
         "pointid",
         "pick",

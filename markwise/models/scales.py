@@ -2,20 +2,22 @@
 
 Both models explain a result by the student's level plus the item's ease, with a ridge penalty on
 each. They are fitted by block coordinate descent: all levels take a Newton step, then all eases.
-Each step is one aggregation over the results, which are packed in pages, and only a handful of
-totals ever leave the cluster.
+Each step is one aggregation over the results, which are packed in pages and laid out once. Only
+parameters and their partial sums move between tasks, and only a handful of totals leave the cluster.
 """
 
 import logging
 import math
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import clamped, ratio
-from markwise.functions.skew import HotKeys, lookup
+from markwise.functions.skew import HotKeys, fits_broadcast, lookup
 from markwise.keys import EXAM, SITTING
 from markwise.operators import pages
 from markwise.sources.scratch import Scratch
@@ -23,6 +25,7 @@ from markwise.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 MAX_SWEEPS = 500
+ROWS_PER_BLOCK = 20_000
 
 # After a few plain sweeps, overshooting each step by half cuts the rest about threefold. Up to the
 # length given, such a step still lowers the logistic loss, so the descent cannot diverge.
@@ -77,12 +80,6 @@ class _Side:
             "curvature": F.expr("max(array_max(curvature))"),
         }
 
-    def attach(self, results: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add the present parameters, which start at 0, to each row of results."""
-        if self.table is None:
-            return results.withColumn(self.name, F.array_repeat(F.lit(0.0), self.width))
-        return lookup(results, self.table.drop("step", "curvature"), self.keys, spread_by=SITTING, hot=hot)
-
     def take_step(self, rows: DataFrame, offset: float, move: str, scratch: Scratch) -> None:
         """Find each parameter's Newton `step`, with its penalty centred on `-offset`, and add `move`."""
         newton = f"transform(value, (v, i) -> (residual[i] - (v + {offset!r}D)) / (curvature[i] + 1)) AS step"
@@ -97,6 +94,46 @@ class _Side:
         return self.table.select(*self.keys, F.transform(self.name, lambda value: value + offset).alias("value"))
 
 
+class _Layout:
+    """The results in blocks of neighbouring students, which stay where they are from sweep to sweep.
+
+    A block is sent just the parameters that its rows need, as an array in which each row knows its slot.
+    The blocks are cached from a stored table, so an executor that is lost takes nothing with it.
+    """
+
+    def __init__(self, results: DataFrame, sides: Sequence[_Side], scratch: Scratch):
+        n_blocks = max(math.ceil(results.count() / ROWS_PER_BLOCK), scratch.spark.sparkContext.defaultParallelism)
+        ranged = results.repartitionByRange(n_blocks, *_STUDENT, *_PAGE).withColumn("block", F.spark_partition_id())
+        slots = {
+            f"{side.name}_slot": F.dense_rank().over(Window.partitionBy("block").orderBy(*side.keys)) for side in sides
+        }
+        self._n_partitions = min(int(scratch.spark.conf.get("spark.sql.shuffle.partitions")), n_blocks)
+        self.rows = scratch.keep(ranged, "blocks").repartition(self._n_partitions, "block").withColumns(slots).persist()
+        self._scratch = scratch
+        self._routes: dict[str, tuple[DataFrame, HotKeys]] = {}
+
+    def attach(self, rows: DataFrame, side: _Side) -> DataFrame:
+        """Add one side's present parameters, which start at 0, to the laid out rows."""
+        if side.table is None:
+            return rows.withColumn(side.name, F.array_repeat(F.lit(0.0), side.width))
+        parameters, slot = side.table.drop("step", "curvature"), f"{side.name}_slot"
+        if fits_broadcast(parameters):
+            return rows.join(F.broadcast(parameters), list(side.keys))
+        if side.name not in self._routes:
+            needed = self._scratch.keep(self.rows.select("block", slot, *side.keys).distinct(), "routes")
+            self._routes[side.name] = needed, HotKeys(needed, side.keys)
+        needed, hot = self._routes[side.name]
+        sent = lookup(needed, parameters, side.keys, spread_by=["block"], hot=hot)
+        in_slot_order = F.sort_array(F.collect_list(F.struct(slot, side.name)))[side.name]
+        parcels = sent.repartition(self._n_partitions, "block").groupBy("block").agg(in_slot_order.alias("parcel"))
+        delivered = rows.join(parcels.hint("shuffle_hash"), "block")
+        return delivered.withColumn(side.name, F.element_at("parcel", F.col(slot))).drop("parcel")
+
+    def close(self) -> None:
+        """Release the cached blocks."""
+        self.rows.unpersist()
+
+
 def _sides(width: int, link: _Link) -> tuple[_Side, _Side]:
     expected = [link.expected.format(f"level[0] + ease[{slot}]") for slot in range(width)]
     residuals = [f"get(y, {slot}) - {mean}" for slot, mean in enumerate(expected)]
@@ -119,24 +156,23 @@ def _descend(
     would be slowest in that direction, so the best offset is solved for directly after each one.
     """
     levels, eases = sides = _sides(width, link)
-    hot_students, hot_pages = HotKeys(results, _STUDENT), HotKeys(results, _PAGE)
     offset = 0.0
-    for sweep in range(1, MAX_SWEEPS + 1):
-        move = "step" if sweep <= _PLAIN_SWEEPS else link.safe_step.format(f"step * {_OVER_RELAXATION}D")
-        for side, own_offset in ((levels, offset), (eases, -offset)):
-            rows = eases.attach(levels.attach(results, hot_students), hot_pages)
-            side.take_step(rows, own_offset, move, scratch)
-        if not eases.seen["count"]:
-            break
-        # A sweep shrinks the error at least by this factor, which bounds the way still to go.
-        contraction = math.prod(side.seen["curvature"] / (side.seen["curvature"] + 1) for side in sides)
-        remaining = max(side.seen["step"] for side in sides) / (1 - contraction)
-        log.info("Sweep %d: within %.2g of the minimum", sweep, remaining)
-        if remaining <= tolerance(eases.seen["lowest"] - offset):
-            break
-        offset = (eases.seen["total"] - levels.seen["total"]) / (eases.seen["count"] + levels.seen["count"])
-    else:
-        raise RuntimeError(f"The scale did not converge in {MAX_SWEEPS} sweeps")
+    with closing(_Layout(results, sides, scratch)) as layout:
+        for sweep in range(1, MAX_SWEEPS + 1):
+            move = "step" if sweep <= _PLAIN_SWEEPS else link.safe_step.format(f"step * {_OVER_RELAXATION}D")
+            for side, own_offset in ((levels, offset), (eases, -offset)):
+                side.take_step(reduce(layout.attach, sides, layout.rows), own_offset, move, scratch)
+            if not eases.seen["count"]:
+                break
+            # A sweep shrinks the error at least by this factor, which bounds the way still to go.
+            contraction = math.prod(side.seen["curvature"] / (side.seen["curvature"] + 1) for side in sides)
+            remaining = max(side.seen["step"] for side in sides) / (1 - contraction)
+            log.info("Sweep %d: within %.2g of the minimum", sweep, remaining)
+            if remaining <= tolerance(eases.seen["lowest"] - offset):
+                break
+            offset = (eases.seen["total"] - levels.seen["total"]) / (eases.seen["count"] + levels.seen["count"])
+        else:
+            raise RuntimeError(f"The scale did not converge in {MAX_SWEEPS} sweeps")
     return levels.fitted(offset), eases.fitted(-offset)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markwise.functions.numeric import rounded, snapped
+from markwise.functions.numeric import array_sum, rounded, snapped
 from markwise.functions.ranking import with_rank
 from markwise.functions.sequences import even_periods, with_preceding
 from markwise.functions.skew import HotKeys, lookup
-from markwise.keys import COHORT, EXAM, MARK, NODE, SITTING, VERSION
+from markwise.keys import CLASS, COHORT, EXAM, MARK, NODE, SITTING, VERSION
 from markwise.operators import marks
 from markwise.sources.scratch import Scratch
 
@@ -15,7 +15,7 @@ _TOTAL_TOLERANCE = 0.00001
 
 
 def mark_quality(
-    scores: DataFrame, sittings: DataFrame, exams: DataFrame, problems: DataFrame, students: DataFrame
+    scores: DataFrame, parts: DataFrame, exams: DataFrame, problems: DataFrame, students: DataFrame
 ) -> DataFrame:
     """Per exam id, how many lines are unusable or replaced, and how many current marks are suspect."""
     lines = scores.groupBy("examid").agg(
@@ -29,8 +29,8 @@ def mark_quality(
         .agg(F.map_from_entries(F.collect_list(F.struct("problemnumber", "limit"))).alias("limits"))
     )
     register = students.select("studentid", F.lit(True).alias("is_registered")).distinct()
-    checked = lookup(sittings.select(*SITTING, "marks"), register, ["studentid"], "left", spread_by=EXAM)
-    checked = lookup(checked, limits, EXAM, "left", hot=HotKeys(sittings, EXAM))
+    checked = lookup(parts.select(*SITTING, "marks"), register, ["studentid"], "left", spread_by=EXAM)
+    checked = lookup(checked, limits, EXAM, "left", hot=HotKeys(parts, EXAM))
 
     is_listed = F.coalesce(F.map_contains_key("limits", F.col("problemnumber")), F.lit(False))
     counts = {
@@ -51,10 +51,12 @@ def mark_quality(
     return audit.select("examid", "exam_listed", "n_rows", "n_unusable", n_replaced, *counts)
 
 
-def total_rank_mismatches(sittings: DataFrame) -> DataFrame:
+def total_rank_mismatches(parts: DataFrame, students: DataFrame) -> DataFrame:
     """The students whose stated total or class rank disagrees with their current marks."""
-    summed = F.aggregate(F.map_values("marks"), F.lit(0.0), lambda a, b: a + b, lambda total: rounded(total, 6))
-    totals = sittings.withColumn("computed_total", F.zeroifnull(summed)).drop("marks")
+    summed = parts.groupBy(*SITTING).agg(
+        F.max("stated").alias("stated"), rounded(F.sum(array_sum(F.map_values("marks"))), 6).alias("computed_total")
+    )
+    totals = marks.attach_cohort(summed.select(*SITTING, "stated.*", "computed_total"), students)
     total_differs = F.abs(F.col("totalscore") - F.col("computed_total")) > _TOTAL_TOLERANCE
     return (
         with_rank(totals, COHORT, "computed_total", "computed_rank")
@@ -72,6 +74,33 @@ def total_rank_mismatches(sittings: DataFrame) -> DataFrame:
     )
 
 
+def resolve_student_ids(parts: DataFrame, students: DataFrame, scratch: Scratch) -> DataFrame:
+    """The registered student behind each unregistered id, matched without outer spaces and leading zeros.
+
+    A match is 'resolved' only if there is one candidate and nobody else on the exam has the same bare id.
+    """
+    bare = F.expr("trim(LEADING '0' FROM trim(studentid))").alias("bare")
+    counted = parts.groupBy(*SITTING).agg(F.sum(F.size("marks")).alias("n_marks"))
+    roster = scratch.keep(counted.select("*", bare), "roster")
+    register = students.select("studentid", *CLASS).dropna(subset="studentid").distinct().fillna(marks.UNKNOWN)
+    candidates = register.groupBy(bare).agg(
+        F.count("*").alias("n_candidates"),
+        F.when(F.count("*") == 1, F.max(F.struct(F.col("studentid").alias("matched_id"), *CLASS))).alias("only"),
+    )
+    rivals = roster.groupBy("examid", "bare").agg(F.count("*").alias("n_alike")).where("n_alike > 1")
+    strays = lookup(roster, register.select("studentid"), ["studentid"], "left_anti", spread_by=EXAM)
+    matched = lookup(strays, candidates.where("bare != ''"), ["bare"], "left", spread_by=EXAM)
+    status = (
+        F.when(F.col("n_candidates").isNull(), "unmatched")
+        .when(F.col("n_candidates") > 1, "ambiguous")
+        .when(F.col("n_alike").isNotNull(), "conflict")
+        .otherwise("resolved")
+    )
+    return matched.join(rivals, ["examid", "bare"], "left").select(
+        *SITTING, "n_marks", F.zeroifnull("n_candidates").alias("n_candidates"), status.alias("status"), "only.*"
+    )
+
+
 def _unlisted_shares(problems: DataFrame, links: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     """Per linked problem, the share of its links that match no row of the catalog's columns."""
     counted = links.dropna().groupBy(*links.columns).count()

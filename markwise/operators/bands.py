@@ -6,10 +6,11 @@ may have several ranges. Students are matched to bands by equi-joins only.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.numeric import clamped, ratio
+from markwise.functions.numeric import TOLERANCE, clamped, ratio
+from markwise.functions.ranking import value_counts
 from markwise.functions.skew import HotKeys, lookup, salted_join
 from markwise.keys import COHORT
 from markwise.operators import pages, tags
@@ -31,6 +32,31 @@ def review(bands: DataFrame) -> DataFrame:
     return distinct.withColumn("usable", _is_usable())
 
 
+def derive(roster: DataFrame, covered_percent: int = 90, highest_total: int = 150) -> DataFrame:
+    """For each whole total, the narrowest band in which `covered_percent` of its students find a classmate.
+
+    Students who sat alone, or whose total is not from 0 to `highest_total`, play no part.
+    """
+    total, in_class = F.col("totalscore"), Window.partitionBy(*COHORT).orderBy(F.desc("totalscore"))
+    gap = F.least(F.lag(total).over(in_class) - total, total - F.lead(total).over(in_class))
+    reach = F.when(F.col("n_equal") > 1, 0).otherwise(F.ceil(gap - TOLERANCE)).cast("int")
+    needs = (
+        value_counts(roster.where(total.between(0, highest_total)), COHORT, "totalscore")
+        .withColumn("reach", reach)
+        .where(F.col("reach").isNotNull() & (total == F.floor(total)))
+        .groupBy(total.cast("int").alias("totalscore"), "reach")
+        .agg(F.sum("n_equal").alias("n"))
+    )
+    same_total = Window.partitionBy("totalscore")
+    counts = {"n_sittings": F.sum("n").over(same_total), "n_covered": F.sum("n").over(same_total.orderBy("reach"))}
+    wide_enough = needs.withColumns(counts).where(100 * F.col("n_covered") >= covered_percent * F.col("n_sittings"))
+    return wide_enough.groupBy("totalscore").agg(
+        F.greatest(total - F.min("reach"), F.lit(0)).alias("interval_min"),
+        F.least(total + F.min("reach"), F.lit(highest_total)).alias("interval_max"),
+        *[F.min(name).alias(name) for name in counts],
+    )
+
+
 def _ranges(bands: DataFrame) -> DataFrame:
     """The usable bands, each as its `anchor` and as one `band` struct."""
     anchor = F.col("totalscore").alias("anchor")
@@ -77,6 +103,7 @@ def baselines(
     tagging: Tagging,
     keys: Sequence[str] = COHORT,
     settings: Settings = DEFAULTS,
+    hot_exams: HotKeys | None = None,
 ) -> DataFrame:
     """Per group, anchor and tag: the students in the band and their mean rate.
 
@@ -84,7 +111,7 @@ def baselines(
     """
     # A class has far fewer students than bands, so it is cheaper to move the students than their sums.
     totals = _band_totals(HotKeys(scored, keys).gather(_with_nearby_bands(scored, bands)), keys)
-    described = pages.with_items(totals, tag_pages, scored, spread_by=[*keys, "anchor"])
+    described = pages.with_items(totals, tag_pages, hot_exams, spread_by=[*keys, "anchor"])
     return (
         pages.unpack(described, "n_students", "band_marks")
         .where(F.col("n_students") > 0)
@@ -105,6 +132,7 @@ def against_peers(
     tagging: Tagging,
     keys: Sequence[str] = COHORT,
     settings: Settings = DEFAULTS,
+    hot_exams: HotKeys | None = None,
 ) -> DataFrame:
     """Each student's `rate` on each tag, beside the `baseline` of the band anchored at their total.
 
@@ -116,7 +144,7 @@ def against_peers(
     # Shuffling, even if `held` is small, brings a group together, so it is summed before the next shuffle.
     totals = _band_totals(salted_join(scored, held, keys, hot=hot), keys)
     matched = salted_join(students, totals, [*keys, "anchor", "page"], "left", hot=hot)
-    described = pages.with_items(matched, tag_pages, scored, spread_by=["studentid"])
+    described = pages.with_items(matched, tag_pages, hot_exams, spread_by=["studentid"])
     return (
         tags.mastery(described, tagging, "n_students", "band_marks")
         .withColumnRenamed(tagging.rate, "rate")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from markwise.functions.numeric import exceeds, ratio, snapped
 from markwise.functions.sequences import with_preceding
-from markwise.functions.skew import HotKeys
-from markwise.keys import NODE
+from markwise.functions.skew import HotKeys, lookup
+from markwise.keys import COHORT, EXAM, NODE
 
 STUDENT_POINT = ("studentid", *NODE)
 
 _CALENDAR = ("examdate", "examid")
+_NEGLIGIBLE_VARIANCE = 1e-9
 
 
 def _look_back(rows: DataFrame, keys: tuple[str, ...], hot_students: HotKeys, **figures) -> DataFrame:
@@ -107,3 +108,33 @@ def follow_up(tests: DataFrame, hot_students: HotKeys) -> DataFrame:
             snapped(F.avg("rate")).alias("rate_after"),
         )
     )
+
+
+def with_prior(rates: DataFrame, hot_students: HotKeys) -> DataFrame:
+    """The dated overall rates of students who have any from earlier days, with the mean of these as `prior`."""
+    dated = rates.where(F.col("examdate").isNotNull()).select(*COHORT, "studentid", "examdate", "rate")
+    days = dated.groupBy("studentid", "examdate").agg(F.sum("rate").alias("total"), F.count("*").alias("n"))
+    earlier = {"total_before": F.col("total"), "n_before": F.col("n")}
+    summed = with_preceding(
+        days, ["studentid"], ["examdate"], sums=earlier, period=F.unix_date("examdate"), hot=hot_students
+    )
+    priors = summed.where("n_before > 0").selectExpr("studentid", "examdate", "total_before / n_before AS prior")
+    return lookup(dated, priors, ["studentid", "examdate"], spread_by=EXAM, hot=hot_students)
+
+
+def value_added(rates_with_prior: DataFrame) -> DataFrame:
+    """How far each class on a shared exam beat the exam's least-squares line of rate on prior."""
+    variance, cohort = F.var_pop("prior"), F.struct(*COHORT)
+    slope = F.when(variance >= _NEGLIGIBLE_VARIANCE, F.covar_pop("prior", "rate") / variance).otherwise(0.0)
+    lines = rates_with_prior.groupBy("examid").agg(
+        slope.alias("slope"),
+        (F.avg("rate") - slope * F.avg("prior")).alias("intercept"),
+        (F.min(cohort) != F.max(cohort)).alias("is_shared"),
+    )
+    classes = rates_with_prior.groupBy(*COHORT).agg(
+        F.count("*").alias("n_students"), F.avg("prior").alias("mean_prior"), F.avg("rate").alias("mean_rate")
+    )
+    expected = F.col("intercept") + F.col("slope") * F.col("mean_prior")
+    return classes.join(lines.where("is_shared"), "examid").select(
+        *classes.columns, expected.alias("expected_rate"), snapped(F.col("mean_rate") - expected).alias("value_added")
+    )

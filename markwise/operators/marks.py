@@ -1,5 +1,7 @@
 """From loaded score lines to the marks that count, and to who sat which exam."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,40 +55,56 @@ def exam_sizes(scores: DataFrame) -> DataFrame:
     return lines.groupBy("examid").agg(F.count("*").alias("n_sittings"), F.max("n_lines").alias("most_lines"))
 
 
-def _thin_out_crowded_exams(lines: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Where a sitting was sent over and over, first reduce its exam to the latest line per problem."""
+def _thin_out_crowded_exams(scores: DataFrame, sizes: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The usable lines, with `thin` applied to the exams in which some sitting has very many."""
+    lines = scores.where(is_usable())
     crowded = sizes.where(F.col("most_lines") > skew.ROWS_PER_SHARD).orderBy("examid")
     ids = [row.examid for row in crowded.take(skew.MAX_HOT_KEYS + 1)]
     if not ids:
         return lines
     if len(ids) > skew.MAX_HOT_KEYS:
-        return latest(lines, MARK)
+        return thin(lines)
     is_crowded = F.col("examid").isin(ids)
-    return lines.where(~is_crowded).unionByName(latest(lines.where(is_crowded), MARK))
+    return lines.where(~is_crowded).unionByName(thin(lines.where(is_crowded)))
+
+
+def _pack(lines: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key, what its latest line `stated`, and its current `marks` as a map from problem number to mark."""
+    numbered = F.when(F.col("problemnumber").isNotNull(), F.struct("problemnumber", *VERSION, "studentscore"))
+    packed = lines.groupBy(*keys).agg(
+        F.max(F.struct(*VERSION, *STATED)).alias("stated"), F.sort_array(F.collect_list(numbered)).alias("lines")
+    )
+
+    def is_last_of_its_problem(line: Column, index: Column) -> Column:
+        return ~line["problemnumber"].eqNullSafe(F.get("lines", index + 1)["problemnumber"])
 
+    current = packed.withColumn("lines", F.filter("lines", is_last_of_its_problem))
+    return current.withColumn("marks", F.map_from_arrays("lines.problemnumber", "lines.studentscore")).drop("lines")
 
-def sittings(scores: DataFrame, sizes: DataFrame) -> DataFrame:
+
+def sittings(scores: DataFrame, sizes: DataFrame, open_problems: Callable[[], DataFrame] | None = None) -> DataFrame:
     """The roster with each student's current `marks`, as a map from problem number to mark.
 
     This is the analysis's only shuffle of single marks: a student's lines lie together in their
     file, so they are packed before it, and every later step moves one row per sitting. By way of
-    the `exam_sizes`, a packed sitting has at most `skew.ROWS_PER_SHARD` lines, or else one per
-    problem of its paper.
+    the `exam_sizes`, a packed sitting has at most `skew.ROWS_PER_SHARD` lines, or else one per problem
+    number. Given `open_problems`, that is one per problem of its paper, for work that needs no others.
     """
-    lines = _thin_out_crowded_exams(scores.where(is_usable()), sizes)
-    packed = lines.groupBy(*SITTING).agg(
-        F.max(F.struct(*VERSION, *STATED)).alias("stated"),
-        F.sort_array(F.collect_list(F.struct("problemnumber", *VERSION, "studentscore"))).alias("lines"),
-    )
 
-    def is_last_of_its_problem(line: Column, index: Column) -> Column:
-        return ~line["problemnumber"].eqNullSafe(F.get("lines", index + 1)["problemnumber"])
+    def thin(lines: DataFrame) -> DataFrame:
+        if open_problems:
+            paper = open_problems().selectExpr("examid", "problemnumber", "problemnumber AS listed").distinct()
+            matched = lines.join(paper, ["examid", "problemnumber"], "left")
+            lines = matched.drop("problemnumber").withColumnRenamed("listed", "problemnumber")
+        return latest(lines, MARK)
 
-    return packed.withColumn("current", F.filter("lines", is_last_of_its_problem)).select(
-        *SITTING,
-        *[f"stated.{name}" for name in STATED],
-        F.map_from_arrays("current.problemnumber", "current.studentscore").alias("marks"),
-    )
+    packed = _pack(_thin_out_crowded_exams(scores, sizes, thin), *SITTING)
+    return packed.select(*SITTING, *[f"stated.{name}" for name in STATED], "marks")
+
+
+def sitting_parts(scores: DataFrame, sizes: DataFrame) -> DataFrame:
+    """All current `marks`, listed or not, with what was `stated`, in rows of at most 1,024 problem numbers."""
+    return _pack(_thin_out_crowded_exams(scores, sizes, latest_marks), *SITTING, F.shiftright("problemnumber", 10))
 
 
 def exam_ids(scores: DataFrame) -> DataFrame:

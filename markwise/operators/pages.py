@@ -45,10 +45,10 @@ def per_slot(aggregate: str, array: str) -> Column:
     return F.expr(f"array({', '.join(f'{aggregate}(get({array}, {slot}))' for slot in range(PAGE_SIZE))})")
 
 
-def with_items(rows: DataFrame, pages: DataFrame, scored: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Give rows that were derived from `scored` their page's `items`, after the shuffles are over."""
+def with_items(rows: DataFrame, pages: DataFrame, hot_exams: HotKeys | None, spread_by: Sequence[str]) -> DataFrame:
+    """Give rows their page's `items`, after the shuffles are over."""
     items = pages.select("examid", "page", "items")
-    return lookup(rows, items, ["examid", "page"], spread_by=spread_by, hot=HotKeys(scored, EXAM))
+    return lookup(rows, items, ["examid", "page"], spread_by=spread_by, hot=hot_exams)
 
 
 def unpack(rows: DataFrame, *arrays: str) -> DataFrame:

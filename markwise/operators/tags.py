@@ -120,7 +120,7 @@ def group_topic_mastery(
     Each point is averaged over the students who answered it.
     """
     means = scored_points.groupBy(*keys, "page").agg(pages.per_slot("avg", "earned").alias("mean"))
-    points = pages.unpack(pages.with_items(means, point_pages, means, spread_by=keys), "mean")
+    points = pages.unpack(pages.with_items(means, point_pages, None, spread_by=keys), "mean")
     summed = (
         points.where(F.col("mean").isNotNull())
         .groupBy(*keys, TOPIC.id)

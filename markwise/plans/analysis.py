@@ -55,7 +55,7 @@ class Analysis(Stages):
         settings: Thresholds and weights.
         store: Further stages to compute only once, because the caller uses them several times.
             Name `sittings` here when reading several tables.
-        scratch: Where stored stages go; by default a folder that lasts as long as the application.
+        scratch: Where stored stages go; by default a folder that lasts until `close`.
     """
 
     def __init__(
@@ -116,8 +116,13 @@ class Analysis(Stages):
 
     @stage
     def packed_marks(self) -> DataFrame:
-        """One row per exam and student, holding all their current marks."""
-        return self._in_cohorts(marks.sittings(self.inputs["scores"], self.exam_sizes))
+        """One row per exam and student, holding their current marks on the paper's problems."""
+        return self._in_cohorts(marks.sittings(self.inputs["scores"], self.exam_sizes, lambda: self.inputs["problems"]))
+
+    @stage
+    def sitting_parts(self) -> DataFrame:
+        """All current marks, also those for numbers that are not on the paper, in rows of bounded size."""
+        return marks.sitting_parts(self.inputs["scores"], self.exam_sizes)
 
     @stage
     def sittings(self) -> DataFrame:
@@ -327,7 +332,8 @@ class Analysis(Stages):
     # Peers and advice
 
     def _by_band(self, operator, scored: DataFrame, tag_pages: DataFrame, tagging: Tagging) -> DataFrame:
-        return operator(scored, tag_pages, self.inputs["score_bands"], tagging, self.cohort, self.settings)
+        score_bands = self.inputs["score_bands"]
+        return operator(scored, tag_pages, score_bands, tagging, self.cohort, self.settings, self.hot_exams)
 
     @stage
     def point_band_baselines(self) -> DataFrame:

@@ -11,14 +11,21 @@ from markwise.sources.scratch import Scratch
 
 def mark_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per exam, how many lines are unusable or replaced, and how many marks are unknown or impossible."""
-    analysis = Analysis.load(spark, folder, EXAM)
+    analysis = Analysis.load(spark, folder, store=["sitting_parts"])
     masters = {name: analysis.inputs[name] for name in ("exams", "problems", "students")}
-    return audits.mark_quality(analysis.inputs["scores"], analysis.sittings, **masters)
+    return audits.mark_quality(analysis.inputs["scores"], analysis.sitting_parts, **masters)
 
 
 def total_rank_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The students whose stated total or class rank disagrees with their current marks."""
-    return audits.total_rank_mismatches(Analysis.load(spark, folder).sittings)
+    analysis = Analysis.load(spark, folder, store=["sitting_parts"])
+    return audits.total_rank_mismatches(analysis.sitting_parts, analysis.inputs["students"])
+
+
+def resolve_student_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered student behind each id that lost its leading zeros or gained spaces."""
+    analysis = Analysis.load(spark, folder)
+    return audits.resolve_student_ids(analysis.sitting_parts, analysis.inputs["students"], analysis.scratch)
 
 
 def missing_students(spark: SparkSession, folder: str) -> DataFrame:

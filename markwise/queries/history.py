@@ -14,6 +14,13 @@ def student_progress(spark: SparkSession, folder: str) -> DataFrame:
     return history.progress(rates, HotKeys(rates, ["studentid"]))
 
 
+def class_value_added(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each class on a shared exam beat what its students' earlier results predicted."""
+    analysis = Analysis.load(spark, folder, store=["overall_rates"])
+    rates = analysis.overall_rates
+    return history.value_added(analysis.scratch.keep(history.with_prior(rates, HotKeys(rates, ["studentid"]))))
+
+
 def cumulative_point_mastery(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's mastery of every knowledge point over all their exams together."""
     return history.cumulative_mastery(Analysis.load(spark, folder, EXAM).point_results)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from markwise.keys import EXAM
-from markwise.operators import neighbours, standings
+from markwise.operators import marks, neighbours, standings
 from markwise.plans.analysis import Analysis
 
 
@@ -30,4 +30,5 @@ def topic_mastery_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_students(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's five closest peers on an exam, by their marks on every problem."""
     analysis = Analysis.load(spark, folder, EXAM)
-    return neighbours.similar_students(analysis.sittings, analysis.scratch)
+    with_all_marks = marks.sittings(analysis.inputs["scores"], analysis.exam_sizes)
+    return neighbours.similar_students(analysis.scratch.keep(with_all_marks), analysis.scratch)

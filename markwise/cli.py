@@ -11,7 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from markwise import queries, session
-from markwise.jobs import intake, publishing, updates, warehouse
+from markwise.jobs import inbox, intake, publishing, updates, warehouse
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.inputs import Inputs
 from markwise.sources.tables import replace_table
 from markwise.streaming.marks import ClassStatistics, CurrentMarks, ProblemDifficulty, StudyPlans
@@ -36,6 +37,7 @@ _LOCATIONS = {
     "arrivals": "folder in which Parquet files of new rows appear",
     "output": "folder to write the job's tables into",
     "warehouse": "folder of the working tables",
+    "database": "database of the session's catalog in which the tables have their names",
     "serving": "folder of the serving tables",
     "store": "folder of the stored marks",
     "location": "the table that the job maintains",
@@ -66,6 +68,14 @@ def run_stream(spark: SparkSession, name: str, arrivals: str, masters: str, outp
     job.start(stream, **trigger).awaitTermination()
 
 
+def compact_table(spark: SparkSession, location: str) -> None:
+    """Merge a table that changes in parts into one plain Parquet folder, and name the folders no longer needed."""
+    table = IncrementalTable.open(spark, location)
+    print("current", table.compact())
+    for folder in table.obsolete_folders():
+        print("obsolete", folder)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -90,18 +100,26 @@ def build_parser() -> argparse.ArgumentParser:
     convert.add_argument("--header-lines", type=int, default=2)
     command("load-scores", intake.load_score_files, "inbox", "output")
     command("load-bands", intake.load_score_bands, "band_file", "output")
+    command("derive-bands", intake.derive_score_bands, "source", "output")
     command("sheets-to-plans", intake.sheets_to_study_plans, "inbox", "masters", "output")
     command("build-warehouse", warehouse.build_warehouse, "source", "warehouse")
+    command("register-warehouse", warehouse.register_warehouse, "source", "warehouse", "database")
+    command("withdraw-warehouse", warehouse.drop_working_tables, "warehouse", "database")
 
     publish = command("publish-feeds", publishing.publish_report_feeds, "source", "serving")
     publish.add_argument("--run-time", type=_moment, default=datetime.now(UTC), help="ISO time, UTC by default")
     publish.add_argument("--revise", action="store_true", help="replace the rows of exams published before")
+    revise = command("revise-feeds", publishing.revise_report_feeds, "source", "serving")
+    revise.add_argument("--since", type=_moment, required=True, help="ISO time, UTC by default")
+    revise.add_argument("--run-time", type=_moment, default=datetime.now(UTC), help="ISO time, UTC by default")
 
     command("store-marks", updates.store_marks, "source", "store")
     command("merge-scores", updates.merge_score_files, "inbox", "store")
+    command("ingest", inbox.ingest_inbox, "inbox", "store")
     command("store-plans", updates.store_study_plans, "source", "location")
     refresh = command("refresh-plans", updates.refresh_changed_exams, "source", "location")
     refresh.add_argument("--since", type=_moment, required=True, help="ISO time, UTC by default")
+    command("compact", compact_table, "location")
 
     stream = command("stream", run_stream, "arrivals", "masters", "output", names=list(STREAMING_JOBS))
     stream.add_argument("--every", help="interval between batches, such as '1 minute'")

@@ -4,8 +4,6 @@ Every mark sheet has its own width, and a rejected line must be reported with it
 text. Spark's CSV reader offers neither, so uploads are split with string functions.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
@@ -43,30 +41,29 @@ def fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ",", -1))
 
 
-def numbered_lines(file_lines: Column, first: Column | int = 1) -> Column:
-    """A generator of `lineno` (from `first`), `line` and `fields`.
+def numbered_lines(file_lines: Column, first: Column | int = 1, split: Column | bool = True) -> Column:
+    """A generator of `lineno` (from `first`), `line` and `fields`, which are null unless `split`.
 
     Splitting inside the generator keeps later filters from repeating the split in every condition.
     """
 
     def describe(line: Column, index: Column) -> Column:
-        return F.struct((index + first).alias("lineno"), line.alias("line"), fields(line).alias("fields"))
+        line_fields = F.when(F.lit(split), fields(line))
+        return F.struct((index + first).alias("lineno"), line.alias("line"), line_fields.alias("fields"))
 
     return F.inline(F.transform(file_lines, describe))
 
 
-def has_large_file(uploads: DataFrame) -> bool:
-    """Whether any upload is too large to be parsed in one task. This runs a job."""
-    return uploads.where(F.octet_length("csvtext") > LARGE_FILE_BYTES).count() > 0
+def is_large(text: str) -> Column:
+    """Whether an upload is too large to be parsed in one task."""
+    return F.coalesce(F.octet_length(text), F.lit(0)) > LARGE_FILE_BYTES
 
 
-def line_rows(files: DataFrame, file_lines: Column, columns: Sequence[str], large_files: bool) -> DataFrame:
-    """The `numbered_lines` of each file with some of its columns, shuffled first if there are large files."""
-    if not large_files:
-        return files.select(*columns, numbered_lines(file_lines))
-    unsplit = files.select(*columns, F.posexplode_outer(file_lines).alias("index", "text"))
-    dealt_out = unsplit.repartition("fileid", F.floor(F.col("index") / LINES_PER_BLOCK))
-    return dealt_out.select(*columns, numbered_lines(F.array("text"), first=F.col("index") + 1))
+def spread_and_split(unsplit: DataFrame) -> DataFrame:
+    """Deal the `numbered_lines` of large files out to many tasks, which fill in their `fields`."""
+    dealt_out = unsplit.repartition("fileid", F.floor(F.col("lineno") / LINES_PER_BLOCK))
+    of_file = unsplit.drop("lineno", "line", "fields").columns
+    return dealt_out.select(*of_file, numbered_lines(F.array("line"), first=F.col("lineno")))
 
 
 def field_at(line_fields: Column | str, index: int) -> Column:

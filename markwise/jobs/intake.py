@@ -5,8 +5,9 @@ input untouched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from markwise.operators import score_files, sheets
+from markwise.operators import bands, score_files, sheets
 from markwise.plans.analysis import Analysis
 from markwise.session import concurrently
 from markwise.settings import DEFAULTS, Settings
@@ -19,36 +20,52 @@ SHEET_SCORES = "sheet_scores"
 SHEET_SCORES_CSV = "sheet_scores_csv"
 REJECTED_LINES = "rejected_sheet_lines"
 SCORES = "scores"
+UNREAD_FILES = "unread_files"
 SCORE_BANDS = "score_bands"
+DERIVED_BANDS = "derived_score_bands"
+DERIVED_BANDS_CSV = "derived_score_bands_csv"
 STUDY_PLANS = "study_plans"
 
 PLAN_MASTERS = ("problems", "exams", "problem_points", "syllabus_points", "students", "score_bands")
 
 
+def _rejects(conversion: sheets.Conversion, unread: DataFrame) -> DataFrame:
+    """The conversion's rejects and a row for each unread file. An empty file is a sheet with a bad header."""
+    of_files = unread.replace(csv_files.EMPTY_FILE, sheets.BAD_HEADER, "reason").drop("uploadedat")
+    return conversion.rejected().unionByName(of_files.withColumn("lineno", F.lit(1)), allowMissingColumns=True)
+
+
 def quarantine_sheets(spark: SparkSession, inbox: str, output: str, header_lines: int = 2) -> DataFrame:
-    """Store and return the sheets and lines that a conversion would reject, with the reasons."""
-    conversion = sheets.Conversion(csv_files.read_mark_sheets(spark, inbox), header_lines)
-    return replace_table(conversion.rejected(), output, REJECTED_LINES)
+    """Store and return the files and lines that a conversion would reject, with the reasons."""
+    with Scratch(spark) as scratch:
+        conversion = sheets.Conversion(csv_files.read_mark_sheets(spark, inbox), scratch, header_lines)
+        return replace_table(_rejects(conversion, csv_files.unread_files(spark, inbox)), output, REJECTED_LINES)
 
 
 def convert_mark_sheets(spark: SparkSession, inbox: str, output: str, header_lines: int = 2) -> DataFrame:
     """Turn wide mark sheets into long scores with totals and ranks, and return those.
 
     The scores are written as headerless CSV, and as a table that also says which file and line
-    each came from. Rejected sheets and lines go to a quarantine table.
+    each came from. Rejected sheets and lines, and files that cannot be read, go to a quarantine table.
     """
-    conversion = sheets.Conversion(csv_files.read_mark_sheets(spark, inbox), header_lines)
-    outputs = {SHEET_SCORES: conversion.scores(), REJECTED_LINES: conversion.rejected()}
-    scores, _ = concurrently(spark, lambda name: replace_table(outputs[name], output, name), outputs)
+    with Scratch(spark) as scratch:
+        conversion = sheets.Conversion(csv_files.read_mark_sheets(spark, inbox), scratch, header_lines)
+        rejects = _rejects(conversion, csv_files.unread_files(spark, inbox))
+        outputs = {SHEET_SCORES: conversion.scores(), REJECTED_LINES: rejects}
+        scores, _ = concurrently(spark, lambda name: replace_table(outputs[name], output, name), outputs)
     csv_files.write_scores(scores, output, SHEET_SCORES_CSV)
     return scores
 
 
 def load_score_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
-    """Load the long score files into a typed score table, and return it as stored."""
+    """Load the long score files into a typed score table, and return it as stored.
+
+    The files of a CSV folder that cannot be read are listed in a second table.
+    """
     with Scratch(spark) as scratch:
         lines = csv_files.read_score_lines(spark, inbox, scratch)
-        return replace_table(score_files.to_scores(lines), output, SCORES)
+        outputs = {SCORES: score_files.to_scores(lines), UNREAD_FILES: csv_files.unread_files(spark, inbox)}
+        return concurrently(spark, lambda name: replace_table(outputs[name], output, name), outputs)[0]
 
 
 def load_score_bands(spark: SparkSession, band_file: str, output: str) -> DataFrame:
@@ -56,6 +73,13 @@ def load_score_bands(spark: SparkSession, band_file: str, output: str) -> DataFr
     return replace_table(csv_files.read_score_bands(spark, band_file), output, SCORE_BANDS)
 
 
+def derive_score_bands(spark: SparkSession, source: Inputs | str, output: str) -> DataFrame:
+    """Draw up score bands from the real totals, as a table and as a band file, and return the table."""
+    derived = replace_table(bands.derive(Analysis(Inputs.of(spark, source)).class_roster), output, DERIVED_BANDS)
+    csv_files.write_score_bands(derived, output, DERIVED_BANDS_CSV)
+    return derived
+
+
 def sheets_to_study_plans(
     spark: SparkSession, inbox: str, masters: Inputs | str, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

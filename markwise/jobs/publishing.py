@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markwise.functions.skew import lookup
+from markwise.jobs.updates import changed_since
 from markwise.keys import EXAM
 from markwise.operators import feeds, problems
 from markwise.plans.analysis import Analysis
 from markwise.session import concurrently
 from markwise.settings import DEFAULTS, Settings
-from markwise.sources.bucketed import BucketedTable
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.inputs import Inputs
 from markwise.sources.scratch import Scratch
 
@@ -32,6 +34,7 @@ REPORT_FEEDS = (
 )
 
 _SHARED_STAGES = ("sittings", "weighted_points", "point_advice")
+_NEGLIGIBLE_CHANGE = 1e-6
 
 
 def feed_rows(analysis: Analysis, name: str, run_time: datetime) -> DataFrame:
@@ -72,8 +75,8 @@ def publish_feed(
     """
     rows = feed_rows(analysis, name, run_time)
     covered = analysis.exam_ids if "examid" in rows.columns else analysis.exam_problems.select("problemid")
-    table = BucketedTable.open_or_create(
-        analysis.spark, f"{serving}/{name}", rows.schema, key=["id"], bucket_by=covered.columns
+    table = IncrementalTable.open_or_create(
+        analysis.spark, f"{serving}/{name}", rows.schema, key=["id"], group=covered.columns
     )
     if revise:
         table.replace(rows, covered)
@@ -98,6 +101,57 @@ def publish_report_feeds(
     return dict(zip(names, tables))
 
 
+def revise_report_feeds(
+    spark: SparkSession,
+    source: Inputs | str,
+    serving: str,
+    since: datetime,
+    run_time: datetime,
+    settings: Settings = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """Replace, in all report feeds, the rows of the exams that received any line at or after `since`.
+
+    Other exams are neither analysed nor rewritten, and a repeated revision changes nothing.
+    """
+    with Scratch(spark) as scratch:
+        _, changed = changed_since(Inputs.of(spark, source), since, scratch)
+        return publish_report_feeds(spark, changed, serving, run_time, revise=True, settings=settings)
+
+
+def _comparable(tables: dict[str, DataFrame], papers: DataFrame, side: str) -> DataFrame:
+    """The rows of all feeds as `feed`, `examid`, `id` and a struct of their other `texts` and `numbers`."""
+    parts = []
+    for name, table in tables.items():
+        values = table.drop("id", "created_at", *feeds.KEYS[name]).dtypes
+        texts = F.array(*[column for column, kind in values if kind == "string"]).cast("array<string>")
+        numbers = F.array(*[column for column, kind in values if kind != "string"]).cast("array<double>")
+        if "examid" not in table.columns:
+            table = lookup(table, papers.select("problemid", "examid"), ["problemid"], spread_by=["id"])
+        content = F.struct(texts.alias("texts"), numbers.alias("numbers"))
+        parts.append(table.select(F.lit(name).alias("feed"), "examid", "id", content.alias(side)))
+    return reduce(DataFrame.union, parts)
+
+
+def feed_changes(before: dict[str, DataFrame], after: dict[str, DataFrame], papers: DataFrame) -> DataFrame:
+    """Per feed and exam, the rows before and after a revision, and how many were added, removed and changed."""
+    old, new = _comparable(before, papers, "old"), _comparable(after, papers, "new")
+    moved = F.zip_with(
+        "old.numbers", "new.numbers", lambda a, b: F.coalesce(F.abs(a - b) > _NEGLIGIBLE_CHANGE, ~a.eqNullSafe(b))
+    )
+    differs = (F.col("old.texts") != F.col("new.texts")) | F.array_contains(moved, True)
+    return (
+        old.join(new, ["feed", "examid", "id"], "full")
+        .groupBy("feed", "examid")
+        .agg(
+            F.count("old").alias("n_before"),
+            F.count("new").alias("n_after"),
+            F.count_if(F.col("old").isNull()).alias("n_added"),
+            F.count_if(F.col("new").isNull()).alias("n_removed"),
+            F.count_if(differs).alias("n_changed"),
+        )
+    )
+
+
 def feed_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     """Each serving table's number of rows and of distinct ids, which must agree."""
     ids = [table.select(F.lit(name).alias("feed"), "id") for name, table in tables.items()]
@@ -125,6 +179,6 @@ def upsert_tested_topics(
         return flagged.fillna(not first_publication, ["is_new"])
 
     schema = fresh.withColumn("is_new", F.lit(False)).schema
-    table = BucketedTable.open_or_create(spark, location, schema, key=["id"], bucket_by=EXAM)
+    table = IncrementalTable.open_or_create(spark, location, schema, key=["id"], group=EXAM)
     table.revise(analysis.exam_ids, with_flags)
     return table.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from markwise.plans.analysis import Analysis
 from markwise.session import concurrently
 from markwise.settings import DEFAULTS, Settings
-from markwise.sources import files
+from markwise.sources import catalog, files
 from markwise.sources.inputs import Inputs, table_path
 from markwise.sources.scratch import Scratch
 from markwise.sources.tables import replace_table
@@ -130,6 +130,34 @@ def rows_per_exam(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, labelled).groupBy("tablename", "examid").agg(F.count("*").alias("n_rows"))
 
 
+def register_warehouse(
+    spark: SparkSession, source: Inputs | str, warehouse: str, database: str, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
+    """Rebuild the warehouse and offer its tables by name in a database, whose other tables are left alone."""
+    tables = build_warehouse(spark, source, warehouse, settings)
+    return {name: catalog.register(table, database, name, warehouse) for name, table in tables.items()}
+
+
+def data_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each column of each named table with its type, its comment, and how many rows and nulls it has."""
+
+    def describe(name: str) -> DataFrame:
+        entries = [
+            F.struct(
+                F.lit(field.name).alias("columnname"),
+                F.lit(field.dataType.simpleString()).alias("datatype"),
+                F.lit(field.metadata["comment"]).alias("description"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.col(field.name).isNull()).alias("n_nulls"),
+            )
+            for field in tables[name].schema
+        ]
+        counted = tables[name].agg(F.array(*entries).alias("entries"))
+        return counted.select(F.lit(name).alias("tablename"), F.inline("entries"))
+
+    return reduce(DataFrame.union, map(describe, tables))
+
+
 @dataclass(frozen=True)
 class Teardown:
     """The working tables that a teardown dropped, and those it left because another run made them."""
@@ -138,12 +166,18 @@ class Teardown:
     left: tuple[str, ...]
 
 
-def drop_working_tables(spark: SparkSession, warehouse: str, names: Sequence[str] = WORKING_TABLES) -> Teardown:
-    """Drop the working tables that this run wrote to the warehouse, with their data.
+def drop_working_tables(
+    spark: SparkSession, warehouse: str, names: Sequence[str] = WORKING_TABLES, database: str | None = None
+) -> Teardown:
+    """Withdraw the working tables' names from a database, and remove the data of those that this run wrote.
 
     A table that is already gone is no error. Inputs, serving tables and whatever an earlier run
-    wrote are never removed, so a mistyped location cannot destroy anything.
+    wrote are never removed, so a mistyped location cannot destroy anything. The folders that are
+    left for their owner to remove are reported.
     """
+    for name in WORKING_TABLES:
+        if database and name in names and catalog.unregister(spark, database, name, warehouse):
+            log.info("Withdrew %s.%s", database, name)
     present = set(files.child_names(spark, warehouse))
     working = [name for name in WORKING_TABLES if name in names and name in present]
     dropped = tuple(name for name in working if files.remove_own_folder(spark, f"{warehouse}/{name}"))

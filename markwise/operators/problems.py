@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.numeric import exceeds, ratio, rounded, snapped
+from markwise.functions.numeric import array_sum, exceeds, ratio, rounded, snapped
 from markwise.functions.skew import HotKeys, lookup
 from markwise.keys import COHORT, EXAM
 from markwise.operators import pages
@@ -45,10 +45,17 @@ def difficulty(rates: DataFrame, keys: Sequence[str] = COHORT, settings: Setting
     )
 
 
-def pooled_difficulty(current: DataFrame, problems: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each problem's head count, unrounded mean rate and tag over all current marks of its exam."""
-    by_number = current.groupBy("examid", "problemnumber").agg(
-        F.count("*").alias("n_students"), F.avg("studentscore").alias("mean_score")
+def mark_sums(current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number and the `total` of each group's current marks on each problem number."""
+    return current.groupBy(*keys, "problemnumber").agg(
+        F.count("*").alias("n_students"), F.sum("studentscore").alias("total")
+    )
+
+
+def pooled_difficulty(sums: DataFrame, problems: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each problem's head count, unrounded mean rate and tag over all `mark_sums` of its exam."""
+    by_number = sums.groupBy("examid", "problemnumber").agg(
+        F.sum("n_students").alias("n_students"), (F.sum("total") / F.sum("n_students")).alias("mean_score")
     )
     mean_rate = ratio("mean_score", "problemscore")
     return by_number.join(problems, ["examid", "problemnumber"]).select(
@@ -67,17 +74,17 @@ def difficulty_profile(sittings: DataFrame, tagged: DataFrame, keys: Sequence[st
     mean rate. `studentscore_avg` is their sum, and `studentscore_std` their population deviation
     across problems, not across students.
     """
-    same_tag = Window.partitionBy(*keys, "problemtag")
     expected = F.col("problemscore") * F.col("studentscorerate_avg")
-    figures = {
-        "studentscore_avg": snapped(F.sum(expected).over(same_tag)),
-        "studentscore_std": snapped(F.stddev_pop(expected).over(same_tag), _NEGLIGIBLE_SPREAD),
-    }
-    return (
-        answers(sittings, tagged.repartition(*keys).withColumns(figures), keys)
-        .groupBy(*keys, "studentid", "problemtag")
-        .agg(snapped(F.sum("studentscore")).alias("studentscore"), *[F.max(name).alias(name) for name in figures])
+    halves = tagged.groupBy(*keys, "problemtag").agg(
+        F.collect_list("problemnumber").alias("numbers"),
+        snapped(F.sum(expected)).alias("studentscore_avg"),
+        snapped(F.stddev_pop(expected), _NEGLIGIBLE_SPREAD).alias("studentscore_std"),
     )
+    earned = array_sum("numbers", lambda number: F.try_element_at("marks", number))
+    # A generator, unlike a filter, leaves out the halves without answers and still sums only once.
+    answered = lookup(sittings, halves, keys).withColumn("earned", F.explode(F.array_compact(F.array(earned))))
+    studentscore = snapped("earned").alias("studentscore")
+    return answered.select(*keys, "studentid", "problemtag", studentscore, "studentscore_avg", "studentscore_std")
 
 
 def performance_labels(

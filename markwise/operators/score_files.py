@@ -47,6 +47,20 @@ def merge(stored: DataFrame, incoming: DataFrame, merge_id: str) -> DataFrame:
     return outcome.select(*MARK, "is_new", "winner.*").withColumn("action", action).select(*stored.columns)
 
 
+def outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per file, its incoming marks and how many of them a `merge` inserts, corrects or confirms."""
+    before = stored.select(*MARK, F.col("uploadedat").alias("stored_at"), F.col("studentscore").alias("stored_score"))
+    is_new, is_equal = F.col("stored_score").isNull(), F.col("studentscore") == F.col("stored_score")
+    replaces = F.col("stored_at").isNull() | (F.col("uploadedat") >= F.col("stored_at"))
+    offers = marks.latest_marks(incoming).join(before, list(MARK), "left")
+    effects = offers.groupBy("fileid").agg(
+        F.count_if(is_new).alias("n_inserted"),
+        F.count_if(replaces & ~is_equal).alias("n_corrected"),
+        F.count_if(replaces & is_equal).alias("n_confirmed"),
+    )
+    return incoming.groupBy("fileid").agg(F.count("*").alias("n_marks")).join(effects, "fileid", "left")
+
+
 def merge_report(stored: DataFrame, merge_id: str) -> DataFrame:
     """The merged table with what one merge did to each row."""
     action = F.when(F.col("mergeid") == merge_id, F.col("action")).otherwise("kept")

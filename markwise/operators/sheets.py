@@ -12,10 +12,13 @@ from markwise.functions.ranking import latest, with_rank
 from markwise.keys import COHORT, SITTING, VERSION
 from markwise.operators.marks import attach_cohort
 from markwise.sources.schemas import SCORE_FILE
+from markwise.sources.scratch import Scratch
 
 _IDENTITY_FIELDS = 4
 _PROBLEM_NAME = r"\A[0-9]{1,9}\z"
+_OF_SHEET = ("fileid", "originalname", "uploadedat", "problems")
 
+BAD_HEADER, STUDENT_IN_HEADER = "bad_header", "student_in_header"
 CONVERTED_COLUMNS = ("fileid", "lineno", *SCORE_FILE.names)
 
 
@@ -30,37 +33,53 @@ def _problem_numbers(names: Column) -> Column:
     return F.when((F.size(names) > 0) & (n_valid == F.size(names)), numbers)
 
 
-def read_lines(uploads: DataFrame, header_lines: int = 2, large_files: bool = False) -> DataFrame:
-    """Every student line of the wide uploads and every line to complain about, with its `reason`.
-
-    Sheets of any width are read together. `reason` is null for an accepted line. A sheet with a
-    bad header yields only its first line. Further header lines are discarded, but reported if
-    they look like a student.
-    """
+def _sheet_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of the wide uploads with their sheet's `problems`; those of a large sheet are not split yet."""
     sheets = (
         uploads.where(F.col("layout") == "wide")
-        .withColumn("lines", csv_text.lines(F.col("csvtext")))
+        .withColumns({"lines": csv_text.lines(F.col("csvtext")), "is_large": csv_text.is_large("csvtext")})
         .withColumn("header", csv_text.fields(F.get("lines", 0)))
         .withColumn("problems", _problem_numbers(_problem_fields(F.col("header"))))
     )
-    bad_header = F.col("problems").isNull()
-    to_read = F.when(bad_header, F.slice("lines", 1, 1)).otherwise(F.col("lines"))
-    lines = csv_text.line_rows(sheets, to_read, ["fileid", "originalname", "uploadedat", "problems"], large_files)
+    to_read = F.when(F.col("problems").isNull(), F.slice("lines", 1, 1)).otherwise(F.col("lines"))
+    return sheets.select(*_OF_SHEET, csv_text.numbered_lines(to_read, split=~F.col("is_large")))
 
+
+def _parse(lines: DataFrame, header_lines: int) -> DataFrame:
+    """Every student line in named columns, and every line to complain about with its text and `reason`.
+
+    Sheets of any width are read together. `reason` is null for an accepted line. A sheet with a
+    bad header yields only its first line. Further header lines are discarded, but reported if
+    they look like a student. Lines that were not split pass through as `is_unparsed`.
+    """
+    bad_header, is_unparsed = F.col("problems").isNull(), F.col("fields").isNull()
     is_student_line = (F.col("lineno") > header_lines) & (F.col("line") != "")
     has_ids = csv_text.field_at("fields", 0).isNotNull() & csv_text.field_at("fields", 1).isNotNull()
     has_bad_mark = F.exists(
         _problem_fields(F.col("fields")), lambda mark: (F.trim(mark) != "") & ~csv_text.is_number(mark)
     )
     reason = (
-        F.when(bad_header, "bad_header")
-        .when(~is_student_line, "student_in_header")
+        F.when(bad_header, BAD_HEADER)
+        .when(~is_student_line, STUDENT_IN_HEADER)
         .when(F.size("fields") > F.size("problems") + _IDENTITY_FIELDS, "surplus_fields")
         .when(~has_ids, "missing_id")
         .when(has_bad_mark, "bad_mark")
     )
     of_interest = bad_header | is_student_line | ((F.col("lineno") > 1) & has_ids)
-    return lines.where(of_interest).withColumn("reason", reason)
+    judged = lines.where(of_interest | is_unparsed).withColumn("reason", reason)
+    return judged.select(
+        *_OF_SHEET,
+        "lineno",
+        "reason",
+        is_unparsed.alias("is_unparsed"),
+        F.when(F.col("reason").isNotNull() | is_unparsed, F.col("line")).alias("line"),
+        csv_text.field_at("fields", 0).alias("examid"),
+        csv_text.field_at("fields", 1).alias("studentid"),
+        csv_text.field_at("fields", 3).alias("studentname"),
+        F.transform(
+            _problem_fields(F.col("fields")), lambda mark: F.when(F.trim(mark) != "", F.trim(mark))
+        ).alias("cells"),
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -72,16 +91,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def normalize(lines: DataFrame) -> DataFrame:
     """The accepted lines with named columns, without the seat number. `cells` matches `problems`."""
-    return lines.where(F.col("reason").isNull()).select(
-        *VERSION,
-        csv_text.field_at("fields", 0).alias("examid"),
-        csv_text.field_at("fields", 1).alias("studentid"),
-        csv_text.field_at("fields", 3).alias("studentname"),
-        "problems",
-        F.transform(
-            _problem_fields(F.col("fields")), lambda mark: F.when(F.trim(mark) != "", F.trim(mark))
-        ).alias("cells"),
-    )
+    return lines.where(F.col("reason").isNull()).select(*VERSION, *SITTING, "studentname", "problems", "cells")
 
 
 def with_totals(students: DataFrame) -> DataFrame:
@@ -92,13 +102,10 @@ def with_totals(students: DataFrame) -> DataFrame:
     )
 
 
-def with_sheet_rank(students: DataFrame, large_files: bool = False) -> DataFrame:
-    """Add `classrank` within each sheet, ties taking the worst place. Only small sheets are sorted whole."""
-    if large_files:
-        ranked = with_rank(students, ["fileid"], "totalscore", "classrank")
-        return ranked.withColumn("classrank", F.col("classrank").cast("int"))
+def with_sheet_rank(students: DataFrame) -> DataFrame:
+    """Add `classrank` within each sheet of ordinary size, ties taking the worst place."""
     at_or_above = Window.partitionBy("fileid").orderBy(F.desc("totalscore"))
-    return students.withColumn("classrank", F.count("*").over(at_or_above).cast("int"))
+    return students.withColumn("classrank", F.count("*").over(at_or_above))
 
 
 def unpivot(students: DataFrame) -> DataFrame:
@@ -124,15 +131,30 @@ def class_ranks(totals: DataFrame) -> DataFrame:
 
 
 class Conversion:
-    """What comes of some uploads: the ranked student lines, the long scores and the rejects."""
+    """What comes of some uploads: the ranked student lines, the long scores and the rejects.
 
-    def __init__(self, uploads: DataFrame, header_lines: int = 2):
-        self._large_files = csv_text.has_large_file(uploads.where(F.col("layout") == "wide"))
-        self.lines = read_lines(uploads, header_lines, self._large_files)
+    The uploads are read and parsed once, into `scratch`. Only the lines of large sheets are first dealt
+    out to many tasks, and these sheets are ranked without being sorted whole.
+    """
+
+    def __init__(self, uploads: DataFrame, scratch: Scratch, header_lines: int = 2):
+        stored, seen = scratch.keep_and_measure(
+            _parse(_sheet_lines(uploads), header_lines), n_unparsed=F.count_if("is_unparsed")
+        )
+        self.lines = self._of_small_sheets = stored.where(~F.col("is_unparsed"))
+        self._of_large_sheets = None
+        if seen["n_unparsed"]:
+            unparsed = stored.where("is_unparsed").select(*_OF_SHEET, "lineno", "line")
+            self._of_large_sheets = scratch.keep(_parse(csv_text.spread_and_split(unparsed), header_lines))
+            self.lines = self.lines.union(self._of_large_sheets)
 
     def students(self) -> DataFrame:
         """The accepted lines with totals and ranks."""
-        return with_sheet_rank(with_totals(normalize(self.lines)), self._large_files)
+        ranked = with_sheet_rank(with_totals(normalize(self._of_small_sheets)))
+        if self._of_large_sheets is not None:
+            totals = with_totals(normalize(self._of_large_sheets))
+            ranked = ranked.union(with_rank(totals, ["fileid"], "totalscore", "classrank"))
+        return ranked.withColumn("classrank", F.col("classrank").cast("int"))
 
     def scores(self) -> DataFrame:
         """The long scores of the accepted lines."""

@@ -1,7 +1,7 @@
 """Named intermediate results that are built once, on first use, from any thread."""
 
 from collections.abc import Callable, Iterable
-from functools import cached_property, wraps
+from functools import wraps
 from threading import Lock
 from typing import Self
 
@@ -15,20 +15,34 @@ class Stages:
     """Base of objects whose `stage` properties are DataFrames that depend on each other.
 
     Stages stay lazy, except those named in `stored`. These are written to scratch storage, so that
-    several consumers, or two branches of one plan, do not each compute them.
+    several consumers, or two branches of one plan, do not each compute them. `close`, or the end of a
+    `with` block, releases them.
     """
 
     def __init__(self, spark: SparkSession, stored: Iterable[str], scratch: Scratch | None):
         self.spark = spark
-        self._given_scratch = scratch
+        self._scratch, self._owns_scratch = scratch, scratch is None
         self._stored = frozenset(stored)
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
-    @cached_property
+    @property
     def scratch(self) -> Scratch:
         """Where stored stages go."""
-        return self._given_scratch or Scratch(self.spark)
+        with self._locks.setdefault("scratch", Lock()):
+            self._scratch = self._scratch or Scratch(self.spark)
+        return self._scratch
+
+    def close(self) -> None:
+        """Remove the stored stages, unless they lie in the caller's own scratch folder."""
+        if self._owns_scratch and self._scratch:
+            self._scratch.close()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.close()
 
     def given(self, **frames: DataFrame) -> Self:
         """Supply stages that are already known, before anything is built from them."""

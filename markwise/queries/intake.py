@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markwise.jobs import intake, updates
+from markwise.jobs import inbox, intake, updates
 from markwise.operators import bands, sheets
 from markwise.sources import csv_files
 from markwise.sources.inputs import read_table
@@ -22,15 +22,16 @@ def rejected_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted sheet line with its total and rank, absent students included."""
-    ranked = sheets.Conversion(read_table(spark, folder, "upload_files")).students()
+    ranked = sheets.Conversion(read_table(spark, folder, "upload_files"), Scratch(spark)).students()
     return ranked.drop("uploadedat", "problems", "cells")
 
 
 def sheet_class_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's latest sheet total, ranked within their registered class."""
-    lines = sheets.Conversion(read_table(spark, folder, "upload_files")).lines
+    scratch = Scratch(spark)
+    lines = sheets.Conversion(read_table(spark, folder, "upload_files"), scratch).lines
     totals = sheets.latest_totals(lines, read_table(spark, folder, "students"))
-    return sheets.class_ranks(Scratch(spark).keep(totals))
+    return sheets.class_ranks(scratch.keep(totals))
 
 
 def sheets_to_study_plans(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,18 @@ def merge_score_files(spark: SparkSession, folder: str) -> DataFrame:
     return updates.merge_score_files(spark, folder, store)
 
 
+def ingest_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """A receipt for every inbox file, after the marks of both layouts are upserted into the current marks."""
+    store = Scratch(spark).folder
+    updates.store_marks(spark, folder, store)
+    return inbox.ingest_inbox(spark, folder, store)
+
+
+def derive_score_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Score bands just wide enough that nine in ten students have a classmate to compare with."""
+    return intake.derive_score_bands(spark, folder, Scratch(spark).folder)
+
+
 def load_score_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The score bands, exported for editing as CSV and loaded back, and which of them can be used."""
     output = Scratch(spark).folder

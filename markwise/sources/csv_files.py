@@ -1,15 +1,22 @@
 """CSV files on storage: the inbox of uploads, long score files and the list of score bands."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markwise.functions import csv_text
 from markwise.functions.skew import lookup
-from markwise.session import tune
 from markwise.sources import files
 from markwise.sources.inputs import read_table, table_path
 from markwise.sources.schemas import SCORE_FILE, TABLES
 from markwise.sources.scratch import Scratch
+from markwise.sources.tables import empty_frame
+
+LISTED_FILE = "fileid bigint, originalname string, uploadedat timestamp, reason string"
+EMPTY_FILE, BAD_FILE_NAME = "empty_file", "bad_file_name"
+
+_CSV_NAME = "[^._]*.[cC][sS][vV]"
 
 # No header, quotes doubled inside quoted fields, and spaces kept as they are.
 _DIALECT = {
@@ -20,48 +27,73 @@ _DIALECT = {
 }
 
 
-def _has_upload_table(spark: SparkSession, folder: str) -> bool:
-    return files.exists(spark, table_path(folder, "upload_files"))
+def has_upload_table(spark: SparkSession, inbox: str) -> bool:
+    """Whether the inbox holds an `upload_files` table, and not the CSV files themselves."""
+    return files.exists(spark, table_path(inbox, "upload_files"))
 
 
-def _file_identity() -> list[Column]:
-    """A CSV file's id is a hash of its path, and it counts as sent when it last changed."""
+def _identity(path: Column, size: Column, changed: Column) -> list[Column]:
+    """A file counts as sent when it last changed, and gets a new id when it is sent again under the same name."""
     return [
-        F.xxhash64("_metadata.file_path").alias("fileid"),
-        F.col("_metadata.file_modification_time").alias("uploadedat"),
+        F.xxhash64(path, size, changed).alias("fileid"),
+        F.substring_index(path, "/", -1).alias("originalname"),
+        changed.alias("uploadedat"),
     ]
 
 
-def read_mark_sheets(spark: SparkSession, inbox: str) -> DataFrame:
-    """The wide uploads, one row per sheet.
+def _identity_of_source() -> list[Column]:
+    escaped = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return _identity(path, F.col("_metadata.file_size"), F.col("_metadata.file_modification_time"))
 
-    The inbox holds an `upload_files` table or the CSV files, of which Spark skips any of zero bytes.
+
+def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in a folder, with the `reason` why it is not read, or null.
+
+    That is 'empty_file', or 'bad_file_name' for a name that does not end in .csv, in any case, or that
+    begins with a dot or an underscore, which Spark takes for hidden.
     """
-    if _has_upload_table(spark, inbox):
-        return read_table(spark, inbox, "upload_files").where(F.col("layout") == "wide")
-    texts = tune(spark).read.text(inbox, wholetext=True, pathGlobFilter="*.csv")
-    return texts.select(
-        *_file_identity(),
-        F.lit("wide").alias("layout"),
-        F.col("_metadata.file_name").alias("originalname"),
-        F.col("value").alias("csvtext"),
+    listed = [file._asdict() for file in files.list_files(spark, folder) if not file.path.endswith("/_SUCCESS")]
+    schema = pa.schema({"path": pa.string(), "size": pa.int64(), "changed": pa.int64()})
+    is_visible_csv = F.col("path").rlike(r"(?i)/[^/._][^/]*\.csv\z")
+    reason = F.when(F.col("size") == 0, EMPTY_FILE).when(~is_visible_csv, BAD_FILE_NAME)
+    return spark.createDataFrame(pa.Table.from_pylist(listed, schema)).select(
+        *_identity(F.col("path"), F.col("size"), F.timestamp_millis("changed")), reason.alias("reason")
     )
 
 
+def unread_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The files of `list_inbox` that have a reason. Of an `upload_files` table, nothing goes unread."""
+    if has_upload_table(spark, inbox):
+        return empty_frame(spark, StructType.fromDDL(LISTED_FILE))
+    return list_inbox(spark, inbox).dropna(subset="reason")
+
+
+def read_mark_sheets(spark: SparkSession, inbox: str) -> DataFrame:
+    """The wide uploads, one row per sheet, from an `upload_files` table or CSV files; see also `unread_files`."""
+    if has_upload_table(spark, inbox):
+        return read_table(spark, inbox, "upload_files").where(F.col("layout") == "wide")
+    texts = spark.read.text(inbox, wholetext=True, pathGlobFilter=_CSV_NAME)
+    return texts.select(*_identity_of_source(), F.lit("wide").alias("layout"), F.col("value").alias("csvtext"))
+
+
 def read_score_lines(spark: SparkSession, inbox: str, scratch: Scratch) -> DataFrame:
     """The numbered and split lines of the long uploads, from an `upload_files` table or CSV files.
 
     A CSV file may be of any size. Many tasks read it in blocks, and a line's number is its place in
     its block plus the lines of the blocks before.
     """
-    if _has_upload_table(spark, inbox):
+    if has_upload_table(spark, inbox):
         uploads = read_table(spark, inbox, "upload_files").where(F.col("layout") == "long")
-        file_lines = csv_text.lines(F.col("csvtext"))
-        return csv_text.line_rows(uploads, file_lines, ["fileid", "uploadedat"], csv_text.has_large_file(uploads))
+        is_large = csv_text.is_large("csvtext")
+        file_lines = csv_text.numbered_lines(csv_text.lines(F.col("csvtext")), split=~is_large)
+        columns = "fileid", "uploadedat", file_lines
+        of_large_files = csv_text.spread_and_split(uploads.where(is_large).select(*columns))
+        return uploads.where(~is_large).select(*columns).union(of_large_files)
 
     block, place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
-    texts = tune(spark).read.text(inbox, pathGlobFilter="*.csv")
-    lines = scratch.keep(texts.select(*_file_identity(), block, place, "value"), "lines")
+    texts = spark.read.text(inbox, pathGlobFilter=_CSV_NAME)
+    lines = scratch.keep(texts.select(*_identity_of_source(), block, place, "value").drop("originalname"), "lines")
     lines_before = F.sum(F.count("*")).over(Window.partitionBy("fileid").orderBy("block")) - F.count("*")
     blocks = lines.groupBy("fileid", "block").agg((lines_before - F.min("place") + 1).alias("shift"))
     lineno = (F.col("place") + F.col("shift")).cast("int")

@@ -1,7 +1,8 @@
 """Small file operations on whatever storage Spark is configured for."""
 
 import json
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ def _resolve(spark: SparkSession, location: str):
     return filesystem, filesystem.makeQualified(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its scheme."""
+    return _resolve(spark, location)[1].toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = _resolve(spark, location)
@@ -25,12 +31,25 @@ def exists(spark: SparkSession, location: str) -> bool:
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     filesystem, path = _resolve(spark, location)
-    if not filesystem.exists(path):
-        return []
-    # Fetched as one text of the form {path,path}, since thousands of single calls would take seconds.
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
-    return f",{listing[1:-1]}".split(f",{path.toString()}/")[1:]
+    return [child.getPath().getName() for child in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
+class File(NamedTuple):
+    """A file's path without scheme and host, its bytes, and when it last changed, in Unix milliseconds."""
+
+    path: str
+    size: int
+    changed: int
+
+
+def list_files(spark: SparkSession, location: str) -> Iterator[File]:
+    """Every file in a folder and in its partition folders, such as `day=3`; none if it does not exist."""
+    filesystem, path = _resolve(spark, location)
+    for child in filesystem.listStatus(path) if filesystem.exists(path) else ():
+        if child.isFile():
+            yield File(child.getPath().toUri().getPath(), child.getLen(), child.getModificationTime())
+        elif "=" in child.getPath().getName():
+            yield from list_files(spark, child.getPath().toString())
 
 
 def count_input_files(table: DataFrame) -> int:

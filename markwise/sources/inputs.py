@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markwise.session import concurrently, tune
+from markwise.session import concurrently
 from markwise.sources import files
 from markwise.sources.schemas import TABLES
 
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Spark would fill a missing column with nulls, so the columns of the first file are checked,
     together with those that its partition folders name.
     """
-    table = tune(spark).read.schema(TABLES[name]).parquet(table_path(folder, name))
+    table = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
     if first := files.first_input_file(table):
         _require_columns([*files.parquet_columns(spark, first), *re.findall(r"/(\w+)=", first)], name)
     return table
@@ -53,7 +53,7 @@ class Inputs:
     """Input tables by name, as in `inputs["exams"]`. Each is opened when it is first needed."""
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        self.spark = tune(spark)
+        self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 

@@ -17,15 +17,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. Only a local session without one uses the temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="markwise-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 class Scratch:
@@ -56,8 +55,12 @@ class Scratch:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.keep(frame.observe(observation, *named)), observation.get
 
+    def close(self) -> None:
+        """Remove the folder. Frames that read from it are of no use afterwards."""
+        files.remove_own_folder(self.spark, self.folder)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        files.remove_own_folder(self.spark, self.folder)
+        self.close()

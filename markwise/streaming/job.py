@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from markwise.settings import DEFAULTS, Settings
-from markwise.sources.bucketed import BucketedTable
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.inputs import Inputs
 from markwise.sources.scratch import Scratch
 from markwise.sources.tables import empty_frame
@@ -55,6 +55,6 @@ class StreamingJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, columns: str, key: Sequence[str], bucket_by: Sequence[str]) -> BucketedTable:
+    def _table(self, name: str, columns: str, key: Sequence[str], group: Sequence[str]) -> IncrementalTable:
         location = f"{self.location}/{name}"
-        return BucketedTable.open_or_create(self.spark, location, StructType.fromDDL(columns), key, bucket_by)
+        return IncrementalTable.open_or_create(self.spark, location, StructType.fromDDL(columns), key, group)

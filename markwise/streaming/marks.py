@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from markwise.functions.ranking import latest
 from markwise.keys import CLASS, COHORT, EXAM, MARK, SITTING
 from markwise.operators import marks, problems, standings
 from markwise.plans.analysis import Analysis
-from markwise.sources.bucketed import BucketedTable
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.scratch import Scratch
 from markwise.streaming.job import StreamingJob
 
 COMPACT_EVERY_BATCHES = 20
 
+_EXAM_FILE = ("examid", "fileid")
 _COHORT = "examid string, schoolid string, classesid string"
 _VERSION = "uploadedat timestamp, fileid bigint, lineno int"
 _PLACED_LINE = f"""
@@ -30,7 +32,7 @@ def _touched(lines: DataFrame, group: Sequence[str], scratch: Scratch) -> DataFr
     return scratch.keep(lines.select(*group).distinct(), "touched")
 
 
-def _log_and_recall(log: BucketedTable, lines: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+def _log_and_recall(log: IncrementalTable, lines: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
     """Append lines to a log, and return all lines logged for the groups that they touch.
 
     Appending costs only as much as the batch, and a line logged twice does no harm, because only
@@ -45,8 +47,8 @@ def _log_and_recall(log: BucketedTable, lines: DataFrame, touched: DataFrame, ba
 class CurrentMarks(StreamingJob):
     """Upserts each batch into the table of current marks. An older line never replaces a newer one."""
 
-    def _marks(self) -> BucketedTable:
-        return self._table("current_marks", _PLACED_LINE, key=MARK, bucket_by=EXAM)
+    def _marks(self) -> IncrementalTable:
+        return self._table("current_marks", _PLACED_LINE, key=MARK, group=SITTING)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         def upsert(stored: DataFrame) -> DataFrame:
@@ -60,20 +62,32 @@ class CurrentMarks(StreamingJob):
 
 
 class ProblemDifficulty(StreamingJob):
-    """Keeps each problem's head count, mean rate and tag current, over all schools."""
+    """Keeps each problem's head count, mean rate and tag current, over all schools.
 
-    def _figures(self) -> BucketedTable:
+    The current marks are summed by the file that they came from. A batch sums only its own files anew, and
+    those whose marks it corrects, so one class's file does not go through the marks of a whole joint exam.
+    """
+
+    def _figures(self) -> IncrementalTable:
         columns = "examid string, problemid string, n_students bigint, mean_rate double, problemtag int"
-        return self._table("problem_difficulty", columns, key=["problemid"], bucket_by=EXAM)
+        return self._table("problem_difficulty", columns, key=["problemid"], group=EXAM)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         columns = f"examid string, studentid string, problemnumber int, studentscore double, {_VERSION}"
-        log = self._table("lines", columns, key=MARK, bucket_by=EXAM)
-        usable = batch.where(marks.is_usable())
-        exams = _touched(usable, EXAM, scratch)
-        lines = _log_and_recall(log, usable, exams, batch_id)
+        current = self._table("marks", columns, key=MARK, group=SITTING)
+        columns = "examid string, fileid bigint, problemnumber int, n_students bigint, total double"
+        sums = self._table("sums", columns, key=[*_EXAM_FILE, "problemnumber"], group=_EXAM_FILE)
+
+        arrived = scratch.keep(batch.where(marks.is_usable()).select(*current.schema.names), "arrived")
+        sittings, exams = arrived.select(*SITTING).distinct(), arrived.select(*EXAM).distinct()
+        old_and_new = scratch.keep(current.read_groups(sittings).union(arrived), "sittings")
+        files = _touched(old_and_new, _EXAM_FILE, scratch)
+        of_files = latest(current.read_groups(files).union(arrived), MARK)
+        sums.replace(problems.mark_sums(of_files, _EXAM_FILE), files)
         papers = marks.of_exams(self.inputs["problems"], exams)
-        self._figures().replace(problems.pooled_difficulty(latest(lines, MARK), papers, self.settings), exams)
+        self._figures().replace(problems.pooled_difficulty(sums.read_groups(exams), papers, self.settings), exams)
+        # The marks come last, so that a repeated batch still finds the files whose marks it corrects.
+        current.replace(latest(old_and_new, MARK), sittings)
 
     def result(self) -> DataFrame:
         return self._figures().read()
@@ -82,15 +96,15 @@ class ProblemDifficulty(StreamingJob):
 class ClassStatistics(StreamingJob):
     """Keeps each class's head count, mean, top total and spread current."""
 
-    def _figures(self) -> BucketedTable:
+    def _figures(self) -> IncrementalTable:
         columns = f"""
             {_COHORT}, n_students bigint, mean_total double, max_total double, std double,
             last_uploadedat timestamp"""
-        return self._table("class_statistics", columns, key=COHORT, bucket_by=COHORT)
+        return self._table("class_statistics", columns, key=COHORT, group=COHORT)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         columns = f"{_COHORT}, studentid string, totalscore double, {_VERSION}"
-        log = self._table("totals", columns, key=SITTING, bucket_by=COHORT)
+        log = self._table("totals", columns, key=SITTING, group=COHORT)
         totals = scratch.keep(marks.attach_cohort(marks.roster(batch), self.inputs["students"]), "totals")
         cohorts = totals.select(*COHORT).distinct()
         roster = latest(_log_and_recall(log, totals, cohorts, batch_id), SITTING)
@@ -112,14 +126,14 @@ class StudyPlans(StreamingJob):
         """The points of every listed exam. The master data is static, so they are worked out only once."""
         return Analysis(self.inputs, settings=self.settings).given(exam_problems=self.inputs["problems"]).point_pages
 
-    def _plans(self) -> BucketedTable:
+    def _plans(self) -> IncrementalTable:
         columns = f"""
             {_COHORT}, studentid string, pointid string, rate double, baseline double, difference double,
             t_value double, differencescore double, priority double, position int"""
-        return self._table("study_plans", columns, key=[*SITTING, "pointid"], bucket_by=COHORT)
+        return self._table("study_plans", columns, key=[*SITTING, "pointid"], group=COHORT)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        log = self._table("lines", _PLACED_LINE, key=MARK, bucket_by=COHORT)
+        log = self._table("lines", _PLACED_LINE, key=MARK, group=COHORT)
         placed = marks.attach_cohort(batch.where(marks.is_usable()), self.inputs["students"])
         cohorts = _touched(placed, COHORT, scratch)
         lines = _log_and_recall(log, placed, cohorts, batch_id)

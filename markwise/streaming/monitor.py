@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from markwise.operators import uploads
-from markwise.sources.bucketed import BucketedTable
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.scratch import Scratch
 from markwise.streaming.job import StreamingJob
 
@@ -11,16 +11,17 @@ from markwise.streaming.job import StreamingJob
 class UploadMonitor(StreamingJob):
     """Keeps exact counts of files, lines and unusable lines per day and school, past days included."""
 
-    def _counts(self) -> BucketedTable:
+    def _counts(self) -> IncrementalTable:
         columns = "upload_day date, schoolid string, n_files bigint, n_lines bigint, n_unusable bigint"
-        return self._table("upload_counts", columns, key=uploads.DAY_SCHOOL, bucket_by=["upload_day"])
+        return self._table("upload_counts", columns, key=uploads.DAY_SCHOOL, group=uploads.DAY_SCHOOL)
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         columns = "upload_day date, schoolid string, fileid bigint, word int, seen bigint, unusable bigint"
-        seen = self._table("seen_lines", columns, key=uploads.WORD, bucket_by=["upload_day"])
+        seen = self._table("seen_lines", columns, key=uploads.WORD, group=[*uploads.DAY_SCHOOL, "fileid"])
         arrived = scratch.keep(uploads.line_bitmaps(batch, self.inputs["students"]))
         touched = arrived.select(*uploads.DAY_SCHOOL).distinct()
-        seen.revise(touched, lambda stored: uploads.merge_bitmaps(stored.unionByName(arrived)))
+        files = arrived.select(*seen.group).distinct()
+        seen.revise(files, lambda stored: uploads.merge_bitmaps(stored.unionByName(arrived)))
         self._counts().replace(uploads.daily_counts(seen.read_groups(touched)), touched)
 
     def result(self) -> DataFrame:

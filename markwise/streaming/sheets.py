@@ -22,7 +22,7 @@ class SheetConversion(StreamingJob):
     SCORES, REJECTED = "sheet_scores", "rejected_sheet_lines"
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        conversion = sheets.Conversion(batch)
+        conversion = sheets.Conversion(batch, scratch)
         outputs = {self.SCORES: conversion.scores(), self.REJECTED: conversion.rejected()}
 
         def write(name: str) -> None:

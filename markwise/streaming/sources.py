@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markwise.session import tune
 from markwise.sources import files
 from markwise.sources.inputs import read_table, table_path
 from markwise.sources.schemas import TABLES
@@ -17,7 +16,7 @@ def arriving_files(
     spark: SparkSession, location: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, with an input table's declared schema."""
-    reader = tune(spark).readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)
 
 

@@ -5,13 +5,15 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,7 +24,15 @@ from markwise.sources.schemas import TABLES
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+class Write(NamedTuple):
+    location: str
+    plan: str
+    rows: int
+
+
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -115,3 +125,22 @@ def tuples(rows: DataFrame, *columns: str, decimals: int = 4) -> list[tuple]:
     collected = (rows.select(*columns) if columns else rows).collect()
     rounded = [tuple(round(v, decimals) if isinstance(v, float) else v for v in row) for row in collected]
     return sorted(rounded, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[Write]]:
+    """Every Parquet table that is written meanwhile."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def write_and_record(writer: DataFrameWriter, location: str, *arguments) -> None:
+        plan = plan_of(writer._df)
+        parquet(writer, location, *arguments)
+        parts = Path(location.removeprefix("file:")).rglob("*.parquet")
+        writes.append(Write(location, plan, sum(pq.read_metadata(part).num_rows for part in parts)))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_record):
+        yield writes

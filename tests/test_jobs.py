@@ -1,13 +1,18 @@
 """Whole jobs: reruns, stops, corrections and what they must leave alone."""
 
-from pathlib import Path
+import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from markwise import Analysis, cli
 from markwise.jobs import intake, publishing, updates, warehouse
-from markwise.sources import csv_files
+from markwise.jobs.inbox import ingest_inbox
+from markwise.operators import feeds
+from markwise.queries.warehouse import revise_report_feeds
+from markwise.sources import csv_files, files
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.inputs import MissingColumns
 from markwise.sources.schemas import SCORE_FILE
 from markwise.sources.tables import replace_table
@@ -18,6 +23,32 @@ from tests.support import assert_same_rows, configured, defined, moment, tuples
 ALL_RIGHT = dict.fromkeys(MARKS, (30, 30, 40, 50))
 
 
+def stored(spark, store: str, name: str):
+    return IncrementalTable.open(spark, f"{store}/{name}").read()
+
+
+def write_files(folder, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def test_every_inbox_file_is_converted_or_quarantined(spark, tmp_path):
+    names = ("a.csv", "B.CSV", "三班 1+1 100%.csv", "_c.csv", ".d.csv", "e.txt")
+    folder = write_files(tmp_path / "inbox", dict.fromkeys(names, small_class.SHEET) | {"empty.csv": ""})
+    scores = intake.convert_mark_sheets(spark, folder, f"{tmp_path}/out")
+    converted = csv_files.list_inbox(spark, folder).join(scores, "fileid", "left_semi")
+    assert tuples(converted, "originalname") == sorted(zip(names[:3]))
+    unread = [(name, "bad_file_name") for name in sorted(names[3:])]
+    rejected = spark.read.parquet(f"{tmp_path}/out/{intake.REJECTED_LINES}").where("lineno = 1")
+    assert tuples(rejected, "originalname", "reason") == [*unread, ("empty.csv", "bad_header")]
+
+    assert intake.load_score_files(spark, folder, f"{tmp_path}/out").select("fileid").distinct().count() == 3
+    listed = spark.read.parquet(f"{tmp_path}/out/{intake.UNREAD_FILES}")
+    assert tuples(listed, "originalname", "reason") == [*unread, ("empty.csv", "empty_file")]
+
+
 def test_csv_files_of_different_widths_are_converted_and_left_untouched(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
@@ -159,9 +190,7 @@ def test_merging_never_lets_an_older_file_win_and_can_be_repeated(spark, tmp_pat
         (4, 20, "kept"),
         (9, 2, "inserted"),
     ]
-    assert tuples(spark.read.parquet(f"{store}/{updates.UNUSABLE_LINES}"), "lineno", "reason") == [
-        (3, "missing_studentscore")
-    ]
+    assert tuples(stored(spark, store, updates.UNUSABLE_LINES), "lineno", "reason") == [(3, "missing_studentscore")]
     marks = tuples(merged.drop("action"))
     assert tuples(updates.merge_score_files(spark, source, store).drop("action")) == marks
 
@@ -174,4 +203,84 @@ def test_a_refresh_clears_an_exam_whose_advice_is_gone_and_leaves_the_other(spar
 
     corrected = small_class.write(tmp_path / "late", scores=early + score_file("008", ALL_RIGHT, 3, moment(4, 1)))
     assert tuples(updates.refresh_changed_exams(spark, corrected, location, since=moment(4, 1))) == untouched
-    assert not list(Path(location).glob("_staging/*"))
+    assert not IncrementalTable.open(spark, location).obsolete_folders()
+
+
+def test_a_resent_file_has_its_own_id_and_earlier_rejects_stay(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    updates.store_marks(spark, small_class.write(tmp_path / "in"), store)
+    for sent, line in [(1, "007,s1,s1,2,1.0,3,"), (2, "007,,s1,2,1.0,3,15"), (2, "007,,s1,2,1.0,3,15")]:
+        folder = write_files(tmp_path / "inbox", {"class.csv": line})
+        os.utime(f"{folder}/class.csv", (sent, sent))
+        updates.merge_score_files(spark, folder, store)
+    rejects = stored(spark, store, updates.UNUSABLE_LINES)
+    assert tuples(rejects, "lineno", "reason") == [(1, "missing_studentid"), (1, "missing_studentscore")]
+
+
+def test_a_mixed_inbox_of_csv_files_is_ingested_once_in_spite_of_a_stop(spark, tmp_path, monkeypatch):
+    # The bad lines are made up for the test.
+    texts = {
+        "wide/sheet.csv": "e,s,n,name,1,2,9\n,,,\n007,s1,1,s1,30,5,5\n007,s2,2,s2,absent",
+        "wide/bad.csv": "no header",
+        "long/lines.csv": "008,s1,s1,2,1,1,2\n008,s1,s1,3,1,1,3\n008,s1",
+        "long/empty.csv": "",
+        "loose.csv": "008,s2,s2,2,1,1,2",
+    }
+    folder, store = write_files(tmp_path / "inbox", texts), f"{tmp_path}/store"
+    updates.store_marks(spark, small_class.write(tmp_path / "in"), store)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("markwise.operators.score_files.merge", lambda *_: 1 / 0)
+        ingest_inbox(spark, folder, store)
+    for _ in range(2):
+        assert tuples(ingest_inbox(spark, folder, store).drop("fileid")) == [
+            ("bad.csv", "bad_header", 0, 0, 0, 0, 0, 0),
+            ("empty.csv", "empty", 0, 0, 0, 0, 0, 0),
+            ("lines.csv", "read", 1, 2, 1, 0, 0, 1),
+            ("loose.csv", "unknown_layout", 0, 0, 0, 0, 0, 0),
+            ("sheet.csv", "read", 1, 3, 1, 1, 1, 0),
+        ]
+    tables = (updates.MARKS, intake.UNREAD_FILES, intake.REJECTED_LINES, updates.UNUSABLE_LINES)
+    assert [stored(spark, store, name).count() for name in tables] == [21, 2, 2, 1]
+
+
+def test_a_revision_of_the_feeds_counts_what_their_definitions_say(spark, tmp_path):
+    early = score_file("007") + score_file("008", fileid=2)
+    late = score_file("008", {"s2": MARKS["s1"], "s6": (1, 2, 3, 4)}, 3, moment(4, 1))
+    folders = [small_class.write(tmp_path / "early", scores=early), small_class.write(tmp_path, scores=early + late)]
+
+    def rows_by_key(feed: str, folder: str) -> dict:
+        rows = defined(feed, folder).to_pandas().round(6).fillna(-1).to_dict("records")
+        return {(row.get("examid") or row["problemid"][:3], *map(row.get, feeds.KEYS[feed])): row for row in rows}
+
+    expected = []
+    for feed in publishing.REPORT_FEEDS:
+        old, new = (rows_by_key(feed, folder) for folder in folders)
+        kinds = old, new, new.keys() - old, old.keys() - new, [key for key in old if new.get(key, old[key]) != old[key]]
+        counts = [Counter(key[0] for key in keys) for keys in kinds]
+        expected += [(feed, exam, *[count[exam] for count in counts]) for exam in small_class.EXAMS]
+    assert tuples(revise_report_feeds(spark, folders[1])) == sorted(expected)
+
+
+def test_warehouse_tables_are_read_by_name_until_another_run_withdraws_them(spark, tmp_path, monkeypatch):
+    source, location = small_class.write(tmp_path / "in"), f"{tmp_path}/ware house"
+    spark.sql(f"CREATE DATABASE school LOCATION '{tmp_path}/database'")
+    spark.range(3).write.saveAsTable("school.own")
+    dictionary = warehouse.data_dictionary(warehouse.register_warehouse(spark, source, location, "school")).collect()
+    assert {row.tablename for row in dictionary} == set(warehouse.WORKING_TABLES)
+    assert all(row.description for row in dictionary)
+    entries = [row[1:3] + row[4:] for row in dictionary if row.tablename == "type_values" and "id" in row.columnname]
+    assert entries[:3] == [("examid", "string", 3, 0), ("questiontypeid", "string", 3, 0), ("parentid", "string", 3, 3)]
+    assert_same_rows(spark.sql("SELECT * FROM school.point_study_plan"), defined("point_study_plan", source))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "WORKING_TABLES", ("class_roster",))
+        source = small_class.write(tmp_path / "later", scores=score_file("008"))
+        warehouse.register_warehouse(spark, source, location, "school")
+    assert tuples(spark.sql("SELECT DISTINCT examid FROM school.class_roster")) == [("008",)]
+
+    monkeypatch.setattr(files, "_own_folders", set())
+    monkeypatch.setattr(cli.session, "start", lambda: spark)
+    for database in ("school", "school", "no_such_database"):
+        cli.main(["withdraw-warehouse", location, database])
+    assert tuples(spark.sql("SHOW TABLES IN school").where("NOT isTemporary"), "tableName") == [("own",)]
+    assert spark.table("school.own").count() == 3 and spark.read.parquet(f"{location}/class_roster").count() == 5

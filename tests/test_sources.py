@@ -1,17 +1,18 @@
-"""Readers, writers, scratch storage and bucketed tables."""
+"""Readers, writers, scratch storage and incremental tables."""
 
 from pathlib import Path
 
 import pytest
 
-from markwise import Analysis, Inputs
+from markwise import Analysis, Inputs, session
 from markwise.keys import EXAM
-from markwise.sources import bucketed, csv_files, files
-from markwise.sources.bucketed import BucketedTable
+from markwise.sources import csv_files, files, incremental
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.inputs import MissingColumns, read_table
 from markwise.sources.schemas import SCORE_FILE
 from markwise.sources.scratch import CHECKPOINT_SETTING, Scratch
-from tests.support import frame, moment, tuples
+from tests import small_class
+from tests.support import configured, frame, moment, plan_of, recorded_writes, tuples
 
 
 def test_a_missing_column_is_an_error_not_a_column_of_nulls(spark, tmp_path):
@@ -53,13 +54,30 @@ def test_a_rank_may_be_written_as_a_decimal(spark, tmp_path):
     assert tuples(csv_files.read_scores(spark, str(tmp_path))) == [("007", "01", "Ada", 84, 3, 1, 4)]
 
 
-def test_scratch_uses_the_checkpoint_folder_and_removes_only_its_own_part(spark, scratch):
-    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    with Scratch(spark) as inner:
-        assert inner.keep(spark.range(3)).count() == 3
-        assert inner.folder.startswith(checkpoints) and files.child_names(spark, inner.folder)
-    assert not files.exists(spark, inner.folder)
-    assert files.exists(spark, scratch.folder)
+def test_scratch_uses_the_checkpoint_folder_and_removes_only_its_own_part(spark, tmp_path):
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with configured(spark, settings), configured(spark, {CHECKPOINT_SETTING: str(tmp_path)}), Scratch(spark) as outer:
+        with Scratch(spark) as inner:
+            assert inner.keep(spark.range(3)).count() == 3
+            assert inner.folder.startswith(str(tmp_path)) and files.child_names(spark, inner.folder)
+        assert not files.exists(spark, inner.folder)
+        assert files.exists(spark, outer.folder)
+
+
+def test_an_analysis_releases_its_stages_and_leaves_the_session_as_it_was(spark, tmp_path, scratch):
+    plain, source = spark.newSession(), small_class.write(tmp_path)
+    before = {key: plain.conf.get(key, None) for key in session.SQL_DEFAULTS}, plain.sparkContext.getCheckpointDir()
+    with Analysis.load(plain, source) as own, Analysis.load(spark, source, scratch=scratch):
+        assert own.sittings.count() == 5 and files.child_names(spark, own.scratch.folder)
+    assert not files.exists(spark, own.scratch.folder) and files.exists(spark, scratch.folder)
+    assert before == ({key: plain.conf.get(key, None) for key in before[0]}, plain.sparkContext.getCheckpointDir())
+
+
+def test_names_with_commas_are_listed_whole(spark, tmp_path):
+    names = ["a,b", "{c}", "d e"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(files.child_names(spark, str(tmp_path))) == sorted(names)
 
 
 def test_a_folder_made_by_someone_else_is_never_removed(spark, tmp_path):
@@ -72,38 +90,55 @@ START = [(f"{exam:02}", n) for exam in range(6) for n in range(2)]
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> BucketedTable:
+def table(spark, tmp_path) -> IncrementalTable:
     rows = frame(spark, COLUMNS, START)
-    table = BucketedTable.open_or_create(spark, f"{tmp_path}/t", rows.schema, ["examid", "n"], ["examid"], 4)
+    table = IncrementalTable.open_or_create(spark, f"{tmp_path}/t", rows.schema, ["examid", "n"], ["examid"])
     table.append(rows)
     return table
 
 
-def exams(spark, *ids: str):
+def exams(spark, *ids: str | None):
     return frame(spark, "examid string", [(exam,) for exam in ids])
 
 
-def test_replacing_a_group_rewrites_only_its_bucket(spark, table):
-    before = set(Path(table.location).glob("bucket=*/*.parquet"))
-    table.replace(frame(spark, COLUMNS, [("01", 9)]), exams(spark, "01"))
+def test_replacing_a_group_writes_only_its_rows_and_its_name(spark, table):
+    before = set(Path(table.location).rglob("*.parquet"))
+    with recorded_writes() as writes:
+        table.replace(frame(spark, COLUMNS, [("01", 9)]), exams(spark, "01"))
     assert tuples(table.read()) == sorted([row for row in START if row[0] != "01"] + [("01", 9)])
-    assert len({path.parent for path in before if not path.exists()}) == 1
-    assert spark.read.parquet(table.location).count() == len(START) - 1
+    assert [write.rows for write in writes] == [1, 1] and all(path.exists() for path in before)
+    assert spark.read.parquet(table.compact()).count() == len(START) - 1
 
 
 def test_groups_without_new_rows_are_cleared(spark, table):
-    table.replace(frame(spark, COLUMNS, [("00", 9)]), exams(spark, *{exam for exam, _ in START}))
+    table.append(frame(spark, COLUMNS, [(None, 1)]))
+    assert tuples(table.read_groups(exams(spark, None))) == [(None, 1)]
+    table.replace(frame(spark, COLUMNS, [("00", 9)]), exams(spark, None, *{exam for exam, _ in START}))
     assert tuples(table.read()) == [("00", 9)]
 
 
-def test_small_files_are_merged_once_there_are_many(spark, table, monkeypatch):
-    monkeypatch.setattr(bucketed, "MAX_FILES_PER_BUCKET", 2)
-    n_files = len(table.read().inputFiles())
+def test_reading_a_few_groups_pushes_them_down_to_the_files(spark, table):
+    assert "EqualTo(examid,01)" in plan_of(table.read_groups(exams(spark, "01")))
+
+
+def test_small_parts_are_merged_and_cleared_groups_stay_cleared(spark, table, monkeypatch):
+    monkeypatch.setattr(incremental, "FAN_IN", 3)
+    large = [("large", n) for n in range(100)]
+    table.append(frame(spark, COLUMNS, large))
+    oldest = Path(table.compact())
+    table.replace(frame(spark, COLUMNS, []), exams(spark, "01", "02"))
     for n in (5, 6):
         table.append(frame(spark, COLUMNS, [("01", n)]))
-    table.revise(frame(spark, COLUMNS, [("01", 0)]), lambda stored: stored)
-    assert len(table.read().inputFiles()) == n_files
-    assert tuples(table.read()) == sorted([*START, ("01", 5), ("01", 6)])
+    assert len(list(Path(table.location).glob("part-*"))) == 2 and oldest.exists()
+    kept = [row for row in START if row[0] not in ("01", "02")]
+    assert tuples(table.read()) == sorted([*kept, *large, ("01", 5), ("01", 6)])
+
+
+def test_merged_parts_of_an_earlier_run_are_reported_and_not_removed(table, monkeypatch):
+    monkeypatch.setattr(files, "_own_folders", set())
+    table.compact()
+    assert [Path(folder).exists() for folder in table.obsolete_folders()] == [True]
+    assert tuples(table.read()) == START
 
 
 def test_append_new_skips_stored_keys(spark, table):
@@ -113,36 +148,36 @@ def test_append_new_skips_stored_keys(spark, table):
 
 def test_task_output_left_by_a_killed_append_is_not_published_by_the_next(spark, table):
     rows = frame(spark, COLUMNS, [("99", 1)])
-    rows.write.parquet(f"{table.location}/_temporary/0/task_202501010000_0001_m_000000/bucket=0")
+    rows.write.parquet(f"{table.location}/part-00000002/rows/_temporary/0/task_202501010000_0001_m_000000")
     table.append_new(rows, exams(spark, "99"))
     assert tuples(table.read()) == [*START, ("99", 1)]
 
 
-def test_a_change_stopped_while_buckets_were_being_swapped_loses_nothing(spark, table, monkeypatch):
-    def lose_the_buckets_and_stop(self):
-        for bucket in self._pending_buckets():
-            frame(spark, COLUMNS, []).write.mode("overwrite").parquet(f"{self.location}/bucket={bucket}")
-        if self._pending_buckets():
-            raise InterruptedError
+def test_a_change_stopped_while_it_was_being_committed_loses_nothing(spark, table, monkeypatch):
+    def write_half_and_stop(session, location, content):
+        Path(location.removeprefix("file:")).write_bytes(content[:9])
+        raise InterruptedError
 
+    change = frame(spark, COLUMNS, [("01", 9)]), exams(spark, "01", "02", "03")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BucketedTable, "_apply_pending", lose_the_buckets_and_stop)
-        table.replace(frame(spark, COLUMNS, [("01", 9)]), exams(spark, "01", "02", "03"))
-    kept = [row for row in START if row[0] not in ("01", "02", "03")]
-    reopened = BucketedTable.open(spark, table.location)
-    assert tuples(reopened.read()) == sorted([*kept, ("01", 9)])
+        patch.setattr(files, "write_bytes", write_half_and_stop)
+        table.replace(*change)
+    reopened = IncrementalTable.open(spark, table.location)
+    assert tuples(reopened.read()) == START
+    reopened.replace(*change)
     reopened.append(frame(spark, COLUMNS, [("02", 7)]))
-    assert tuples(spark.read.parquet(table.location), "examid", "n") == sorted([*kept, ("01", 9), ("02", 7)])
+    kept = [row for row in START if row[0] not in ("01", "02", "03")]
+    assert tuples(reopened.read()) == sorted([*kept, ("01", 9), ("02", 7)])
 
 
-def test_a_change_that_fails_while_staging_leaves_the_table_as_it_was(spark, table):
+def test_a_change_that_fails_while_writing_leaves_the_table_as_it_was(spark, table):
     failing = spark.range(1).selectExpr("'01' AS examid", "int(raise_error('stop')) AS n")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing, exams(spark, "01"))
-    assert tuples(BucketedTable.open(spark, table.location).read()) == START
+    assert tuples(IncrementalTable.open(spark, table.location).read()) == START
 
 
 def test_a_table_is_not_created_over_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
-        BucketedTable.open_or_create(spark, str(tmp_path), exams(spark).schema, ["examid"], ["examid"])
+        IncrementalTable.open_or_create(spark, str(tmp_path), exams(spark).schema, ["examid"], ["examid"])

@@ -131,13 +131,13 @@ def _pools(batches: tasks.Batches, definition: str, pool_tokens: int) -> Iterato
     encode = _text_encoder(definition)
     pool, n_tokens = [], 0
     for batch in batches:
-        for part in tasks.text_slices(batch["text"], words.MEMO_SLICE_BYTES):
+        for part in tasks.text_slices(batch["text"]):
             ids = encode(batch["text"][part])
             pool.append(pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids}))
             n_tokens += len(ids.values) + len(ids)
             if n_tokens >= pool_tokens:
-                yield pa.concat_batches(pool)
-                pool, n_tokens = [], 0
+                full, pool, n_tokens = pa.concat_batches(pool), [], 0
+                yield full
     if pool:
         yield pa.concat_batches(pool)
 
@@ -159,7 +159,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, packing: Packing = P
         first_sequence = TaskContext.get().partitionId() << 32
         for pool in _pools(batches, definition.value, packing.pool_tokens):
             ids, bounds = ragged.from_lists(pool["ids"])
-            ids = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE)
+            ids = np.insert(ids, bounds[1:], end_id).view(_ID_TYPE)
             doc_tokens = np.diff(bounds).astype(np.int64) + 1
             pieces = balance(doc_tokens, packing)
             document, start, length, sequence, offset = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))].T

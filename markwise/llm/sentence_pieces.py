@@ -227,9 +227,7 @@ def _shared_model(docs: DataFrame, model_file: str) -> Broadcast:
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """Add `ids`, without begin or end ids. A null or empty text has none."""
     content = _shared_model(docs, model_file)
-    ids = tasks.over_texts(
-        docs.sparkSession, lambda texts: _model(content.value).encode(texts), "array<int>", words.MEMO_SLICE_BYTES
-    )
+    ids = tasks.over_texts(docs.sparkSession, lambda texts: _model(content.value).encode(texts), "array<int>")
     return docs.withColumn("ids", ids)
 
 
@@ -250,5 +248,5 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
         ids = model.encode(texts)
         return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
 
-    both = tasks.over_texts(docs.sparkSession, there_and_back, "ids array<int>, decoded string", words.MEMO_SLICE_BYTES)
+    both = tasks.over_texts(docs.sparkSession, there_and_back, "ids array<int>, decoded string")
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

@@ -11,9 +11,8 @@ import xxhash
 
 from markwise.llm import ragged
 
-MEMO_BYTES = 48 << 20
-# Each batch pays for indexing the memo's words anew, so a memo is best fed with large slices.
-MEMO_SLICE_BYTES = 8 << 20
+MEMO_BYTES = 32 << 20
+_MEMO_SLOTS = 1 << 22
 
 
 def split(texts: pa.Array) -> pa.ListArray:
@@ -66,29 +65,37 @@ class Words:
 
 
 class WordMemo:
-    """Turns texts into token ids word by word, and remembers recent words within `MEMO_BYTES`."""
+    """Turns texts into token ids word by word, and remembers recent words within `MEMO_BYTES`.
+
+    A word is looked for in one slot only. If another word has taken that, it is simply encoded again.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._idle = np.zeros(0, np.int32)
+        # Entry 0 is the empty word, to which all free slots point.
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._idle, self._entries = np.zeros(1, np.int32), np.zeros(_MEMO_SLOTS, np.int32)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of texts that are given as lists of words."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, texts.flatten()]).dictionary_encode()
-        codes = coded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        ids, word_bounds = ragged.from_lists(self._ids.take(codes))
-        self._age(codes.to_numpy())
+        coded = texts.flatten().dictionary_encode()
+        slots = (hash_strings(coded.dictionary) % _MEMO_SLOTS).astype(np.int64)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), coded.dictionary).to_numpy(zero_copy_only=False)
+        new_words = coded.dictionary.filter(is_new)
+        self._entries[slots[is_new]] = entries[is_new] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        self._idle = np.pad(self._idle + 1, (0, len(new_words)))
+        self._idle[entries] = 0
+
+        ids, word_bounds = ragged.from_lists(self._ids.take(entries).take(coded.indices))
+        while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget_idle_words()
         return ragged.to_lists(ids, word_bounds[texts.offsets.to_numpy()])
 
-    def _age(self, used: np.ndarray) -> None:
-        self._idle = np.pad(self._idle + 1, (0, len(self._words) - len(self._idle)))
-        self._idle[used] = 0
-        while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            recent = self._idle < np.quantile(self._idle, 0.8)
-            self._words, self._ids = self._words.filter(recent), self._ids.filter(recent)
-            self._idle = self._idle[recent]
+    def _forget_idle_words(self) -> None:
+        stays = self._idle < np.quantile(self._idle[1:], 0.8)
+        stays[0] = True
+        self._words, self._ids, self._idle = self._words.filter(stays), self._ids.filter(stays), self._idle[stays]
+        self._entries = np.where(stays, np.cumsum(stays, dtype=np.int32) - 1, 0)[self._entries]

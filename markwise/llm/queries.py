@@ -47,7 +47,7 @@ def _is_held_out() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic. The labels of a third of the ids are `held_out` of the training."""
+    """How toxic each document is, from 0 to 1. The labels of a third of the ids are `held_out` of the training."""
     docs = read(spark, folder, "documents")
     scored = toxicity.fit(docs, read(spark, folder, "labels").where(~_is_held_out())).score(docs)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")

@@ -98,7 +98,8 @@ def kneser_ney(bigrams: np.ndarray, continuations: np.ndarray, n_words: np.ndarr
     A symbol stands for `n_words` different words, and the discount is due for each word or pair of words.
     The different pairs that end in a symbol are taken to be spread over its bigrams like their counts.
     """
-    shared = _discounted(continuations.sum(axis=0), discount * n_words.max(axis=0), 1 / continuations.shape[1])
+    n_shared_words = np.maximum(n_words.max(axis=0), 1)
+    shared = _discounted(continuations.sum(axis=0), discount * n_shared_words, n_shared_words / n_shared_words.sum())
     by_class = _discounted(continuations, discount * n_words, shared)
     n_pairs = bigrams * (continuations / np.maximum(bigrams.sum(axis=1), 1))[:, None, :]
     return _discounted(bigrams, discount * np.clip(n_pairs, 1, bigrams), by_class[:, None, :])
@@ -129,7 +130,7 @@ class ToxicityModel:
         return toxic - ordinary
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `log_ratio` and `score`, the chance that the text is toxic. An empty text counts as unremarkable."""
+        """Add `log_ratio` and `score`, from 0 for ordinary to 1 for toxic. An empty text counts as unremarkable."""
         model = docs.sparkSession.sparkContext.broadcast(self)
         log_ratio = tasks.over_texts(docs.sparkSession, lambda texts: pa.array(model.value.log_ratios(texts)), "double")
         score = 1 / (1 + F.exp(-(self.slope * F.col("log_ratio") + self.intercept)))
@@ -145,7 +146,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Distinct `text` and `toxic`. At most twice `most` labels are broadcast, so the corpus is not shuffled."""
     sample = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(most) for kind in (0, 1)]
     texts = docs.select("doc_id", tasks.whole_text().alias("text"))
-    return texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id").select("text", "toxic").distinct()
+    labelled = texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id")
+    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).select("text", "toxic").distinct()
 
 
 def _word_contexts(batches: tasks.Batches) -> Iterator[list]:
@@ -237,21 +239,26 @@ def _platt_curve(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         curve = best
 
 
-def _calibration(ratios: np.ndarray, toxic: np.ndarray) -> list[float]:
-    """The slope and intercept. Wrong labels would flatten the curve, so a second fit leaves out the implausible."""
+def _calibration(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """The slope and intercept at even prior odds, so that they do not depend on how the classes were sampled.
+
+    Wrong labels would flatten the curve, so a second fit leaves out those that the first finds implausible.
+    """
     if not 0 < toxic.sum() < len(toxic):
-        return [0.0, 0.0]
+        return 0.0, 0.0
     inputs = np.column_stack([ratios, np.ones(len(ratios))])
     first_fit = _platt_curve(inputs, toxic)
     plausible = np.abs(_logistic(inputs @ first_fit) - toxic) < 1 - _IMPLAUSIBLE
-    return _platt_curve(inputs[plausible], toxic[plausible]).tolist()
+    slope, intercept = _platt_curve(inputs[plausible], toxic[plausible]).tolist()
+    return slope, intercept - math.log(toxic.sum() / (1 - toxic).sum())
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents for which `labels` has a `toxic` of 0 or 1.
 
-    Labels with a null id or value are ignored, a document is toxic if any of its labels says so, and equal
-    texts count once. Without examples of both classes there is nothing to learn, and every text scores 0.5.
+    Labels with a null id or value are ignored, and a document is toxic if any of its labels says so. Of rows
+    with the same id the greatest text is the example, and equal texts count once. Without examples of both
+    classes there is nothing to learn, and every text scores 0.5.
     """
     labels = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:

@@ -98,10 +98,10 @@ class Quantiser:
     first: np.ndarray
     second: np.ndarray
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
+    def cells(self, vectors: pa.ListArray) -> pa.Array:
         """The cell of each vector."""
-        front, back = np.hsplit(vectors, [self.first.shape[1]])
-        return _nearest(front, self.first) * len(self.second) + _nearest(back, self.second)
+        front, back = np.hsplit(_matrix(vectors), [self.first.shape[1]])
+        return pa.array(_nearest(front, self.first) * len(self.second) + _nearest(back, self.second), pa.int32())
 
     def walk(self, vector: np.ndarray) -> Iterator[int]:
         """All cells, the nearest first."""
@@ -262,7 +262,7 @@ def build(vectors: DataFrame, indexing: Indexing = Indexing()) -> MultiIndex:
     n_centroids = min(math.ceil(math.sqrt(n_vectors / indexing.cell_size)), indexing.max_centroids)
     quantiser = Quantiser(*(_k_means(half, n_centroids, indexing.lloyd_rounds) for half in halves))
 
-    cell = tasks.over_lists(spark, F.col("embedding"), lambda some: pa.array(quantiser.cells(_matrix(some)), "int32"), "int")
+    cell = tasks.over_lists(spark, F.col("embedding"), quantiser.cells, "int")
     entries = scratch.keep(usable.withColumn("cell", cell), "entries")
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(quantiser.first) * len(quantiser.second), np.int64)

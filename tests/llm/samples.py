@@ -70,7 +70,3 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
-
-
-def executed_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from markwise.llm import fingerprints
 from markwise.llm.fingerprints import delete, fingerprint, insert, likeness
-from tests.llm.samples import ODD_ROWS, documents, executed_plan, prose, stored, with_clashes
-from tests.support import frame
+from tests.llm.samples import ODD_ROWS, documents, prose, stored, with_clashes
+from tests.support import frame, plan_of
 
 ZEROS = "0" * 512
 
@@ -27,7 +27,8 @@ def test_fingerprints_are_equal_exactly_when_the_multisets_of_paragraphs_are(spa
 
 
 def test_insertion_and_deletion_need_only_the_changed_paragraphs(spark):
-    rows = frame(spark, "old string, change string", [(prose(1, 400), prose(2, 90)), ("a", "a"), (None, "a"), ("a", None)])
+    edits = [(prose(1, 400), prose(2, 90)), ("a", "a"), (None, "a"), ("a", None)]
+    rows = frame(spark, "old string, change string", edits)
     new = F.concat_ws("\n", "change", "old")
     checks = rows.select(
         insert(fingerprint("old"), "change") == fingerprint(new),
@@ -41,7 +42,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     def lines(start):
         return "\n".join(f"paragraph {number}" for number in range(start, start + 100))
 
-    rows = frame(spark, "shift int, a string, b string", [(shift, lines(0), lines(shift)) for shift in range(0, 101, 10)])
+    pairs = [(shift, lines(0), lines(shift)) for shift in range(0, 101, 10)]
+    rows = frame(spark, "shift int, a string, b string", pairs)
     for shift, found in rows.select("shift", likeness(fingerprint("a"), fingerprint("b"))).collect():
         assert 0 <= found <= 1 and (found == 1) == (shift == 0)
         assert abs(found - (100 - shift) / (100 + shift)) < 0.2
@@ -52,7 +54,7 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
 def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
     whole = documents(spark, [(0, "\n".join(text or "" for _, text in ODD_ROWS))])
     parts = fingerprints.with_fingerprints(documents(spark, ODD_ROWS))
-    assert fingerprints.combined(parts).first().fingerprint == fingerprints.with_fingerprints(whole).first().fingerprint
+    assert fingerprints.combined(parts).first()[0] == whole.select(fingerprint("text")).first()[0]
     assert fingerprints.combined(parts.limit(0)).first().fingerprint == ZEROS
 
 
@@ -60,5 +62,5 @@ def test_other_columns_and_empty_tables_pass_without_python_or_a_shuffle(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "fingerprint", "near_edited", "lane", "edited")
     result = fingerprints.with_revision(fingerprints.with_fingerprints(docs), "edited")
     assert {(row.lane, len(row.fingerprint), row.near_edited < 1) for row in result.collect()} == {("mine", 512, True)}
-    assert not re.search("Python|Arrow|Exchange", executed_plan(result))
+    assert not re.search("Python|Arrow|Exchange", plan_of(result))
     assert fingerprints.with_fingerprints(documents(spark, [])).count() == 0

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from markwise.llm import packing, queries, words
 from markwise.llm.packing import Packing
-from tests.llm.samples import ODD_ROWS, documents, executed_plan, prose, stored, with_clashes
-from tests.support import data_folder, tuples
+from tests.llm.samples import ODD_ROWS, documents, prose, stored, with_clashes
+from tests.support import data_folder, plan_of, tuples
 
 TOKENIZER = queries.tokenizer_file(queries.WORD_TOKENIZER)
 
@@ -46,7 +46,8 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths, min_cut):
 
 def test_the_corpus_is_packed_whole_with_little_padding(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    ids = {row["doc_id"]: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for row in stored("documents")}
+    texts = {row["doc_id"]: row["text"] for row in stored("documents")}
+    ids = {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for key, text in texts.items()}
     result = queries.packed_pieces(spark, data_folder("sf0.01"))
     rows = result.collect()
     assert _assert_gapless([row[:3] for row in rows], 10**6) == {key: len(own) for key, own in ids.items()}
@@ -55,7 +56,7 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark):
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4"))
     filled = _assert_gapless([(row.sequence_id, row.offset, row.length) for row in rows], 2048)
     assert sum(filled.values()) > 0.99 * 2048 * len(filled)
-    assert "Exchange" not in executed_plan(result)
+    assert "Exchange" not in plan_of(result)
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -76,8 +77,8 @@ def test_odd_rows_keep_every_token(spark, name):
 
 def test_the_order_within_a_partition_does_not_matter(spark):
     rows = [(key, prose(key, 20)) for key in range(50)]
-    forwards, backwards = (packing.pack(documents(spark, some).coalesce(1), TOKENIZER, 1) for some in (rows, rows[::-1]))
-    assert tuples(forwards) == tuples(backwards)
+    forwards, backwards = (documents(spark, some).coalesce(1) for some in (rows, rows[::-1]))
+    assert tuples(packing.pack(forwards, TOKENIZER, 1)) == tuples(packing.pack(backwards, TOKENIZER, 1))
 
 
 def test_sequences_are_padded_to_the_capacity(spark):

@@ -10,7 +10,7 @@ from tests.support import data_folder, tuples
 
 def _junk(seed):
     """A text that is corrupted on purpose, in one of four ways."""
-    spoil = [lambda word: f"{word.upper()}!!", lambda word: f"#{word}#", lambda word: f"{word} " * 9, lambda word: len(word)]
+    spoil = [lambda word: f"{word.upper()}!!", lambda word: f"#{word}#", lambda word: f"{word} " * 9, len]
     return " ".join(str(spoil[seed % 4](word)) for word in word_list(seed, 80))
 
 
@@ -47,7 +47,8 @@ def test_accuracy_on_labels_that_were_never_read(spark):
 
 def test_new_texts_are_judged_whole(spark, model):
     late = prose(1, 200) + " " + " ".join(_junk(4 * seed) for seed in range(200))
-    rows = [(key, _junk(key)) for key in range(1_000, 1_004)] + [(1, late), (2, prose(1_000, 500)), (3, prose(1_001, 6))]
+    rows = [(key, _junk(key)) for key in range(1_000, 1_004)]
+    rows += [(1, late), (2, prose(1_000, 500)), (3, prose(1_001, 6))]
     assert tuples(model.drop_poor(documents(spark, rows)), "doc_id") == [(2,), (3,)]
     assert set(model.accuracies) == set(LABELLERS)
 

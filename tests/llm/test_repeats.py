@@ -50,7 +50,7 @@ def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path_factory, strings,
     matrix = np.array([list(string.rjust(9, b"\xff")) for string in strings], np.uint8)
     with patch.object(bwt, "CHUNK_ROWS", chunk_rows):
         built = bwt.transform(matrix, str(folder))
-    suffixes = sorted((text[start:], number, start) for number, text in enumerate(strings) for start in range(len(text) + 1))
+    suffixes = sorted((text[start:], n, start) for n, text in enumerate(strings) for start in range(len(text) + 1))
     assert built.symbols.tolist() == [strings[number][start - 1] if start else bwt.END for _, number, start in suffixes]
     shared = [len(os.path.commonprefix([above[0], row[0]])) for above, row in zip(suffixes, suffixes[1:])]
     assert built.common.tolist() == [0, *shared]
@@ -105,6 +105,7 @@ def test_tables_without_repeats(spark, rows):
 def test_removal_leaves_whole_characters_and_drops_only_emptied_documents(spark):
     passage = prose(1, 20)
     # The bytes of é and © end alike, and those of é and è begin alike.
-    rows = [(1, f"é{passage}é"), (2, f"a©{passage}èb"), (3, f" {passage}\n"), (4, None), (5, " "), (6, prose(2, 20))]
+    rows = [(1, f"é{passage}é"), (2, f"a©{passage}èb"), (3, f" {passage}\n")]
+    rows += [(4, None), (5, " "), (6, prose(2, 20))]
     cleaned = repeats.remove_repeats(documents(spark, rows))
     assert tuples(cleaned) == [rows[0], (2, "ab"), *rows[3:]]

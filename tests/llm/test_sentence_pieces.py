@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from markwise.llm import queries, sentence_pieces
-from tests.llm.samples import ODD_ROWS, documents, executed_plan, prose, stored, with_clashes
-from tests.support import data_folder, frame, tuples
+from tests.llm.samples import ODD_ROWS, documents, prose, stored, with_clashes
+from tests.support import data_folder, frame, plan_of, tuples
 
 MODEL_FILE = queries.tokenizer_file(queries.PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL_FILE)
@@ -45,7 +45,7 @@ def test_digests_of_the_corpus(spark):
         return len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
 
     result = queries.piece_round_trip(spark, data_folder("sf0.01"))
-    assert executed_plan(result).count("in_slices(") == 1
+    assert plan_of(result).count("in_slices(") == 1
     assert tuples(result) == sorted((row["doc_id"], *digests(row["text"])) for row in stored("documents"))
 
 

@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 from markwise.llm import queries, sharding
-from tests.llm.samples import ODD_ROWS, documents, executed_plan, stored, with_clashes
-from tests.support import configured, data_folder
+from tests.llm.samples import ODD_ROWS, documents, stored, with_clashes
+from tests.support import configured, data_folder, plan_of
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -23,11 +23,11 @@ def _places(sizes, shards):
 def test_shards_are_those_of_one_running_sum(spark):
     docs = sorted((row["doc_id"], row["text"].encode()) for row in stored("documents"))
     places = _places([len(text) + 8 for _, text in docs], 24)
-    expected = [(key, len(text) + 8, zlib.crc32(text), "bytes", *place, None) for (key, text), place in zip(docs, places)]
+    expected = [(key, len(text) + 8, zlib.crc32(text), "bytes", *next(places), None) for key, text in docs]
     with configured(spark, MANY_PARTS):
         result = queries.balanced_shards(spark, data_folder("sf0.01"))
         assert sorted(map(tuple, result.collect())) == expected
-    assert not re.search("Python|Arrow", executed_plan(result))
+    assert not re.search("Python|Arrow", plan_of(result))
 
 
 def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark):

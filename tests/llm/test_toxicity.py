@@ -22,7 +22,8 @@ def _rude(seed, ending="o"):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(key, _rude(key) if key % 5 == 0 else prose(key, 150)) for key in range(100, 300)]
-    labels = [(key, int(key % 5 == 0)) for key, _ in rows] + [(100, 0), (101, 0), (102, None), (None, 1), (3, 0), (999, 1)]
+    labels = [(key, int(key % 5 == 0)) for key, _ in rows]
+    labels += [(100, 0), (101, 0), (102, None), (None, 1), (3, 0), (999, 1)]
     return toxicity.fit(with_clashes(documents(spark, rows + ODD_ROWS), "toxic"), frame(spark, LABELS, labels))
 
 
@@ -44,7 +45,8 @@ def test_held_out_accuracy(spark, scale, least_recall):
     rows = queries.toxicity_scores(spark, data_folder(scale)).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]).T
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in tested]).T
     assert guess[truth == 1].mean() >= least_recall and guess[truth == 0].mean() <= 0.01
 
 
@@ -58,7 +60,8 @@ def test_held_out_labels_and_other_columns_have_no_influence(spark, tmp_path):
 
 def test_unseen_forms_case_and_the_end_of_a_long_text_count(spark, model):
     late = prose(1, 3_000) + " " + " ".join(_rude(seed) for seed in range(100))
-    rows = [(1, _rude(1)), (2, _rude(2, "oing")), (3, _rude(3).upper().replace(" ", "!")), (4, late), (5, prose(5, 150))]
+    shouted = _rude(3).upper().replace(" ", "!")
+    rows = [(1, _rude(1)), (2, _rude(2, "oing")), (3, shouted), (4, late), (5, prose(5, 150))]
     assert tuples(model.drop_toxic(documents(spark, rows)), "doc_id") == [(5,)]
     once, often = model.log_ratios(pa.array([f"{_rude(1)} " * 100, f"{_rude(1)} " * 1_000]))
     assert once == pytest.approx(often, rel=0.01)

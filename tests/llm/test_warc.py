@@ -10,7 +10,12 @@ from tests.llm.samples import database, prose, with_clashes
 from tests.support import assert_same_rows, data_folder, frame, moment, tuples
 
 PAGES = "page_id long, url string, html string"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:1>", "WARC-Date": "2025-01-01", "WARC-Target-URI": "x:y"}
+HEADERS = {
+    "WARC-Type": "resource",
+    "WARC-Record-ID": "<urn:test:1>",
+    "WARC-Date": "2025-01-01",
+    "WARC-Target-URI": "urn:test:page",
+}
 
 
 def _records(archive: bytes) -> list[warc_format.Record]:
@@ -76,6 +81,7 @@ def test_archive_of_another_writer(pack_dictionary):
 
 # The records below are damaged on purpose.
 GOOD = warc_format.record_bytes(HEADERS, b"hello")
+WRONG_DIGEST = {"WARC-Payload-Digest": "md5:" + "0" * 32}
 FRAME = zstandard.ZstdCompressor(write_checksum=True).compress(GOOD)
 
 
@@ -88,7 +94,7 @@ FRAME = zstandard.ZstdCompressor(write_checksum=True).compress(GOOD)
         (zstandard.compress(GOOD.replace(b"Length: 5", b"Length: 4")), "content-length"),
         (zstandard.compress(GOOD.replace(b"Length: 5", b"Length: -5")), "content-length"),
         (zstandard.compress(GOOD + GOOD), "content-length"),
-        (zstandard.compress(warc_format.record_bytes(HEADERS | {"WARC-Payload-Digest": "md5:" + "0" * 32}, b"")), "digest"),
+        (zstandard.compress(warc_format.record_bytes(HEADERS | WRONG_DIGEST, b"")), "digest"),
         (FRAME[:-1] + bytes([FRAME[-1] ^ 1]), "checksum"),
     ],
 )

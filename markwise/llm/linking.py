@@ -98,7 +98,8 @@ def spanning_links(members: DataFrame, test: LinkTest, scratch: Scratch) -> Data
         F.max(F.struct("centrality", "node"))["node"].alias("hub"),
     )
     large, found = scratch.keep_and_measure(groups.where(F.col("total") > _LARGE_GROUP), groups=F.count("*"))
-    members = skew.lookup(members, large, ["group"], "left", spread_by=["node"], hot=skew.HotKeys(large, ["group"], "size"))
+    hot = skew.HotKeys(large, ["group"], "size")
+    members = skew.lookup(members, large, ["group"], "left", spread_by=["node"], hot=hot)
 
     n_parts = F.coalesce(F.least(F.ceil(F.col("total") / _HUB_PART), "size"), F.lit(1))
     is_probe = F.coalesce(F.col("node") == F.col("hub"), F.lit(True))

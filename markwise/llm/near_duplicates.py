@@ -8,12 +8,13 @@
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markwise.functions import skew
@@ -22,6 +23,9 @@ from markwise.llm.hyperminhash import BUCKETS
 from markwise.sources.scratch import Scratch
 
 
+DOCUMENTS_PER_FILE = 100_000
+
+
 @dataclass(frozen=True)
 class Nearness:
     """When two documents are linked.
@@ -72,6 +76,18 @@ class Nearness:
         return is_linked
 
 
+class _SizedScratch(Scratch):
+    """Writes as many files as the corpus calls for. Most tables here are far too small for one per task."""
+
+    def __init__(self, spark: SparkSession, n_documents: int):
+        super().__init__(spark)
+        self._n_files = max(math.ceil(n_documents / DOCUMENTS_PER_FILE), spark.sparkContext.defaultParallelism)
+
+    def keep(self, frame: DataFrame, label: str = "table") -> DataFrame:
+        is_too_fine = int(self.spark.conf.get("spark.sql.shuffle.partitions")) > 2 * self._n_files
+        return super().keep(frame.repartition(self._n_files) if is_too_fine else frame, label)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(tasks.whole_text(), 256))
 
@@ -84,7 +100,7 @@ def _row_key(digest: Column | str) -> Column:
 def _in_shared_buckets(nodes: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """The nodes that share a bucket, with their `buckets` and, as `centrality`, the total size of these."""
     width = hyperminhash.band_width(nearness.similarity, nearness.miss_chance)
-    bands = nodes.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // width - 1))).alias("band"))
+    bands = nodes.selectExpr("node", "registers", f"explode(sequence(0, {BUCKETS // width - 1})) AS band")
     banded = bands.selectExpr("node", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
     # Near copies share most of their buckets; of those with the same members, one is enough.
@@ -98,8 +114,8 @@ def _in_shared_buckets(nodes: DataFrame, nearness: Nearness, scratch: Scratch) -
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """The `node` and `root` of every text that is linked to a different text."""
     candidates = _in_shared_buckets(nodes, nearness, scratch)
-    in_buckets = candidates.select(
-        F.explode("buckets").alias("group"), "node", "centrality", F.lit(BUCKETS).alias("bytes"), "n_shingles", "registers"
+    in_buckets = candidates.selectExpr(
+        "explode(buckets) AS group", "node", "centrality", "length(registers) AS bytes", "n_shingles", "registers"
     )
     families = linking.components(linking.spanning_links(in_buckets, nearness.estimated, scratch), scratch)
     wanted = candidates.join(families, "node").select(
@@ -113,10 +129,12 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, nearness: Nearness, scratch
 
 def _grouped(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """The stored result of `find_near_duplicates`, with the `digest` of each text."""
-    with Scratch(docs.sparkSession) as scratch:
-        sketch = tasks.over_texts(docs.sparkSession, nearness.sketch, "n_shingles long, registers binary")
-        sketched = docs.select("doc_id", _digest().alias("digest"), sketch.alias("sketch"))
-        rows = scratch.keep(sketched.select("doc_id", "digest", "sketch.*"), "sketches")
+    spark = docs.sparkSession
+    sketch = tasks.over_texts(spark, nearness.sketch, "n_shingles long, registers binary").alias("sketch")
+    sketched = docs.select("doc_id", _digest().alias("digest"), sketch).select("doc_id", "digest", "sketch.*")
+    with ExitStack() as folders:
+        rows, seen = folders.enter_context(Scratch(spark)).keep_and_measure(sketched, n_documents=F.count("*"))
+        scratch = folders.enter_context(_SizedScratch(spark, seen["n_documents"]))
         texts = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
         texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         nodes = scratch.keep(texts.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -125,18 +143,19 @@ def _grouped(docs: DataFrame, nearness: Nearness) -> DataFrame:
         related = related.where("root IS NOT NULL OR copies > 1")
         related = scratch.keep(related.selectExpr("digest", "doc_id", "copies", "nvl(root, node) AS root"), "related")
         names = related.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        named = skew.lookup(related, names, ["root"], spread_by=["digest"]).select("digest", "component_id")
+        # With both sides shuffled anew, Spark splits the join where one component is very large.
+        named = related.join(names.hint("rebalance"), "root").select("digest", "component_id")
         hot = skew.HotKeys(related, ["digest"], "copies")
         with_words = skew.lookup(rows.where("n_shingles > 0"), named, ["digest"], "left", spread_by=["doc_id"], hot=hot)
         every_row = with_words.unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True)
         component = F.coalesce("component_id", "doc_id")
         kept = F.col("doc_id").eqNullSafe(component)
         result = every_row.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "digest")
-        return Scratch(docs.sparkSession).keep(result, "near_duplicates")
+        return _SizedScratch(spark, seen["n_documents"]).keep(result, "near_duplicates")
 
 
 def find_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id`, the least id that links reach, and `kept`, if it is its own.
+    """Each row's `doc_id`, `n_shingles`, `component_id`, the least id that links reach, and `kept` for that one.
 
     A null text, or one without words, is linked with nothing. Rows are linked by their texts alone, so
     repeated rows get the same result. A row without an id takes the least id of its group; in a group

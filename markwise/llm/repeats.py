@@ -7,7 +7,7 @@ are the repeats.
 
 The documents are stored once, in compressed blocks in the shared folder, and never shuffled:
 
-1. Each block sends out its anchors, and hears which of them occur more than once in the corpus.
+1. Each block sends out its anchors, and hears which of them occur in more than one document.
 2. Each block sends its distinct fragments with such anchors, and hears which of their windows are repeats.
 3. Each block cuts these windows out.
 
@@ -37,7 +37,7 @@ FINDINGS = "removed array<struct<start: long, length: long>>, kept_bytes binary"
 
 # What a block and a bucket of anchors, or a collection of fragments, send each other.
 _MESSAGES = "block long, bucket long, content binary"
-_ANCHOR = np.dtype([("tag", "<u4"), ("count", "<u4")])
+_ANCHOR = np.dtype([("tag", "<u4"), ("count", "<u4"), ("in_several_texts", "?")])
 _LONE, _SHARED, _CROWDED = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 _BLOCKS_PER_TASK = 4
@@ -102,8 +102,8 @@ def _deliver(messages: DataFrame, to: str, n_tasks: int, handle: Handler, schema
         for (key,), run in tasks.runs(batches, [to]):
             yield from handle(key, pa.Table.from_batches(run))
 
-    gathered = messages.repartition(n_tasks, to).sortWithinPartitions(to, "bucket", "block")
-    return tasks.map_batches(gathered, handle_all, schema)
+    gathered = messages.repartition(n_tasks, to)
+    return tasks.map_batches(gathered.sortWithinPartitions(to, "bucket", "block"), handle_all, schema)
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,9 @@ class _Steps:
     def _write(self, name: str, rows: pa.RecordBatch) -> None:
         storage, folder = tasks.open_storage(self.folder)
         unfinished, options = f"{folder}/{uuid4().hex}", pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with storage.open_output_stream(unfinished) as sink, pa.ipc.new_stream(sink, rows.schema, options=options) as out:
-            out.write(rows)
+        with storage.open_output_stream(unfinished) as sink:
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write(rows)
         storage.move(unfinished, f"{folder}/{name}")
 
     def _read(self, name: str) -> pa.RecordBatch:
@@ -140,16 +141,20 @@ class _Steps:
                 yield [[block], [int(lengths[part].sum())]]
 
     def send_anchors(self, n_buckets: int, block: int, _: pa.Table) -> Iterator[list]:
-        texts = self._read(f"documents-{block}")["text"].fill_null("")
-        keys, counts = np.unique(self.windows.fragments(*ragged.from_bytes(texts)).keys, return_counts=True)
-        yield _send(block, _bucket_of(keys, n_buckets), np.rec.fromarrays([keys, counts], dtype=_ANCHOR))
+        data, bounds = ragged.from_bytes(self._read(f"documents-{block}")["text"].fill_null(""))
+        found = self.windows.fragments(data, bounds)
+        keys, same, counts = np.unique(found.keys, return_inverse=True, return_counts=True)
+        texts = ragged.owners(np.searchsorted(found.starts, bounds))
+        in_several = _least_by(same, texts, len(keys)) < -_least_by(same, -texts, len(keys))
+        yield _send(block, _bucket_of(keys, n_buckets), np.rec.fromarrays([keys, counts, in_several], dtype=_ANCHOR))
 
     def count_anchors(self, _: int, messages: pa.Table) -> Iterator[list]:
         """Answer with each anchor's state, and add how many fragments at most each block will send for them."""
         anchors, bounds = _receive(messages, _ANCHOR)
         same = np.unique(anchors["tag"], return_inverse=True)[1]
         totals = np.bincount(same, anchors["count"])[same]
-        states = np.select([totals == 1, totals <= self.sizes.crowded_anchor], [_LONE, _SHARED], _CROWDED)
+        is_lone = (totals == anchors["count"]) & ~anchors["in_several_texts"]
+        states = np.select([is_lone, totals <= self.sizes.crowded_anchor], [_LONE, _SHARED], _CROWDED)
         to_send = anchors["count"] * np.array([0, 1, self.windows.per_fragment])[states]
         yield [*_reply(messages, states.astype(np.uint8), bounds), ragged.sums(to_send, bounds)]
 

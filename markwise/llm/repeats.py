@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from markwise.llm import bwt, ragged, tasks
 from markwise.llm.fragments import Fragments, Windows, distinct_rows
+from markwise.sources import files
 from markwise.sources.scratch import Scratch
 
 FINDINGS = "removed array<struct<start: long, length: long>>, kept_bytes binary"
@@ -61,6 +62,10 @@ class Sizes:
     crowded_anchor: int = 50_000
 
 
+def _text_bytes(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return ragged.from_bytes(documents["text"].fill_null(""))
+
+
 def _least_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     least = np.full(n_groups, _LAST_ID)
     np.minimum.at(least, groups, values)
@@ -141,7 +146,7 @@ class _Steps:
                 yield [[block], [int(lengths[part].sum())]]
 
     def send_anchors(self, n_buckets: int, block: int, _: pa.Table) -> Iterator[list]:
-        data, bounds = ragged.from_bytes(self._read(f"documents-{block}")["text"].fill_null(""))
+        data, bounds = _text_bytes(self._read(f"documents-{block}"))
         found = self.windows.fragments(data, bounds)
         keys, same, counts = np.unique(found.keys, return_inverse=True, return_counts=True)
         texts = ragged.owners(np.searchsorted(found.starts, bounds))
@@ -160,7 +165,7 @@ class _Steps:
 
     def send_fragments(self, n_collections: int, block: int, replies: pa.Table) -> Iterator[list]:
         documents = self._read(f"documents-{block}")
-        data, bounds = ragged.from_bytes(documents["text"].fill_null(""))
+        data, bounds = _text_bytes(documents)
         found = self.windows.fragments(data, bounds)
         states = _receive(replies, np.dtype(np.uint8))[0][np.unique(found.keys, return_inverse=True)[1]]
         spread = self.windows.one_by_one(data, found.select(states == _CROWDED))
@@ -210,17 +215,17 @@ class _Steps:
     def cut(self, finish: Callable[..., Sequence], block: int, replies: pa.Table) -> Iterator[Sequence]:
         """Join a block's repeated windows into spans, and let `finish` make the output of them."""
         documents = self._read(f"documents-{block}")
-        data, bounds = ragged.from_bytes(documents["text"].fill_null(""))
+        _, bounds = _text_bytes(documents)
         windows = self._repeated_windows(block, replies)
         opens_span = np.ones(len(windows) + 1, bool)
         opens_span[1:-1] = np.diff(windows) > self.windows.length
         opens_span[np.searchsorted(windows, bounds)] = True
-        yield finish(documents, data, bounds, windows[opens_span[:-1]], windows[opens_span[1:]] + self.windows.length)
+        yield finish(documents, windows[opens_span[:-1]], windows[opens_span[1:]] + self.windows.length)
 
 
 def _search(docs: DataFrame, min_bytes: int, sizes: Sizes, finish: Callable, added: StructType) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
-    steps = _Steps(scratch.folder, Windows(min_bytes), sizes)
+    steps = _Steps(files.qualified(docs.sparkSession, scratch.folder), Windows(min_bytes), sizes)
     docs = docs.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
     plain = docs.toDF(*[name if name in ("doc_id", "text") else f"other{n}" for n, name in enumerate(docs.columns)])
     blocks, stored = scratch.keep_and_measure(
@@ -251,14 +256,16 @@ def _without(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, stops: np
     return ragged.to_bytes(data[stays], bounds - ragged.bounds_of(stops - starts)[np.searchsorted(starts, bounds)])
 
 
-def _with_findings(documents: pa.RecordBatch, data, bounds, starts, stops) -> list:
+def _with_findings(documents: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> list:
+    data, bounds = _text_bytes(documents)
     span_bounds = np.searchsorted(starts, bounds)
     own_starts = starts - bounds[ragged.owners(span_bounds)]
     spans = pa.StructArray.from_arrays([own_starts, stops - starts], ["start", "length"])
     return [*documents.columns, ragged.to_lists(spans, span_bounds), _without(data, bounds, starts, stops)]
 
 
-def _with_shorter_texts(documents: pa.RecordBatch, data, bounds, starts, stops) -> list:
+def _with_shorter_texts(documents: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> list:
+    data, bounds = _text_bytes(documents)
     inside_character = np.append(data >> 6 == 0b10, False)
     for _ in range(3):
         starts, stops = starts - inside_character[starts], stops + inside_character[stops]

@@ -118,7 +118,7 @@ def runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches
 
 
 def open_storage(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path through which a task reaches a location as Spark names it."""
+    """The file system and path through which a task reaches a location that Spark has named in full."""
     scheme, colon, rest = location.partition(":/")
     if not colon:
         return fs.LocalFileSystem(), location

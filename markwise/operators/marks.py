@@ -19,6 +19,8 @@ STATED = ("studentname", "totalscore", "classrank")
 
 CURRENT_COLUMNS = ("examid", *CLASS, "studentid", *STATED, "problemnumber", "studentscore", "uploadedat")
 
+_DRAWS_PER_CROWDED_SITTING = 16
+
 
 def is_usable() -> Column:
     """Whether a score line has its whole key and a mark."""
@@ -50,9 +52,22 @@ def roster(scores: DataFrame) -> DataFrame:
 
 
 def exam_sizes(scores: DataFrame) -> DataFrame:
-    """Per exam with usable marks, its `n_sittings` and the `most_lines` that one of them has."""
-    lines = scores.where(is_usable()).groupBy(*SITTING).agg(F.count("*").alias("n_lines"))
-    return lines.groupBy("examid").agg(F.count("*").alias("n_sittings"), F.max("n_lines").alias("most_lines"))
+    """Every exam with usable marks, with estimates of its `n_sittings` and of the `most_lines` that one has.
+
+    They only decide what is split. So just a few lines are counted by student, which shows any crowded
+    sitting without a shuffle of all of them.
+    """
+    one_in = max(skew.ROWS_PER_SHARD // _DRAWS_PER_CROWDED_SITTING, 1)
+    # Every line also counts under null, so that the list of exams does not depend on the draw.
+    counted_under = F.expr(f"if(rand(0) * {one_in} < 1, array(NULL, studentid), array(NULL))")
+    drawn = scores.where(is_usable()).withColumn("drawn", counted_under).withColumn("drawn", F.explode_outer("drawn"))
+    counted = drawn.groupBy("examid", "drawn").agg(
+        F.count("*").alias("n_lines"), F.expr("bit_or(shiftleft(1L, problemnumber & 63)) AS numbers")
+    )
+    return counted.groupBy("examid").agg(
+        F.ceil(F.max("n_lines") / F.bit_count(F.bit_or("numbers"))).alias("n_sittings"),
+        (one_in * F.max(F.nvl2("drawn", "n_lines", F.lit(0)))).alias("most_lines"),
+    )
 
 
 def _thin_out_crowded_exams(scores: DataFrame, sizes: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -87,7 +102,7 @@ def sittings(scores: DataFrame, sizes: DataFrame, open_problems: Callable[[], Da
 
     This is the analysis's only shuffle of single marks: a student's lines lie together in their
     file, so they are packed before it, and every later step moves one row per sitting. By way of
-    the `exam_sizes`, a packed sitting has at most `skew.ROWS_PER_SHARD` lines, or else one per problem
+    the `exam_sizes`, a packed sitting has about `skew.ROWS_PER_SHARD` lines at most, or else one per problem
     number. Given `open_problems`, that is one per problem of its paper, for work that needs no others.
     """
 

@@ -111,7 +111,7 @@ class Analysis(Stages):
 
     @stage
     def exam_sizes(self) -> DataFrame:
-        """How many students sat each exam, and the most lines that one of them has."""
+        """The exams that have marks, with about how many students sat each and the most lines that one of them has."""
         return marks.exam_sizes(self.inputs["scores"])
 
     @stage

@@ -11,12 +11,15 @@ from markwise.functions import skew
 from markwise.llm import tasks
 from markwise.sources.scratch import Scratch
 
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 256
 BLOCK_BYTES = 4 << 20
 
 # A group that fills more than this share of a block is split, and meets its hub in parts of the second share.
-_LARGE_GROUP = 1 / 8
-_HUB_PART = 1 / 64
+_LARGE_GROUP = 1 / 2
+_HUB_PART = 1 / 16
+# Each part needs a copy of the hub, so beyond this many they grow to whole blocks.
+_MOST_SMALL_PARTS = 1_024
+_LINKS_PER_BATCH = 10_000
 
 # Given the rows of a tile, a function that tells to which of some other rows one row is linked.
 LinkTest = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
@@ -47,7 +50,7 @@ def _link_tiles(tiles: DataFrame, test: LinkTest) -> DataFrame:
             tile = pa.Table.from_batches(run).combine_chunks()
             labels = set(zip(tile["label"].to_numpy().tolist(), _join_up(tile, test).tolist()))
             links += [(group, before, after) for before, after in labels if before != after]
-            if len(links) >= BLOCK_ROWS:
+            if len(links) >= _LINKS_PER_BATCH:
                 yield np.array(links).T
                 links = []
         if links:
@@ -101,7 +104,8 @@ def spanning_links(members: DataFrame, test: LinkTest, scratch: Scratch) -> Data
     hot = skew.HotKeys(large, ["group"], "size")
     members = skew.lookup(members, large, ["group"], "left", spread_by=["node"], hot=hot)
 
-    n_parts = F.coalesce(F.least(F.ceil(F.col("total") / _HUB_PART), "size"), F.lit(1))
+    wanted_parts = F.greatest(F.least(F.col("total") / _HUB_PART, F.lit(_MOST_SMALL_PARTS)), "total")
+    n_parts = F.when(F.col("hub").isNull(), 1).otherwise(F.least(F.ceil(wanted_parts), "size"))
     is_probe = F.coalesce(F.col("node") == F.col("hub"), F.lit(True))
     parts = F.when(is_probe, F.sequence(F.lit(0), n_parts - 1)).otherwise(F.array(_part(n_parts)))
     tiles = members.withColumn("right", F.explode(parts))

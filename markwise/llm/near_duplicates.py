@@ -14,16 +14,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markwise.functions import skew
+from markwise.functions.numeric import array_sum
 from markwise.llm import hyperminhash, linking, ragged, tasks
 from markwise.llm.hyperminhash import BUCKETS
 from markwise.sources.scratch import Scratch
 
+DOCUMENTS_PER_FILE = 10_000
 
-DOCUMENTS_PER_FILE = 100_000
+_NODES_PER_SAMPLE = 64
 
 
 @dataclass(frozen=True)
@@ -102,13 +104,17 @@ def _in_shared_buckets(nodes: DataFrame, nearness: Nearness, scratch: Scratch) -
     width = hyperminhash.band_width(nearness.similarity, nearness.miss_chance)
     bands = nodes.selectExpr("node", "registers", f"explode(sequence(0, {BUCKETS // width - 1})) AS band")
     banded = bands.selectExpr("node", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket")
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    # Near copies share most of their buckets; of those with the same members, one is enough.
-    buckets = buckets.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
-    buckets = scratch.keep(buckets.select("bucket", "size"), "buckets")
-    shared = skew.lookup(banded, buckets, ["bucket"], spread_by=["node"], hot=skew.HotKeys(buckets, ["bucket"], "size"))
-    listed = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
-    return scratch.keep(nodes.join(listed, "node"), "candidates")
+    # A sample tells which buckets to split. It decides where rows go, not which of them stay.
+    sample = banded.where(F.pmod(F.hash("node"), _NODES_PER_SAMPLE) == 0)
+    hot = skew.HotKeys(sample.withColumn("nodes", F.lit(_NODES_PER_SAMPLE)), ["bucket"], "nodes")
+    together, is_split = Window.partitionBy("bucket", "shard"), hot.n_shards > 1
+    # Near copies share most of their buckets. Named by their members, such buckets become one.
+    name = F.when(is_split, F.col("bucket")).otherwise(F.bit_xor(F.xxhash64("node")).over(together))
+    size = F.count("*").over(together) * hot.n_shards
+    shared = hot.deal_out(banded, ["node"]).select("node", F.struct(name.alias("name"), size.alias("size")).alias("of"))
+    listed = shared.where("of.size > 1").groupBy("node").agg(F.collect_set("of").alias("of"))
+    described = listed.select("node", F.col("of.name").alias("buckets"), array_sum("of.size").alias("centrality"))
+    return scratch.keep(nodes.join(described, "node"), "candidates")
 
 
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
@@ -137,7 +143,9 @@ def _grouped(docs: DataFrame, nearness: Nearness) -> DataFrame:
         scratch = folders.enter_context(_SizedScratch(spark, seen["n_documents"]))
         texts = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
         texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        nodes = scratch.keep(texts.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        # Sorted, so that a task that is run again gives out the same numbers.
+        numbered = texts.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
+        nodes = scratch.keep(numbered, "nodes")
 
         related = nodes.join(_linked_nodes(docs, nodes, nearness, scratch), "node", "left")
         related = related.where("root IS NOT NULL OR copies > 1")
@@ -168,4 +176,4 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     """The documents that `find_near_duplicates` keeps, with all their columns; of a repeated id and text, one row."""
     kept = _grouped(docs, nearness).where("kept").select(_row_key("digest").alias("key"))
     keyed = docs.select(_row_key(_digest()).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return keyed.dropDuplicates(["key"]).join(kept.distinct(), "key", "left_semi").select("row.*")

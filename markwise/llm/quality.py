@@ -8,22 +8,22 @@ including those on which the rules abstain or disagree.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from markwise.llm import ragged, tasks
-from markwise.llm.text_traits import ABSTAIN, BAD, GOOD, LABELLERS, SHAPES, Labeller, Traits
+from markwise.llm.text_traits import ABSTAIN, BAD, GOOD, LABELLERS, PADDING, SHAPES, Labeller, Traits
 from markwise.llm.words import hash_strings, scramble
 from markwise.sources.scratch import Scratch
 
 THRESHOLD = 0.5
 
+_FITTING_TASKS = 4
+_MAX_NEWTON_STEPS = 100
 _OUTCOMES = 3
 # Made-up votes (bad, none, good) on bad and on good documents. They say that a labeller beats chance,
 # which names the two classes and keeps them apart when a corpus holds only one.
@@ -35,13 +35,15 @@ class Training:
     """How the scorer is fitted. The labellers' accuracies always come from all documents.
 
     max_examples: about the most documents that the scorer learns from, chosen by a hash.
-    feature_bits: features are hashed to two to this power of weights.
+    feature_bits: features are hashed to two to this power of weights; a task's memory grows with their square.
     penalty: the weight of the L2 penalty.
+    tolerance: the gain in log-likelihood, doubled, below which the fit ends.
     """
 
     max_examples: int = 20_000
-    feature_bits: int = 16
-    penalty: float = 1e-4
+    feature_bits: int = 10
+    penalty: float = 0.05
+    tolerance: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,10 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> tuple[LabelMode
             return model, good
 
 
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def _features(traits: Traits, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows as slots, values and bounds: the roots of the shares of words, shapes and pairs of shapes."""
     words, mask = traits.words, np.uint64((1 << bits) - 1)
@@ -90,7 +96,8 @@ def _features(traits: Traits, bits: int) -> tuple[np.ndarray, np.ndarray, np.nda
     slots = np.stack([of_words[words.codes], of_shapes[traits.shapes], of_shapes[pairs]])
     places, counts = np.unique(traits.owners << bits | slots, return_counts=True)
     owners = places >> bits
-    return places & int(mask), np.sqrt(counts / words.counts[owners]), np.searchsorted(owners, range(len(words.bounds)))
+    shares = counts / (words.counts[owners] + PADDING)
+    return places & int(mask), np.sqrt(shares), np.searchsorted(owners, range(len(words.bounds)))
 
 
 @dataclass(frozen=True)
@@ -106,7 +113,7 @@ class QualityModel:
         traits = Traits(texts)
         slots, values, bounds = _features(traits, len(self.weights).bit_length() - 1)
         margins = self.intercept + ragged.sums(self.weights[slots] * values, bounds)
-        return np.where(traits.words.counts > 0, np.exp(-np.logaddexp(0, -margins)), 0.0)
+        return np.where(traits.words.counts > 0, _logistic(margins), 0.0)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add `score`, the chance that the text is good, and `kept`. A null text or one without words scores 0."""
@@ -125,7 +132,7 @@ def _vote_codes(traits: Traits, labellers: list[Labeller]) -> np.ndarray:
 
 
 def _soft_examples(texts: DataFrame, labellers: list[Labeller], posteriors: dict[int, float], bits: int) -> DataFrame:
-    """The `features` of each text, and the chance that it is `good`."""
+    """The `slots` and `values` of each text's features, and the chance that it is `good`."""
 
     def examples(batches: tasks.Batches) -> Iterator[list]:
         for batch in batches:
@@ -133,18 +140,45 @@ def _soft_examples(texts: DataFrame, labellers: list[Labeller], posteriors: dict
                 traits = Traits(batch["text"][part].cast(pa.string()))
                 slots, values, bounds = _features(traits, bits)
                 good = [posteriors[code] for code in _vote_codes(traits, labellers).tolist()]
-                sparse = {
-                    "type": np.zeros(len(good), np.int8),
-                    "size": np.full(len(good), 1 << bits, np.int32),
-                    "indices": ragged.to_lists(slots.astype(np.int32), bounds),
-                    "values": ragged.to_lists(values, bounds),
-                }
-                yield [pa.record_batch(sparse).to_struct_array(), good]
-
-    return tasks.map_batches(texts, examples, StructType().add("features", VectorUDT()).add("good", "double"))
-
-
-def fit(docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS, training: Training = Training()) -> QualityModel:
+                sparse = slots.astype(np.int16), values.astype(np.float32)
+                yield [*(ragged.to_lists(column, bounds) for column in sparse), good]
+
+    return tasks.map_batches(texts, examples, "slots array<short>, values array<float>, good double")
+
+
+def _newton_terms(batches: tasks.Batches, weights: np.ndarray) -> Iterator[list]:
+    """A task's share of the Hessian of the logistic loss, with its gradient as a last row."""
+    terms = np.zeros((len(weights) + 1, len(weights)), np.float32)
+    for batch in batches:
+        slots, bounds = ragged.from_lists(batch["slots"])
+        inputs = np.zeros((batch.num_rows, len(weights)), np.float32)
+        inputs[ragged.owners(bounds), slots], inputs[:, -1] = batch["values"].flatten().to_numpy(), 1
+        scores = _logistic(inputs @ weights)
+        terms[-1] += (scores - batch["good"].to_numpy().astype(np.float32)) @ inputs
+        inputs *= np.sqrt(scores * (1 - scores))[:, None]
+        terms[:-1] += inputs.T @ inputs
+    yield [[terms.tobytes()]]
+
+
+def _regression(examples: DataFrame, training: Training) -> np.ndarray:
+    """The weights and, last, the intercept, by Newton's method with one pass over the examples for each step."""
+    weights = np.zeros((1 << training.feature_bits) + 1, np.float32)
+    for _ in range(_MAX_NEWTON_STEPS):
+        parts = tasks.map_batches(examples, partial(_newton_terms, weights=weights), "terms binary").collect()
+        terms = np.zeros((len(weights) + 1, len(weights)))
+        for part in parts:
+            terms += np.frombuffer(part.terms, np.float32).reshape(terms.shape)
+        gradient = terms[-1] + training.penalty * weights
+        step = np.linalg.solve(terms[:-1] + training.penalty * np.eye(len(weights)), gradient)
+        weights = (weights - step).astype(np.float32)
+        if step @ gradient < training.tolerance:
+            return weights
+    raise RuntimeError(f"The scorer did not converge in {_MAX_NEWTON_STEPS} steps")
+
+
+def fit(
+    docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS, training: Training = Training()
+) -> QualityModel:
     """Learn from the texts alone; every row counts, repeated or not. After an empty table, texts score 0.5.
 
     Only the number of documents with each pattern of votes comes to the driver: at most three to the
@@ -161,12 +195,5 @@ def fit(docs: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS, training
     sample = docs.where(drawn).select(tasks.whole_text().alias("text")).distinct()
     examples = _soft_examples(sample, rules, dict(zip(codes.tolist(), good.tolist())), training.feature_bits)
     with Scratch(docs.sparkSession) as scratch:
-        examples, stored = scratch.keep_and_measure(examples, rows=F.count("*"))
-        if not stored["rows"]:
-            return QualityModel(np.zeros(1 << training.feature_bits), 0.0, accuracies)
-        # A soft label is two weighted rows. Neither weight is zero, so the fit is finite with one class too.
-        chance = F.col("good") * 0.999 + 0.0005
-        weighted = examples.select("features", F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"))
-        learner = LogisticRegression(weightCol="weight", regParam=training.penalty, standardization=False, tol=1e-4)
-        fitted = learner.fit(weighted)
-    return QualityModel(fitted.coefficients.toArray(), fitted.intercept, accuracies)
+        fitted = _regression(scratch.keep(examples, "examples").coalesce(_FITTING_TASKS), training)
+    return QualityModel(fitted[:-1], float(fitted[-1]), accuracies)

@@ -17,6 +17,9 @@ SHAPES = 2 * REPEAT
 
 BAD, ABSTAIN, GOOD = range(3)
 
+# Plain words that every text is taken to have besides its own, so that one number does not condemn a short one.
+PADDING = 10
+
 _PROSE_PUNCTUATION = ".,;:!?'\"()-–—‘’“”«»¿¡。、，！？"
 _SENTENCE_ENDS = ".!?。！？"
 _SHORT_WORD, _LONG_WORD = 3, 24
@@ -58,7 +61,8 @@ class Traits:
     @cached_property
     def _shape_shares(self) -> np.ndarray:
         counts = np.bincount(self.owners * SHAPES + self.shapes, minlength=len(self.words.counts) * SHAPES)
-        return counts.reshape(-1, SHAPES) / np.maximum(self.words.counts, 1)[:, None]
+        counts[LOWER::SHAPES] += PADDING
+        return counts.reshape(-1, SHAPES) / (self.words.counts + PADDING)[:, None]
 
     def share(self, having: int = 0, lacking: int = 0) -> np.ndarray:
         """For each text, the share of words with all of some traits and none of some others."""

@@ -181,8 +181,8 @@ def fit(
 ) -> QualityModel:
     """Learn from the texts alone; every row counts, repeated or not. After an empty table, texts score 0.5.
 
-    Only the number of documents with each pattern of votes comes to the driver: at most three to the
-    power of the number of labellers.
+    Only the number of documents with each pattern of votes is collected: at most three to the power
+    of the number of labellers.
     """
     rules = list(labellers.values())
     votes = tasks.over_texts(docs.sparkSession, lambda texts: pa.array(_vote_codes(Traits(texts), rules)), "long")

@@ -14,18 +14,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CODE_BITS = 48
 
 
-def _dense(marks: pa.MapArray, numbers: np.ndarray) -> np.ndarray:
-    """A matrix with a row per map and a column for each of the sorted problem `numbers`."""
+def _entries(marks: pa.MapArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, problem number and value of every entry."""
     offsets = marks.offsets.to_numpy()
     entries = slice(offsets[0], offsets[-1])
     rows = np.repeat(np.arange(len(marks)), np.diff(offsets))
-    matrix = np.zeros((len(marks), len(numbers)))
-    matrix[rows, np.searchsorted(numbers, marks.keys[entries].to_numpy())] = marks.items[entries].to_numpy()
+    return rows, marks.keys[entries].to_numpy(), marks.items[entries].to_numpy()
+
+
+def _dense(marks: pa.MapArray, numbers: np.ndarray, missing: float = 0.0) -> np.ndarray:
+    """A matrix with a row per map and a column for each of the sorted problem `numbers`."""
+    rows, keys, values = _entries(marks)
+    wanted = np.isin(keys, numbers)
+    matrix = np.full((len(marks), len(numbers)), missing)
+    matrix[rows[wanted], np.searchsorted(numbers, keys[wanted])] = values[wanted]
     return matrix
 
 
-def _problem_numbers(marks: pa.MapArray) -> np.ndarray:
-    return np.unique(marks.keys[marks.offsets[0].as_py() : marks.offsets[-1].as_py()].to_numpy())
+def _shared_and_own(marks: pa.MapArray) -> tuple[np.ndarray, np.ndarray]:
+    """The marks on problems that several students answered, and each student's sum of squares on the others."""
+    rows, keys, values = _entries(marks)
+    numbers, number_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return _dense(marks, numbers[counts > 1]), np.bincount(rows, values**2 * (counts[number_of] == 1), len(marks))
 
 
 def locality_codes(batches: Iterator[pa.RecordBatch], orderings: Sequence[int]) -> Iterator[pa.RecordBatch]:
@@ -35,8 +45,8 @@ def locality_codes(batches: Iterator[pa.RecordBatch], orderings: Sequence[int])
     """
     bit_values = 1 << np.arange(_CODE_BITS, dtype=np.int64)
     for batch in batches:
-        numbers = _problem_numbers(batch["means"])
-        centred = _dense(batch["marks"], numbers) - _dense(batch["means"], numbers)
+        numbers = np.unique(_entries(batch["means"])[1])
+        centred = np.nan_to_num(_dense(batch["marks"], numbers) - _dense(batch["means"], numbers, np.nan))
         students = batch.drop_columns("means")
         for ordering in orderings:
             seeds = [[ordering, number % 2**32] for number in numbers.tolist()]
@@ -68,10 +78,10 @@ def nearest_in_blocks(batches: Iterator[pa.RecordBatch], size: int, n_peers: int
         if len(block) == 1:
             continue
         block = block.sort_by("studentid")
-        marks = _dense(block["marks"], _problem_numbers(block["marks"]))
+        marks, own = _shared_and_own(block["marks"])
         shifted = marks - np.median(marks, axis=0)
         # The squared distance, less the student's own squared length, which does not affect the order.
-        remoteness = (shifted * shifted).sum(axis=1) - (2 * shifted) @ shifted.T
+        remoteness = (shifted * shifted).sum(axis=1) + own - (2 * shifted) @ shifted.T
         everyone = nearest = np.arange(len(block))
         picks = []
         for _ in range(min(n_peers, len(block) - 1)):
@@ -79,11 +89,12 @@ def nearest_in_blocks(batches: Iterator[pa.RecordBatch], size: int, n_peers: int
             nearest = remoteness.argmin(axis=1)
             picks.append(nearest)
         students, peers = np.tile(everyone, len(picks)), np.concatenate(picks)
+        squares = ((marks[students] - marks[peers]) ** 2).sum(axis=1) + own[students] + own[peers]
         yield pa.record_batch(
             {
                 "examid": block["examid"].take(students),
                 "studentid": block["studentid"].take(students),
                 "peerid": block["studentid"].take(peers),
-                "distance": np.linalg.norm(marks[students] - marks[peers], axis=1),
+                "distance": np.sqrt(squares),
             }
         )

@@ -19,6 +19,7 @@ from markwise.sources.scratch import Scratch
 BLOCK_SIZE = 1024
 MAX_ORDERINGS_PER_PASS = 16
 
+_STEERING_PROBLEMS = 256
 _PAIRS = "examid string, studentid string, peerid string, distance double"
 _CODED = "examid string, studentid string, marks map<int,double>, n_blocks bigint, ordering int, code bigint"
 
@@ -33,8 +34,11 @@ def _with_position(pairs: DataFrame) -> DataFrame:
 
 
 def _mean_marks(students: DataFrame) -> DataFrame:
+    """Each exam's `means` on its most answered problems. They steer the orderings; distances use all problems."""
     marks = students.select("examid", F.explode("marks").alias("problemnumber", "mark"))
-    means = marks.groupBy("examid", "problemnumber").agg(F.avg("mark").alias("mean"))
+    means = marks.groupBy("examid", "problemnumber").agg(F.avg("mark").alias("mean"), F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("examid").orderBy(F.desc("n"), "problemnumber"))
+    means = means.withColumn("place", place).where(F.col("place") <= _STEERING_PROBLEMS)
     return means.groupBy("examid").agg(
         F.map_from_entries(F.collect_list(F.struct("problemnumber", "mean"))).alias("means")
     )

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from markwise.functions.ranking import latest
 from markwise.keys import CLASS, COHORT, EXAM, MARK, SITTING

@@ -11,7 +11,6 @@ import heapq
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -115,9 +114,7 @@ def _works_word_by_word(tokenizer: Tokenizer, definition: str) -> bool:
     return bool(json.loads(definition)["model"].get("end_of_word_suffix")) and whole.ids == apart.ids
 
 
-@lru_cache(maxsize=1)
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """The worker's tokenizer, which outlives a task together with the words it has seen."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -128,7 +125,7 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
 
 def _pools(batches: tasks.Batches, definition: str, pool_tokens: int) -> Iterator[pa.RecordBatch]:
-    encode = _text_encoder(definition)
+    encode = tasks.kept_in_worker(_text_encoder, definition)
     pool, n_tokens = [], 0
     for batch in batches:
         for part in tasks.text_slices(batch["text"]):

@@ -57,8 +57,8 @@ class Sizes:
     """
 
     block_bytes: int = 2 << 20
-    bucket_bytes: int = 24 << 20
-    collection_fragments: int = 150_000
+    bucket_bytes: int = 16 << 20
+    collection_fragments: int = 75_000
     crowded_anchor: int = 50_000
 
 

@@ -6,7 +6,7 @@ The results are those of the sentencepiece library, which serves here only to re
 import heapq
 import sys
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -208,10 +208,9 @@ class PieceModel:
         return ragged.to_bytes(data, text_bounds - ragged.bounds_of(added_space), pa.string())
 
 
-@lru_cache(maxsize=1)
 def _model(content: bytes) -> PieceModel:
     """The worker's model, which outlives a task together with the words it has seen."""
-    return PieceModel.parse(content)
+    return tasks.kept_in_worker(PieceModel.parse, content)
 
 
 def _shared_model(docs: DataFrame, model_file: str) -> Broadcast:
@@ -219,7 +218,7 @@ def _shared_model(docs: DataFrame, model_file: str) -> Broadcast:
     content = Path(model_file).read_bytes()
     probe = "  Unbelievably ﬁne  Ａé\t\U000e0041 "
     expected = SentencePieceProcessor(model_proto=content).encode(probe)
-    if _model(content).encode(pa.array([probe])).to_pylist() != [expected]:
+    if PieceModel.parse(content).encode(pa.array([probe])).to_pylist() != [expected]:
         raise ValueError("Only BPE models with byte fallback that leave texts unnormalized are supported")
     return docs.sparkSession.sparkContext.broadcast(content)
 

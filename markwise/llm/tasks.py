@@ -2,10 +2,11 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
+from typing import TypeVar
 from urllib.parse import quote
 
 import numpy as np
@@ -25,9 +26,14 @@ SLICE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 ArrayFunction = Callable[[pa.Array], pa.Array]
+Value = TypeVar("Value")
 
 _supplied_applications: set[str] = set()
 
+# In a worker: what its running task asked to keep, and what the task before it did.
+_kept: dict[tuple, object] = {}
+_kept_before: dict[tuple, object] = {}
+
 
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there."""
@@ -45,6 +51,24 @@ def _supply_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def kept_in_worker(build: Callable[..., Value], source: Hashable) -> Value:
+    """`build(source)`, which a worker keeps from task to task until it runs a task that has no use for it."""
+    key = build, source
+    if key not in _kept:
+        _kept[key] = _kept_before.pop(key, None) or build(source)
+    return _kept[key]
+
+
+def _then_release(results: Iterable[Value]) -> Iterator[Value]:
+    """A task's results, after which the worker gives back the memory that it no longer needs."""
+    yield from results
+    _kept_before.clear()
+    _kept_before.update(_kept)
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -70,7 +94,7 @@ def _in_slices(
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(values[part]) for values in batches for part in cut(values))
+        return _then_release(compute(values[part]) for values in batches for part in cut(values))
 
     return in_slices
 
@@ -98,7 +122,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def as_batches(batches: Batches) -> Batches:
-        for columns in compute(batch for batch in batches if batch.num_rows):
+        for columns in _then_release(compute(batch for batch in batches if batch.num_rows)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(as_batches, schema)

@@ -4,7 +4,7 @@ With attention masked between documents, a piece of `n` tokens costs about `n +
 the dense layers grow with its length and attention with the square. Documents are taken longest
 first, and each goes to the cheapest sequence that still has room for it.
 
-Packing is local to a pool of a few million tokens, so token ids are never shuffled.
+Packing is local to a pool of about a million tokens, so token ids are never shuffled.
 """
 
 import heapq
@@ -43,7 +43,7 @@ class Packing:
     capacity: int = 2048
     hidden_size: int = 2048
     min_cut: int = 16
-    pool_tokens: int = 4_000_000
+    pool_tokens: int = 1_000_000
 
     def __post_init__(self) -> None:
         if min(self.capacity, self.hidden_size, self.min_cut, self.pool_tokens) < 1:
@@ -135,6 +135,7 @@ def _pools(batches: tasks.Batches, definition: str, pool_tokens: int) -> Iterato
             if n_tokens >= pool_tokens:
                 full, pool, n_tokens = pa.concat_batches(pool), [], 0
                 yield full
+                pa.default_memory_pool().release_unused()
     if pool:
         yield pa.concat_batches(pool)
 

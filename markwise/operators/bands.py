@@ -125,6 +125,19 @@ def _own_anchor(settings: Settings) -> Column:
     return anchor.try_cast("int")
 
 
+def _with_bands_in_use(students: DataFrame, bands: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Gather each group, and add the nearby `bands` that one of its students is measured against.
+
+    A shard of a hot group cannot see the anchors in the others, so it keeps all nearby bands.
+    """
+    group = Window.partitionBy(*keys, "shard") if hot.exist else Window.partitionBy(*keys)
+    gathered = hot.deal_out(students).withColumns(
+        {"in_use": F.collect_set("anchor").over(group), "is_split": hot.n_shards > 1}
+    )
+    needed = F.filter("bands", lambda band: F.col("is_split") | F.array_contains("in_use", band["anchor"]))
+    return _with_nearby_bands(gathered, bands).withColumn("bands", needed)
+
+
 def against_peers(
     scored: DataFrame,
     tag_pages: DataFrame,
@@ -136,13 +149,11 @@ def against_peers(
 ) -> DataFrame:
     """Each student's `rate` on each tag, beside the `baseline` of the band anchored at their total.
 
-    Students count among their own peers. The baseline is null if the total is no anchor. Only the
-    bands that someone in the group is measured against are added up.
+    Students count among their own peers. The baseline is null if the total is no anchor. One shuffle
+    of a group serves both to find the bands that it needs and to add them up.
     """
     students, hot = scored.withColumn("anchor", _own_anchor(settings)), HotKeys(scored, keys)
-    held = lookup(students, _ranges(bands), ["anchor"]).groupBy(*keys).agg(F.collect_set("band").alias("bands"))
-    # Shuffling, even if `held` is small, brings a group together, so it is summed before the next shuffle.
-    totals = _band_totals(salted_join(scored, held, keys, hot=hot), keys)
+    totals = _band_totals(_with_bands_in_use(students, bands, keys, hot), keys)
     matched = salted_join(students, totals, [*keys, "anchor", "page"], "left", hot=hot)
     described = pages.with_items(matched, tag_pages, hot_exams, spread_by=["studentid"])
     return (

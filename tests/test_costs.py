@@ -115,7 +115,7 @@ def test_a_sweep_of_the_scales_moves_parameters_and_never_the_results(spark, scr
 
 
 @pytest.mark.parametrize(
-    "table, most_shuffles", [("difficulty_profile", 4), ("point_band_baselines", 2), ("point_study_plan", 6)]
+    "table, most_shuffles", [("difficulty_profile", 4), ("point_band_baselines", 2), ("point_study_plan", 5)]
 )
 def test_scans_of_the_marks_and_shuffles_of_the_last_step(spark, tmp_path, table, most_shuffles):
     with recorded_writes() as writes, Analysis.load(spark, small_class.write(tmp_path)) as analysis:

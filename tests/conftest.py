@@ -21,7 +21,8 @@ def spark() -> SparkSession:
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Shanghai",
     }
-    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails is tried again.
+    spark = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return session.tune(spark)
 

@@ -125,6 +125,14 @@ def test_scans_of_the_marks_and_shuffles_of_the_last_step(spark, tmp_path, table
     assert plan.count("Exchange hashpartitioning") <= most_shuffles
 
 
+def test_a_study_plan_reads_the_scored_pages_twice_and_shuffles_four_times_by_exam(spark, tmp_path):
+    with Analysis.load(spark, small_class.write(tmp_path)) as analysis:
+        plan = plan_of(analysis.point_study_plan)
+    assert len(re.findall(r"FileScan parquet \[\S*classesid#", plan)) == 2
+    assert plan.count("Exchange hashpartitioning(examid") == 4
+    assert plan.count("SortMergeJoin") == 1
+
+
 def test_a_sitting_with_countless_problem_numbers_is_packed_in_bounded_rows(spark, tmp_path):
     stray = [("007", "s1", "latest", 120.0, 2, number, 1.0, 2, number, OCTOBER) for number in range(10, 5_010)]
     with Analysis.load(spark, small_class.write(tmp_path, scores=small_class.score_file() + stray)) as analysis:

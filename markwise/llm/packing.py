@@ -8,8 +8,7 @@ Packing is local to a pool of about a million tokens, so token ids are never shu
 """
 
 import heapq
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,15 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from markwise.llm import ragged, tasks, words
+from markwise.llm import ragged, tasks, tokenizing
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 
 _ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 1_000
-_TEXT_BYTES_PER_CALL = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -88,44 +84,8 @@ def balance(lengths: np.ndarray, packing: Packing) -> np.ndarray:
     return np.array(pieces, dtype=np.int64).reshape(-1, 5)
 
 
-def _encode_words(tokenizer: Tokenizer, unknown: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for start in range(0, len(unknown), _WORDS_PER_CALL):
-        some = unknown[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        parts.append(ragged.to_lists(np.array(encoding.ids, np.int32), bounds))
-    return pa.concat_arrays(parts)
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = []
-    for part in tasks.text_slices(texts, _TEXT_BYTES_PER_CALL):
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts[part].to_pylist()]
-        parts.append(pa.array(ids, pa.list_(pa.int32())))
-    return pa.concat_arrays(parts)
-
-
-def _works_word_by_word(tokenizer: Tokenizer, definition: str) -> bool:
-    """Whether the tokenizer marks the ends of words and drops the white space between them."""
-    spaced, listed = "one  two\tthree\r\nfour\v5\f. ", ["one", "two", "three", "four", "5", "."]
-    whole = tokenizer.encode(spaced, add_special_tokens=False)
-    apart = tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-    return bool(json.loads(definition)["model"].get("end_of_word_suffix")) and whole.ids == apart.ids
-
-
-def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _works_word_by_word(tokenizer, definition):
-        return lambda texts: _encode_texts(tokenizer, texts)
-    memo = words.WordMemo(lambda unknown: _encode_words(tokenizer, unknown))
-    return lambda texts: memo.encode(words.split(texts.cast(pa.string())))
-
-
 def _pools(batches: tasks.Batches, definition: str, pool_tokens: int) -> Iterator[pa.RecordBatch]:
-    encode = tasks.kept_in_worker(_text_encoder, definition)
+    encode = tasks.kept_in_worker(tokenizing.text_encoder, definition)
     pool, n_tokens = [], 0
     for batch in batches:
         for part in tasks.text_slices(batch["text"]):

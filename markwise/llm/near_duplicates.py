@@ -4,10 +4,13 @@
 2. Nodes whose sketches are equal in a whole band of registers share a bucket.
 3. Within buckets, the corrected Jaccard estimate joins nodes into families that may hold links.
 4. Within families, the full sets decide.
+
+A passage that very many texts share crowds buckets and families with texts that are otherwise unlike.
+These are not compared pair by pair: a count of their shingles rules them out, exactly and in linear time.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
@@ -24,8 +27,10 @@ from markwise.llm.hyperminhash import BUCKETS
 from markwise.sources.scratch import Scratch
 
 DOCUMENTS_PER_FILE = 10_000
+CROWD = 1_024
 
 _NODES_PER_SAMPLE = 64
+_SEVERAL_NODES = -1
 
 
 @dataclass(frozen=True)
@@ -47,9 +52,18 @@ class Nearness:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
             raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 1")
 
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as a fraction, so that a pair at exactly that similarity is judged without rounding."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
+    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashed shingles of the texts, and the bounds of each text's set."""
+        return hyperminhash.shingle_sets(texts.cast(pa.string()), self.shingle_words)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The size and the registers of each text's set."""
-        values, bounds = hyperminhash.shingle_sets(texts, self.shingle_words)
+        values, bounds = self.sets(texts)
         registers = ragged.to_bytes(hyperminhash.sketches(values, bounds).ravel(), np.arange(len(bounds)) * BUCKETS)
         return pa.StructArray.from_arrays([np.diff(bounds), registers], ["n_shingles", "registers"])
 
@@ -62,14 +76,14 @@ class Nearness:
 
     def confirmed(self, tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
         """The test on full sets. Each is a row of bits over the shingles that several texts of the tile have."""
-        values, bounds = hyperminhash.shingle_sets(tile["text"].chunk(0).cast(pa.string()), self.shingle_words)
+        values, bounds = self.sets(tile["text"].chunk(0))
         _, shingles, counts = np.unique(values, return_inverse=True, return_counts=True)
         is_shared = counts[shingles] > 1
         columns = (np.cumsum(counts > 1) - 1)[shingles[is_shared]]
         bits = np.zeros((tile.num_rows, columns.max(initial=0) // 64 + 1), np.uint64)
         places = ragged.owners(bounds)[is_shared] * bits.shape[1] + columns // 64
         np.add.at(bits.reshape(-1), places, np.uint64(1) << (columns % 64).astype(np.uint64))
-        sizes, least = np.diff(bounds), Fraction(self.similarity).limit_denominator(10**6)
+        sizes, least = np.diff(bounds), self.threshold
 
         def is_linked(row: int, others: np.ndarray) -> np.ndarray:
             shared = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
@@ -99,6 +113,12 @@ def _row_key(digest: Column | str) -> Column:
     return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace `digest` and `doc_id` by the `text`. A node comes as often as that row of `docs` does."""
+    texts = docs.select(_row_key(_digest()).alias("key"), tasks.whole_text().alias("text"))
+    return texts.join(nodes.withColumn("key", _row_key("digest")), "key").drop("key", "digest", "doc_id")
+
+
 def _in_shared_buckets(nodes: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """The nodes that share a bucket, with their `buckets` and, as `centrality`, the total size of these."""
     width = hyperminhash.band_width(nearness.similarity, nearness.miss_chance)
@@ -111,26 +131,69 @@ def _in_shared_buckets(nodes: DataFrame, nearness: Nearness, scratch: Scratch) -
     # Near copies share most of their buckets. Named by their members, such buckets become one.
     name = F.when(is_split, F.col("bucket")).otherwise(F.bit_xor(F.xxhash64("node")).over(together))
     size = F.count("*").over(together) * hot.n_shards
-    shared = hot.deal_out(banded, ["node"]).select("node", F.struct(name.alias("name"), size.alias("size")).alias("of"))
-    listed = shared.where("of.size > 1").groupBy("node").agg(F.collect_set("of").alias("of"))
-    described = listed.select("node", F.col("of.name").alias("buckets"), array_sum("of.size").alias("centrality"))
-    return scratch.keep(nodes.join(described, "node"), "candidates")
+    bucket = F.struct(name.alias("name"), size.alias("size"), (is_split | (size > CROWD)).alias("is_crowded"))
+    shared = hot.deal_out(banded, ["node"]).select("node", bucket.alias("of")).where("of.size > 1")
+    listed = shared.groupBy("node").agg(F.collect_set("of").alias("buckets"))
+    return scratch.keep(nodes.join(listed.withColumn("centrality", array_sum("buckets.size")), "node"), "candidates")
+
+
+def _loners(crowd: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each `node` of a crowd whose `text` shares too few shingles with all others together to be linked with one."""
+
+    def holders(batches: tasks.Batches) -> Iterator[list]:
+        for batch in batches:
+            for part in tasks.text_slices(batch["text"]):
+                values, bounds = nearness.sets(batch["text"][part])
+                shingles = pa.array(values.view(np.int64)).dictionary_encode()
+                codes, rows, nodes = shingles.indices.to_numpy(), ragged.owners(bounds), batch["node"][part].to_numpy()
+                some_row = np.empty(len(shingles.dictionary), np.int64)
+                some_row[codes] = rows
+                holder = nodes[some_row]
+                holder[codes[holder[codes] != nodes[rows]]] = _SEVERAL_NODES
+                yield [shingles.dictionary, holder, np.diff(bounds)[some_row]]
+
+    held = tasks.map_batches(crowd.select("node", "text"), holders, "shingle long, node long, size long")
+    spans = held.groupBy("shingle").agg(*map(F.expr, ["min(node) AS node", "max(node) AS last", "min(size) AS size"]))
+    own = spans.where(f"node = last AND node != {_SEVERAL_NODES}").groupBy("node", "size").count()
+    least = nearness.threshold
+    return own.where(f"{least.denominator} * (size - count) < {least.numerator} * size").select("node")
+
+
+def _thin_out_buckets(candidates: DataFrame, docs: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+    """Take the `_loners` among the members of crowded buckets out of these buckets. They stay in their others."""
+    in_crowds = candidates.where(F.array_contains("buckets.is_crowded", True)).select("node", "digest", "doc_id")
+    crowd, seen = scratch.keep_and_measure(in_crowds, nodes=F.count("*"))
+    if not seen["nodes"]:
+        return candidates
+    loners = _loners(_with_texts(crowd, docs), nearness).withColumn("is_loner", F.lit(True))
+    buckets = F.filter("buckets", lambda bucket: F.col("is_loner").isNull() | ~bucket["is_crowded"])
+    thinned = candidates.join(loners, "node", "left").withColumn("buckets", buckets).drop("is_loner")
+    return scratch.keep(thinned, "candidates")
+
+
+def _thin_out_families(members: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
+    """The members of the families, without the `_loners` of the crowded ones."""
+    sizes = members.groupBy("group").count()
+    crowded, seen = scratch.keep_and_measure(sizes.where(F.col("count") > CROWD), families=F.count("*"))
+    if not seen["families"]:
+        return members
+    hot = skew.HotKeys(crowded, ["group"], "count")
+    crowd = skew.lookup(members, crowded, ["group"], "left_semi", spread_by=["node"], hot=hot)
+    loners, seen = scratch.keep_and_measure(_loners(crowd, nearness), nodes=F.count("*"))
+    return scratch.keep(members.join(loners, "node", "left_anti"), "families") if seen["nodes"] else members
 
 
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """The `node` and `root` of every text that is linked to a different text."""
-    candidates = _in_shared_buckets(nodes, nearness, scratch)
+    candidates = _thin_out_buckets(_in_shared_buckets(nodes, nearness, scratch), docs, nearness, scratch)
     in_buckets = candidates.selectExpr(
-        "explode(buckets) AS group", "node", "centrality", "length(registers) AS bytes", "n_shingles", "registers"
+        "explode(buckets.name) AS group", "node", "centrality", "length(registers) AS bytes", "n_shingles", "registers"
     )
     families = linking.components(linking.spanning_links(in_buckets, nearness.estimated, scratch), scratch)
-    wanted = candidates.join(families, "node").select(
-        _row_key("digest").alias("key"), F.col("root").alias("group"), "node", "centrality"
-    )
-    texts = docs.select(_row_key(_digest()).alias("key"), tasks.whole_text().alias("text"))
-    in_families = texts.join(wanted, "key").drop("key").distinct().withColumn("bytes", F.octet_length("text"))
-    links = linking.spanning_links(scratch.keep(in_families, "families"), nearness.confirmed, scratch)
-    return linking.components(links, scratch)
+    wanted = candidates.join(families, "node").selectExpr("digest", "doc_id", "root AS group", "node", "centrality")
+    in_families = _with_texts(wanted, docs).distinct().withColumn("bytes", F.octet_length("text"))
+    members = _thin_out_families(scratch.keep(in_families, "families"), nearness, scratch)
+    return linking.components(linking.spanning_links(members, nearness.confirmed, scratch), scratch)
 
 
 def _grouped(docs: DataFrame, nearness: Nearness) -> DataFrame:

@@ -80,6 +80,24 @@ def test_large_groups_are_split_and_lose_no_link(spark, monkeypatch, as_if_large
     _assert_exact(spark, rows, 5)
 
 
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_texts_that_share_only_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch, repeats):
+    monkeypatch.setattr(near_duplicates, "CROWD", 10)
+    spanning_links, largest_groups = linking.spanning_links, []
+
+    def record(members, *arguments):
+        largest_groups.append(max(count for _, count in members.groupBy("group").count().collect()))
+        return spanning_links(members, *arguments)
+
+    monkeypatch.setattr(linking, "spanning_links", record)
+    passage = _numbered(0, 83)
+    unlike = [(key, f"{passage} {_numbered(1_000 * key, 1_000 * key + 21)}") for key in range(10, 310)]
+    at_threshold = [(1, passage), (2, f"{passage} {_numbered(500, 520)}")]
+    near_copy = [(3, f"{unlike[0][1]} more")]
+    _assert_exact(spark, (unlike + at_threshold + near_copy) * repeats, 4)
+    assert max(largest_groups) <= 10
+
+
 def test_near_copies_of_a_hub_take_one_comparison_each(spark, scratch):
     def linked_to_the_hub(tile):
         nodes = tile["node"].to_numpy()

@@ -6,11 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from markwise import Analysis
 from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing
+from markwise.sources.tables import replace_table
 from tests import small_class
-from tests.support import NO_BROADCAST, Write, configured, frame, recorded_writes, tuples
+from tests.support import NO_BROADCAST, Write, configured, frame, plan_of, recorded_writes, tuples
 
 
 @pytest.fixture
@@ -56,3 +58,10 @@ def test_bundles_keep_nulls_and_drop_only_outdated_rows(spark):
     assert tuples(bundle(rows, ["problem", "line"])) == [(None, [1, 2], [None, 3]), ("a", [1, 1, 1], [5, 7, None])]
     latest = bundle(rows, ["problem", "line"], key=["student", "problem"], order=["line"])
     assert tuples(latest) == [(None, [2, 1], [3, None]), ("a", [1], [7])]
+
+
+def test_current_marks_get_their_class_in_bundles_and_are_stored_compactly(spark, source, tmp_path):
+    with Analysis.load(spark, source) as analysis:
+        assert "inline" in after_last_shuffle(plan_of(analysis.current_marks))
+        assert replace_table(analysis.current_marks, f"{tmp_path}/out", "current_marks").count() == 19
+    assert codecs(tmp_path / "out") == {"ZSTD"}

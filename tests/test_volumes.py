@@ -10,6 +10,7 @@ from markwise import Analysis
 from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing
+from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
 from tests import small_class
 from tests.support import NO_BROADCAST, Write, configured, frame, plan_of, recorded_writes, tuples
@@ -65,3 +66,34 @@ def test_current_marks_get_their_class_in_bundles_and_are_stored_compactly(spark
         assert "inline" in after_last_shuffle(plan_of(analysis.current_marks))
         assert replace_table(analysis.current_marks, f"{tmp_path}/out", "current_marks").count() == 19
     assert codecs(tmp_path / "out") == {"ZSTD"}
+
+
+@pytest.mark.parametrize("n_bits", [2, 2**20])
+def test_rows_that_nothing_replaced_are_read_without_a_shuffle(spark, tmp_path, monkeypatch, n_bits):
+    monkeypatch.setattr(skew, "SIEVE_BITS", n_bits)
+    columns, start = "examid string, n int", [(None, 0), *[(exam, 0) for exam in "abcdef"]]
+    rows = frame(spark, columns, start)
+    table = IncrementalTable.open_or_create(spark, f"{tmp_path}/t", rows.schema, ["examid", "n"], ["examid"])
+    table.append(rows)
+    table.replace(frame(spark, columns, [("a", 1)]), frame(spark, "examid string", [(None,), ("a",), ("b",)]))
+    with configured(spark, NO_BROADCAST):
+        assert "FileScan" in after_last_shuffle(plan_of(table.read()))
+        assert tuples(table.read()) == [("a", 1), *start[3:]]
+
+
+def test_feed_changes_match_only_revised_exams_and_miss_no_change(spark, source):
+    def feed(*rows: tuple) -> dict:
+        return {"feed_student_summary": frame(spark, "id string, examid string, classrank int, second int", rows)}
+
+    same, kept = ("1", "same", 1, 1), ("2", "grown", 1, 1)
+    before = feed(same, kept, ("3", "gone", 1, 1), ("4", "swapped", None, 5))
+    after = feed(same, kept, ("5", "grown", 1, 1), ("4", "swapped", 5, None), ("6", "new", 1, 1))
+    changes = publishing.feed_changes(before, after, frame(spark, "problems", [])).drop("feed")
+    assert plan_of(changes).count("LeftSemi") == 2
+    assert tuples(changes) == [
+        ("gone", 1, 0, 0, 1, 0),
+        ("grown", 1, 2, 1, 0, 0),
+        ("new", 0, 1, 1, 0, 0),
+        ("same", 1, 1, 0, 0, 0),
+        ("swapped", 1, 1, 0, 0, 1),
+    ]

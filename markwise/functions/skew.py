@@ -14,6 +14,9 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 1_000_000
 SIEVE_BITS = 2**23
 
+# The shard in which a row stays through several steps.
+LOT = "lot"
+
 # Spark sizes a scan by its compressed files; rows take several times as much in memory.
 _DECOMPRESSION_ALLOWANCE = 4
 
@@ -89,18 +92,29 @@ class HotKeys:
         cases = [f"WHEN {self._hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in self._by_shard_count.items()]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
-    def deal_out(self, rows: DataFrame, spread_by: Sequence[str] = ("studentid",)) -> DataFrame:
+    def deal_out(self, rows: DataFrame, spread_by: Sequence[Column | str] = ("studentid",)) -> DataFrame:
         """Add `shard`, which splits a hot key's rows by `spread_by` and is 0 for other keys.
 
         It is a hash, not a random number, so a retried task sends each row to the same place.
         """
         return rows.withColumn("shard", F.pmod(F.xxhash64(*spread_by), self.n_shards).cast("int"))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle the rows of each key, or of each shard of a hot key, into one partition."""
+    def gather(self, rows: DataFrame, n_rows: int = 0, spread_by: Sequence[str] = ("studentid",)) -> DataFrame:
+        """Shuffle the rows of each key, or of each shard of a hot key, into one partition, as `spread` does."""
         if not self.exist:
-            return rows.repartition(*self._keys)
-        return self.deal_out(rows).repartition(*self._keys, "shard").drop("shard")
+            return spread(rows, self._keys, n_rows)
+        return self.into_lots(rows, n_rows, spread_by).drop(LOT)
+
+    def into_lots(self, rows: DataFrame, n_rows: int, spread_by: Sequence[Column | str]) -> DataFrame:
+        """`gather` the rows, and keep their shard as `LOT`. Steps that group by it too need no further shuffle."""
+        return spread(self.deal_out(rows, spread_by).withColumnRenamed("shard", LOT), [*self._keys, LOT], n_rows)
+
+    def join_to_lots(self, lots: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+        """Join details by key to rows from `into_lots`, which stay where they are."""
+        if fits_broadcast(details):
+            return lots.join(F.broadcast(details), list(self._keys), how)
+        copies = self.copy_to_shards(details).withColumnRenamed("shard", LOT)
+        return lots.join(copies.hint("merge"), [*self._keys, LOT], how)
 
     def copy_to_shards(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `shard` of its key."""

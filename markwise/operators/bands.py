@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from markwise.functions.numeric import TOLERANCE, clamped, ratio
 from markwise.functions.ranking import value_counts
-from markwise.functions.skew import HotKeys, lookup, salted_join
-from markwise.keys import COHORT
+from markwise.functions.skew import LOT, HotKeys, lookup, salted_join
+from markwise.keys import COHORT, EXAM
 from markwise.operators import pages, tags
 from markwise.operators.tags import Tagging
 from markwise.settings import DEFAULTS, Settings
@@ -96,6 +96,13 @@ def _baseline(tagging: Tagging, settings: Settings) -> Column:
     return F.when(n_students >= max(settings.min_peers, 1), mean_rate).when(n_students > 0, lone_rate)
 
 
+def _with_items(lots: DataFrame, tag_pages: DataFrame, hot_exams: HotKeys) -> DataFrame:
+    """Give the rows of an exam's lots their page's `items`, without moving them."""
+    paper = tag_pages.select("examid", F.col("page").alias("listed_page"), "items")
+    # As an equality the page would become a key of the join, and Spark would shuffle the lots by it.
+    return hot_exams.join_to_lots(lots, paper).where("page - listed_page = 0").drop("listed_page")
+
+
 def baselines(
     scored: DataFrame,
     tag_pages: DataFrame,
@@ -109,9 +116,14 @@ def baselines(
 
     A student who is alone in a band is measured against the anchor's share of a standard paper.
     """
+    hot, hot_exams = HotKeys(scored, keys), hot_exams or HotKeys(scored, EXAM)
     # A class has far fewer students than bands, so it is cheaper to move the students than their sums.
-    totals = _band_totals(HotKeys(scored, keys).gather(_with_nearby_bands(scored, bands)), keys)
-    described = pages.with_items(totals, tag_pages, hot_exams, spread_by=[*keys, "anchor"])
+    lots = hot_exams.into_lots(scored.where(hot.n_shards == 1), scored.count() * pages.PAGE_SIZE, keys)
+    totals = _band_totals(_with_nearby_bands(lots, bands), [*keys, LOT])
+    described = _with_items(totals, tag_pages, hot_exams).drop(LOT)
+    if hot.exist:
+        totals = _band_totals(_with_nearby_bands(scored.where(hot.n_shards > 1), bands), keys)
+        described = described.unionByName(pages.with_items(totals, tag_pages, hot_exams, spread_by=[*keys, "anchor"]))
     return (
         pages.unpack(described, "n_students", "band_marks")
         .where(F.col("n_students") > 0)

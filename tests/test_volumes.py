@@ -97,3 +97,14 @@ def test_feed_changes_match_only_revised_exams_and_miss_no_change(spark, source)
         ("same", 1, 1, 0, 0, 0),
         ("swapped", 1, 1, 0, 0, 1),
     ]
+
+
+def last_stage(spark, tmp_path, monkeypatch, table: str) -> str:
+    """A table's plan after its last shuffle, when the papers are too many to broadcast but the bands are not."""
+    monkeypatch.setattr(skew, "fits_broadcast", lambda details: "examid" not in details.columns)
+    with Analysis.load(spark, small_class.write(tmp_path)) as analysis:
+        return after_last_shuffle(plan_of(getattr(analysis, table)))
+
+
+def test_point_baselines_are_summed_and_unpacked_in_the_same_task(spark, tmp_path, monkeypatch):
+    assert "partial_sum" in last_stage(spark, tmp_path, monkeypatch, "point_band_baselines")

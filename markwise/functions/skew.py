@@ -51,6 +51,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0), how)
 
 
+def within_lots(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Keys that never span lots, together with the rows' `LOT` if they have one, which saves a shuffle."""
+    return [*keys, LOT] if LOT in rows.columns else list(keys)
+
+
 class HotKeys:
     """The keys that have more `rows` than one shard should hold. They are counted on first use.
 

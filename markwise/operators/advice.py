@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from markwise.functions.numeric import TOLERANCE, exceeds, ratio, rounded, snapped, to_nearest
 from markwise.functions.ranking import position
+from markwise.functions.skew import within_lots
 from markwise.keys import COHORT, SITTING
 from markwise.operators.tags import POINT, TYPE
 from markwise.settings import DEFAULTS, Settings
@@ -59,7 +60,8 @@ def point_plan(gaps: DataFrame) -> DataFrame:
         }
     )
     priority = ratio(F.col("differencescore") * F.col("frequency"), "t_value")
-    return costed.withColumn("priority", priority).withColumn("position", position(SITTING, "priority", POINT.id))
+    place = position(within_lots(gaps, SITTING), "priority", POINT.id)
+    return costed.withColumn("priority", priority).withColumn("position", place)
 
 
 def type_plan(gaps: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def type_plan(gaps: DataFrame) -> DataFrame:
     return (
         gaps.withColumn("differencescore", F.col("difference") * F.col(TYPE.score))
         .withColumn("priority", F.col("differencescore") * F.col("frequency"))
-        .withColumn("position", position(SITTING, "priority", TYPE.id))
+        .withColumn("position", position(within_lots(gaps, SITTING), "priority", TYPE.id))
     )
 
 

@@ -67,11 +67,16 @@ def _bin(total: str) -> Column:
     return F.floor(clamped(total, _LOWEST_BIN, _HIGHEST_BIN))
 
 
-def _with_nearby_bands(scored: DataFrame, bands: DataFrame) -> DataFrame:
+def _with_nearby_bands(scored: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `bands` that touch the whole number below the student's total."""
     covered = F.explode(F.sequence(_bin("band.interval_min"), _bin("band.interval_max")))
     bins = _ranges(bands).withColumn("bin", covered).groupBy("bin").agg(F.collect_set("band").alias("bands"))
-    return lookup(scored.withColumn("bin", _bin("totalscore")), bins, ["bin"])
+    return lookup(scored.withColumn("bin", _bin("totalscore")), bins, ["bin"], how)
+
+
+def _holding_anchors() -> Column:
+    holding = F.filter("bands", lambda b: F.col("totalscore").between(b["interval_min"], b["interval_max"]))
+    return F.array_distinct(holding["anchor"])
 
 
 def _band_totals(students: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,8 +84,7 @@ def _band_totals(students: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A student counts once toward each anchor that has a range among their `bands` holding their total.
     """
-    holding = F.filter("bands", lambda b: F.col("totalscore").between(b["interval_min"], b["interval_max"]))
-    members = students.select(*keys, "page", "earned", F.array_distinct(holding["anchor"]).alias("anchors"))
+    members = students.select(*keys, "page", "earned", _holding_anchors().alias("anchors"))
     # The outer form keeps Spark from computing `anchors` a second time to filter out empty ones.
     in_band = members.withColumn("anchor", F.explode_outer("anchors")).where(F.col("anchor").isNotNull())
     return in_band.groupBy(*keys, "anchor", "page").agg(
@@ -137,17 +141,26 @@ def _own_anchor(settings: Settings) -> Column:
     return anchor.try_cast("int")
 
 
-def _with_bands_in_use(students: DataFrame, bands: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Gather each group, and add the nearby `bands` that one of its students is measured against.
+def _with_own_band(lots: DataFrame, bands: DataFrame, keys: Sequence[str], is_whole: Column) -> DataFrame:
+    """Add the `_band_totals` at each student's own anchor as `own_band`, where the group `is_whole` in its lot.
 
-    A shard of a hot group cannot see the anchors in the others, so it keeps all nearby bands.
+    A student is repeated in each band that they count toward and that someone in the group is measured against.
     """
-    group = Window.partitionBy(*keys, "shard") if hot.exist else Window.partitionBy(*keys)
-    gathered = hot.deal_out(students).withColumns(
-        {"in_use": F.collect_set("anchor").over(group), "is_split": hot.n_shards > 1}
+    group = list(dict.fromkeys(["examid", LOT, *keys]))
+    in_use = lots.withColumn("in_use", F.collect_set("anchor").over(Window.partitionBy(*group)))
+    peer_in = F.coalesce(F.when(is_whole, F.array_intersect(_holding_anchors(), "in_use")), F.array())
+    members = (
+        _with_nearby_bands(in_use, bands, "left")
+        .withColumn("peer_in", peer_in)
+        .withColumn("band", F.explode_outer(F.array_union("peer_in", F.array("anchor"))))
+        .withColumn("counted", F.when(F.array_contains("peer_in", F.col("band")), F.col("earned")))
     )
-    needed = F.filter("bands", lambda band: F.col("is_split") | F.array_contains("in_use", band["anchor"]))
-    return _with_nearby_bands(gathered, bands).withColumn("bands", needed)
+    band = [*group, "band", "page"]
+    totals = F.struct(
+        pages.per_slot("count", "counted", band).alias("n_students"),
+        pages.per_slot("sum", "counted", band).alias("band_marks"),
+    )
+    return members.withColumn("own_band", totals).where("band <=> anchor").select(*lots.columns, "own_band")
 
 
 def against_peers(
@@ -161,13 +174,23 @@ def against_peers(
 ) -> DataFrame:
     """Each student's `rate` on each tag, beside the `baseline` of the band anchored at their total.
 
-    Students count among their own peers. The baseline is null if the total is no anchor. One shuffle
-    of a group serves both to find the bands that it needs and to add them up.
+    Students count among their own peers. The baseline is null if the total is no anchor. The students are
+    shuffled once, into lots of whole groups, and the result keeps the `LOT` of each sitting. A hot group is
+    dealt over several lots, so its students get the totals of their bands beforehand.
     """
-    students, hot = scored.withColumn("anchor", _own_anchor(settings)), HotKeys(scored, keys)
-    totals = _band_totals(_with_bands_in_use(students, bands, keys, hot), keys)
-    matched = salted_join(students, totals, [*keys, "anchor", "page"], "left", hot=hot)
-    described = pages.with_items(matched, tag_pages, hot_exams, spread_by=["studentid"])
+    hot, hot_exams = HotKeys(scored, keys), hot_exams or HotKeys(scored, EXAM)
+    students, is_whole = scored.withColumn("anchor", _own_anchor(settings)), hot.n_shards == 1
+    totals = {name: F.col("own_band")[name] for name in ("n_students", "band_marks")}
+    if hot.exist:
+        of_hot = students.where(~is_whole)
+        summed = _band_totals(_with_nearby_bands(of_hot, bands), keys)
+        matched = salted_join(of_hot, summed, [*keys, "anchor", "page"], "left", hot=hot)
+        students = students.where(is_whole).unionByName(matched, allowMissingColumns=True)
+        totals = {name: F.coalesce(name, in_lot) for name, in_lot in totals.items()}
+    together = [*keys, F.when(~is_whole, F.col("studentid"))]
+    lots = hot_exams.into_lots(students, scored.count() * pages.PAGE_SIZE, together)
+    compared = _with_own_band(lots, bands, keys, is_whole).withColumns(totals).drop("own_band")
+    described = _with_items(compared, tag_pages, hot_exams)
     return (
         tags.mastery(described, tagging, "n_students", "band_marks")
         .withColumnRenamed(tagging.rate, "rate")

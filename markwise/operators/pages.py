@@ -40,9 +40,10 @@ def score(sittings: DataFrame, pages: DataFrame, hot_exams: HotKeys | None = Non
     return lookup(sittings, pages, EXAM, hot=hot_exams).withColumn("earned", earned).drop("marks")
 
 
-def per_slot(aggregate: str, array: str) -> Column:
-    """An aggregate function, by its SQL name, applied to each slot of a page-sized array."""
-    return F.expr(f"array({', '.join(f'{aggregate}(get({array}, {slot}))' for slot in range(PAGE_SIZE))})")
+def per_slot(aggregate: str, array: str, over: Sequence[str] = ()) -> Column:
+    """An aggregate function, by its SQL name, applied to each slot of a page-sized array; or a window `over` keys."""
+    window = f" OVER (PARTITION BY {', '.join(over)})" if over else ""
+    return F.expr(f"array({', '.join(f'{aggregate}(get({array}, {slot})){window}' for slot in range(PAGE_SIZE))})")
 
 
 def with_items(rows: DataFrame, pages: DataFrame, hot_exams: HotKeys | None, spread_by: Sequence[str]) -> DataFrame:

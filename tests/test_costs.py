@@ -128,9 +128,9 @@ def test_scans_of_the_marks_and_shuffles_of_the_last_step(spark, tmp_path, table
 def test_a_study_plan_reads_the_scored_pages_twice_and_shuffles_four_times_by_exam(spark, tmp_path):
     with Analysis.load(spark, small_class.write(tmp_path)) as analysis:
         plan = plan_of(analysis.point_study_plan)
-    assert len(re.findall(r"FileScan parquet \[\S*classesid#", plan)) == 2
-    assert plan.count("Exchange hashpartitioning(examid") == 4
-    assert plan.count("SortMergeJoin") == 1
+    assert len(re.findall(r"FileScan parquet \[\S*classesid#", plan)) == 1
+    assert plan.count("Exchange hashpartitioning(examid") == 1
+    assert plan.count("SortMergeJoin") == 0
 
 
 def test_a_sitting_with_countless_problem_numbers_is_packed_in_bounded_rows(spark, tmp_path):

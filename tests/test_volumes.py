@@ -108,3 +108,12 @@ def last_stage(spark, tmp_path, monkeypatch, table: str) -> str:
 
 def test_point_baselines_are_summed_and_unpacked_in_the_same_task(spark, tmp_path, monkeypatch):
     assert "partial_sum" in last_stage(spark, tmp_path, monkeypatch, "point_band_baselines")
+
+
+def test_a_study_plan_finds_peers_and_orders_advice_in_the_same_task(spark, tmp_path, monkeypatch):
+    stage = last_stage(spark, tmp_path, monkeypatch, "point_study_plan")
+    assert "collect_set" in stage and "row_number" in stage
+
+
+def test_tasks_follow_the_number_of_rows_that_are_unpacked(spark):
+    assert skew.spread(spark.range(10), ["id"], 500 * skew.ROWS_PER_TASK).rdd.getNumPartitions() == 500

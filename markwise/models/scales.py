@@ -13,7 +13,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import clamped, ratio
@@ -85,17 +85,34 @@ class _Side:
         newton = f"transform(value, (v, i) -> (residual[i] - (v + {offset!r}D)) / (curvature[i] + 1)) AS step"
         moved = f"zip_with(value, step, (value, step) -> nvl2(step, value + {move}, NULL)) AS {self.name}"
         stepped = rows.groupBy(*self.keys).agg(*self._sums).selectExpr("*", newton)
-        self.table, self.seen = scratch.keep_and_measure(
-            stepped.selectExpr(*self.keys, moved, "step", "curvature"), **self._measures
-        )
+        seen, measures = Observation(), [measure.alias(name) for name, measure in self._measures.items()]
+        measured = stepped.selectExpr(*self.keys, moved, "step", "curvature").observe(seen, *measures)
+        self.table, self.seen = scratch.keep(measured.drop("step", "curvature")), seen.get
 
     def fitted(self, offset: float) -> DataFrame:
         """The keys with the final parameters as `value`."""
         return self.table.select(*self.keys, F.transform(self.name, lambda value: value + offset).alias("value"))
 
 
+def _with_circle(results: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `circle`, a label that students who sat the same exams mostly share, whatever their ids.
+
+    A student's home is their smallest exam. Their circle is the smallest home of those who sat it with them,
+    which brings someone who missed an exam back to their class.
+    """
+    hot_exams, hot_students = HotKeys(results, EXAM), HotKeys(results, _STUDENT)
+    sat = results.select(*SITTING)
+    sizes = sat.groupBy("examid").agg(F.count("*").alias("size"))
+    smallest = F.min(F.struct("size", "examid")).alias("home")
+    homes = scratch.keep(lookup(sat, sizes, EXAM, hot=hot_exams).groupBy(*_STUDENT).agg(smallest), "homes")
+    met = lookup(sat, homes, _STUDENT, spread_by=EXAM, hot=hot_students)
+    by_exam = met.groupBy("examid").agg(F.min("home")["examid"].alias("circle"))
+    circles = lookup(homes.select(*_STUDENT, "home.examid"), by_exam, EXAM, hot=hot_exams).drop("examid")
+    return lookup(results, scratch.keep(circles, "circles"), _STUDENT, "left", spread_by=EXAM, hot=hot_students)
+
+
 class _Layout:
-    """The results in blocks of neighbouring students, which stay where they are from sweep to sweep.
+    """The results in blocks of students who share exams, which stay where they are from sweep to sweep.
 
     A block is sent just the parameters that its rows need, as an array in which each row knows its slot.
     The blocks are cached from a stored table, so an executor that is lost takes nothing with it.
@@ -103,7 +120,8 @@ class _Layout:
 
     def __init__(self, results: DataFrame, sides: Sequence[_Side], scratch: Scratch):
         n_blocks = max(math.ceil(results.count() / ROWS_PER_BLOCK), scratch.spark.sparkContext.defaultParallelism)
-        ranged = results.repartitionByRange(n_blocks, *_STUDENT, *_PAGE).withColumn("block", F.spark_partition_id())
+        in_circles = _with_circle(results, scratch).repartitionByRange(n_blocks, "circle", *_STUDENT, *_PAGE)
+        ranged = in_circles.drop("circle").withColumn("block", F.spark_partition_id())
         slots = {
             f"{side.name}_slot": F.dense_rank().over(Window.partitionBy("block").orderBy(*side.keys)) for side in sides
         }
@@ -111,26 +129,39 @@ class _Layout:
         self.rows = scratch.keep(ranged, "blocks").repartition(self._n_partitions, "block").withColumns(slots).persist()
         self._scratch = scratch
         self._routes: dict[str, tuple[DataFrame, HotKeys]] = {}
+        self._parcels: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def attach(self, rows: DataFrame, side: _Side) -> DataFrame:
         """Add one side's present parameters, which start at 0, to the laid out rows."""
         if side.table is None:
             return rows.withColumn(side.name, F.array_repeat(F.lit(0.0), side.width))
-        parameters, slot = side.table.drop("step", "curvature"), f"{side.name}_slot"
-        if fits_broadcast(parameters):
-            return rows.join(F.broadcast(parameters), list(side.keys))
+        if fits_broadcast(side.table):
+            return rows.join(F.broadcast(side.table), list(side.keys))
+        delivered = rows.join(self._send(side).hint("shuffle_hash"), "block")
+        return delivered.withColumn(side.name, F.element_at("parcel", F.col(f"{side.name}_slot"))).drop("parcel")
+
+    def _send(self, side: _Side) -> DataFrame:
+        """Each block's `parcel` of a side's parameters. It is cached, since the steps of both sides read it."""
+        if side.name in self._parcels:
+            parameters, parcels = self._parcels[side.name]
+            if parameters is side.table:
+                return parcels
+            parcels.unpersist()
+        slot = f"{side.name}_slot"
         if side.name not in self._routes:
             needed = self._scratch.keep(self.rows.select("block", slot, *side.keys).distinct(), "routes")
             self._routes[side.name] = needed, HotKeys(needed, side.keys)
         needed, hot = self._routes[side.name]
-        sent = lookup(needed, parameters, side.keys, spread_by=["block"], hot=hot)
+        sent = lookup(needed, side.table, side.keys, spread_by=["block"], hot=hot)
         in_slot_order = F.sort_array(F.collect_list(F.struct(slot, side.name)))[side.name]
         parcels = sent.repartition(self._n_partitions, "block").groupBy("block").agg(in_slot_order.alias("parcel"))
-        delivered = rows.join(parcels.hint("shuffle_hash"), "block")
-        return delivered.withColumn(side.name, F.element_at("parcel", F.col(slot))).drop("parcel")
+        self._parcels[side.name] = side.table, parcels.persist()
+        return parcels
 
     def close(self) -> None:
-        """Release the cached blocks."""
+        """Release the cached blocks and parcels."""
+        for _, parcels in self._parcels.values():
+            parcels.unpersist()
         self.rows.unpersist()
 
 

@@ -10,6 +10,7 @@ from markwise import Analysis
 from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing
+from markwise.models import scales
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
 from tests import small_class
@@ -117,3 +118,12 @@ def test_a_study_plan_finds_peers_and_orders_advice_in_the_same_task(spark, tmp_
 
 def test_tasks_follow_the_number_of_rows_that_are_unpacked(spark):
     assert skew.spread(spark.range(10), ["id"], 500 * skew.ROWS_PER_TASK).rdd.getNumPartitions() == 500
+
+
+def test_an_exam_is_sent_to_few_blocks_although_classmates_have_unrelated_ids(spark, source, scratch):
+    columns = "concat(id % 20, '-', id div 600) examid", "string(hash(id % 600)) studentid", "id % 7 / 7 rate"
+    with recorded_writes() as writes:
+        assert scales.equate_exams(spark.range(1800).selectExpr(*columns), scratch, relative_error=0.5).count() == 60
+    _, to_exams = [write.rows for write in writes if "/routes-" in write.location]
+    # Each boundary between blocks cuts one class, which sat three exams.
+    assert to_exams <= 60 + 3 * spark.sparkContext.defaultParallelism

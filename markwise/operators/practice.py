@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markwise.functions.skew import lookup
+from markwise.functions.skew import HotKeys, lookup, sieve
 from markwise.keys import NODE, SITTING
 from markwise.sources.scratch import Scratch
 
+MAX_CARRIED_EXAMS = 128
+
 _NODE_DAY = (*NODE, "examdate")
 
 
@@ -58,10 +60,20 @@ def _shortlists(candidates: DataFrame, length: int) -> DataFrame:
     return days.where(F.col("examdate").isNotNull() & (F.size("shortlist") > 0))
 
 
+def _with_sat_exams(requests: DataFrame, sat: DataFrame) -> DataFrame:
+    """Add the student's `sat_exams`, which are null if they are too many to carry along."""
+    place = F.row_number().over(Window.partitionBy("studentid").orderBy("examid"))
+    first = sat.select(*SITTING).withColumn("place", place).where(F.col("place") <= MAX_CARRIED_EXAMS + 1)
+    carried = F.when(F.count("*") <= MAX_CARRIED_EXAMS, F.collect_set("examid")).alias("sat_exams")
+    return requests.join(first.groupBy("studentid").agg(carried), "studentid", "left")
+
+
 def _new_to_student(offers: DataFrame, sat: DataFrame) -> DataFrame:
+    """The offers from exams that the student did not sit. Only those without `sat_exams` are shuffled."""
     seen = sat.select("studentid", F.col("examid").alias("source_examid"))
     sourced = offers.withColumn("source_examid", F.col("candidate.source_examid"))
-    return sourced.join(seen, ["studentid", "source_examid"], "left_anti")
+    joined = sourced.where(F.col("sat_exams").isNull()).join(seen, ["studentid", "source_examid"], "left_anti")
+    return sourced.where(~F.array_contains("sat_exams", F.col("source_examid"))).unionByName(joined)
 
 
 def pick_problems(
@@ -77,19 +89,26 @@ def pick_problems(
 
     `sat` says who sat the exams that test any point.
     """
-    waiting = scratch.keep(plan.where(F.col("position") == 1).select(*SITTING, *_NODE_DAY), "first-points")
+    first_points = plan.where(F.col("position") == 1).select(*SITTING, *_NODE_DAY)
+    waiting = scratch.keep(_with_sat_exams(first_points, sat), "first-points")
+    not_carried = sieve(sat.select(*SITTING), waiting.where(F.col("sat_exams").isNull()), ["studentid"])
+    unseen = F.filter("shortlist", lambda candidate: ~F.array_contains("sat_exams", candidate["source_examid"]))
     # Exams are ruled out whole, so no more than `n_picks` problems of one can ever be picked.
     by_exam = _best(_candidates(point_weights, exams), (*NODE, "candidate.source_examid"), n_picks)
     candidates, picks = scratch.keep(by_exam.drop("pick"), "candidates"), []
     while not (picks and waiting.isEmpty()):
         wanted = candidates.join(waiting.select(*NODE).distinct(), list(NODE), "left_semi")
-        requests = lookup(waiting, scratch.keep(_shortlists(wanted, shortlist_length), "shortlists"), _NODE_DAY)
-        offers = requests.select(*SITTING, "pointid", F.explode("shortlist").alias("candidate"))
-        found = scratch.keep(_best(_new_to_student(offers, sat), SITTING, n_picks), "picks")
-
-        may_have_more = requests.where(F.size("shortlist") == shortlist_length).drop("shortlist")
-        served = found.where(F.col("pick") == n_picks)
-        waiting = scratch.keep(may_have_more.join(served, list(SITTING), "left_anti"), "unserved")
+        shortlists, hot = scratch.keep(_shortlists(wanted, shortlist_length), "shortlists"), HotKeys(waiting, _NODE_DAY)
+        requests = lookup(waiting, shortlists, _NODE_DAY, hot=hot)
+        offers = requests.withColumn("last_needed", F.get(unseen, n_picks - 1)).select(
+            *SITTING, "pointid", "sat_exams", "last_needed", F.explode("shortlist").alias("candidate")
+        )
+        needed = _new_to_student(offers, not_carried).where("last_needed IS NULL OR candidate <= last_needed")
+        found = scratch.keep(_best(needed.select(*SITTING, "pointid", "candidate"), SITTING, n_picks), "picks")
+
+        full = shortlists.where(F.size("shortlist") == shortlist_length).select(*_NODE_DAY)
+        unserved = waiting.join(found.where(F.col("pick") == n_picks), list(SITTING), "left_anti")
+        waiting = scratch.keep(lookup(unserved, full, _NODE_DAY, "left_semi", hot=hot), "unserved")
         picks.append(found.join(waiting, list(SITTING), "left_anti"))
         shortlist_length *= 2
     return reduce(DataFrame.unionByName, picks).select(

@@ -1,6 +1,7 @@
 """Rows travel packed, and are unpacked only where they are written or returned."""
 
 from collections.abc import Iterator
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing
 from markwise.models import scales
+from markwise.operators import practice
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
 from tests import small_class
@@ -127,3 +129,16 @@ def test_an_exam_is_sent_to_few_blocks_although_classmates_have_unrelated_ids(sp
     _, to_exams = [write.rows for write in writes if "/routes-" in write.location]
     # Each boundary between blocks cuts one class, which sat three exams.
     assert to_exams <= 60 + 3 * spark.sparkContext.defaultParallelism
+
+
+def test_practice_picks_are_the_same_for_students_with_too_many_exams_to_carry(spark, scratch, monkeypatch):
+    monkeypatch.setattr(practice, "MAX_CARRIED_EXAMS", 2)
+    exams = frame(spark, "exams", [(f"e{day}", "SY", 150.0, date(2024, 10, day)) for day in range(1, 8)])
+    weights = exams.selectExpr("examid", "examid problemid", "'A' pointid", "1D proportion")
+    taken = {"few": ("e7", "e6"), "many": ("e7", "e6", "e1")}
+    sat = frame(spark, "examid string, studentid string", [(exam, who) for who in taken for exam in taken[who]])
+    plan = sat.join(exams, "examid").where("examid = 'e7'").selectExpr("*", "'A' pointid", "1 position")
+    with recorded_writes() as writes:
+        picks = practice.pick_problems(plan, weights, exams, sat, scratch)
+    assert tuples(picks, "studentid", "pick", "problemid") == [(s, n, f"e{6 - n}") for s in taken for n in (1, 2, 3)]
+    assert "isnull(sat_exams" in next(write.plan for write in writes if "/picks-" in write.location)

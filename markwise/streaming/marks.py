@@ -51,10 +51,9 @@ class CurrentMarks(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         def upsert(stored: DataFrame) -> DataFrame:
-            current = marks.latest_marks(stored.drop(*CLASS).unionByName(batch))
-            return marks.attach_cohort(current, self.inputs["students"])
+            return marks.latest_marks(stored.drop(*CLASS).unionByName(batch), self.inputs["students"])
 
-        self._marks().revise(_touched(batch.where(marks.is_usable()), SITTING, scratch), upsert)
+        self._marks().revise(_touched(batch.where(marks.is_usable()), SITTING, scratch), upsert, in_order=True)
 
     def result(self) -> DataFrame:
         return self._marks().read().select(*marks.CURRENT_COLUMNS)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from markwise import Analysis
+from markwise import Analysis, Inputs
 from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing
@@ -15,6 +15,7 @@ from markwise.models import scales
 from markwise.operators import practice
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
+from markwise.streaming.marks import CurrentMarks
 from tests import small_class
 from tests.support import NO_BROADCAST, Write, configured, frame, plan_of, recorded_writes, tuples
 
@@ -142,3 +143,15 @@ def test_practice_picks_are_the_same_for_students_with_too_many_exams_to_carry(s
         picks = practice.pick_problems(plan, weights, exams, sat, scratch)
     assert tuples(picks, "studentid", "pick", "problemid") == [(s, n, f"e{6 - n}") for s in taken for n in (1, 2, 3)]
     assert "isnull(sat_exams" in next(write.plan for write in writes if "/picks-" in write.location)
+
+
+def first_batch(job_type, spark, source: str, tmp_path, scratch) -> list[Write]:
+    job = job_type(Inputs.from_folder(spark, source), f"{tmp_path}/out")
+    with recorded_writes() as writes:
+        job.absorb(job.inputs["scores"], 0, scratch)
+    return writes
+
+
+def test_a_stream_of_current_marks_shuffles_no_single_marks(spark, source, tmp_path, scratch):
+    writes = first_batch(CurrentMarks, spark, source, tmp_path, scratch)
+    assert "inline" in after_last_shuffle(rows_written(writes, "current_marks"))

@@ -10,7 +10,7 @@ import pytest
 from markwise import Analysis, Inputs
 from markwise.functions import skew
 from markwise.functions.bundles import bundle
-from markwise.jobs import publishing
+from markwise.jobs import publishing, updates
 from markwise.models import scales
 from markwise.operators import practice
 from markwise.sources.incremental import IncrementalTable
@@ -155,3 +155,9 @@ def first_batch(job_type, spark, source: str, tmp_path, scratch) -> list[Write]:
 def test_a_stream_of_current_marks_shuffles_no_single_marks(spark, source, tmp_path, scratch):
     writes = first_batch(CurrentMarks, spark, source, tmp_path, scratch)
     assert "inline" in after_last_shuffle(rows_written(writes, "current_marks"))
+
+
+def test_the_starting_table_of_marks_is_written_where_it_is_unpacked(spark, source, tmp_path):
+    with recorded_writes() as writes:
+        updates.store_marks(spark, source, f"{tmp_path}/out")
+    assert "inline" in after_last_shuffle(rows_written(writes, updates.MARKS))

@@ -24,7 +24,7 @@ def entrance_score_ceiling(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_report_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One line per student and exam with total, rank, target, forecast and a summary of the plan."""
-    return Analysis.load(spark, folder, store=["point_advice"]).student_report_cards
+    return Analysis.load(spark, folder, store=["advised_gains"]).student_report_cards
 
 
 def blueprint_coverage(spark: SparkSession, folder: str) -> DataFrame:

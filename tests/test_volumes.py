@@ -13,6 +13,7 @@ from markwise.functions.bundles import bundle
 from markwise.jobs import publishing, updates
 from markwise.models import scales
 from markwise.operators import practice
+from markwise.queries import forecast
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
 from markwise.streaming.marks import CurrentMarks
@@ -161,3 +162,10 @@ def test_the_starting_table_of_marks_is_written_where_it_is_unpacked(spark, sour
     with recorded_writes() as writes:
         updates.store_marks(spark, source, f"{tmp_path}/out")
     assert "inline" in after_last_shuffle(rows_written(writes, updates.MARKS))
+
+
+def test_report_cards_store_only_the_figures_of_the_advice_that_they_sum(spark, tmp_path):
+    with recorded_writes() as writes:
+        assert forecast.student_report_cards(spark, small_class.write(tmp_path)).count() == 5
+    [advice] = [write.location for write in writes if "differencescore" in write.plan]
+    assert len(spark.read.parquet(advice).columns) == 8

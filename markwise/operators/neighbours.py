@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwise.functions import vectors
-from markwise.functions.skew import lookup
+from markwise.functions.skew import HotKeys, lookup, spread
 from markwise.keys import EXAM, SITTING
+from markwise.operators.pages import PAGE_SIZE
 from markwise.sources.scratch import Scratch
 
 BLOCK_SIZE = 1024
@@ -35,7 +36,8 @@ def _with_position(pairs: DataFrame) -> DataFrame:
 
 def _mean_marks(students: DataFrame) -> DataFrame:
     """Each exam's `means` on its most answered problems. They steer the orderings; distances use all problems."""
-    marks = students.select("examid", F.explode("marks").alias("problemnumber", "mark"))
+    by_exam = HotKeys(students, EXAM).gather(students, students.count() * PAGE_SIZE)
+    marks = by_exam.select("examid", F.explode("marks").alias("problemnumber", "mark"))
     means = marks.groupBy("examid", "problemnumber").agg(F.avg("mark").alias("mean"), F.count("*").alias("n"))
     place = F.row_number().over(Window.partitionBy("examid").orderBy(F.desc("n"), "problemnumber"))
     means = means.withColumn("place", place).where(F.col("place") <= _STEERING_PROBLEMS)
@@ -44,14 +46,14 @@ def _mean_marks(students: DataFrame) -> DataFrame:
     )
 
 
-def _along_orderings(students: DataFrame, exams: DataFrame, orderings: Sequence[int]) -> DataFrame:
+def _along_orderings(students: DataFrame, exams: DataFrame, orderings: Sequence[int], n_pairs: int) -> DataFrame:
     """The students of `exams` in each ordering, range-partitioned so that even identical ones spread out."""
     described = lookup(students, exams.select("examid", "n_blocks", "means"), EXAM)
     coded = described.mapInArrow(partial(vectors.locality_codes, orderings=orderings), _CODED)
     # The order within a single block is of no account, and without one no partition boundary cuts the block.
     place = F.when(F.col("n_blocks") > 1, F.struct("code", F.xxhash64("studentid", "ordering")))
     order = ("examid", "ordering", place)
-    return coded.repartitionByRange(*order).sortWithinPartitions(*order)
+    return spread(coded, order, n_pairs, by_range=True).sortWithinPartitions(*order)
 
 
 def _unsettled(exams: DataFrame, best: DataFrame, recall: float) -> DataFrame:
@@ -79,18 +81,19 @@ def similar_students(
     sizes = students.groupBy("examid").agg(
         F.ceil(size / block_size).alias("n_blocks"), (size * F.least(size - 1, F.lit(n_peers))).alias("n_rows")
     )
-    exams = scratch.keep(sizes.where("n_rows > 0").join(_mean_marks(students), "examid"), "exams")
+    measures = {"n_open": F.count("*"), "n_rows": F.zeroifnull(F.sum("n_rows"))}
+    exams, seen = scratch.keep_and_measure(sizes.where("n_rows > 0").join(_mean_marks(students), "examid"), **measures)
     settled, known, orderings = [], [], range(2)
     while orderings.stop <= max_orderings:
-        found = _search(_along_orderings(students, exams, orderings), block_size, n_peers)
+        n_pairs = seen["n_rows"] * (len(orderings) + len(known))
+        found = _search(_along_orderings(students, exams, orderings, n_pairs), block_size, n_peers)
         merged = (
-            reduce(DataFrame.unionByName, known, found.withColumn("n_found", F.lit(1)))
-            .repartition(*SITTING)
+            spread(reduce(DataFrame.unionByName, known, found.withColumn("n_found", F.lit(1))), SITTING, n_pairs)
             .groupBy(*SITTING, "peerid")
             .agg(F.min("distance").alias("distance"), F.sum("n_found").alias("n_found"))
         )
         best = scratch.keep(_with_position(merged).where(F.col("position") <= n_peers), "peers")
-        exams, seen = scratch.keep_and_measure(_unsettled(exams, best, recall), n_open=F.count("*"))
+        exams, seen = scratch.keep_and_measure(_unsettled(exams, best, recall), **measures)
         if not seen["n_open"]:
             return reduce(DataFrame.unionByName, settled, best).select(*SITTING, "position", "peerid", "distance")
         settled.append(lookup(best, exams, EXAM, "left_anti"))

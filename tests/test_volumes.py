@@ -12,7 +12,7 @@ from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing, updates
 from markwise.models import scales
-from markwise.operators import practice
+from markwise.operators import neighbours, practice
 from markwise.queries import forecast
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
@@ -169,3 +169,12 @@ def test_report_cards_store_only_the_figures_of_the_advice_that_they_sum(spark,
         assert forecast.student_report_cards(spark, small_class.write(tmp_path)).count() == 5
     [advice] = [write.location for write in writes if "differencescore" in write.plan]
     assert len(spark.read.parquet(advice).columns) == 8
+
+
+def test_the_peer_search_takes_more_tasks_for_more_pairs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    sittings = spark.range(40).selectExpr("'007' examid", "string(id) studentid", "map(1, double(id)) marks")
+    with recorded_writes() as writes:
+        assert neighbours.similar_students(sittings, scratch).count() == 200
+    n_tasks = max(20, spark.sparkContext.defaultParallelism)
+    assert next(write.plan for write in writes if "/peers-" in write.location).count(f", {n_tasks}), REPARTITION") == 2

@@ -80,12 +80,12 @@ class ProblemDifficulty(StreamingJob):
         sittings, exams = arrived.select(*SITTING).distinct(), arrived.select(*EXAM).distinct()
         old_and_new = scratch.keep(current.read_groups(sittings).union(arrived), "sittings")
         files = _touched(old_and_new, _EXAM_FILE, scratch)
-        of_files = latest(current.read_groups(files).union(arrived), MARK)
+        of_files = marks.latest_marks(current.read_groups(files).union(arrived))
         sums.replace(problems.mark_sums(of_files, _EXAM_FILE), files)
         papers = marks.of_exams(self.inputs["problems"], exams)
         self._figures().replace(problems.pooled_difficulty(sums.read_groups(exams), papers, self.settings), exams)
         # The marks come last, so that a repeated batch still finds the files whose marks it corrects.
-        current.replace(latest(old_and_new, MARK), sittings)
+        current.replace(marks.latest_marks(old_and_new), sittings, in_order=True)
 
     def result(self) -> DataFrame:
         return self._figures().read()

@@ -16,7 +16,7 @@ from markwise.operators import neighbours, practice
 from markwise.queries import forecast
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
-from markwise.streaming.marks import CurrentMarks
+from markwise.streaming.marks import CurrentMarks, ProblemDifficulty
 from tests import small_class
 from tests.support import NO_BROADCAST, Write, configured, frame, plan_of, recorded_writes, tuples
 
@@ -178,3 +178,9 @@ def test_the_peer_search_takes_more_tasks_for_more_pairs(spark, scratch, monkeyp
         assert neighbours.similar_students(sittings, scratch).count() == 200
     n_tasks = max(20, spark.sparkContext.defaultParallelism)
     assert next(write.plan for write in writes if "/peers-" in write.location).count(f", {n_tasks}), REPARTITION") == 2
+
+
+def test_a_stream_of_difficulties_shuffles_no_single_arriving_marks(spark, source, tmp_path, scratch):
+    writes = first_batch(ProblemDifficulty, spark, source, tmp_path, scratch)
+    assert "inline" in after_last_shuffle(rows_written(writes, "marks"))
+    assert "SortAggregate" not in rows_written(writes, "sums")

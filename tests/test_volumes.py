@@ -184,3 +184,10 @@ def test_a_stream_of_difficulties_shuffles_no_single_arriving_marks(spark, sourc
     writes = first_batch(ProblemDifficulty, spark, source, tmp_path, scratch)
     assert "inline" in after_last_shuffle(rows_written(writes, "marks"))
     assert "SortAggregate" not in rows_written(writes, "sums")
+
+
+def test_the_lines_of_a_sitting_reach_their_shuffle_without_being_sorted(spark, source):
+    with Analysis.load(spark, source) as analysis:
+        for plan in map(plan_of, (analysis.current_marks, analysis.packed_marks)):
+            before_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange")[2]
+            assert "MapInArrow" in before_shuffle and "Aggregate" not in before_shuffle

@@ -41,6 +41,7 @@ _UNPACKED_BY_EXAM = (
     "feed_student_point_rates",
     "feed_student_type_rates",
     "feed_knowledge_map",
+    "feed_knowledge_map_parents",
 )
 
 _SHARED_STAGES = ("sittings", "weighted_points", "point_advice")

@@ -191,3 +191,10 @@ def test_the_lines_of_a_sitting_reach_their_shuffle_without_being_sorted(spark,
         for plan in map(plan_of, (analysis.current_marks, analysis.packed_marks)):
             before_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange")[2]
             assert "MapInArrow" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_the_parents_of_a_knowledge_map_are_written_where_they_are_unpacked(spark, tmp_path):
+    name = "feed_knowledge_map_parents"
+    with recorded_writes() as writes, Analysis.load(spark, small_class.write(tmp_path / "in")) as analysis:
+        publishing.publish_feed(analysis, name, f"{tmp_path}/out", small_class.OCTOBER)
+    assert "posexplode" in after_last_shuffle(rows_written(writes, name))

@@ -198,3 +198,9 @@ def test_the_parents_of_a_knowledge_map_are_written_where_they_are_unpacked(spar
     with recorded_writes() as writes, Analysis.load(spark, small_class.write(tmp_path / "in")) as analysis:
         publishing.publish_feed(analysis, name, f"{tmp_path}/out", small_class.OCTOBER)
     assert "posexplode" in after_last_shuffle(rows_written(writes, name))
+
+
+def test_stored_plans_are_written_where_they_are_made(spark, tmp_path):
+    with recorded_writes() as writes:
+        updates.store_study_plans(spark, small_class.write(tmp_path / "in"), f"{tmp_path}/plans")
+    assert "posexplode" in after_last_shuffle(rows_written(writes, "plans"))

@@ -14,6 +14,7 @@ from markwise.jobs import publishing, updates
 from markwise.models import scales
 from markwise.operators import neighbours, practice
 from markwise.queries import forecast
+from markwise.sources import incremental
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
 from markwise.streaming.marks import CurrentMarks, ProblemDifficulty
@@ -204,3 +205,12 @@ def test_stored_plans_are_written_where_they_are_made(spark, tmp_path):
     with recorded_writes() as writes:
         updates.store_study_plans(spark, small_class.write(tmp_path / "in"), f"{tmp_path}/plans")
     assert "posexplode" in after_last_shuffle(rows_written(writes, "plans"))
+
+
+def test_a_merge_into_very_many_exams_leaves_the_others_out_of_its_shuffle(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PUSHED_VALUES", 0)
+    updates.store_marks(spark, source, f"{tmp_path}/out")
+    touched = frame(spark, "examid string, studentid string", [("007", "s1"), ("008", "s2")])
+    stored = IncrementalTable.open(spark, f"{tmp_path}/out/{updates.MARKS}").read_groups(touched)
+    assert tuples(stored, "studentid", "problemnumber") == [("s1", number) for number in (1, 2, 3, 4)]
+    assert "_bits" in plan_of(stored)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import array_sum, ratio, snapped
-from markwise.functions.skew import HotKeys, lookup
+from markwise.functions.skew import HotKeys, lookup, within_lots
 from markwise.keys import COHORT, EXAM, SITTING
 from markwise.operators import pages
 from markwise.settings import DEFAULTS, Settings
@@ -92,7 +92,8 @@ def uplifts(plan: DataFrame, paper_terms: DataFrame, hot_exams: HotKeys) -> Data
     topics = paper_terms.select(*_PAPER, F.inline("terms")).select("*", F.inline("topics"))
     per_mark = ratio(F.col("syllabusrate") * F.col("examtotalscore"), "topicscore")
     rates = topics.select("examid", "topid", per_mark.alias("uplift_per_mark"))
-    recoverable = plan.groupBy(*SITTING, "topid").agg(F.sum("differencescore").alias("recoverable"))
+    by_topic = plan.groupBy(*within_lots(plan, SITTING), "topid")
+    recoverable = by_topic.agg(F.sum("differencescore").alias("recoverable"))
     return lookup(recoverable, rates, ["examid", "topid"], hot=hot_exams).select(
         *SITTING, "topid", snapped(F.col("recoverable") * F.col("uplift_per_mark")).alias("uplift")
     )

@@ -214,3 +214,8 @@ def test_a_merge_into_very_many_exams_leaves_the_others_out_of_its_shuffle(spark
     stored = IncrementalTable.open(spark, f"{tmp_path}/out/{updates.MARKS}").read_groups(touched)
     assert tuples(stored, "studentid", "problemnumber") == [("s1", number) for number in (1, 2, 3, 4)]
     assert "_bits" in plan_of(stored)
+
+
+def test_recoverable_marks_are_summed_by_topic_where_the_advice_is_made(spark, tmp_path):
+    with Analysis.load(spark, small_class.write(tmp_path)) as analysis:
+        assert "collect_set" in after_last_shuffle(plan_of(analysis.topic_uplifts))

@@ -219,3 +219,7 @@ def test_a_merge_into_very_many_exams_leaves_the_others_out_of_its_shuffle(spark
 def test_recoverable_marks_are_summed_by_topic_where_the_advice_is_made(spark, tmp_path):
     with Analysis.load(spark, small_class.write(tmp_path)) as analysis:
         assert "collect_set" in after_last_shuffle(plan_of(analysis.topic_uplifts))
+
+
+def test_type_baselines_are_summed_and_unpacked_in_the_same_task(spark, tmp_path, monkeypatch):
+    assert "partial_sum" in last_stage(spark, tmp_path, monkeypatch, "type_band_baselines")

@@ -43,3 +43,8 @@ def bundle(rows: DataFrame, varying: Sequence[str], key: Sequence[str] = (), ord
 
     bundled = rows.select(*shared, *[F.array(name).alias(name) for name in varying])
     return rows.mapInArrow(by_batch, bundled.schema.toNullable())
+
+
+def unbundle(bundles: DataFrame, varying: Sequence[str]) -> DataFrame:
+    """The single rows of the bundles."""
+    return bundles.select(*bundles.drop(*varying).columns, F.inline(F.arrays_zip(*varying)))

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from markwise.functions.bundles import bundle, unbundle
 from markwise.functions.ranking import latest
 from markwise.keys import CLASS, COHORT, EXAM, MARK, SITTING
 from markwise.operators import marks, problems, standings
@@ -31,16 +32,19 @@ def _touched(lines: DataFrame, group: Sequence[str], scratch: Scratch) -> DataFr
     return scratch.keep(lines.select(*group).distinct(), "touched")
 
 
-def _log_and_recall(log: IncrementalTable, lines: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+def _log_and_recall(
+    log: IncrementalTable, lines: DataFrame, touched: DataFrame, batch_id: int, scratch: Scratch, in_order: bool = False
+) -> DataFrame:
     """Append lines to a log, and return all lines logged for the groups that they touch.
 
     Appending costs only as much as the batch, and a line logged twice does no harm, because only
     the latest per key is ever used. Now and then the superseded ones are cleared out.
     """
-    log.append(lines)
+    earlier = scratch.keep(log.read_groups(touched), "earlier")
+    log.append(lines, in_order)
     if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
         log.revise(touched, lambda logged: latest(logged, log.key))
-    return log.read_groups(touched)
+    return earlier.union(lines.select(*earlier.columns))
 
 
 class CurrentMarks(StreamingJob):
@@ -105,7 +109,7 @@ class ClassStatistics(StreamingJob):
         log = self._table("totals", columns, key=SITTING, group=COHORT)
         totals = scratch.keep(marks.attach_cohort(marks.roster(batch), self.inputs["students"]), "totals")
         cohorts = totals.select(*COHORT).distinct()
-        roster = latest(_log_and_recall(log, totals, cohorts, batch_id), SITTING)
+        roster = latest(_log_and_recall(log, totals, cohorts, batch_id, scratch), SITTING)
         self._figures().replace(standings.class_statistics(roster), cohorts)
 
     def result(self) -> DataFrame:
@@ -132,12 +136,13 @@ class StudyPlans(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         log = self._table("lines", _PLACED_LINE, key=MARK, group=COHORT)
-        placed = marks.attach_cohort(batch.where(marks.is_usable()), self.inputs["students"])
+        placed = marks.attach_cohort(bundle(batch.where(marks.is_usable()), marks.PER_LINE), self.inputs["students"])
+        placed = scratch.keep(placed.hint("rebalance", "examid").sortWithinPartitions(*COHORT), "placed")
         cohorts = _touched(placed, COHORT, scratch)
-        lines = _log_and_recall(log, placed, cohorts, batch_id)
+        lines = _log_and_recall(log, unbundle(placed, marks.PER_LINE), cohorts, batch_id, scratch, in_order=True)
         analysis = Analysis(self.inputs.replace(scores=lines), settings=self.settings, scratch=scratch)
         analysis.given(point_pages=marks.of_exams(self._papers, cohorts))
-        self._plans().replace(analysis.brief_study_plan, cohorts)
+        self._plans().replace(analysis.brief_study_plan, cohorts, in_order=True)
 
     def result(self) -> DataFrame:
         return self._plans().read()

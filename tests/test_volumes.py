@@ -17,7 +17,7 @@ from markwise.queries import forecast
 from markwise.sources import incremental
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
-from markwise.streaming.marks import CurrentMarks, ProblemDifficulty
+from markwise.streaming.marks import CurrentMarks, ProblemDifficulty, StudyPlans
 from tests import small_class
 from tests.support import NO_BROADCAST, Write, configured, frame, plan_of, recorded_writes, tuples
 
@@ -223,3 +223,9 @@ def test_recoverable_marks_are_summed_by_topic_where_the_advice_is_made(spark, t
 
 def test_type_baselines_are_summed_and_unpacked_in_the_same_task(spark, tmp_path, monkeypatch):
     assert "partial_sum" in last_stage(spark, tmp_path, monkeypatch, "type_band_baselines")
+
+
+def test_a_stream_of_plans_shuffles_neither_its_lines_nor_its_advice_to_store_them(spark, tmp_path, scratch):
+    writes = first_batch(StudyPlans, spark, small_class.write(tmp_path / "in"), tmp_path, scratch)
+    assert "Exchange" not in rows_written(writes, "lines")
+    assert "posexplode" in after_last_shuffle(rows_written(writes, "study_plans"))

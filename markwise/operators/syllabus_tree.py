@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import ratio, snapped
-from markwise.functions.skew import lookup
+from markwise.functions.skew import lookup, spread
 from markwise.keys import NODE
 from markwise.sources.scratch import Scratch
 
@@ -56,10 +56,10 @@ def audit(syllabus_points: DataFrame, paths: DataFrame) -> DataFrame:
     return nodes.select(*NODE, "rootid", "depth", status.alias("status"))
 
 
-def roll_up_mastery(cumulative: DataFrame, paths: DataFrame) -> DataFrame:
-    """Each student's marks on every node, summed over the points at or below it."""
+def roll_up_mastery(cumulative: DataFrame, paths: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Each student's marks on every node, summed over the points at or below it, in tasks sized for `n_rows`."""
     # A student has at most one row per node here; moving them before they fan out saves a larger shuffle.
-    placed = lookup(cumulative.repartition("studentid", "syllabusid"), paths.select(*NODE, "path"), NODE)
+    placed = lookup(spread(cumulative, ["studentid"], n_rows), paths.select(*NODE, "path"), NODE)
     nodes = placed.select("studentid", "syllabusid", F.explode("path").alias("pointid"), "earned", "available")
     summed = nodes.groupBy("studentid", *NODE).agg(
         F.count("*").alias("n_points"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markwise.functions.skew import HotKeys
 from markwise.keys import EXAM
-from markwise.operators import history, syllabus_tree, weak_points
+from markwise.operators import history, pages, syllabus_tree, weak_points
 from markwise.plans.analysis import Analysis
 
 
@@ -28,8 +28,12 @@ def cumulative_point_mastery(spark: SparkSession, folder: str) -> DataFrame:
 
 def knowledge_tree_mastery(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's marks for the year, rolled up from points through sections to topics."""
-    results, paths = Analysis.load(spark, folder, EXAM).together("point_results", "ancestor_paths")
-    return syllabus_tree.roll_up_mastery(history.cumulative_mastery(results), paths)
+    analysis = Analysis.load(spark, folder, EXAM, store=["sittings"])
+    results, paths = analysis.together("point_results", "ancestor_paths")
+    n_results = analysis.sittings.count() * pages.PAGE_SIZE
+    # One shuffle by student serves both the sums over the year and those up the tree.
+    by_student = HotKeys(analysis.sittings, ["studentid"]).gather(results, n_results, spread_by=EXAM)
+    return syllabus_tree.roll_up_mastery(history.cumulative_mastery(by_student), paths, n_results)
 
 
 def persistent_weak_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from markwise.functions.bundles import bundle
 from markwise.jobs import publishing, updates
 from markwise.models import scales
 from markwise.operators import neighbours, practice
-from markwise.queries import forecast
+from markwise.queries import forecast, history
 from markwise.sources import incremental
 from markwise.sources.incremental import IncrementalTable
 from markwise.sources.tables import replace_table
@@ -229,3 +229,8 @@ def test_a_stream_of_plans_shuffles_neither_its_lines_nor_its_advice_to_store_th
     writes = first_batch(StudyPlans, spark, small_class.write(tmp_path / "in"), tmp_path, scratch)
     assert "Exchange" not in rows_written(writes, "lines")
     assert "posexplode" in after_last_shuffle(rows_written(writes, "study_plans"))
+
+
+def test_mastery_is_summed_over_the_year_and_up_the_tree_in_the_same_task(spark, tmp_path):
+    plan = plan_of(history.knowledge_tree_mastery(spark, small_class.write(tmp_path)))
+    assert "partial_sum(studentpointscore" in after_last_shuffle(plan)

@@ -4,12 +4,12 @@ A test is one student's result on one knowledge point of one exam. `hot_students
 with so many exams that their history must be split, such as a placeholder used by many schools.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markwise.functions.numeric import exceeds, ratio, snapped
 from markwise.functions.sequences import with_preceding
-from markwise.functions.skew import HotKeys, lookup
+from markwise.functions.skew import HotKeys, lookup, spread
 from markwise.keys import COHORT, EXAM, NODE
 
 STUDENT_POINT = ("studentid", *NODE)
@@ -93,10 +93,16 @@ def persistent_weaknesses(tests: DataFrame, hot_students: HotKeys, min_tests: in
     )
 
 
-def follow_up(tests: DataFrame, hot_students: HotKeys) -> DataFrame:
-    """Per point, how rates moved from one test to the next, with and without advice in between."""
-    test = F.struct(*_CALENDAR, "rate", "is_weak")
-    pairs = _look_back(_dated(tests), STUDENT_POINT, hot_students, maxima={"before": test})
+def follow_up(tests: DataFrame, hot_students: HotKeys, n_tests: int = 0) -> DataFrame:
+    """Per point, how rates moved from one test to the next, with and without advice in between.
+
+    One shuffle by student, sized for about `n_tests`, serves to pair the tests and to count the students.
+    """
+    test, dated, is_hot = F.struct(*_CALENDAR, "rate", "is_weak"), _dated(tests), hot_students.n_shards > 1
+    in_order = Window.partitionBy(*STUDENT_POINT).orderBy(*_CALENDAR)
+    pairs = spread(dated.where(~is_hot), ["studentid"], n_tests).withColumn("before", F.lag(test).over(in_order))
+    if hot_students.exist:
+        pairs = pairs.unionByName(_look_back(dated.where(is_hot), STUDENT_POINT, hot_students, maxima={"before": test}))
     return (
         pairs.where(F.col("before").isNotNull())
         .groupBy(*NODE, F.col("before.is_weak").alias("advised"))

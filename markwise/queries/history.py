@@ -46,7 +46,8 @@ def persistent_weak_points(spark: SparkSession, folder: str) -> DataFrame:
 def plan_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     """Whether students did better the next time a point was tested, with and without advice on it."""
     analysis = Analysis.load(spark, folder)
-    return history.follow_up(analysis.point_tests, HotKeys(analysis.scored_points, ["studentid"]))
+    n_tests = analysis.scored_points.count() * pages.PAGE_SIZE
+    return history.follow_up(analysis.point_tests, HotKeys(analysis.scored_points, ["studentid"]), n_tests)
 
 
 def weak_point_pairs(spark: SparkSession, folder: str) -> DataFrame:

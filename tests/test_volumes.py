@@ -234,3 +234,8 @@ def test_a_stream_of_plans_shuffles_neither_its_lines_nor_its_advice_to_store_th
 def test_mastery_is_summed_over_the_year_and_up_the_tree_in_the_same_task(spark, tmp_path):
     plan = plan_of(history.knowledge_tree_mastery(spark, small_class.write(tmp_path)))
     assert "partial_sum(studentpointscore" in after_last_shuffle(plan)
+
+
+def test_a_follow_up_counts_students_where_it_pairs_their_tests(spark, tmp_path):
+    plan = plan_of(history.plan_follow_up(spark, small_class.write(tmp_path)))
+    assert plan[: plan.index("Window")].count("Exchange") == 1

@@ -75,7 +75,7 @@ def type_plan(gaps: DataFrame) -> DataFrame:
 
 def plan_to_target(plan: DataFrame) -> DataFrame:
     """Cut each plan, whose rows carry `targetscore`, after the point that reaches the target."""
-    in_order = Window.partitionBy(*SITTING).orderBy("position")
+    in_order = Window.partitionBy(*within_lots(plan, SITTING)).orderBy("position")
     running = plan.withColumns(
         {
             "needed": F.col("targetscore") - F.col("totalscore"),

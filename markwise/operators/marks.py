@@ -177,16 +177,24 @@ def exam_context(exams: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def with_target(
-    students: DataFrame, exams: DataFrame, settings: Settings = DEFAULTS, hot_exams: skew.HotKeys | None = None
+    students: DataFrame,
+    exams: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot_exams: skew.HotKeys | None = None,
+    in_lots: bool = False,
 ) -> DataFrame:
     """Add `targetscore`: a step above the total, but no more than full marks.
 
-    `is_listed` tells students of exams without full marks from those of unknown exams.
+    `is_listed` tells students of exams without full marks from those of unknown exams. Students who
+    are `in_lots` of the `hot_exams` stay there.
     """
     papers = exams.select("examid", "examtotalscore", F.lit(True).alias("is_listed"))
     raised = F.col("totalscore") + settings.target_step
     target = F.when(raised < F.col("examtotalscore"), raised).otherwise(F.col("examtotalscore"))
-    with_paper = skew.lookup(students, papers, EXAM, "left", hot=hot_exams)
+    if in_lots:
+        with_paper = hot_exams.join_to_lots(students, papers, "left")
+    else:
+        with_paper = skew.lookup(students, papers, EXAM, "left", hot=hot_exams)
     return with_paper.withColumn("targetscore", target).drop("examtotalscore")
 
 

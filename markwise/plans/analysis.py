@@ -392,7 +392,7 @@ class Analysis(Stages):
     @stage
     def plan_to_target(self) -> DataFrame:
         """The first points of each plan that are enough to reach the student's target."""
-        aiming = marks.with_target(self.point_tests, self.inputs["exams"], self.settings, self.hot_exams)
+        aiming = marks.with_target(self.point_tests, self.inputs["exams"], self.settings, self.hot_exams, in_lots=True)
         return advice.plan_to_target(advice.point_plan(aiming.where("is_weak")))
 
     # Entrance exam forecast

@@ -239,3 +239,7 @@ def test_mastery_is_summed_over_the_year_and_up_the_tree_in_the_same_task(spark,
 def test_a_follow_up_counts_students_where_it_pairs_their_tests(spark, tmp_path):
     plan = plan_of(history.plan_follow_up(spark, small_class.write(tmp_path)))
     assert plan[: plan.index("Window")].count("Exchange") == 1
+
+
+def test_a_plan_is_cut_to_its_target_where_it_is_made(spark, tmp_path, monkeypatch):
+    assert "collect_set" in last_stage(spark, tmp_path, monkeypatch, "plan_to_target")

@@ -10,7 +10,7 @@ import pytest
 from markwise import Analysis, Inputs
 from markwise.functions import skew
 from markwise.functions.bundles import bundle
-from markwise.jobs import publishing, updates
+from markwise.jobs import publishing, updates, warehouse
 from markwise.models import scales
 from markwise.operators import neighbours, practice
 from markwise.queries import forecast, history
@@ -243,3 +243,10 @@ def test_a_follow_up_counts_students_where_it_pairs_their_tests(spark, tmp_path)
 
 def test_a_plan_is_cut_to_its_target_where_it_is_made(spark, tmp_path, monkeypatch):
     assert "collect_set" in last_stage(spark, tmp_path, monkeypatch, "plan_to_target")
+
+
+def test_the_warehouse_works_out_the_forecasts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "WORKING_TABLES", ("entrance_score_forecast", "entrance_score_ceiling"))
+    with recorded_writes() as writes:
+        warehouse.build_warehouse(spark, small_class.write(tmp_path / "in"), f"{tmp_path}/out")
+    assert sum("arrays_zip(terms" in write.plan for write in writes) == 1

@@ -1,5 +1,6 @@
 """Finding what is connected, without listing all links and without gathering a large group in one task."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from markwise.sources.scratch import Scratch
 
 BLOCK_ROWS = 256
 BLOCK_BYTES = 4 << 20
+EDGES_PER_TASK = 250_000
 
 # A group that fills more than this share of a block is split, and meets its hub in parts of the second share.
 _LARGE_GROUP = 1 / 2
@@ -116,6 +118,29 @@ def spanning_links(members: DataFrame, test: LinkTest, scratch: Scratch) -> Data
     return links.select("node", "other")
 
 
+def _stars(edges: np.ndarray) -> np.ndarray:
+    """For edges given as two rows of nodes, edges from each node to the smallest that these connect it with."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, least = ends.reshape(edges.shape), np.arange(len(nodes))
+    while ((roots := least[ends])[0] != roots[1]).any():
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while ((further := least[least]) != least).any():
+            least = further
+    return np.stack([nodes, nodes[least]])[:, nodes != nodes[least]]
+
+
+def _contract(batches: tasks.Batches) -> Iterator[np.ndarray]:
+    """Replace a task's edges by `_stars`, about `EDGES_PER_TASK` at a time."""
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["node"].to_numpy(), batch["other"].to_numpy()]])
+        if held.shape[1] >= EDGES_PER_TASK:
+            yield _stars(held)
+            held = held[:, :0]
+    if held.size:
+        yield _stars(held)
+
+
 def _to_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add `least`, the smallest among a node and its neighbours. Spark splits this join where a node is hot."""
     least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
@@ -133,9 +158,12 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     Large-star and small-star steps alternate until only stars are left, which takes a polylogarithmic
     number of rounds (Kiveris and others, "Connected Components in MapReduce and Beyond", 2014).
+    Tasks first contract their own edges, since every round has many stages to plan, schedule and keep track of.
     """
     downwards = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = scratch.keep(downwards.where("node != other").distinct(), "edges")
+    edges, found = scratch.keep_and_measure(downwards.where("node != other").distinct(), edges=F.count("*"))
+    shares = edges.coalesce(max(math.ceil(found["edges"] / EDGES_PER_TASK), 1))
+    edges = scratch.keep(tasks.map_batches(shares, _contract, "node long, other long"), "edges")
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("other", "node"))
         large = _to_least_neighbour(both_ways).where("other > node").selectExpr("other AS node", "least AS other")

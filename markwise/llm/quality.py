@@ -160,16 +160,29 @@ def _newton_terms(batches: tasks.Batches, weights: np.ndarray) -> Iterator[list]
     yield [[terms.tobytes()]]
 
 
+def _newton_step(batches: tasks.Batches, weights: np.ndarray, penalty: float) -> Iterator[list]:
+    """Each weight's step and gradient, from the `_newton_terms` of the few fitting tasks."""
+    terms = np.zeros((len(weights) + 1, len(weights)))
+    for batch in batches:
+        for part in batch["terms"]:
+            terms += np.frombuffer(part.as_buffer(), np.float32).reshape(terms.shape)
+    gradient = terms[-1] + penalty * weights
+    yield [np.linalg.solve(terms[:-1] + penalty * np.eye(len(weights)), gradient), gradient]
+
+
 def _regression(examples: DataFrame, training: Training) -> np.ndarray:
-    """The weights and, last, the intercept, by Newton's method with one pass over the examples for each step."""
+    """The weights and, last, the intercept, by Newton's method with one pass over the examples for each step.
+
+    The Hessian stays on the executors. Only two numbers for each weight are collected.
+    """
     weights = np.zeros((1 << training.feature_bits) + 1, np.float32)
     for _ in range(_MAX_NEWTON_STEPS):
-        parts = tasks.map_batches(examples, partial(_newton_terms, weights=weights), "terms binary").collect()
-        terms = np.zeros((len(weights) + 1, len(weights)))
-        for part in parts:
-            terms += np.frombuffer(part.terms, np.float32).reshape(terms.shape)
-        gradient = terms[-1] + training.penalty * weights
-        step = np.linalg.solve(terms[:-1] + training.penalty * np.eye(len(weights)), gradient)
+        parts = tasks.map_batches(examples, partial(_newton_terms, weights=weights), "terms binary")
+        solve = partial(_newton_step, weights=weights, penalty=training.penalty)
+        solved = tasks.map_batches(parts.repartition(1), solve, "step double, gradient double").collect()
+        if not solved:
+            return weights
+        step, gradient = np.array(solved).T
         weights = (weights - step).astype(np.float32)
         if step @ gradient < training.tolerance:
             return weights

@@ -101,8 +101,12 @@ def kneser_ney(bigrams: np.ndarray, continuations: np.ndarray, n_words: np.ndarr
     n_shared_words = np.maximum(n_words.max(axis=0), 1)
     shared = _discounted(continuations.sum(axis=0), discount * n_shared_words, n_shared_words / n_shared_words.sum())
     by_class = _discounted(continuations, discount * n_words, shared)
-    n_pairs = bigrams * (continuations / np.maximum(bigrams.sum(axis=1), 1))[:, None, :]
-    return _discounted(bigrams, discount * np.clip(n_pairs, 1, bigrams), by_class[:, None, :])
+    pairs_per_count, chances = continuations / np.maximum(bigrams.sum(axis=1), 1), np.empty(bigrams.shape)
+    # Row by row, so that no further copies of the square table are held.
+    for previous in range(bigrams.shape[1]):
+        counts = bigrams[:, previous]
+        chances[:, previous] = _discounted(counts, discount * np.clip(counts * pairs_per_count, 1, counts), by_class)
+    return chances
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

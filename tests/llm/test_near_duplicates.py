@@ -9,7 +9,7 @@ import pytest
 from markwise.llm import hyperminhash, linking, near_duplicates, queries
 from markwise.llm.near_duplicates import Nearness
 from tests.llm.samples import ODD_ROWS, documents, prose, stored, with_clashes, word_list
-from tests.support import data_folder, frame, tuples
+from tests.support import configured, data_folder, frame, recorded_writes, tuples
 
 
 def _shingles(text, width):
@@ -116,6 +116,23 @@ def test_components_of_long_paths(spark, scratch):
     assert tuples(linking.components(links, scratch)) == sorted((node, min(path)) for path in paths for node in path)
 
 
+def test_a_path_that_one_task_holds_takes_no_rounds(spark, scratch):
+    with recorded_writes() as writes:
+        roots = linking.components(spark.range(200).selectExpr("id AS node", "id + 1 AS other"), scratch)
+    assert tuples(roots) == [(node, 0) for node in range(201)]
+    assert len(writes) == 2
+
+
+def test_paths_that_span_tasks_are_joined_up(spark, scratch, monkeypatch):
+    monkeypatch.setattr(linking, "EDGES_PER_TASK", 10)
+    nodes = random.Random(3).sample(range(1_000), 80)
+    paths = nodes[:50], nodes[50:]
+    links = frame(spark, "node long, other long", [pair for path in paths for pair in zip(path, path[1:])])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
+        roots = linking.components(links, scratch)
+    assert tuples(roots) == sorted((node, min(path)) for path in paths for node in path)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(3, text), (3, text), (5, text + " More."), (None, text), (4, None), (6, ""), (7, prose(2, 200))]

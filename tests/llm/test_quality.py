@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -66,3 +68,17 @@ def test_odd_rows(spark, model):
 def test_a_corpus_without_junk_is_kept_whole(spark, n_documents):
     docs = documents(spark, [(key, prose(key, 3 + 4 * key)) for key in range(n_documents)])
     assert quality.fit(docs).drop_poor(docs).count() == n_documents
+
+
+def test_fitting_collects_kilobytes_and_not_the_hessian(spark, monkeypatch):
+    docs = documents(spark, [(key, _junk(key) if key % 5 == 0 else prose(key, 50)) for key in range(20)])
+    collect, sizes = type(docs).collect, []
+
+    def collect_and_measure(rows):
+        collected = collect(rows)
+        sizes.append(len(pickle.dumps(list(map(tuple, collected)))))
+        return collected
+
+    monkeypatch.setattr(type(docs), "collect", collect_and_measure)
+    quality.fit(docs)
+    assert 0 < max(sizes) < 100_000

@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -78,3 +79,14 @@ def test_odd_rows_are_scored_and_kept(spark, model):
 def test_nothing_is_rejected_when_there_is_nothing_to_learn(spark, rows, labels):
     model = toxicity.fit(documents(spark, rows), frame(spark, LABELS, labels))
     assert set(tuples(model.score(documents(spark, ODD_ROWS)), "score")) == {(0.5,)}
+
+
+def test_smoothing_holds_no_copies_of_the_table_of_bigrams():
+    bigrams = np.ones((2, 500, 500))
+    tracemalloc.start()
+    try:
+        toxicity.kneser_ney(bigrams, bigrams.sum(axis=1), np.ones((2, 500)), 0.75)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * bigrams.nbytes

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from markwise.functions import skew
@@ -24,6 +24,8 @@ PER_LINE = ("problemnumber", "lineno", "studentscore")
 CURRENT_COLUMNS = ("examid", *CLASS, "studentid", *STATED, "problemnumber", "studentscore", "uploadedat")
 
 _DRAWS_PER_CROWDED_SITTING = 16
+_LINES_PER_DRAW = 200
+_LINES_PER_BUNDLE = 20
 
 
 def is_usable() -> Column:
@@ -53,20 +55,45 @@ def _with_current_lines(gathered: DataFrame, fields: Sequence[str]) -> DataFrame
     return in_order.withColumn("lines", F.filter("lines", is_last_of_its_problem)).drop("bundles")
 
 
+def _register(students: DataFrame) -> DataFrame:
+    return students.select("studentid", *CLASS).distinct()
+
+
+def _hot_students(lines: DataFrame) -> skew.HotKeys:
+    """The ids with very many bundles, by a sample of the lines. It decides where rows go, not which of them stay."""
+    drawn = lines.select("studentid").sample(1 / _LINES_PER_DRAW, seed=0)
+    return skew.HotKeys(drawn.withColumn("n", F.lit(_LINES_PER_DRAW / _LINES_PER_BUNDLE)), ["studentid"], "n")
+
+
+def _gather(bundles: DataFrame, keys: Sequence[str], lines: DataFrame, students: DataFrame | None) -> GroupedData:
+    """Group the bundles of `lines` by `keys` in one shuffle; given the `students`, by school and class as well.
+
+    A register that is too large to broadcast is joined in that same shuffle, which then goes by student.
+    """
+    if students is None:
+        return bundles.repartition(*keys).groupBy(*keys)
+    register = _register(students)
+    if skew.fits_broadcast(register):
+        placed = bundles.repartition(*keys).join(F.broadcast(register), "studentid", "left")
+    else:
+        hot = _hot_students(lines)
+        placed = hot.join_to_lots(hot.into_lots(bundles, 0, keys), register, "left")
+    return placed.fillna(UNKNOWN, list(CLASS)).groupBy(*skew.within_lots(placed, keys), *CLASS)
+
+
 def latest_marks(scores: DataFrame, students: DataFrame | None = None) -> DataFrame:
     """The latest usable line for each student and problem; given the `students`, with school and class.
 
     The lines are joined, shuffled and sorted in bundles, and each task gives them in order of exam and student.
     """
     others = [name for name in scores.columns if name not in (*MARK, *VERSION)]
-    bundles, cohort = bundle(_in_parts(scores.where(is_usable())), PER_LINE, MARK, [*VERSION, *others]), ()
-    if students is not None:
-        bundles, cohort = attach_cohort(bundles, students), CLASS
-    fields, keys = ("problemnumber", *VERSION, *others), (*SITTING, "part", *cohort)
-    gathered = bundles.repartition(*keys).groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("bundles"))
+    lines, cohort = _in_parts(scores.where(is_usable())), () if students is None else CLASS
+    fields, keys = ("problemnumber", *VERSION, *others), (*SITTING, "part")
+    bundles = bundle(lines, PER_LINE, MARK, [*VERSION, *others])
+    gathered = _gather(bundles, keys, lines, students).agg(F.collect_list(F.struct(*fields)).alias("bundles"))
     current = _with_current_lines(gathered.sortWithinPartitions(*SITTING), fields)
     # The outer form keeps Spark from computing `lines` a second time to filter out empty ones.
-    return current.select(*keys, F.inline_outer("lines")).select(*scores.columns, *cohort)
+    return current.select(*keys, *cohort, F.inline_outer("lines")).select(*scores.columns, *cohort)
 
 
 def attach_cohort(rows: DataFrame, students: DataFrame) -> DataFrame:
@@ -74,8 +101,7 @@ def attach_cohort(rows: DataFrame, students: DataFrame) -> DataFrame:
 
     The register grows with the data, so Spark picks the join by its real size and splits a hot id.
     """
-    register = students.select("studentid", *CLASS).distinct()
-    return rows.join(register, "studentid", "left").fillna(UNKNOWN, list(CLASS))
+    return rows.join(_register(students), "studentid", "left").fillna(UNKNOWN, list(CLASS))
 
 
 def current_marks(scores: DataFrame, students: DataFrame) -> DataFrame:

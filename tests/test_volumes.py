@@ -12,7 +12,7 @@ from markwise.functions import skew
 from markwise.functions.bundles import bundle
 from markwise.jobs import publishing, updates, warehouse
 from markwise.models import scales
-from markwise.operators import neighbours, practice
+from markwise.operators import marks, neighbours, practice
 from markwise.queries import forecast, history
 from markwise.sources import incremental
 from markwise.sources.incremental import IncrementalTable
@@ -250,3 +250,21 @@ def test_the_warehouse_works_out_the_forecasts_once(spark, tmp_path, monkeypatch
     with recorded_writes() as writes:
         warehouse.build_warehouse(spark, small_class.write(tmp_path / "in"), f"{tmp_path}/out")
     assert sum("arrays_zip(terms" in write.plan for write in writes) == 1
+
+
+def shuffles_of_bundles(rows) -> int:
+    return plan_of(rows).partition("MapInArrow")[0].count("Exchange")
+
+
+def test_current_marks_meet_a_large_register_in_their_only_shuffle(spark, source):
+    with Analysis.load(spark, source) as analysis:
+        assert shuffles_of_bundles(analysis.current_marks) == 1
+
+
+def test_the_marks_under_a_much_used_student_id_are_spread_and_keep_their_class(spark, as_if_large):
+    lines = [(f"e{n // 4}", "s1", "", 9.0, 1, n % 2, float(n % 4), 1, n, small_class.OCTOBER) for n in range(4_000)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        current = marks.current_marks(frame(spark, "scores", lines), frame(spark, "students", [("s1", "S", None)] * 2))
+        counted = current.groupBy("schoolid", "classesid", "problemnumber", "studentscore").count()
+        assert tuples(counted) == [("S", "unknown", 0, 2, 1_000), ("S", "unknown", 1, 3, 1_000)]
+        assert len(set(current.selectExpr("spark_partition_id()").collect())) > 4

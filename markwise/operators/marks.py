@@ -38,12 +38,25 @@ def _in_parts(lines: DataFrame) -> DataFrame:
     return lines.withColumn("part", F.shiftright("problemnumber", 10))
 
 
+def _in_bundles(lines: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+    """`bundle` the lines, with `lineno` counted from each bundle's `first_line`, which compresses far better."""
+    # With a start that is never negative, no difference can overflow.
+    bundles = bundle(lines, PER_LINE, key, order).withColumn("first_line", F.greatest(F.array_min("lineno"), F.lit(0)))
+    return bundles.withColumn("lineno", F.transform("lineno", lambda number: number - F.col("first_line")))
+
+
+def _collected(fields: Sequence[str]) -> Column:
+    return F.collect_list(F.struct(*fields, "first_line")).alias("bundles")
+
+
 def _with_current_lines(gathered: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace `bundles` by the `lines` that are, for each problem number, the greatest in their `fields`."""
 
     def lines_of(bundled: Column) -> Column:
         def line(_: Column, index: Column) -> Column:
-            return F.struct(*[(bundled[f][index] if f in PER_LINE else bundled[f]).alias(f) for f in fields])
+            values = {name: bundled[name][index] if name in PER_LINE else bundled[name] for name in fields}
+            values["lineno"] += bundled["first_line"]
+            return F.struct(*[value.alias(name) for name, value in values.items()])
 
         return F.transform(bundled["problemnumber"], line)
 
@@ -89,8 +102,8 @@ def latest_marks(scores: DataFrame, students: DataFrame | None = None) -> DataFr
     others = [name for name in scores.columns if name not in (*MARK, *VERSION)]
     lines, cohort = _in_parts(scores.where(is_usable())), () if students is None else CLASS
     fields, keys = ("problemnumber", *VERSION, *others), (*SITTING, "part")
-    bundles = bundle(lines, PER_LINE, MARK, [*VERSION, *others])
-    gathered = _gather(bundles, keys, lines, students).agg(F.collect_list(F.struct(*fields)).alias("bundles"))
+    bundles = _in_bundles(lines, MARK, [*VERSION, *others])
+    gathered = _gather(bundles, keys, lines, students).agg(_collected(fields))
     current = _with_current_lines(gathered.sortWithinPartitions(*SITTING), fields)
     # The outer form keeps Spark from computing `lines` a second time to filter out empty ones.
     return current.select(*keys, *cohort, F.inline_outer("lines")).select(*scores.columns, *cohort)
@@ -146,24 +159,30 @@ def _thin_out_crowded_exams(scores: DataFrame, sizes: DataFrame, thin: Callable[
     return lines.where(~is_crowded).unionByName(thin(lines.where(is_crowded)))
 
 
-def _pack(lines: DataFrame, *keys: str) -> DataFrame:
+def _pack(lines: DataFrame, *keys: str, students: DataFrame | None = None) -> DataFrame:
     """Per key, what its latest line `stated`, and its current `marks` as a map from problem number to mark."""
     fields = ("problemnumber", *VERSION, "studentscore")
-    last_line = F.struct("uploadedat", "fileid", F.array_max("lineno").alias("lineno"), *STATED)
-    gathered = bundle(lines, PER_LINE).repartition(*keys).groupBy(*keys).agg(
-        F.max(last_line).alias("stated"), F.collect_list(F.struct(*fields)).alias("bundles")
+    last_line = F.struct("uploadedat", "fileid", F.expr("first_line + array_max(lineno) AS lineno"), *STATED)
+    gathered = _gather(_in_bundles(lines), keys, lines, students).agg(
+        F.max(last_line).alias("stated"), _collected(fields)
     )
     current = _with_current_lines(gathered, fields)
     return current.withColumn("marks", F.map_from_arrays("lines.problemnumber", "lines.studentscore")).drop("lines")
 
 
-def sittings(scores: DataFrame, sizes: DataFrame, open_problems: Callable[[], DataFrame] | None = None) -> DataFrame:
+def sittings(
+    scores: DataFrame,
+    sizes: DataFrame,
+    open_problems: Callable[[], DataFrame] | None = None,
+    students: DataFrame | None = None,
+) -> DataFrame:
     """The roster with each student's current `marks`, as a map from problem number to mark.
 
     This is the analysis's only shuffle of single marks: a student's lines lie together in their
     file, so they are packed before it, and every later step moves one row per sitting. By way of
     the `exam_sizes`, a packed sitting has about `skew.ROWS_PER_SHARD` lines at most, or else one per problem
     number. Given `open_problems`, that is one per problem of its paper, for work that needs no others.
+    Given the `students`, each sitting gets its school and class without being shuffled again.
     """
 
     def thin(lines: DataFrame) -> DataFrame:
@@ -173,8 +192,9 @@ def sittings(scores: DataFrame, sizes: DataFrame, open_problems: Callable[[], Da
             lines = matched.drop("problemnumber").withColumnRenamed("listed", "problemnumber")
         return latest(lines, MARK)
 
-    packed = _pack(_thin_out_crowded_exams(scores, sizes, thin), *SITTING)
-    return packed.select(*SITTING, *[f"stated.{name}" for name in STATED], "marks")
+    packed = _pack(_thin_out_crowded_exams(scores, sizes, thin), *SITTING, students=students)
+    cohort = () if students is None else CLASS
+    return packed.select(*SITTING, *[f"stated.{name}" for name in STATED], "marks", *cohort)
 
 
 def sitting_parts(scores: DataFrame, sizes: DataFrame) -> DataFrame:

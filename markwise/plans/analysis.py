@@ -117,7 +117,8 @@ class Analysis(Stages):
     @stage
     def packed_marks(self) -> DataFrame:
         """One row per exam and student, holding their current marks on the paper's problems."""
-        return self._in_cohorts(marks.sittings(self.inputs["scores"], self.exam_sizes, lambda: self.inputs["problems"]))
+        students = None if self.cohort == EXAM else self.inputs["students"]
+        return marks.sittings(self.inputs["scores"], self.exam_sizes, lambda: self.inputs["problems"], students)
 
     @stage
     def sitting_parts(self) -> DataFrame:

@@ -268,3 +268,17 @@ def test_the_marks_under_a_much_used_student_id_are_spread_and_keep_their_class(
         counted = current.groupBy("schoolid", "classesid", "problemnumber", "studentscore").count()
         assert tuples(counted) == [("S", "unknown", 0, 2, 1_000), ("S", "unknown", 1, 3, 1_000)]
         assert len(set(current.selectExpr("spark_partition_id()").collect())) > 4
+
+
+def test_sittings_meet_a_large_register_in_their_only_shuffle(spark, source):
+    with Analysis.load(spark, source) as analysis:
+        assert shuffles_of_bundles(analysis.packed_marks) == 1
+
+
+def test_the_last_line_wins_across_bundles_whatever_the_line_numbers(spark):
+    top = 2**31 - 1
+    sent = [("Ada", 1, -top), ("Ada", 2, top - 1), ("Ada", 3, 50), ("Bo", 1, 7), ("Bo", 2, 8), ("Cy", 3, top)]
+    lines = [("007", "s1", name, 9.0, 1, problem, float(n), 1, n, small_class.OCTOBER) for name, problem, n in sent]
+    scores, expected = frame(spark, "scores", lines).coalesce(1), {1: 7, 2: top - 1, 3: top}
+    assert dict(tuples(marks.latest_marks(scores), "problemnumber", "lineno")) == expected
+    assert tuples(marks.sittings(scores, marks.exam_sizes(scores)), "studentname", "marks") == [("Cy", expected)]

@@ -94,5 +94,5 @@ def ingest_inbox(spark: SparkSession, inbox: str, store: str) -> DataFrame:
         ]
         receipts, *_ = concurrently(spark, lambda record: record_once(*record), records)
         # The marks come last, so that the receipts of a resumed run still compare with the marks before it.
-        table.replace(score_files.merge(stored, marks.latest_marks(incoming), uuid4().hex), touched)
+        table.replace(score_files.merge(stored, marks.latest_marks(incoming), uuid4().hex), touched, in_order=True)
     return receipts.read()

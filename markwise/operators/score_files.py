@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markwise.functions import csv_text
-from markwise.keys import MARK
+from markwise.keys import MARK, SITTING
 from markwise.operators import marks
 from markwise.sources.schemas import SCORE_FILE
 
@@ -35,16 +35,20 @@ def as_stored(current: DataFrame, action: str = "kept", merge_id: str | None = N
 
 
 def merge(stored: DataFrame, incoming: DataFrame, merge_id: str) -> DataFrame:
-    """Upsert one incoming row per mark. It wins unless it was uploaded before the stored row."""
+    """Upsert one incoming row per mark. It wins unless it was uploaded before the stored row.
+
+    A sitting's marks stay together, and each task gives them in order of exam and student.
+    """
     offers = as_stored(incoming, "inserted", merge_id).withColumn("is_incoming", F.lit(True))
     both = offers.unionByName(stored.withColumn("is_incoming", F.lit(False)))
     values = [name for name in stored.columns if name not in (*MARK, "uploadedat")]
-    outcome = both.groupBy(*MARK).agg(
+    outcome = marks.in_parts(both).repartition(*SITTING, "part").groupBy(*MARK, "part").agg(
         F.max(F.struct("uploadedat", "is_incoming", *values)).alias("winner"),
         F.bool_and("is_incoming").alias("is_new"),
     )
     action = F.when(F.col("is_incoming") & ~F.col("is_new"), "updated").otherwise(F.col("action"))
-    return outcome.select(*MARK, "is_new", "winner.*").withColumn("action", action).select(*stored.columns)
+    winners = outcome.sortWithinPartitions(*SITTING).select(*MARK, "is_new", "winner.*")
+    return winners.withColumn("action", action).select(*stored.columns)
 
 
 def outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -282,3 +282,28 @@ def test_the_last_line_wins_across_bundles_whatever_the_line_numbers(spark):
     scores, expected = frame(spark, "scores", lines).coalesce(1), {1: 7, 2: top - 1, 3: top}
     assert dict(tuples(marks.latest_marks(scores), "problemnumber", "lineno")) == expected
     assert tuples(marks.sittings(scores, marks.exam_sizes(scores)), "studentname", "marks") == [("Cy", expected)]
+
+
+def test_merged_marks_are_written_where_they_are_merged(spark, tmp_path):
+    uploads = [(1, "long", "a.csv", small_class.OCTOBER, "007,s1,,9,1,2,3")]
+    inbox = small_class.write(tmp_path / "in", upload_files=uploads)
+    updates.store_marks(spark, inbox, f"{tmp_path}/out")
+    with recorded_writes() as writes:
+        assert updates.merge_score_files(spark, inbox, f"{tmp_path}/out").count() == 19
+    assert "is_incoming" in after_last_shuffle(rows_written(writes, updates.MARKS))
+
+
+def test_a_change_to_one_sitting_keeps_the_rest_of_its_exam_out_of_the_joins(spark, source, tmp_path, monkeypatch):
+    rows, group = spark.range(500).selectExpr("'007' examid", "string(id) studentid", "0 n"), ["examid", "studentid"]
+    table = IncrementalTable.open_or_create(spark, f"{tmp_path}/t", rows.schema, group, group)
+    table.append(rows)
+    without_outdated, joined = table._without_outdated, []
+
+    def count_and_join(stored, replaced):
+        joined.append(stored.count())
+        return without_outdated(stored, replaced)
+
+    monkeypatch.setattr(table, "_without_outdated", count_and_join)
+    table.revise(rows.where("studentid = '7'").drop("n"), lambda stored: stored.selectExpr(*group, "n + 1 n"))
+    assert tuples(table.read().groupBy("n").count()) == [(0, 499), (1, 1)]
+    assert joined == [1, 1]
